@@ -1,0 +1,34 @@
+"""Topics as streams of raw messages. Reading needs Spark's Kafka connector on the class path."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunelake.topics import Topic
+
+
+def reader_options(servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> dict[str, str]:
+    """Connector options to read one topic from its earliest message. The cap only defers input."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic.name, "startingOffsets": "earliest"}
+    if max_rows_per_batch:
+        options["maxOffsetsPerTrigger"] = str(max_rows_per_batch)
+    return options
+
+
+def decode_records(records: DataFrame) -> DataFrame:
+    """Kafka records as raw messages. `ingested_at` is the batch's time, which a retry keeps."""
+    return records.select(
+        "topic",
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("produced_at"),
+        F.current_timestamp().alias("ingested_at"),
+    )
+
+
+def read_topic(spark: SparkSession, servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> DataFrame:
+    """The stream of a topic's raw messages."""
+    options = reader_options(servers, topic, max_rows_per_batch)
+    return decode_records(spark.readStream.format("kafka").options(**options).load())
