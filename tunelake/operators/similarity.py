@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.ranking import first_row
-from tunelake.operators.skew import with_group_value
+from tunelake.operators.skew import spread, with_group_value
 from tunelake.session import Iterations, materialize
 
 TILE_OWNERS = 256
@@ -59,7 +59,8 @@ def _meetings(rows: DataFrame, tile_owners: int) -> DataFrame:
     owner = F.struct("owner", "size", "busiest")
     left = rows.select("member", owner.alias("a"), block.alias("row"), every_block.alias("column"))
     right = rows.select("member", owner.alias("b"), every_block.alias("row"), block.alias("column"))
-    return left.join(right, ["member", "row", "column"]).where(F.col("a.owner") < F.col("b.owner"))
+    tile = ["member", "row", "column"]
+    return spread(left, *tile).join(right, tile).where(F.col("a.owner") < F.col("b.owner"))
 
 
 def nearest_neighbours(memberships: DataFrame, min_size: int, chunk_members: int = CHUNK_MEMBERS) -> DataFrame:
@@ -75,12 +76,13 @@ def nearest_neighbours(memberships: DataFrame, min_size: int, chunk_members: int
     sizes = distinct.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sizes = counting.store(sizes, owners=F.count("*"))
 
+    eligible = distinct.join(sizes, "owner")
     chunk = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / chunk_members))
-    chunks = distinct.join(sizes, "owner").groupBy("owner", "size", chunk.alias("chunk"))
+    chunks = eligible.groupBy("owner", "size", chunk.alias("chunk"))
     chunks = materialize(chunks.agg(F.collect_list("member").alias("members")).drop("chunk"), "sets")
 
     overlaps = (
-        _side_by_side(chunks, counting.metrics["owners"])
+        _side_by_side(eligible, counting.metrics["owners"])
         .join(chunks, "owner")
         .join(chunks.toDF("other", "other_size", "other_members"), "other")
         .groupBy("owner", "other", "size", "other_size")
@@ -92,15 +94,16 @@ def nearest_neighbours(memberships: DataFrame, min_size: int, chunk_members: int
     return sizes.join(first_row(scored, ["owner"], [-F.col("jaccard"), "other"]), "owner", "left")
 
 
-def _side_by_side(chunks: DataFrame, owners: int) -> DataFrame:
+def _side_by_side(memberships: DataFrame, owners: int) -> DataFrame:
     """Distinct pairs of owners that follow each other in some tree, and share its first min-hash."""
     # Among more owners a close pair must agree on more hashes to be adjacent, which takes more trees.
     trees = math.ceil(3 * max(owners, 300) ** 0.45)
     names = [f"h{depth}" for depth in range(_TREE_DEPTH)]
     signatures = (
-        chunks.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+        spread(memberships, "owner", F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / CHUNK_MEMBERS)))
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
         .groupBy("owner", "tree")
-        .agg(*(F.min(_min_hash(depth)).alias(name) for depth, name in enumerate(names)))
+        .agg(*(F.min(F.xxhash64("member", "tree", F.lit(depth))).alias(name) for depth, name in enumerate(names)))
     )
     # The owners under a popular first hash are spread by the second, which keeps close ones together.
     shard = F.pmod("h1", F.lit(owners // _OWNERS_PER_SHARD + 1))
@@ -109,10 +112,6 @@ def _side_by_side(chunks: DataFrame, owners: int) -> DataFrame:
     return adjacent.select(F.least("owner", "other"), F.greatest("owner", "other")).toDF("owner", "other").distinct()
 
 
-def _min_hash(depth: int) -> Column:
-    return F.array_min(F.transform("members", lambda member: F.xxhash64(member, "tree", F.lit(depth))))
-
-
 def _both_ways(one: str, another: str) -> Column:
     directions = ((one, another), (another, one))
     return F.inline(F.array(*(F.struct(F.col(a).alias("owner"), F.col(b).alias("other")) for a, b in directions)))

@@ -41,5 +41,10 @@ def with_group_value(
     return salted.join(whole, salted_key, "left").drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are about to multiply. Left to itself, Spark sizes tasks by their input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))

@@ -27,6 +27,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, before: date |
     Days from `before` onwards are left out, so that streams can go on appending to them. After an
     interruption, running again finishes the rewrite and skips what is compact by then.
     """
+    if not table.exists():
+        return []
     table.prepare()
     closed = [p for p in table.partitions() if before is None or max(p.split("/")) < before.isoformat()]
     usage = {partition: table.usage(partition) for partition in closed}

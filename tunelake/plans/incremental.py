@@ -5,6 +5,7 @@ A run can die between its write and its log entry, so every load must be safe to
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,6 +20,8 @@ from tunelake.plans.run_log import Job, Load, Position, RunLog
 from tunelake.session import run_together
 from tunelake.topics import Topic
 
+logger = logging.getLogger(__name__)
+
 
 class Source(Protocol):
     """A table that can be read by time."""
@@ -85,6 +88,8 @@ def run_incrementally(
     except Exception as error:
         log.failed(jobs, error)
         raise
+    for done in loads:
+        logger.info("%s.%s loaded %d rows, through %s", *done.job, done.rows, done.through)
     return loads
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,19 @@ def requesters(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where((F.col("kind") == kind) & present("user_id")).select("user_id")
 
 
+def forget(lake: Lakehouse, requests: DataFrame, topics: Iterable[Topic]) -> dict[str, int]:
+    """Carry out erasure requests wherever identities are stored. Returns the rows changed per table.
+
+    The vault comes last, so that a silver run in between can't put anyone back into it.
+    """
+    purges = {}
+    for topic in topics:
+        purges[lake.bronze(topic).name] = partial(purge_bronze, lake, topic, requests)
+        purges[lake.dead_letters(topic).name] = partial(purge_dead_letters, lake, topic, requests)
+    changed = dict(zip(purges, run_together(lake.spark, purges.values())))
+    return changed | {lake.vault.name: erase_from_vault(lake, requests)}
+
+
 def erase_from_vault(lake: Lakehouse, requests: DataFrame) -> int:
     """Delete the people who asked for it, so that nobody can look up their pseudonyms.
 
@@ -120,19 +133,21 @@ def read_subject_export(spark: SparkSession, folder: str, user_id: int) -> DataF
     return in_bucket.where(F.get_json_object("record", "$.user_id").cast("bigint") == person).select("record")
 
 
+def rekeyed_users(lake: Lakehouse) -> Table:
+    return lake.user_versions("dim_user_rekeyed")
+
+
+def quarantined_users(lake: Lakehouse) -> Table:
+    return lake.user_versions("dim_user_quarantine")
+
+
 def rotate_pseudonyms(
-    dimension: DataFrame,
-    vault: DataFrame,
-    requests: DataFrame,
-    old_salt: str,
-    new_salt: str,
-    rekeyed: Table,
-    quarantine: Table,
+    lake: Lakehouse, dimension: DataFrame, vault: DataFrame, requests: DataFrame, old_salt: str, new_salt: str
 ) -> tuple[int, int]:
     """Re-key a user dimension under a new salt, by way of the vault.
 
     Rows of people who are erased or not in the vault can't be linked and go to quarantine. Returns
-    the numbers of rows in the two tables.
+    the numbers of rows in `rekeyed_users` and `quarantined_users`.
     """
     if old_salt == new_salt:
         raise ValueError("the new salt must differ from the old one")
@@ -141,8 +156,8 @@ def rotate_pseudonyms(
     with cached(dimension.join(links, "user_pseudo_id", "left")) as rows:
         linked = rows.where(present("_new_id")).withColumn("user_pseudo_id", F.col("_new_id"))
         writes = (
-            partial(rekeyed.rewrite, linked.drop("_new_id")),
-            partial(quarantine.rewrite, rows.where(~present("_new_id")).drop("_new_id")),
+            partial(rekeyed_users(lake).rewrite, linked.drop("_new_id")),
+            partial(quarantined_users(lake).rewrite, rows.where(~present("_new_id")).drop("_new_id")),
         )
-        linked_rows, unlinked_rows = run_together(dimension.sparkSession, writes)
+        linked_rows, unlinked_rows = run_together(lake.spark, writes)
     return linked_rows, unlinked_rows

@@ -92,7 +92,7 @@ def stream_login_to_listen(spark: SparkSession, data_dir: str, salt: str = DEMO_
     with Replay(archives) as replay:
         auth, listens = replay.stream("auth"), replay.stream("listens")
         replay.run(lambda: [logins.start_login_to_listen(lake, auth, listens, salt, every=None)])
-    return logins.login_listens_table(lake).read()
+    return logins.all_login_listens(lake).drop("user_pseudo_id")
 
 
 def stream_login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

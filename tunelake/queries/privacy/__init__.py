@@ -66,9 +66,8 @@ def pseudonym_rotation(
     """The user dimension under a new salt, without the people whom the vault can't or mustn't link."""
     lake = trial.trial_lakehouse(spark)
     dimension, vault, requests = (read_table(spark, data_dir, name) for name in ("dim_user_prior", _VAULT, _REQUESTS))
-    rekeyed, quarantine = lake.user_versions("dim_user_rekeyed"), lake.user_versions("dim_user_quarantine")
-    privacy.rotate_pseudonyms(dimension, vault, requests, old_salt, new_salt, rekeyed, quarantine)
-    return rekeyed.read()
+    privacy.rotate_pseudonyms(lake, dimension, vault, requests, old_salt, new_salt)
+    return privacy.rekeyed_users(lake).read()
 
 
 def masking_anonymity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.deliveries import MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import local_rows, union_labelled
-from tunelake.plans.chains import GateClosed, run_silver_chain
-from tunelake.plans.gates import silver_quality
+from tunelake.plans.chains import run_silver_chain
+from tunelake.plans.gates import GateClosed, silver_quality
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import load_silver, mask_events
 from tunelake.queries import trial

@@ -8,11 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 T = TypeVar("T")
 
@@ -26,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size cached increments by their data, not by the shuffle partition count.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream repeats the same few hundred generated classes in every batch. Keep them compiled,
+    # and share them between the sessions that streams clone.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression is a large share of a short micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -100,3 +105,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def await_streams(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, or the wait is interrupted, all are stopped."""
+    with ExitStack() as stack:
+        running = []
+        for query in queries:
+            stack.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]

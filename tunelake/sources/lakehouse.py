@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import utc_day
 from tunelake.sources.layout import Layout, PartitionColumn, bucket_of, by_day
+from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table, create_namespace
 from tunelake.topics import Field, Topic
 
@@ -55,7 +56,7 @@ class Lakehouse:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a namespace prefix takes letters, digits and underscores, not {prefix!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = StoragePath(spark, root).qualified()
         self.prefix = prefix
         self._tables: dict[tuple[str, str, str], Table] = {}
 

@@ -1,4 +1,4 @@
-"""Topics as streams of raw messages. Reading needs Spark's Kafka connector on the class path."""
+"""Topics as streams of raw messages, from Kafka or from files that land in a folder."""
 
 from __future__ import annotations
 
@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tunelake.topics import Topic
 
+MESSAGE_COLUMNS = (
+    "topic string, kafka_partition int, kafka_offset bigint, payload string, "
+    "produced_at timestamp, ingested_at timestamp"
+)
 
-def reader_options(servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> dict[str, str]:
+
+def kafka_options(servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> dict[str, str]:
     """Connector options to read one topic from its earliest message. The cap only defers input."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic.name, "startingOffsets": "earliest"}
     if max_rows_per_batch:
@@ -28,7 +33,14 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> DataFrame:
-    """The stream of a topic's raw messages."""
-    options = reader_options(servers, topic, max_rows_per_batch)
+def read_kafka(spark: SparkSession, servers: str, topic: Topic, max_rows_per_batch: int | None = None) -> DataFrame:
+    """A topic's messages from the broker. Spark's Kafka connector must be on the class path."""
+    options = kafka_options(servers, topic, max_rows_per_batch)
     return decode_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def read_landing(spark: SparkSession, folder: str, topic: Topic, max_files_per_batch: int | None = None) -> DataFrame:
+    """A topic's messages from Parquet files with `MESSAGE_COLUMNS`, which must land in arrival order."""
+    options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    messages = spark.readStream.schema(MESSAGE_COLUMNS).options(**options).parquet(folder)
+    return messages.where(F.col("topic") == topic.name)

@@ -27,6 +27,10 @@ class StoragePath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. The catalog would take a relative one from its warehouse."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.operators.frames import union_all
-from tunelake.session import run_together, shared_folder
+from tunelake.session import await_streams, run_together, shared_folder
 from tunelake.sources.paths import OwnFolder, StoragePath
 
 MIN_BATCHES = 3
@@ -60,7 +60,7 @@ class Replay:
                 waiting = self._folder / f"waiting/{name}/batch={batch}"
                 if waiting.exists():
                     waiting.move_to(self._inbox(name) / str(batch))
-            _await_all(start())
+            await_streams(start())
 
     def _inbox(self, name: str) -> StoragePath:
         return self._folder / f"released/{name}"
@@ -80,14 +80,3 @@ class Replay:
         rows = self._archives[name].withColumn("batch", batch)
         rows.write.partitionBy("batch").parquet(f"{self._folder}/waiting/{name}")
         self._inbox(name).make_folder()
-
-
-def _await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, the others are stopped."""
-    queries = list(queries)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

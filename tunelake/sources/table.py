@@ -124,6 +124,10 @@ class Table:
         """Add rows and return their number. New columns are added to the table; absent ones are null."""
         return self.create()._insert(rows)["rows"]
 
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the partitions that rows fall in, without staging: for rows that a retry can compute again."""
+        return self.create()._insert(rows, overwrite=True)["rows"]
+
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching) -> int:
         """Upsert by key and return the number of updates. A key must always map to one partition.
 
@@ -194,7 +198,12 @@ class Table:
         )
         given = set(rows.columns)
         aligned = rows.selectExpr(*(f"`{name}`" if name in given else f"NULL AS `{name}`" for name in fields))
-        aligned.write.insertInto(self.identifier, overwrite=overwrite)
+        try:
+            aligned.write.insertInto(self.identifier, overwrite=overwrite)
+        except Exception:
+            # Files may have reached partitions that the catalog never heard of. A retry must see them.
+            self._registered = False
+            raise
         return written.get
 
     def _one_task_per_file(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:

@@ -80,7 +80,7 @@ def start_kpis(lake: Lakehouse, messages: DataFrame, every: str | None = EVERY_F
         (newest,) = changed.agg(F.unix_micros(F.max("window_start"))).first()
         if newest is not None:
             kpis.merge(changed, ["window_start"])
-            gauges.rewrite(_gauges(kpis, from_micros(newest)))
+            gauges.overwrite(_gauges(kpis, from_micros(newest)))
 
     return start_stream(lake, "listen_kpis", listen_kpis(messages), step, every, output_mode="update")
 

@@ -17,7 +17,7 @@ from tunelake.operators.ranges import range_totals
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout, by_day
 from tunelake.sources.table import Table
-from tunelake.streaming.batches import EVERY_TEN_SECONDS, MicroBatch, State, start_stream
+from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, State, current_state, start_stream
 from tunelake.streaming.redeliveries import Arrivals, new_messages
 
 LISTEN_WITHIN = timedelta(minutes=10)
@@ -25,10 +25,12 @@ FAILURE_WINDOW = timedelta(minutes=5)
 FAILURES_TO_ALERT = 5
 
 _VISIT = ["user_pseudo_id", "session_id"]
-_OPEN_LOGINS = State(
-    "open_logins",
-    "user_pseudo_id string, session_id bigint, ingested_at timestamp, kafka_partition int, kafka_offset bigint",
+_LOGIN_LISTENS = "login_listens"
+_MATCH_COLUMNS = (
+    "kafka_partition int, kafka_offset bigint, session_id bigint, login_at timestamp, "
+    "listens bigint, first_listen_at timestamp, user_pseudo_id string"
 )
+_OPEN_LOGINS = State("open_logins", _MATCH_COLUMNS)
 _RECENT_LISTENS = State(
     "recent_listens", "user_pseudo_id string, session_id bigint, ingested_at timestamp, listens bigint"
 )
@@ -52,11 +54,14 @@ _FAILED_SESSIONS = State(
 
 
 def login_listens_table(lake: Lakehouse) -> Table:
-    columns = (
-        "kafka_partition int, kafka_offset bigint, session_id bigint, login_at timestamp, "
-        "listens bigint, first_listen_at timestamp"
-    )
-    return lake.table("gold", "login_listens", columns, Layout((by_day("login_at", "login_day"),)))
+    """The logins that no further listen can match."""
+    return lake.table("gold", _LOGIN_LISTENS, _MATCH_COLUMNS, Layout((by_day("login_at", "login_day"),)))
+
+
+def all_login_listens(lake: Lakehouse) -> DataFrame:
+    """The finished logins, and those that were still open when the stream stopped."""
+    finished = login_listens_table(lake).read().drop(BATCH_ID)
+    return union_all([finished, current_state(lake, _LOGIN_LISTENS, _OPEN_LOGINS)])
 
 
 def start_login_to_listen(
@@ -69,41 +74,36 @@ def start_login_to_listen(
 ) -> StreamingQuery:
     """For each login, count the listens of its user and session that follow `within` some time.
 
-    A login is stored at once and updated while it is open. Both sides are kept until the slower
-    stream has passed them, so either topic may lag.
+    Both sides stay in the state until the slower stream has passed them, so either topic may lag.
+    A login then leaves the state for the table.
     """
     table = login_listens_table(lake).create()
+    sides = {
+        "auth": auth.select(*ARRIVAL_ORDER, "user_id", "session_id", "success"),
+        "listens": listens.select(*ARRIVAL_ORDER, "user_id", "session_id"),
+    }
 
     def step(batch: MicroBatch, deliveries: DataFrame) -> None:
         arrivals = {side: new_messages(batch, deliveries.where(F.col("side") == side), side) for side in sides}
-        visits = {
-            side: new.rows.where(present("user_id", "session_id")).select("*", pseudonym(salt))
-            for side, new in arrivals.items()
-        }
-        new_logins = visits["auth"].where("success").select(*_VISIT, *ARRIVAL_ORDER)
-        new_listens = visits["listens"].groupBy(*_VISIT, "ingested_at").agg(F.count("*").alias("listens"))
-        logins = union_all([batch.recall(_OPEN_LOGINS), new_logins])
+        new_logins, new_listens = (arrivals[side].rows.where(present("user_id", "session_id")) for side in sides)
+        new_logins = new_logins.where("success").select(pseudonym(salt), "session_id", *ARRIVAL_ORDER)
+        new_listens = new_listens.groupBy(pseudonym(salt), "session_id", "ingested_at").agg(F.count("*").alias("listens"))
+        open_logins = batch.recall(_OPEN_LOGINS).select(*_VISIT, *MESSAGE_KEY, F.col("login_at").alias("ingested_at"))
+
         plays = batch.cache(union_all([batch.recall(_RECENT_LISTENS), new_listens]))
+        matched = batch.cache(_match(union_all([open_logins, new_logins]), plays, within))
+        is_open = _within_slower_clock(batch, arrivals, within)
+        batch.append(table, matched.where(~is_open).drop("ingested_at"))
+        batch.remember(_OPEN_LOGINS, matched.where(is_open))
+        batch.remember(_RECENT_LISTENS, plays.where(is_open))
 
-        ranges = {"after": (timedelta(0), within + TICK)}
-        matched = range_totals(logins, plays, _VISIT, "ingested_at", ["listens"], ranges).select(
-            *MESSAGE_KEY,
-            "session_id",
-            F.col("ingested_at").alias("login_at"),
-            F.col("listens_after").alias("listens"),
-            F.col("first_after").alias("first_listen_at"),
-        )
-        batch.upsert(table, matched, MESSAGE_KEY)
+    return start_stream(lake, _LOGIN_LISTENS, union_labelled(sides, "side"), step, every)
 
-        is_needed = _within_slower_clock(batch, arrivals, within)
-        batch.remember(_OPEN_LOGINS, logins.where(is_needed))
-        batch.remember(_RECENT_LISTENS, plays.where(is_needed))
 
-    sides = {
-        "auth": auth.select(*ARRIVAL_ORDER, "user_id", "session_id", "success"),
-        "listens": listens.select(*ARRIVAL_ORDER, "user_id", "session_id"),
-    }
-    return start_stream(lake, "login_to_listen", union_labelled(sides, "side"), step, every)
+def _match(logins: DataFrame, plays: DataFrame, within: timedelta) -> DataFrame:
+    totals = range_totals(logins, plays, _VISIT, "ingested_at", ["listens"], {"after": (timedelta(0), within + TICK)})
+    named = totals.withColumnsRenamed({"listens_after": "listens", "first_after": "first_listen_at"})
+    return named.withColumn("login_at", F.col("ingested_at"))
 
 
 def _within_slower_clock(batch: MicroBatch, arrivals: dict[str, Arrivals], span: timedelta) -> Column:
