@@ -63,6 +63,7 @@ ODD_PAYLOADS = [
     *('{"duration": "1e2", "ts": "5"}', '{"duration": "NaN"}', '{"duration": "1d"}', '{"duration": 7, "lon": -1E1}'),
     *('{"zip": 2896, "song": 1999}', '{"song": "\\u00e9\\ud83c\\udfb5", "us\\u0065rId": 4}', '{"_corrupt_record": "x"}'),
     *('{"context": {"a": {"b": "}"}, "userId": "x"}, "tags": [1], "on": false, "level": null}', '{"x": 1, "x": "a"}'),
+    '{"context": {"twice": 1, "twice": 2}, "userId": 3, "zip": "1.50"}',
 ]
 LOGGED_TIMES = [
     *(None, "", "0", "None", "2025-02-30 00:00:00", "2025-03-12T00:00:00", "2025-03-12 24:00:00", "2025-03-12"),
@@ -72,7 +73,7 @@ LOGGED_TIMES = [
 
 def write_awkward_archive(folder: Path, seed: int = 1) -> str:
     dice = random.Random(seed)
-    sizes = {"listen_events": 500, "page_view_events": 600, "auth_events": 400, "status_change_events": 40}
+    sizes = {"listen_events": 500, "page_view_events": 600, "auth_events": 1200, "status_change_events": 40}
     for name, topic in TOPICS.items():
         columns = ", ".join(f"{field.column} {field.type}" for field in topic.fields)
         rows = [(*_event(dice, topic, key[2]).values(), *key) for key in _keys(dice, sizes[name], ANCHORS)]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -13,6 +15,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators.frames import local_rows
+from tunelake.plans.silver import Lineage, mask_events
+from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.messages import MESSAGE_COLUMNS
 from tunelake.sources.table import Table
 from tunelake.topics import Topic
@@ -34,6 +38,11 @@ def deliveries(spark: SparkSession, topic: Topic, *rows: tuple[int, datetime, di
     return local_rows(spark, values, f"{columns}, kafka_partition int, kafka_offset bigint, ingested_at timestamp")
 
 
+def store_silver(lake: Lakehouse, topic: Topic, *rows: tuple[int, datetime, dict]) -> None:
+    """Put events, given as for `deliveries`, straight into silver."""
+    lake.silver(topic).append(Lineage().stamp(mask_events(deliveries(lake.spark, topic, *rows), SALT), topic))
+
+
 def messages(spark: SparkSession, topic: Topic, *rows: tuple[int, datetime, str | None]) -> DataFrame:
     """Raw messages of partition 0, each given as offset, arrival and payload."""
     values = [(topic.name, 0, offset, payload, arrival, arrival) for offset, arrival, payload in rows]
@@ -42,11 +51,15 @@ def messages(spark: SparkSession, topic: Topic, *rows: tuple[int, datetime, str
 
 def values(rows: DataFrame, *columns: str) -> list:
     """Sorted rows as tuples, nulls first, or as plain values if there is one column."""
-    tuples = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
+    tuples = [tuple(map(_in_utc, row)) for row in rows.select(*(columns or rows.columns)).collect()]
     tuples.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] if len(row) == 1 else row for row in tuples]
 
 
+def _in_utc(value: object) -> object:
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def local_path(path: object) -> Path:
     return Path(urlparse(str(path)).path)
 
@@ -56,6 +69,22 @@ def data_files(table: Table, partition: str = "") -> set[Path]:
     return {file for file in local_path(table.location).rglob("*.parquet") if partition in str(file.parent)}
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def history(lake: Lakehouse, *columns: str) -> list[tuple]:
+    """Columns of the run history, in the order of logging."""
+    entries = lake.run_history.read().orderBy("processed_at", "table_name")
+    return [tuple(row) for row in entries.select(*columns).collect()]
+
+
+def pseudo_id(user_id: int, salt: str = SALT) -> str:
+    return hashlib.sha256(f"{user_id}{salt}".encode()).hexdigest()
+
+
 @contextmanager
 def crashing(owner: object, method: str) -> Iterator[None]:
     """Make a method fail, and expect the `with` block to end with that failure."""

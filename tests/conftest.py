@@ -8,17 +8,20 @@ from tests.awkward_archive import write_awkward_archive
 from tunelake.queries.trial import trial_lakehouse
 from tunelake.session import build_session
 
+TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    # Half an hour off the hour, with daylight saving starting in March: nothing may depend on it.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        # Half an hour off the hour, with daylight saving starting in March: nothing may depend on it.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    session = build_session("tunelake tests", settings)
+    session = build_session("tunelake tests", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -46,6 +46,7 @@ def command(*options: Option) -> Callable[[Handler], Command]:
 
 TOPIC_NAMES = Option("--topics", nargs="+", choices=TOPICS, default=[topic.name for topic in ACTIVITY_TOPICS])
 NOW = Option("--now", type=run_config.parse_time, help="the time to take as the present (UTC)")
+DAYS = Option("--days", type=int, default=1, help="how many UTC days to check")
 
 
 def topics(args: Namespace) -> list[Topic]:

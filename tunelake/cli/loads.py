@@ -7,16 +7,18 @@ import os
 from argparse import Namespace
 from datetime import datetime, timedelta
 
-from tunelake.cli.commands import NOW, PASSWORD_VARIABLE, TOPIC_NAMES, Option, command, now, run_log, salt, topics
+from tunelake.cli.commands import DAYS, NOW, PASSWORD_VARIABLE, TOPIC_NAMES, Option, command, now, run_log, salt, topics
 from tunelake.functions.clock import DAY, FIVE_MINUTES, round_down
 from tunelake.plans import bootstrap as setup
 from tunelake.plans import chains, gates
 from tunelake.plans.dimensions import load_dim_song, load_dim_user
-from tunelake.plans.export import export_tables, require_success
+from tunelake.plans.export import export_changes, export_tables, require_success
 from tunelake.plans.facts import FACTS, gold_tables, load_fact
 from tunelake.plans.silver import load_silver
+from tunelake.plans.vault import load_vault
 from tunelake.sources.jdbc import Database
 from tunelake.sources.lakehouse import Lakehouse
+from tunelake.topics import LISTENS, TOPICS
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +30,7 @@ _DATABASE = (
     Option("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}"),
     Option("--jdbc-class", help="the JDBC class, if it can't be told from the address"),
     Option("--connections", type=int, default=Database.connections, help="the most connections per table"),
+    Option("--changes-only", action="store_true", help="send only the fact windows loaded since the last export"),
 )
 
 
@@ -51,12 +54,12 @@ def dlq_gate(lake: Lakehouse, args: Namespace) -> None:
 @command(
     TOPIC_NAMES,
     NOW,
-    Option("--days", type=int, default=1, help="how many UTC days to check, ending with today"),
+    DAYS,
     Option("--min-rows", type=int, default=gates.MIN_ROWS),
     Option("--max-null-rate", type=float, default=gates.MAX_NULL_RATE),
 )
 def quality_gate(lake: Lakehouse, args: Namespace) -> None:
-    """Fail if recent silver has too few rows or too many missing pseudonyms."""
+    """Fail if silver has too few rows or too many missing pseudonyms in the days up to today."""
     start = round_down(now(args), DAY) - (args.days - 1) * DAY
     recent = {topic.name: lake.silver(topic).read_range("ingested_at", start, now(args)) for topic in topics(args)}
     gates.require_silver_quality(recent, args.min_rows, args.max_null_rate)
@@ -68,11 +71,20 @@ def silver(lake: Lakehouse, args: Namespace) -> None:
     load_silver(lake, salt(), topics(args), before=_settled(args), log=run_log(lake, args))
 
 
-@command(Option("--overwrite-songs", action="store_true", help="update known songs from their newest listen"))
+@command(TOPIC_NAMES, NOW, _SETTLE)
+def vault(lake: Lakehouse, args: Namespace) -> None:
+    """Load new bronze rows into the vault alone, where silver comes from a stream."""
+    load_vault(lake, salt(), topics(args), before=_settled(args), log=run_log(lake, args))
+
+
+@command(
+    Option("--overwrite-songs", action="store_true", help="update known songs from their newest listen"),
+    Option("--topics", nargs="+", choices=TOPICS, default=[LISTENS.name], help="where to look for users"),
+)
 def dimensions(lake: Lakehouse, args: Namespace) -> None:
-    """Load new silver listens into the song and user dimensions."""
+    """Load new silver rows into the song and user dimensions."""
     load_dim_song(lake, overwrite=args.overwrite_songs, log=run_log(lake, args))
-    load_dim_user(lake, log=run_log(lake, args))
+    load_dim_user(lake, topics(args), log=run_log(lake, args))
 
 
 @command(Option("--facts", nargs="+", choices=FACTS, default=list(FACTS)), _SNAPSHOT)
@@ -85,7 +97,11 @@ def facts(lake: Lakehouse, args: Namespace) -> None:
 @command(*_DATABASE)
 def export(lake: Lakehouse, args: Namespace) -> None:
     """Replace the copies of the gold tables in the reporting database."""
-    for result in require_success(export_tables(gold_tables(lake), _database(args))):
+    if args.changes_only:
+        results = export_changes(lake, _database(args), run_log(lake, args))
+    else:
+        results = export_tables(gold_tables(lake), _database(args))
+    for result in require_success(results):
         logger.info("%s: %s", result.table_name, result.status)
 
 
@@ -113,8 +129,14 @@ def silver_run(lake: Lakehouse, args: Namespace) -> None:
 @command(*_DATABASE, _SNAPSHOT, _RETRY)
 def gold_run(lake: Lakehouse, args: Namespace) -> None:
     """The three facts, then the export."""
-    delay = timedelta(seconds=args.retry_seconds)
-    chains.run_gold_chain(lake, _database(args), snapshot=args.snapshot, retry_delay=delay, log=run_log(lake, args))
+    chains.run_gold_chain(
+        lake,
+        _database(args),
+        snapshot=args.snapshot,
+        changes_only=args.changes_only,
+        retry_delay=timedelta(seconds=args.retry_seconds),
+        log=run_log(lake, args),
+    )
 
 
 def _settled(args: Namespace) -> datetime:

@@ -1,4 +1,4 @@
-"""Commands that run streams until they are stopped."""
+"""Commands that run streams until they are stopped, and one that shows their gauges."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.messages import read_kafka, read_landing
 from tunelake.streaming import logins, users, windows
 from tunelake.streaming.batches import EVERY_TEN_SECONDS
+from tunelake.streaming.error_rates import start_error_rates
+from tunelake.streaming.exposition import gauge_text
 from tunelake.streaming.ingest import start_bronze, start_silver
 from tunelake.streaming.kpis import EVERY_FIFTEEN_SECONDS, start_kpis
 from tunelake.streaming.progress import recording_progress
@@ -54,6 +56,19 @@ def kpis(lake: Lakehouse, args: Namespace) -> None:
     _serve(lake, args, [partial(start_kpis, lake, _messages(lake, args, LISTENS))])
 
 
+@command(*_SOURCE, TOPIC_NAMES, Option("--every", default=EVERY_TEN_SECONDS))
+def error_rates(lake: Lakehouse, args: Namespace) -> None:
+    """Keep each topic's share of broken payloads per five minutes current."""
+    streams = {topic: _messages(lake, args, topic) for topic in topics(args)}
+    _serve(lake, args, [partial(start_error_rates, lake, streams)])
+
+
+@command(Option("--kind", choices=("newest", "complete"), default="newest", help="which window to show"))
+def gauges(lake: Lakehouse, args: Namespace) -> None:
+    """Print the listening gauges and each stream's lag and rate, in Prometheus's text format."""
+    print(gauge_text(lake, args.kind), end="")
+
+
 @command(Option("jobs", nargs="+", choices=_LIVE_JOBS), *_SOURCE, Option("--every", default=EVERY_TEN_SECONDS))
 def live(lake: Lakehouse, args: Namespace) -> None:
     """Keep further tables current straight from the topics."""

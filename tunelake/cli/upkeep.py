@@ -6,10 +6,11 @@ import logging
 from argparse import Namespace
 from datetime import UTC, datetime, time
 
-from tunelake.cli.commands import NEW_SALT_VARIABLE, NOW, TOPIC_NAMES, Option, command, now, salt, topics
-from tunelake.functions.clock import DAY, TICK
-from tunelake.plans import compaction, dead_letters, dimensions, privacy, run_config
-from tunelake.plans.facts import FACTS, backfill_day
+from tunelake.cli.commands import DAYS, NEW_SALT_VARIABLE, NOW, TOPIC_NAMES, Option, command, now, salt, topics
+from tunelake.functions.clock import DAY, TICK, round_down
+from tunelake.plans import compaction, dead_letters, dimensions, privacy, reconciliation, rotation, run_config
+from tunelake.plans.facts import FACTS, USER_ACTIVITY, backfill_day
+from tunelake.plans.gates import GateClosed
 from tunelake.plans.sketches import store_daily_sketches
 from tunelake.queries.catalogue import QUERIES
 from tunelake.sources.lakehouse import Lakehouse
@@ -30,6 +31,27 @@ def backfill(lake: Lakehouse, args: Namespace) -> None:
     logger.info("%s now has %d rows for %s", args.fact, backfill_day(lake, FACTS[args.fact], day), day)
 
 
+@command(TOPIC_NAMES, NOW, DAYS)
+def audit_silver(lake: Lakehouse, args: Namespace) -> None:
+    """Fail if bronze messages of the days up to today were lost or doubled on their way to silver."""
+    since = round_down(now(args), DAY) - (args.days - 1) * DAY
+    faults = reconciliation.audit_silver(lake, topics(args), since).where("lost > 0 OR doubled > 0").collect()
+    if faults:
+        raise GateClosed("; ".join(f"{r.topic} on {r.day}: {r.lost} lost, {r.doubled} doubled" for r in faults))
+
+
+@command(Option("fact", choices=FACTS), NOW, DAYS, Option("--repair", action="store_true", help="backfill wrong days"))
+def audit_fact(lake: Lakehouse, args: Namespace) -> None:
+    """Fail if a fact differs from silver in the days up to yesterday, or repair those days."""
+    today = round_down(now(args), DAY)
+    drift = reconciliation.fact_drift(lake, FACTS[args.fact], today - args.days * DAY, today)
+    wrong_days = sorted(row.day for row in drift.where("wrong_rows > 0").collect())
+    if wrong_days and not args.repair:
+        raise GateClosed(f"{args.fact} differs from silver on {', '.join(map(str, wrong_days))}")
+    for day in wrong_days:
+        logger.info("%s now has %d rows for %s", args.fact, backfill_day(lake, FACTS[args.fact], day), day)
+
+
 @command(_RUN_DATE)
 def sketch_users(lake: Lakehouse, args: Namespace) -> None:
     """Store the summaries of one day's users."""
@@ -87,12 +109,13 @@ def access_export(lake: Lakehouse, args: Namespace) -> None:
 
 @command(_REQUESTS)
 def rotate_salt(lake: Lakehouse, args: Namespace) -> None:
-    """Write the user dimension under a new salt, with a quarantine for rows that can't be linked."""
+    """Write silver events, the user dimension and the activity fact under a new salt, as new tables."""
     requests = lake.spark.read.parquet(args.requests)
-    counts = privacy.rotate_pseudonyms(
-        lake, lake.dim_user.read(), lake.vault.read(), requests, salt(), salt(NEW_SALT_VARIABLE)
-    )
-    logger.info("%d rows re-keyed, %d in quarantine", *counts)
+    links = rotation.pseudonym_links(lake.vault.read(), requests, salt(), salt(NEW_SALT_VARIABLE))
+    for table in (lake.dim_user, USER_ACTIVITY.table(lake), *map(lake.silver, TOPICS.values())):
+        if table.exists():
+            done = rotation.rotate_table(table, links)
+            logger.info("%s: %d rows, %d in quarantine", done.rekeyed.name, done.rekeyed_rows, done.quarantined_rows)
 
 
 @command(

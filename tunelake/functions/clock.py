@@ -57,6 +57,11 @@ def utc_week(time: Column | str) -> Column:
     return F.trunc(utc_day(time), "week")
 
 
+def utc_month(time: Column | str) -> Column:
+    """The UTC month of a timestamp, as `YYYY-MM`."""
+    return F.substring(utc_day(time).cast("string"), 1, 7)
+
+
 def from_epoch_ms(column: str, earliest: int = YEAR_1_MS, before: int = YEAR_10000_MS) -> Column:
     """Epoch milliseconds as a timestamp, or null outside the range: client clocks show anything."""
     return F.when(F.col(column).between(earliest, before - 1), F.timestamp_millis(column))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,17 +17,28 @@ _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LITERALS = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER, "boolean": "true|false"}
 
+# How text starts that the parser may have made from a number with other digits: 1.50, -0 or 1e999.
+_REWRITTEN_NUMBER = r'\A(?:-?[0-9]+\.[0-9]|0\z|"-?Infinity)'
+
 
 def typed_fields(fields: Iterable[Field]) -> Column:
     """The payload's leading object as a struct with one member per JSON key, plus `BROKEN`.
 
     Undeclared keys and text after the object are ignored. When one value has the wrong type, the
-    others are still read.
+    others are still read. A number in a text field keeps its digits.
     """
     fields = list(fields)
     schema = ", ".join(f"`{field.key}` {field.type}" for field in fields) + f", {BROKEN} string"
     options = {**_STANDARD_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN}
-    return F.from_json(_quote_numbers(f.key for f in fields if f.type == "string"), schema, options)
+    text_keys = [field.key for field in fields if field.type == "string"]
+
+    def with_exact_digits(parsed: Column) -> Column:
+        in_doubt = F.exists(F.array(*(parsed[key] for key in text_keys)), lambda text: text.rlike(_REWRITTEN_NUMBER))
+        return F.when(in_doubt, F.from_json(_quote_numbers(text_keys), schema, options)).otherwise(parsed)
+
+    # Quoting costs more than parsing, so only payloads in doubt get it. The array binds the first
+    # parse to a name, which keeps it from being repeated for each use.
+    return F.transform(F.array(F.from_json("payload", schema, options)), with_exact_digits)[0]
 
 
 def text_fields(fields: Iterable[Field]) -> Column:
@@ -44,28 +55,31 @@ def literal_value(text: Column, sql_type: str) -> Column:
 
 def key_kinds() -> Column:
     """An array of (`json_key`, `json_kind`) for the top-level keys; null without a complete object."""
-    # Reading values as text loses their quotes, so every string first gets an `s` at its start.
-    # The first character of a value then tells its kind.
+    # Variants are the fast way, but refuse a nested object that repeats a key.
+    return F.coalesce(_kinds_by_variant(), _kinds_by_text())
+
+
+def _kinds_by_variant() -> Column:
+    variants = F.from_json("payload", "map<string, variant>", _STANDARD_JSON)
+    types = F.map_entries(F.transform_values(variants, lambda _, value: F.schema_of_variant(value)))
+    kinds = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+    return F.transform(types, lambda entry: _key_kind(entry["key"], entry["value"], kinds))
+
+
+def _kinds_by_text() -> Column:
+    """Reading values as text loses their quotes, so every string first gets an `s` at its start."""
     marked = F.regexp_replace("payload", r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
     entries = F.map_entries(F.from_json(marked, "map<string, string>", _STANDARD_JSON))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("json_key"), _kind(entry["value"]).alias("json_kind")
-        ),
-    )
-
-
-def _kind(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    initials = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    return F.transform(entries, lambda entry: _key_kind(F.substr(entry["key"], F.lit(2)), entry["value"], initials))
+
+
+def _key_kind(key: Column, clue: Column, kinds: Mapping[str, str]) -> Column:
+    """The key with the kind that the start of the clue stands for. Any other clue is a number's."""
+    kind = F.when(clue.isNull(), "null")
+    for start, name in kinds.items():
+        kind = kind.when(clue.startswith(start), name)
+    return F.struct(key.alias("json_key"), kind.otherwise("number").alias("json_kind"))
 
 
 def _quote_numbers(keys: Iterable[str]) -> Column:

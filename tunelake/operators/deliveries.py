@@ -19,18 +19,22 @@ MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 ARRIVAL_ORDER = ["ingested_at", *MESSAGE_KEY]
 EVENT_ORDER = ["ts", "item_in_session", *MESSAGE_KEY]
 
+# Spark sorts by a prefix of the first key and reads the rows only on a tie. Offsets rarely tie.
+OFFSET_FIRST = ["kafka_offset", "kafka_partition"]
+
 
 def latest_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message, from its last delivery.
 
-    If columns are named, only they, the key and `ingested_at` are read and shuffled.
+    If columns are named, only they, the key and `ingested_at` are read and shuffled. Each map task
+    passes on one copy of a message, so one that came a billion times is no burden.
     """
-    return last_row(_narrowed(deliveries, columns), MESSAGE_KEY, ["ingested_at"])
+    return last_row(_narrowed(deliveries, columns), OFFSET_FIRST, ["ingested_at"])
 
 
 def earliest_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message, from its first delivery. Columns are as in `latest_deliveries`."""
-    return first_row(_narrowed(deliveries, columns), MESSAGE_KEY, ["ingested_at"])
+    return first_row(_narrowed(deliveries, columns), OFFSET_FIRST, ["ingested_at"])
 
 
 def _narrowed(deliveries: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:

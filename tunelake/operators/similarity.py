@@ -18,7 +18,10 @@ from tunelake.session import Iterations, materialize
 TILE_OWNERS = 256
 CHUNK_MEMBERS = 4096
 
-_TREE_DEPTH = 5
+# A ring of min-hashes serves as many trees as it has hashes. Each tree takes those at these distances
+# from its own position; no two pairs are equally far apart, so two trees share one hash at most.
+_RING_HASHES = 31
+_TREE_STEPS = (0, 1, 3, 8, 12)
 _OWNERS_PER_SHARD = 100_000
 
 
@@ -98,12 +101,16 @@ def _side_by_side(memberships: DataFrame, owners: int) -> DataFrame:
     """Distinct pairs of owners that follow each other in some tree, and share its first min-hash."""
     # Among more owners a close pair must agree on more hashes to be adjacent, which takes more trees.
     trees = math.ceil(3 * max(owners, 300) ** 0.45)
-    names = [f"h{depth}" for depth in range(_TREE_DEPTH)]
-    signatures = (
+    min_hashes = (F.min(F.hash("member", "ring", F.lit(position))) for position in range(_RING_HASHES))
+    rings = (
         spread(memberships, "owner", F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / CHUNK_MEMBERS)))
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .groupBy("owner", "tree")
-        .agg(*(F.min(F.xxhash64("member", "tree", F.lit(depth))).alias(name) for depth, name in enumerate(names)))
+        .withColumn("ring", F.explode(F.sequence(F.lit(0), F.lit(trees), F.lit(_RING_HASHES))))
+        .groupBy("owner", "ring")
+        .agg(F.array(*min_hashes).alias("hashes"))
+    )
+    names = [f"h{depth}" for depth in range(len(_TREE_STEPS))]
+    signatures = rings.withColumn("tree", F.explode(F.sequence("ring", F.col("ring") + _RING_HASHES - 1))).withColumns(
+        {name: F.col("hashes")[(F.col("tree") + step) % _RING_HASHES] for name, step in zip(names, _TREE_STEPS)}
     )
     # The owners under a popular first hash are spread by the second, which keeps close ones together.
     shard = F.pmod("h1", F.lit(owners // _OWNERS_PER_SHARD + 1))

@@ -38,7 +38,7 @@ def with_group_value(
     salted, salted_key = _salted(rows, spread_by, GROUP_SALTS), [*keys, "_salt"]
     parts = salted.groupBy(*salted_key).agg(aggregate(value).alias(name))
     whole = parts.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
-    return salted.join(whole, salted_key, "left").drop("_salt")
+    return salted.join(whole, salted_key).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -52,7 +52,7 @@ def along_timeline(
     `slices` must never decrease along the order. Neither it nor the keys may be null.
     """
     slice_key = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slices)
+    sliced = rows.withColumn("_slice", slices).repartition(*slice_key)
     within, across = _frames(slice_key, order), _frames(keys, ["_slice"])
 
     summaries = sliced.groupBy(*slice_key).agg(
@@ -63,7 +63,8 @@ def along_timeline(
         *(scan.across_slices(F.col(name), across).alias(f"_inherited_{name}") for name, scan in scans.items()),
     )
     local = sliced.withColumns({f"_local_{name}": scan.within_slice(within) for name, scan in scans.items()})
-    return local.join(inherited, slice_key, "left").select(
+    # An outer join would filter only one side for nulls, and the two could no longer share a shuffle.
+    return local.join(inherited, slice_key).select(
         *(column for column in rows.columns if column not in scans),
         *(
             scan.combine(F.col(f"_local_{name}"), F.col(f"_inherited_{name}")).alias(name)

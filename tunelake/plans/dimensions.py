@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tunelake.functions.clock import from_epoch_ms, instant
 from tunelake.functions.events import present, song_id
 from tunelake.functions.masking import masked_zip, pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
+from tunelake.operators.frames import union_labelled
 from tunelake.operators.ranking import first_row, last_row
 from tunelake.operators.versions import close_and_open, versions_from_history
 from tunelake.plans.incremental import Increment, run_incrementally
@@ -47,31 +50,37 @@ def load_dim_song(lake: Lakehouse, *, overwrite: bool = False, log: RunLog | Non
     return run_incrementally(log or RunLog(lake), [silver_feed(lake, LISTENS, "dim_song")], load)
 
 
-def latest_user_states(events: DataFrame) -> DataFrame:
-    """The versioned attributes of each user in silver events, from their latest by event time."""
-    order = ["ts", *MESSAGE_KEY]
+def latest_user_states(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The versioned attributes of each user, from their latest event by event time in any of the topics.
+
+    On a tie the topic that sorts last wins, which puts status changes above all others.
+    """
+    order = ["ts", "topic", *MESSAGE_KEY]
+    events = union_labelled(silver).withColumn("ts", F.coalesce(F.unix_millis("ts"), "_odd_ts"))
     known = events.where(present("user_pseudo_id")).select("user_pseudo_id", *USER_ATTRIBUTES, *order)
     return last_row(known, ["user_pseudo_id"], order).drop(*order)
 
 
-def load_dim_user(lake: Lakehouse, *, topic: Topic = LISTENS, log: RunLog | None = None) -> list[Load]:
-    """Close and open user versions by the new silver events of a topic.
+def load_dim_user(lake: Lakehouse, topics: Iterable[Topic] = (LISTENS,), *, log: RunLog | None = None) -> list[Load]:
+    """Close and open user versions by the new silver events of some topics.
 
-    Versions change at the increment's last arrival, not at the time of the run, so that a repeated
-    or delayed run gives the same dimension.
+    Listens alone miss a change of plan until the next song. Versions change at the run's last
+    arrival, not at the time of the run, so that a repeated or delayed run gives the same dimension.
     """
 
     def load(increments: list[Increment]) -> list[int]:
-        table, at = lake.dim_user.prepare(), increments[0].last_arrival
+        table, at = lake.dim_user.prepare(), max(increment.last_arrival for increment in increments)
         periods = [CURRENT_PERIOD, f"{at:%Y-%m}"]
-        with cached(latest_user_states(increments[0].rows())) as states:
+        events = {increment.feed.topic.name: increment.rows() for increment in increments}
+        with cached(latest_user_states(events)) as states:
             users = states.count()
             if users:
                 stored = table.read_partitions(periods)
                 table.rewrite(close_and_open(stored, states, "user_pseudo_id", USER_ATTRIBUTES, instant(at)), periods)
-        return [users]
+        return [users] * len(increments)
 
-    return run_incrementally(log or RunLog(lake), [silver_feed(lake, topic, "dim_user")], load)
+    feeds = [silver_feed(lake, topic, "dim_user" if topic == LISTENS else f"dim_user_{topic.name}") for topic in topics]
+    return run_incrementally(log or RunLog(lake), feeds, load)
 
 
 def rebuild_dim_user(lake: Lakehouse, deliveries: DataFrame, salt: str) -> int:

@@ -37,6 +37,8 @@ class Feed:
 
     If `written_by` names the job that stamps the clock, only rows from before its last success
     are taken. Parquet files appear one by one, and later rows may be from an unfinished run.
+
+    If `behind` names another job that reads the same source, this one never overtakes it.
     """
 
     job: Job
@@ -44,6 +46,7 @@ class Feed:
     source: Source
     clock: str
     written_by: Job | None = None
+    behind: Job | None = None
 
 
 @dataclass(frozen=True)
@@ -75,11 +78,12 @@ def run_incrementally(
     """
     jobs = [feed.job for feed in feeds]
     try:
-        positions = log.positions([*jobs, *(feed.written_by for feed in feeds if feed.written_by)])
+        positions = log.positions(job for feed in feeds for job in (feed.job, feed.written_by, feed.behind) if job)
         found = run_together(log.spark, (partial(_find_increment, feed, positions, before) for feed in feeds))
         increments = [increment for increment in found if increment]
         if not increments:
             return []
+        jobs = [increment.feed.job for increment in increments]
         loads = [
             Load(increment.feed.job, increment.after, increment.through, rows)
             for increment, rows in zip(increments, load(increments), strict=True)
@@ -98,7 +102,11 @@ def _find_increment(feed: Feed, positions: dict[Job, Position], before: datetime
     if not feed.source.exists():
         return None
     after = positions[feed.job].watermark
-    limits = [before and before - TICK, feed.written_by and positions[feed.written_by].logged_at]
+    limits = [
+        before and before - TICK,
+        feed.written_by and positions[feed.written_by].logged_at,
+        feed.behind and positions[feed.behind].watermark,
+    ]
     pending = feed.source.read_range(feed.clock, after + TICK, min(filter(None, limits), default=None))
     *times, days = pending.agg(
         F.unix_micros(F.max(feed.clock)),

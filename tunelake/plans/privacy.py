@@ -1,4 +1,4 @@
-"""Jobs that answer privacy requests and look after the pseudonyms."""
+"""Jobs that answer privacy requests: erasure and access."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import present
-from tunelake.functions.masking import IDENTITY_COLUMNS, pseudonym
+from tunelake.functions.masking import IDENTITY_COLUMNS
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.skew import salted_lookup
-from tunelake.session import cached, run_together
+from tunelake.session import run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import bucket_of
 from tunelake.sources.table import Table
@@ -131,33 +131,3 @@ def read_subject_export(spark: SparkSession, folder: str, user_id: int) -> DataF
     lines = spark.read.schema("record string, user_bucket int").text(folder)
     in_bucket = lines.where(F.col("user_bucket") == bucket_of(person, _EXPORT_BUCKETS))
     return in_bucket.where(F.get_json_object("record", "$.user_id").cast("bigint") == person).select("record")
-
-
-def rekeyed_users(lake: Lakehouse) -> Table:
-    return lake.user_versions("dim_user_rekeyed")
-
-
-def quarantined_users(lake: Lakehouse) -> Table:
-    return lake.user_versions("dim_user_quarantine")
-
-
-def rotate_pseudonyms(
-    lake: Lakehouse, dimension: DataFrame, vault: DataFrame, requests: DataFrame, old_salt: str, new_salt: str
-) -> tuple[int, int]:
-    """Re-key a user dimension under a new salt, by way of the vault.
-
-    Rows of people who are erased or not in the vault can't be linked and go to quarantine. Returns
-    the numbers of rows in `rekeyed_users` and `quarantined_users`.
-    """
-    if old_salt == new_salt:
-        raise ValueError("the new salt must differ from the old one")
-    linkable = vault.select("user_id").distinct().join(requesters(requests, ERASE), "user_id", "left_anti")
-    links = linkable.select(pseudonym(old_salt), pseudonym(new_salt).alias("_new_id"))
-    with cached(dimension.join(links, "user_pseudo_id", "left")) as rows:
-        linked = rows.where(present("_new_id")).withColumn("user_pseudo_id", F.col("_new_id"))
-        writes = (
-            partial(rekeyed_users(lake).rewrite, linked.drop("_new_id")),
-            partial(quarantined_users(lake).rewrite, rows.where(~present("_new_id")).drop("_new_id")),
-        )
-        linked_rows, unlinked_rows = run_together(lake.spark, writes)
-    return linked_rows, unlinked_rows

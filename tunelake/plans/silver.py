@@ -42,7 +42,12 @@ class Lineage:
 
 
 def mask_events(events: DataFrame, salt: str) -> DataFrame:
-    """Type the times and hide the person, in whichever of these columns the events have."""
+    """Type the times and hide the person, in whichever of these columns the events have.
+
+    An event time beyond the calendar has no timestamp, and is kept as a number in `_odd_ts`.
+    """
+    if "ts" in events.columns:
+        events = events.withColumn("_odd_ts", F.when(from_epoch_ms("ts").isNull(), F.col("ts")))
     replacements = {
         "ts": from_epoch_ms("ts").alias("ts"),
         "registration": from_epoch_ms("registration").alias("registration"),

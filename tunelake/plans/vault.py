@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,10 @@ from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.merge import keep_newest
 from tunelake.operators.ranking import last_row
+from tunelake.plans.incremental import Feed, Increment, run_incrementally
+from tunelake.plans.run_log import Job, Load, RunLog
 from tunelake.sources.lakehouse import Lakehouse
+from tunelake.topics import Topic
 
 
 def latest_identities(bronze: Mapping[str, DataFrame], salt: str) -> DataFrame:
@@ -32,6 +36,19 @@ def upsert_vault(lake: Lakehouse, identities: DataFrame) -> int:
     return lake.vault.merge(identities, ["user_id"], partial(keep_newest, time="updated_at"))
 
 
+def load_vault(
+    lake: Lakehouse, salt: str, topics: Iterable[Topic], *, before: datetime | None = None, log: RunLog | None = None
+) -> list[Load]:
+    """Update the vault alone from new bronze rows. This goes with streamed silver, which leaves it out."""
+
+    def load(increments: list[Increment]) -> list[int]:
+        deliveries = {increment.feed.topic.name: increment.rows() for increment in increments}
+        return [upsert_vault(lake, latest_identities(deliveries, salt))] * len(increments)
+
+    feeds = [Feed(Job("vault", topic.name), topic, lake.bronze(topic), "ingested_at") for topic in topics]
+    return run_incrementally(log or RunLog(lake), feeds, load, before)
+
+
 def import_vault(lake: Lakehouse, appended: DataFrame, salt: str) -> int:
     """Take over a vault that was kept by appending, with many rows per user and no pseudonyms."""
     return upsert_vault(lake, last_row(appended, ["user_id"], ["updated_at"]).select("*", pseudonym(salt)))

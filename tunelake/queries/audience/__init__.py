@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import latest_deliveries
 from tunelake.plans import measures, sketches
-from tunelake.queries.trial import DEMO_SALT, trial_lakehouse
+from tunelake.queries.trial import DEMO_SALT, last_arrival, trial_lakehouse
 from tunelake.reports import audience, sessions, subscriptions
 from tunelake.sources.archive import read_table, read_topics
 from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS, STATUS_CHANGES, TOPICS
@@ -31,6 +31,11 @@ def active_user_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.users_by_period(sketches.sketch_table(lake).read())
 
 
+def user_lifecycle_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active users as new, retained and returned ones, and how many lapsed."""
+    return audience.weekly_lifecycle(read_table(spark, data_dir, PAGE_VIEWS.name))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each sign-up week's users who are active in each later week."""
     return audience.cohort_retention(read_table(spark, data_dir, PAGE_VIEWS.name))
@@ -86,6 +91,12 @@ def subscriber_base_daily(spark: SparkSession, data_dir: str, salt: str = DEMO_S
     return subscriptions.subscriber_base(changes, dim_user, salt)
 
 
+def paid_plan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long people keep the paid plan after upgrading, as of the archive's last status change."""
+    changes = read_table(spark, data_dir, STATUS_CHANGES.name)
+    return subscriptions.paid_survival(changes, last_arrival(changes))
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free listeners go on to see the offer, pay, and play a paid song."""
     return subscriptions.upgrade_funnel(read_table(spark, data_dir, PAGE_VIEWS.name))

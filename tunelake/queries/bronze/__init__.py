@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import instant
+from tunelake.functions.clock import HOUR, instant
 from tunelake.operators.deliveries import MESSAGE_KEY
 from tunelake.operators.frames import union_labelled
 from tunelake.plans.bronze import load_bronze
@@ -55,11 +55,12 @@ def bronze_schema_evolution(
     return lake.bronze(wider).read().select(*MESSAGE_KEY, *shown)
 
 
-def dlq_rate_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's share of dead letters in the archive's last hour, and whether it raises an alarm."""
+def dlq_rate_gate(spark: SparkSession, data_dir: str, hours: float = 1) -> DataFrame:
+    """Each topic's share of dead letters in the archive's last hours, and whether it raises an alarm."""
     lake, messages = trial.trial_lakehouse(spark), trial.raw_messages(spark, data_dir)
-    trial.load_into_bronze(lake, messages, ACTIVITY_TOPICS)
-    return dead_letter_rates(lake, now=trial.last_arrival(messages))
+    now = trial.last_arrival(messages)
+    trial.load_into_bronze(lake, messages.where(F.col("ingested_at") >= instant(now - hours * HOUR)), ACTIVITY_TOPICS)
+    return dead_letter_rates(lake, now, hours=hours)
 
 
 def dlq_replay(spark: SparkSession, data_dir: str) -> DataFrame:

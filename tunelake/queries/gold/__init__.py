@@ -17,7 +17,7 @@ from tunelake.plans import measures
 from tunelake.plans.bootstrap import bootstrap, describe_tables
 from tunelake.plans.chains import run_gold_chain
 from tunelake.plans.dimensions import load_dim_song, load_dim_user, rebuild_dim_user, repair_dim_user
-from tunelake.plans.export import export_tables, require_success
+from tunelake.plans.export import Export, export_changes, export_tables, require_success
 from tunelake.plans.facts import (
     FACTS,
     PLATFORM_HEALTH,
@@ -31,16 +31,25 @@ from tunelake.plans.facts import (
 from tunelake.plans.silver import load_silver
 from tunelake.queries import trial
 from tunelake.queries.trial import DEMO_SALT
-from tunelake.session import run_together
+from tunelake.session import cached, materialize, run_together
 from tunelake.sources.archive import read_table
 from tunelake.sources.jdbc import Database
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.table import is_public
-from tunelake.topics import ACTIVITY_TOPICS, LISTENS, PAGE_VIEWS
+from tunelake.topics import ACTIVITY_TOPICS, LISTENS, PAGE_VIEWS, TOPICS
 
 # The measure whose sum shows that a fact's copy is complete.
 _CHECKSUMS = {USER_ACTIVITY.name: "page_views", PLATFORM_HEALTH.name: "active_users", TOP_CONTENT.name: "play_count"}
 
+# The bronze fields behind each gold table.
+_READS = {
+    "dim_song": ("artist", "song", "duration"),
+    "dim_user": ("user_id", "ts", "level", "zip", "gender"),
+    USER_ACTIVITY.name: ("user_id", "song", "duration"),
+    PLATFORM_HEALTH.name: ("user_id", "level", "page", "status"),
+    TOP_CONTENT.name: ("artist", "song"),
+}
+
 
 def lakehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the lakehouse, fill three tables, create it again, and list what the catalog holds."""
@@ -56,7 +65,7 @@ def dim_song_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, ove
     """The song dimension after newly heard songs are added to the prior one."""
     lake = trial.trial_lakehouse(spark)
     lake.dim_song.append(read_table(spark, data_dir, "dim_song_prior"))
-    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt):
+    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, fields=_READS["dim_song"]):
         load_dim_song(lake, overwrite=overwrite)
     return lake.dim_song.read()
 
@@ -72,11 +81,21 @@ def dim_user_scd2_load(
     """The user dimension after several runs have closed and opened versions in the prior one."""
     lake = trial.trial_lakehouse(spark)
     lake.dim_user.append(read_table(spark, data_dir, "dim_user_prior"))
-    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts):
+    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts, _READS["dim_user"]):
         load_dim_user(lake)
     return lake.dim_user.read()
 
 
+def dim_user_all_topics_load(
+    spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, cuts: Sequence[datetime] = trial.RUN_CUTS[-1:]
+) -> DataFrame:
+    """A new user dimension loaded from all four topics, which also sees people who change without listening."""
+    lake = trial.trial_lakehouse(spark)
+    for _ in trial.fill_silver(lake, data_dir, TOPICS.values(), salt, cuts, _READS["dim_user"]):
+        load_dim_user(lake, TOPICS.values())
+    return lake.dim_user.read()
+
+
 def dim_user_history_rebuild(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """The user dimension rebuilt from all page views by event time."""
     lake = trial.trial_lakehouse(spark)
@@ -110,11 +129,13 @@ def fact_top_content_5min(spark: SparkSession, data_dir: str, salt: str = DEMO_S
 def fact_additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform health when runs cut every window in half and merge by addition, and the overcount."""
     lake = trial.trial_lakehouse(spark)
-    events = latest_deliveries(read_table(spark, data_dir, PAGE_VIEWS.name), "user_id", "level", "page", "status")
+    page_views = read_table(spark, data_dir, PAGE_VIEWS.name)
     in_first_half = F.col("ingested_at") < shifted(window_start("ingested_at"), FIVE_MINUTES / 2)
-    for half in (in_first_half, ~in_first_half):
-        add_to_fact(lake, PLATFORM_HEALTH, measures.platform_health(events.where(half), "user_id"))
-    exact = events.groupBy(measures.arrival_window()).agg(F.count_distinct("user_id").alias("users"))
+    with cached(latest_deliveries(page_views, *_READS[PLATFORM_HEALTH.name])) as events:
+        for half in (in_first_half, ~in_first_half):
+            add_to_fact(lake, PLATFORM_HEALTH, measures.platform_health(events.where(half), "user_id"))
+        users = events.groupBy(measures.arrival_window()).agg(F.count_distinct("user_id").alias("users"))
+        exact = materialize(users, "window-users")
     compared = PLATFORM_HEALTH.table(lake).read().join(exact, "window_start")
     return compared.withColumn("overcount", F.col("active_users") - F.col("users")).drop("users")
 
@@ -125,7 +146,7 @@ def fact_time_travel(
     """Load the song fact in several runs, then report each day as it stood after each of them."""
     lake = trial.trial_lakehouse(spark)
     snapshots, kept = TOP_CONTENT.snapshots(lake), {}
-    for run in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts):
+    for run in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts, _READS[TOP_CONTENT.name]):
         load_fact(lake, TOP_CONTENT, snapshot=True)
         kept[run] = snapshots.latest()
     return (
@@ -156,12 +177,19 @@ def scheduled_gold_run(
     _restore_dimensions(lake, data_dir)
     next(trial.fill_silver(lake, data_dir, ACTIVITY_TOPICS, salt))
     with trial.reporting_database(spark, database) as target:
-        exports = run_gold_chain(lake, target, retry_delay=timedelta(0))["export"]
-        totals = [
-            (name, *(target.count_and_total(spark, name, _CHECKSUMS.get(name)) if status == "exported" else (0, None)))
-            for name, status, *_ in exports
-        ]
-    return local_rows(spark, totals, "table_name string, row_count bigint, total bigint")
+        return _target_totals(spark, target, run_gold_chain(lake, target, retry_delay=timedelta(0))["export"])
+
+
+def gold_incremental_export(
+    spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, database: Database | None = None
+) -> DataFrame:
+    """Load platform health in two runs, send only the changed windows after each, and sum up the copy."""
+    lake, fact = trial.trial_lakehouse(spark), PLATFORM_HEALTH
+    with trial.reporting_database(spark, database) as target:
+        for _ in trial.fill_silver(lake, data_dir, [PAGE_VIEWS], salt, trial.MID_WINDOW_CUTS[-1:], _READS[fact.name]):
+            load_fact(lake, fact)
+            exports = require_success(export_changes(lake, target))
+        return _target_totals(spark, target, [export for export in exports if export.table_name == fact.name])
 
 
 def topics_to_gold(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
@@ -183,14 +211,22 @@ def topics_to_gold(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) ->
     )
 
 
+def _target_totals(spark: SparkSession, target: Database, exports: Sequence[Export]) -> DataFrame:
+    totals = [
+        (name, *(target.count_and_total(spark, name, _CHECKSUMS.get(name)) if status == "exported" else (0, None)))
+        for name, status, *_ in exports
+    ]
+    return local_rows(spark, totals, "table_name string, row_count bigint, total bigint")
+
+
 def _restore_dimensions(lake: Lakehouse, data_dir: str) -> None:
     tables = (lake.dim_song, lake.dim_user)
     run_together(lake.spark, (partial(t.append, read_table(lake.spark, data_dir, f"{t.name}_prior")) for t in tables))
 
 
 def _load_in_two_runs(spark: SparkSession, data_dir: str, fact: Fact, salt: str) -> DataFrame:
-    lake = trial.trial_lakehouse(spark)
-    for _ in trial.fill_silver(lake, data_dir, fact.sources.values(), salt, trial.MID_WINDOW_CUTS[-1:]):
+    lake, cuts = trial.trial_lakehouse(spark), trial.MID_WINDOW_CUTS[-1:]
+    for _ in trial.fill_silver(lake, data_dir, fact.sources.values(), salt, cuts, _READS[fact.name]):
         load_fact(lake, fact)
     stored = fact.table(lake).read()
     return stored.select(*filter(is_public, stored.columns))

@@ -15,9 +15,9 @@ from tunelake.queries.trial import DEMO_SALT
 from tunelake.sources.archive import read_table
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.replay import MAX_ROWS_PER_BATCH, Replay
-from tunelake.streaming import ingest, kpis, logins, progress, users, windows
+from tunelake.streaming import error_rates, ingest, kpis, logins, progress, users, windows
 from tunelake.streaming.batches import BATCH_ID
-from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS, Topic
+from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS, TOPICS, Topic
 
 
 def stream_listen_kpis(spark: SparkSession, data_dir: str, max_rows_per_batch: int = MAX_ROWS_PER_BATCH) -> DataFrame:
@@ -38,6 +38,15 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.progress_table(lake).read()
 
 
+def stream_dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of broken payloads in each topic and five minutes, kept current as messages arrive."""
+    lake, messages = trial.trial_lakehouse(spark), trial.raw_messages(spark, data_dir)
+    with Replay({name: messages_of(messages, topic) for name, topic in TOPICS.items()}) as replay:
+        streams = {topic: replay.stream(name) for name, topic in TOPICS.items()}
+        replay.run(lambda: [error_rates.start_error_rates(lake, streams, every=None)])
+    return error_rates.error_rate_table(lake).read()
+
+
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """Silver listens, produced continuously from each message's first delivery."""
     lake, listens = trial.trial_lakehouse(spark), read_table(spark, data_dir, LISTENS.name)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.functions.masking import IDENTITY_COLUMNS
 from tunelake.operators.deliveries import MESSAGE_KEY
 from tunelake.plans import privacy
+from tunelake.plans.facts import USER_ACTIVITY, load_fact
+from tunelake.plans.rotation import pseudonym_links, rotate_table
 from tunelake.plans.vault import import_vault, latest_identities, upsert_vault
 from tunelake.queries import trial
 from tunelake.queries.trial import DEMO_SALT
@@ -64,12 +66,25 @@ def pseudonym_rotation(
     spark: SparkSession, data_dir: str, old_salt: str = DEMO_SALT, new_salt: str = NEXT_DEMO_SALT
 ) -> DataFrame:
     """The user dimension under a new salt, without the people whom the vault can't or mustn't link."""
+    lake, dimension = trial.trial_lakehouse(spark), read_table(spark, data_dir, "dim_user_prior")
+    return rotate_table(lake.dim_user, _links(spark, data_dir, old_salt, new_salt), dimension).rekeyed.read()
+
+
+def activity_pseudonym_rotation(
+    spark: SparkSession, data_dir: str, old_salt: str = DEMO_SALT, new_salt: str = NEXT_DEMO_SALT
+) -> DataFrame:
+    """The user activity fact under a new salt, so that it still joins the re-keyed dimension."""
     lake = trial.trial_lakehouse(spark)
-    dimension, vault, requests = (read_table(spark, data_dir, name) for name in ("dim_user_prior", _VAULT, _REQUESTS))
-    privacy.rotate_pseudonyms(lake, dimension, vault, requests, old_salt, new_salt)
-    return privacy.rekeyed_users(lake).read()
+    next(trial.fill_silver(lake, data_dir, ACTIVITY_TOPICS, old_salt, fields=("user_id", "song", "duration")))
+    load_fact(lake, USER_ACTIVITY)
+    return rotate_table(USER_ACTIVITY.table(lake), _links(spark, data_dir, old_salt, new_salt)).rekeyed.read()
 
 
 def masking_anonymity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users stand behind each masked place and gender, and which are too few."""
     return anonymity_audit(read_table(spark, data_dir, PAGE_VIEWS.name))
+
+
+def _links(spark: SparkSession, data_dir: str, old_salt: str, new_salt: str) -> DataFrame:
+    vault, requests = (read_table(spark, data_dir, name) for name in (_VAULT, _REQUESTS))
+    return pseudonym_links(vault, requests, old_salt, new_salt)

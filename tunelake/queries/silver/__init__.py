@@ -14,6 +14,7 @@ from tunelake.operators.deliveries import MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import local_rows, union_labelled
 from tunelake.plans.chains import run_silver_chain
 from tunelake.plans.gates import GateClosed, silver_quality
+from tunelake.plans.reconciliation import audit_silver
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import load_silver, mask_events
 from tunelake.queries import trial
@@ -61,6 +62,19 @@ def silver_crash_recovery(
     return stored.select("topic", *MESSAGE_KEY, "ingested_at", run_no, "user_pseudo_id")
 
 
+def silver_completeness_audit(
+    spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, before: datetime = trial.RUN_CUTS[-1]
+) -> DataFrame:
+    """Account for every bronze message after a load that resumed from the run history and stopped at a cut.
+
+    The trial's silver starts empty, so what the history claims to have loaded shows up as lost.
+    """
+    lake, bronze = trial.trial_lakehouse(spark), _archived_bronze(spark, data_dir)
+    lake.run_history.append(read_table(spark, data_dir, "job_run_history"))
+    load_silver(lake, salt, bronze=bronze, before=before)
+    return audit_silver(lake, ACTIVITY_TOPICS, bronze=bronze)
+
+
 def silver_quality_gate(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """Whether each topic and day has enough silver rows, and few enough missing pseudonyms."""
     bronze = read_topics(spark, data_dir, ACTIVITY_TOPICS)

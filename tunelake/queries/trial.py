@@ -12,16 +12,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import EPOCH, TICK, from_micros
+from tunelake.functions.clock import EPOCH, from_micros, instant
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import union_labelled
 from tunelake.plans.bronze import load_bronze, messages_of
 from tunelake.plans.silver import Lineage, mask_events
 from tunelake.session import run_together, shared_folder
-from tunelake.sources.archive import read_table
+from tunelake.sources.archive import ArchivedTable, read_table
 from tunelake.sources.jdbc import Database, embedded_database
 from tunelake.sources.lakehouse import Lakehouse
-from tunelake.sources.layout import Layout
 from tunelake.sources.replay import Replay
 from tunelake.sources.table import Table, is_public
 from tunelake.streaming.ingest import start_bronze
@@ -67,17 +66,27 @@ def stream_into_bronze(lake: Lakehouse, messages: DataFrame, topics: Sequence[To
 
 
 def fill_silver(
-    lake: Lakehouse, data_dir: str, topics: Iterable[Topic], salt: str, cuts: Sequence[datetime] = ()
+    lake: Lakehouse,
+    data_dir: str,
+    topics: Iterable[Topic],
+    salt: str,
+    cuts: Sequence[datetime] = (),
+    fields: Sequence[str] = (),
 ) -> Iterator[int]:
     """Store an archive's events as silver, stopping at each cut so that gold jobs can run in between.
 
     Yields the number of the part just stored, from 1. Redeliveries are judged over the whole archive.
+    If `fields` are named, the others are left null: a trial need not copy what its job never reads.
     """
-    events = {t: mask_events(latest_deliveries(read_table(lake.spark, data_dir, t.name)), salt) for t in topics}
+    archives = {topic: ArchivedTable(lake.spark, data_dir, topic.name) for topic in topics}
+
+    def store(topic: Topic, start: datetime | None, end: datetime | None) -> None:
+        events = latest_deliveries(archives[topic].read_range("ingested_at", start, None), *fields)
+        part = events.where(F.col("ingested_at") < instant(end)) if end else events
+        lake.silver(topic).append(Lineage().stamp(mask_events(part, salt), topic))
+
     for number, (start, end) in enumerate(pairwise([None, *cuts, None]), start=1):
-        in_part, lineage = Layout().time_range("ingested_at", start, end and end - TICK), Lineage()
-        parts = {topic: lineage.stamp(rows.where(in_part), topic) for topic, rows in events.items()}
-        run_together(lake.spark, (partial(lake.silver(topic).append, rows) for topic, rows in parts.items()))
+        run_together(lake.spark, (partial(store, topic, start, end) for topic in archives))
         yield number
 
 

@@ -62,6 +62,28 @@ def rolling_active_users(page_views: DataFrame) -> DataFrame:
     return in_range.withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
 
 
+def weekly_lifecycle(page_views: DataFrame) -> DataFrame:
+    """Why each week's active users differ from the week before: who is new, stayed, returned or lapsed.
+
+    `active_users` equals those of the week before, plus the new and returned, minus the lapsed.
+    """
+    events = latest_deliveries(page_views, "user_id").where(present("user_id"))
+    active = events.select("user_id", utc_week("ingested_at").alias("week")).distinct()
+    week, own_weeks = F.col("week"), Window.partitionBy("user_id").orderBy("week")
+    placed = active.withColumns({"before": F.lag(week).over(own_weeks), "after": F.lead(week).over(own_weeks)})
+    stage = F.when(~present("before"), "new").when(F.col("before") == week - 7, "retained").otherwise("returned")
+    lapse = F.when(~F.col("after").eqNullSafe(week + 7), "lapsed")
+    stages = placed.select(F.explode(F.create_map(week, stage, week + 7, lapse)).alias("week_start", "stage"))
+    names = ("new", "retained", "returned", "lapsed")
+    weeks = stages.groupBy("week_start").agg(
+        F.count_if(F.col("stage") != "lapsed").alias("active_users"),
+        *(F.count_if(F.col("stage") == name).alias(f"{name}_users") for name in names),
+    )
+    # Everyone seems to lapse in the week after the data ends.
+    is_known = F.col("week_start") < F.max("week_start").over(Window.partitionBy())
+    return weeks.withColumn("is_known", is_known).where("is_known").drop("is_known")
+
+
 def cohort_retention(page_views: DataFrame) -> DataFrame:
     """The share of each sign-up week's users who are active in that week and in each later one."""
     events = latest_deliveries(page_views, "user_id", utc_week(from_epoch_ms("registration", 0)).alias("signed_up"))

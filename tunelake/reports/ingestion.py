@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField
 from tunelake.functions.clock import DAY, utc_day, window_start
 from tunelake.functions.events import distinct_sketch, is_play, present, total
 from tunelake.functions.payloads import key_kinds
-from tunelake.operators.deliveries import MESSAGE_KEY, earliest_deliveries, latest_deliveries
+from tunelake.operators.deliveries import MESSAGE_KEY, OFFSET_FIRST, earliest_deliveries, latest_deliveries
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.ranking import first_row
 from tunelake.operators.timeline import along_timeline, max_before
@@ -78,7 +78,7 @@ def consumer_lag(messages: DataFrame) -> DataFrame:
     timed = messages.select("topic", *MESSAGE_KEY, "produced_at", "ingested_at")
     both_ends = F.posexplode(F.array(window_start("produced_at"), window_start("ingested_at")))
     flows = (
-        first_row(timed, ["topic", *MESSAGE_KEY], ["ingested_at"])
+        first_row(timed, [*OFFSET_FIRST, "topic"], ["ingested_at"])
         .select("topic", "kafka_partition", both_ends.alias("end", "window_start"))
         .groupBy("topic", "kafka_partition", "window_start")
         .agg(F.count_if(F.col("end") == 0).alias("produced"), F.count_if(F.col("end") == 1).alias("consumed"))
@@ -90,16 +90,18 @@ def consumer_lag(messages: DataFrame) -> DataFrame:
     backlogs = flows.join(windows, ["topic", "window_start"]).withColumns(
         {
             "lag": F.sum(F.col("produced") - F.col("consumed")).over(of_partition),
+            "since": F.when(F.lag("step").over(of_partition).isNull(), 1).otherwise(F.col("step")),
             "until": F.coalesce(F.lead("step").over(of_partition) - 1, "steps"),
         }
     )
-    # An idle partition keeps its backlog through the topic's windows up to its next own one.
+    # An idle partition keeps its backlog up to its next own window, and has none before its first.
     is_own = F.col("shown_at") == F.col("step")
     return (
-        backlogs.withColumn("shown_at", F.explode(F.sequence("step", "until")))
+        backlogs.withColumn("shown_at", F.explode(F.sequence("since", "until")))
+        .withColumn("lag", F.when(F.col("shown_at") < F.col("step"), 0).otherwise(F.col("lag")))
         .groupBy("topic", "shown_at")
         .agg(
-            F.max("window_start").alias("window_start"),
+            F.max(F.when(is_own, F.col("window_start"))).alias("window_start"),
             *(F.sum(F.when(is_own, F.col(count))).alias(count) for count in ("produced", "consumed")),
             (F.sum(F.when(is_own, F.col("consumed"))) / 5).alias("rate_per_minute"),
             F.sum("lag").alias("total_lag"),

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY, WEEK, epoch_hour, utc_day, window_start
+from tunelake.functions.clock import DAY, FIVE_MINUTES, HOUR, TICK, WEEK, epoch_hour, instant, shifted, utc_day, window_start
 from tunelake.functions.events import is_play, on_plan, present, tidy_level
 from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, EVENT_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import fill_days, union_all
 from tunelake.operators.ranges import range_totals
-from tunelake.operators.timeline import along_timeline, previous_value
+from tunelake.operators.timeline import along_timeline, next_value, previous_value
 
 
 def level_history(dim_user: DataFrame, status_changes: DataFrame, salt: str) -> DataFrame:
@@ -31,15 +31,19 @@ def activity_by_level(user_activity: DataFrame, levels: DataFrame) -> DataFrame:
     """The user activity fact per day and per level that its user held at the start of each window.
 
     This is an as-of join with a `level_history`, done by sorting both into one timeline per user.
+    Only a user's last version before each window takes part, so even the busiest account has at most
+    two rows per five minutes.
     """
-    versions = levels.fillna("unknown", ["level"]).withColumnRenamed("start_date", "at")
-    windows = user_activity.withColumn("at", F.col("window_start"))
-    # Guests are one user without versions. At one instant, versions come before the window.
-    timeline = union_all([versions, windows]).withColumn("person", F.coalesce("user_pseudo_id", F.lit("")))
-    order = ["at", "window_start", *MESSAGE_KEY]
-    placed = along_timeline(timeline, ["person"], order, window_start("at", DAY), level=previous_value("level"))
+    user = "user_pseudo_id"
+    first_window = window_start(shifted("start_date", FIVE_MINUTES - TICK)).alias("window_start")
+    last_level = F.max_by(F.coalesce("level", F.lit("unknown")), F.struct("start_date", *MESSAGE_KEY))
+    versions = levels.groupBy(user, first_window).agg(last_level.alias("new_level"))
+    timeline = Window.partitionBy(user).orderBy("window_start", F.asc_nulls_last("new_level"))
+    held = F.last("new_level", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        placed.where(present("window_start"))
+        union_all([versions, user_activity])
+        .withColumn("level", held)
+        .where(~present("new_level"))
         .groupBy(utc_day("window_start").alias("day"), F.coalesce("level", F.lit("unknown")).alias("level"))
         .agg(
             F.count_distinct("user_pseudo_id").alias("users"),
@@ -54,13 +58,7 @@ def subscriber_base(status_changes: DataFrame, dim_user: DataFrame, salt: str) -
 
     Until their first change, users pay if their latest version in the dimension says so.
     """
-    kind = (
-        F.when(F.col("auth") == "Cancelled", "cancellations")
-        .when(tidy_level() == "paid", "upgrades")
-        .when(tidy_level() == "free", "downgrades")
-    )
-    kinds = ("upgrades", "downgrades", "cancellations")
-    events = latest_deliveries(status_changes, "user_id", kind.alias("kind")).where(present("user_id", "kind"))
+    kinds, events = ("upgrades", "downgrades", "cancellations"), _plan_changes(status_changes)
     user_days = events.groupBy(pseudonym(salt), utc_day("ingested_at").alias("day")).agg(
         F.max_by(F.col("kind") == "upgrades", F.struct(*ARRIVAL_ORDER)).cast("int").alias("pays"),
         *(F.count_if(F.col("kind") == name).alias(name) for name in kinds),
@@ -80,6 +78,43 @@ def subscriber_base(status_changes: DataFrame, dim_user: DataFrame, salt: str) -
     return fill_days(daily).select("day", *kinds, paying).where(present("day"))
 
 
+def paid_survival(status_changes: DataFrame, now: datetime) -> DataFrame:
+    """The share of paid spells that outlast each number of whole days, by Kaplan and Meier's estimate.
+
+    A spell runs from an upgrade to the user's next downgrade or cancellation. One that is still
+    running `now` counts as at risk for as long as it has lasted, and never as ended.
+    """
+    is_upgrade = F.col("kind") == "upgrades"
+    changes = _plan_changes(status_changes).where(F.col("ingested_at") <= instant(now))
+    followed = along_timeline(
+        changes.withColumn("exit", F.when(~is_upgrade, F.struct(*ARRIVAL_ORDER))),
+        ["user_id"],
+        ARRIVAL_ORDER,
+        window_start("ingested_at", HOUR),
+        exit=next_value("exit"),
+    )
+    # Upgrades that share their exit are one spell.
+    spells = followed.where(is_upgrade).groupBy("user_id", "exit").agg(F.min("ingested_at").alias("began"))
+    micros = F.unix_micros(F.coalesce("exit.ingested_at", instant(now))) - F.unix_micros("began")
+    lengths = spells.groupBy(F.floor(micros / (DAY // TICK)).cast("int").alias("days")).agg(
+        F.count("exit").alias("ended"), F.count_if(~present("exit")).alias("still_running")
+    )
+    # One row per number of days, so the calendar bounds these windows.
+    at_risk = F.sum(F.col("ended") + F.col("still_running")).over(Window.orderBy(F.desc("days")))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.orderBy("days"))
+    return lengths.select("days", at_risk.alias("at_risk"), "ended", "still_running").withColumn("survival", survival)
+
+
+def _plan_changes(status_changes: DataFrame) -> DataFrame:
+    """The status changes of known users whose `kind` is clear."""
+    kind = (
+        F.when(F.col("auth") == "Cancelled", "cancellations")
+        .when(tidy_level() == "paid", "upgrades")
+        .when(tidy_level() == "free", "downgrades")
+    )
+    return latest_deliveries(status_changes, "user_id", kind.alias("kind")).where(present("user_id", "kind"))
+
+
 def upgrade_funnel(page_views: DataFrame) -> DataFrame:
     """Follow free listeners to the upgrade page, to paying, and to a first paid song, by day of entry.
 

@@ -17,7 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 T = TypeVar("T")
 
+# A stream keeps the settings that it was started with.
+STREAM_SETTINGS = {
+    # Share compiled code between the sessions that streams clone.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No output waits for a watermark, so expired state can wait for the next batch with input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A backlog spans many windows. Their sketches take a few kilobytes each and need no sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
 SESSION_SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,10 +38,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size cached increments by their data, not by the shuffle partition count.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A stream repeats the same few hundred generated classes in every batch. Keep them compiled,
-    # and share them between the sessions that streams clone.
+    # A stream repeats the same few hundred generated classes in every batch. Keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression is a large share of a short micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +54,17 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, for the length of a `with` block."""
+    with ExitStack() as undo:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                undo.callback(spark.conf.unset, key)
+        yield
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import utc_day
+from tunelake.functions.clock import utc_month
 from tunelake.sources.layout import Layout, PartitionColumn, bucket_of, by_day
 from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table, create_namespace
@@ -45,8 +45,7 @@ _IN_SILVER = {
 
 def version_period() -> Column:
     """The partition of a user version: `current`, or the month in which it ended."""
-    month = F.substring(utc_day("end_date").cast("string"), 1, 7)
-    return F.when(F.col("is_current"), CURRENT_PERIOD).otherwise(F.coalesce(month, F.lit("undated")))
+    return F.when(F.col("is_current"), CURRENT_PERIOD).otherwise(F.coalesce(utc_month("end_date"), F.lit("undated")))
 
 
 class Lakehouse:
@@ -95,7 +94,7 @@ class Lakehouse:
         """
         fields = tuple(filter(None, (_IN_SILVER.get(field.column, field) for field in topic.fields)))
         layout = Layout((*BY_ARRIVAL.partitioned_by, by_day("_processed_at", "processed_day")), ("ingested_at",))
-        return self.table("silver", topic.name, f"{_event_columns(fields)}, {_LINEAGE_COLUMNS}", layout)
+        return self.table("silver", topic.name, f"{_event_columns(fields)}, _odd_ts bigint, {_LINEAGE_COLUMNS}", layout)
 
     @property
     def vault(self) -> Table:
@@ -114,16 +113,13 @@ class Lakehouse:
 
     @property
     def dim_user(self) -> Table:
-        return self.user_versions("dim_user")
-
-    def user_versions(self, name: str) -> Table:
-        """A gold table shaped like the user dimension. A load touches two of its partitions."""
+        """The versions of each user. A load touches two partitions: the current one and this month's."""
         columns = (
             "user_pseudo_id string, level string, zip string, gender string, "
             "start_date timestamp, end_date timestamp, is_current boolean"
         )
         layout = Layout((PartitionColumn("period", "string", version_period),), ("user_pseudo_id",))
-        return self.table("gold", name, columns, layout)
+        return self.table("gold", "dim_user", columns, layout)
 
     @property
     def run_history(self) -> Table:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import instant, utc_day
+from tunelake.functions.clock import instant, utc_day, utc_month
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ def by_day(column: str, name: str) -> PartitionColumn:
     return PartitionColumn(name, "date", lambda: utc_day(column), day_of=column)
 
 
+def by_month(column: str, name: str) -> PartitionColumn:
+    """One folder per UTC month of a timestamp column."""
+    return PartitionColumn(name, "string", lambda: utc_month(column))
+
+
 def bucket_of(value: Column | str, buckets: int) -> Column:
     """The hash bucket of a value, from 0."""
     return F.pmod(F.hash(value), F.lit(buckets))

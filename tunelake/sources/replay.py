@@ -17,6 +17,9 @@ from tunelake.sources.paths import OwnFolder, StoragePath
 MIN_BATCHES = 3
 MAX_ROWS_PER_BATCH = 1_000_000_000
 
+# Few tasks write a batch of a time-ordered archive. Small row groups let all tasks read it.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Replay:
     """Feeds archives to file streams in `ingested_at` order. Use it as a context manager.
@@ -77,6 +80,6 @@ class Replay:
     def _split(self, name: str) -> None:
         cuts = F.lit(self._cuts).cast("array<bigint>")
         batch = F.size(F.filter(cuts, lambda cut: cut < F.unix_micros("ingested_at")))
-        rows = self._archives[name].withColumn("batch", batch)
-        rows.write.partitionBy("batch").parquet(f"{self._folder}/waiting/{name}")
+        writer = self._archives[name].withColumn("batch", batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("batch").parquet(f"{self._folder}/waiting/{name}")
         self._inbox(name).make_folder()

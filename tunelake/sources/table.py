@@ -13,9 +13,10 @@ import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -58,6 +59,11 @@ class Table:
         self._options = {"partitionOverwriteMode": "dynamic", **(options or {})}
         self._registered = False
 
+    def beside(self, suffix: str) -> Table:
+        """A handle on a table of the same shape in the same namespace, named `<name>_<suffix>`."""
+        name, columns = f"{self.name}_{suffix}", _ddl(self._declared.fields)
+        return Table(self.spark, self._namespace, name, self._folder, columns, self.layout, self._options)
+
     def exists(self) -> bool:
         """Whether the table was created. Files that the catalog doesn't know yet are registered."""
         if not self._registered and self.location.exists():
@@ -120,13 +126,16 @@ class Table:
         """Staged copies that crashed runs left behind. They are for an operator to delete."""
         return [str(staged) for staged in self._staging.children()]
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number. New columns are added to the table; absent ones are null."""
-        return self.create()._insert(rows)["rows"]
+    def append(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Add rows and return their number. New columns are added to the table; absent ones are null.
+
+        Without `rebalance` each task writes its own files, which suits rows of one or two partitions.
+        """
+        return self.create()._insert(rows, distribute=self._rebalanced if rebalance else lambda same: same).rows
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the partitions that rows fall in, without staging: for rows that a retry can compute again."""
-        return self.create()._insert(rows, overwrite=True)["rows"]
+        return self.create()._insert(rows, self._rebalanced, overwrite=True).rows
 
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching) -> int:
         """Upsert by key and return the number of updates. A key must always map to one partition.
@@ -135,15 +144,15 @@ class Table:
         """
         stored = self.prepare()._scan()
         nothing = stored.drop(*self.layout.names).limit(0)
-        if self.layout.partitioned_by and not self.partitions():
-            return self._insert(combine(nothing, updates, keys))["rows"]
+        if not self.location.children():
+            return self.append(combine(nothing, updates, keys))
         with cached(updates):
             touched = self.partitions_of(updates)
             if not touched:
                 return 0
             stored = stored.where(self.layout.within(touched)).drop(*self.layout.names)
             if matching(stored, updates, keys).isEmpty():
-                self._insert(combine(nothing, updates, keys))
+                self.append(combine(nothing, updates, keys))
             else:
                 self.rewrite(combine(stored, updates, keys), touched)
         return sum(touched.values())
@@ -173,23 +182,22 @@ class Table:
     def _overwrite_from(self, staged: StoragePath, files: Mapping[str, int] | None = None) -> int:
         plan = json.loads((staged / "plan.json").read_text())
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{staged}/rows")
-        written = self._insert(rows, overwrite=True, files=files)
+        distribute = partial(self._one_task_per_file, files=files) if files else self._rebalanced
+        written = self._insert(rows, distribute, overwrite=True)
         # A dynamic overwrite leaves a partition alone when it has no row for it.
-        for partition in set(plan["replaced"]) - set(written["partitions"]):
+        for partition in set(plan["replaced"]) - set(written.partitions):
             spec = ", ".join(f"{name} = {_quoted(value)}" for name, value in self._spec(partition))
             self.spark.sql(
                 f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) SELECT * FROM {{nothing}}",
                 nothing=no_rows(self.spark, self.read().schema),
             )
         (staged / _PENDING).move_to(staged / "applied")
-        return written["rows"]
+        return written.rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False, files: Mapping[str, int] | None = None) -> dict:
-        """Write rows; report how many there were and which partitions they went to."""
+    def _insert(self, rows: DataFrame, distribute: Callable[[DataFrame], DataFrame], overwrite: bool = False) -> Row:
+        """Write rows; report their number in `rows`, and where they went in `partitions`."""
         fields = self._add_columns(rows.schema)
-        rows = rows.withColumns(self.layout.values())
-        # Rebalancing splits large partitions over many tasks and gives small ones a single file.
-        rows = self._one_task_per_file(rows, files) if files else rows.hint("rebalance", *self.layout.names)
+        rows = distribute(rows.withColumns(self.layout.values()))
         if order := [*self.layout.names, *self.layout.sorted_by]:
             rows = rows.sortWithinPartitions(*order)
         written = Observation()
@@ -204,7 +212,11 @@ class Table:
             # Files may have reached partitions that the catalog never heard of. A retry must see them.
             self._registered = False
             raise
-        return written.get
+        return Row(**written.get)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Split large partitions over many tasks, and give small ones a single file."""
+        return rows.hint("rebalance", *self.layout.names)
 
     def _one_task_per_file(self, rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
         """Deal staged rows out evenly by their position, which a retried task sees unchanged."""

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tunelake.operators.frames import no_rows, union_all
 from tunelake.operators.merge import add_measures_once
-from tunelake.session import cached, run_together
+from tunelake.session import STREAM_SETTINGS, cached, default_settings, run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table
@@ -94,9 +94,9 @@ class MicroBatch:
         """Store state for later batches. A step must do so in every batch, even without rows."""
         self.write(partial(state.write, self._checkpoint, self.id, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Append rows, except for those that an earlier attempt at this batch got into the table."""
-        self.write(partial(table.append, self.unwritten(table, rows)))
+        self.write(partial(table.append, self.unwritten(table, rows), rebalance))
 
     def unwritten(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that `append` would write, marked with the batch. Equal rows keep their number."""
@@ -130,7 +130,7 @@ def start_stream(
     """Run a step over each batch of a stream, resuming from the checkpoint with this name.
 
     With an interval in `every`, the query runs until it is stopped. With None, it takes what is
-    available and ends.
+    available and ends. A step that uses its rows more than once should cache them.
     """
     checkpoint = lake.checkpoint(name)
     started = _BatchNote(lake.spark, checkpoint, "started")
@@ -144,13 +144,14 @@ def start_stream(
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         with ExitStack() as caches:
             batch = MicroBatch(spark, checkpoint, batch_id, batch_id == last_started, caches)
-            step(batch, batch.cache(batch_rows))
+            step(batch, batch_rows)
             batch.run_writes()
         finished.write(batch_id)
 
     writer = rows.writeStream.queryName(lake.prefix + name).outputMode(output_mode).foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{checkpoint}/spark").start()
+    with default_settings(rows.sparkSession, STREAM_SETTINGS):
+        return writer.option("checkpointLocation", f"{checkpoint}/spark").start()
 
 
 def current_state(lake: Lakehouse, name: str, state: State) -> DataFrame:

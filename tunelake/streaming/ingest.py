@@ -20,12 +20,14 @@ def start_bronze(
 ) -> StreamingQuery:
     """Append a topic's raw messages to its bronze table, and the broken ones to its dead letters.
 
-    Each payload is parsed once. Redeliveries stay; they are the silver job's concern.
+    Each payload is parsed once, and sound rows are written by the task that read them, without a
+    shuffle. Redeliveries stay; they are the silver job's concern.
     """
     bronze, dead_letters = lake.bronze(topic).create(), lake.dead_letters(topic).create()
 
-    def step(batch: MicroBatch, parsed: DataFrame) -> None:
-        batch.append(bronze, sound_rows(parsed))
+    def step(batch: MicroBatch, rows: DataFrame) -> None:
+        parsed = batch.cache(rows)
+        batch.append(bronze, sound_rows(parsed), rebalance=False)
         batch.append(dead_letters, broken_rows(parsed))
 
     return start_stream(lake, f"bronze_{topic.name}", parse_messages(messages, topic), step, every)

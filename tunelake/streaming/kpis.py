@@ -76,7 +76,8 @@ def start_kpis(lake: Lakehouse, messages: DataFrame, every: str | None = EVERY_F
     """
     kpis, gauges = kpi_table(lake).create(), gauge_table(lake).create()
 
-    def step(_: MicroBatch, changed: DataFrame) -> None:
+    def step(batch: MicroBatch, windows: DataFrame) -> None:
+        changed = batch.cache(windows)
         (newest,) = changed.agg(F.unix_micros(F.max("window_start"))).first()
         if newest is not None:
             kpis.merge(changed, ["window_start"])

@@ -15,7 +15,7 @@ from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
 from tunelake.operators.frames import local_rows, union_all, union_labelled
 from tunelake.operators.ranges import range_totals
 from tunelake.sources.lakehouse import Lakehouse
-from tunelake.sources.layout import Layout, by_day
+from tunelake.sources.layout import Layout, by_day, by_month
 from tunelake.sources.table import Table
 from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, State, current_state, start_stream
 from tunelake.streaming.redeliveries import Arrivals, new_messages
@@ -83,11 +83,12 @@ def start_login_to_listen(
         "listens": listens.select(*ARRIVAL_ORDER, "user_id", "session_id"),
     }
 
-    def step(batch: MicroBatch, deliveries: DataFrame) -> None:
+    def step(batch: MicroBatch, rows: DataFrame) -> None:
+        deliveries = batch.cache(rows)
         arrivals = {side: new_messages(batch, deliveries.where(F.col("side") == side), side) for side in sides}
         new_logins, new_listens = (arrivals[side].rows.where(present("user_id", "session_id")) for side in sides)
         new_logins = new_logins.where("success").select(pseudonym(salt), "session_id", *ARRIVAL_ORDER)
-        new_listens = new_listens.groupBy(pseudonym(salt), "session_id", "ingested_at").agg(F.count("*").alias("listens"))
+        new_listens = new_listens.select(pseudonym(salt), "session_id", "ingested_at", F.lit(1).alias("listens"))
         open_logins = batch.recall(_OPEN_LOGINS).select(*_VISIT, *MESSAGE_KEY, F.col("login_at").alias("ingested_at"))
 
         plays = batch.cache(union_all([batch.recall(_RECENT_LISTENS), new_listens]))
@@ -118,7 +119,7 @@ def _within_slower_clock(batch: MicroBatch, arrivals: dict[str, Arrivals], span:
 
 
 def failure_alerts_table(lake: Lakehouse) -> Table:
-    layout = Layout((by_day("alert_at", "alert_day"),))
+    layout = Layout((by_month("alert_at", "alert_month"),))
     return lake.table("gold", "login_failure_alerts", _FAILED_SESSIONS.columns, layout)
 
 

@@ -38,22 +38,16 @@ def new_messages(batch: MicroBatch, deliveries: DataFrame, name: str = "messages
     The deliveries are of one topic. A step that reads several gives each its own `name`.
     """
     state = State(f"seen_{name}", "kafka_partition int, word bigint, bits bigint", _fold)
-    extent = extent_of(deliveries)
-    seen = _merge_words(batch.recall(state).where(extent.covers("word", _WORD_BITS)))
-    messages = earliest_deliveries(deliveries).withColumns(_word_and_bit())
-    unseen = messages.join(seen.withColumnRenamed("bits", "seen"), _WORD_KEY, "left").where(
-        F.col("seen").isNull() | (F.col("seen").bitwiseAND(F.col("bits")) == 0)
-    )
-    batch.remember(state, _merge_words(deliveries.withColumns(_word_and_bit())))
-    return Arrivals(batch.cache(unseen.select(*deliveries.columns)), extent.first_arrival, extent.last_arrival)
-
-
-def _word_and_bit() -> dict[str, Column]:
-    position = F.pmod("kafka_offset", F.lit(1 << _WORD_BITS)).cast("int")
-    return {
-        "word": F.shiftright("kafka_offset", _WORD_BITS),
-        "bits": F.call_function("shiftleft", F.lit(1).cast("bigint"), position),
-    }
+    messages = batch.cache(earliest_deliveries(deliveries))
+    extent = extent_of(messages)
+    word = F.shiftright("kafka_offset", _WORD_BITS)
+    bit = F.expr(f"shiftleft(1L, int(pmod(kafka_offset, {1 << _WORD_BITS})))")
+    batch.remember(state, _merge_words(messages.withColumns({"word": word, "bits": bit})))
+
+    seen = batch.recall(state).where(extent.covers("word", _WORD_BITS)).toDF("seen_in", "seen_word", "seen_bits")
+    in_word = (F.col("kafka_partition") == F.col("seen_in")) & (word == F.col("seen_word"))
+    unseen = messages.join(seen, in_word & (F.col("seen_bits").bitwiseAND(bit) != 0), "left_anti")
+    return Arrivals(unseen, extent.first_arrival, extent.last_arrival)
 
 
 def _merge_words(words: DataFrame) -> DataFrame:

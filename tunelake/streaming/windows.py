@@ -17,6 +17,7 @@ from tunelake.operators.ranking import top_k
 from tunelake.plans.facts import PLATFORM_HEALTH
 from tunelake.plans.measures import arrival_window, health_totals, sum_traffic, traffic_columns, with_window_end
 from tunelake.sources.lakehouse import BY_ARRIVAL, BY_WINDOW, Lakehouse
+from tunelake.sources.layout import Layout, by_month
 from tunelake.sources.table import Table
 from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, State, start_stream
 from tunelake.streaming.redeliveries import new_messages
@@ -56,8 +57,9 @@ def start_platform_health(
 
 
 def event_time_plays_table(lake: Lakehouse) -> Table:
+    """One row per window. It is not partitioned, as every wrong clock would add a folder."""
     columns = f"{_WINDOW_COLUMNS}, plays bigint, late_plays bigint, listen_duration double, {BATCH_ID} bigint"
-    return lake.table("gold", "event_time_plays", columns, BY_WINDOW)
+    return lake.table("gold", "event_time_plays", columns, Layout(sorted_by=("window_start",)))
 
 
 def late_plays_table(lake: Lakehouse) -> Table:
@@ -94,8 +96,9 @@ def start_event_time_plays(
 
 
 def trending_table(lake: Lakehouse) -> Table:
+    """A few hundred rows a day, so a partition holds a month."""
     columns = f"{_WINDOW_COLUMNS}, chart_rank int, song_id string, play_count bigint, is_new boolean"
-    return lake.table("gold", "trending_songs", columns, BY_WINDOW)
+    return lake.table("gold", "trending_songs", columns, Layout((by_month("window_start", "window_month"),)))
 
 
 def start_trending_songs(lake: Lakehouse, listens: DataFrame, every: str | None = EVERY_TEN_SECONDS) -> StreamingQuery:
