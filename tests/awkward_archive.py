@@ -61,7 +61,8 @@ ODD_PAYLOADS = [
     *('{"ts": 9223372036854775807}', '{"ts": 9223372036854775808}', '{"itemInSession": 2147483648}'),
     *('{"itemInSession": "2147483648"}', '{"status": "200"}', '{"success": "true"}', '{"success": 1}'),
     *('{"duration": "1e2", "ts": "5"}', '{"duration": "NaN"}', '{"duration": "1d"}', '{"duration": 7, "lon": -1E1}'),
-    *('{"zip": 2896, "song": 1999}', '{"song": "\\u00e9\\ud83c\\udfb5", "us\\u0065rId": 4}', '{"_corrupt_record": "x"}'),
+    *('{"zip": 2896, "song": 1999}', '{"song": "\\u00e9\\ud83c\\udfb5", "us\\u0065rId": 4}'),
+    '{"_corrupt_record": "x"}',
     *('{"context": {"a": {"b": "}"}, "userId": "x"}, "tags": [1], "on": false, "level": null}', '{"x": 1, "x": "a"}'),
     '{"context": {"twice": 1, "twice": 2}, "userId": 3, "zip": "1.50"}',
 ]
@@ -146,17 +147,18 @@ def _write_leftovers(folder: Path, dice: random.Random) -> None:
         )
         for user, start in starts
     ]
-    columns = "user_pseudo_id string, level string, zip string, gender string"
-    _write(folder, "dim_user_prior", f"{columns}, start_date timestamp, end_date timestamp, is_current boolean", versions)
+    columns = "user_pseudo_id string, level string, zip string, gender string, start_date timestamp"
+    _write(folder, "dim_user_prior", f"{columns}, end_date timestamp, is_current boolean", versions)
 
     tags = [("a||b", "c"), ("", ""), ("never", "played")]
     songs = [(hashlib.md5(f"{artist}||{song}".encode()).hexdigest(), song, artist, None) for artist, song in tags]
-    _write(folder, "dim_song_prior", "song_id string, song_name string, artist_name string, song_duration double", songs)
+    columns = "song_id string, song_name string, artist_name string, song_duration double"
+    _write(folder, "dim_song_prior", columns, songs)
 
     jobs = [("bronze", "listen_events"), ("gold", "page_view_events"), ("gold", "dim_user"), ("Gold", "dim_user")]
-    statuses = ["SUCCESS", "SUCCESS", "FAILED", "FAILED", "success"]
+    statuses, early = ["SUCCESS", "SUCCESS", "FAILED", "FAILED", "success"], ANCHORS[:4]
     runs = [
-        (*dice.choice(jobs), None, dice.choice(LOGGED_TIMES), 1, dice.choice(statuses), None, _moment(dice, ANCHORS[:4]))
+        (*dice.choice(jobs), None, dice.choice(LOGGED_TIMES), 1, dice.choice(statuses), None, _moment(dice, early))
         for _ in range(150)
     ]
     columns = (
@@ -167,8 +169,10 @@ def _write_leftovers(folder: Path, dice: random.Random) -> None:
     _write(folder, "job_run_history", columns, [*runs, *runs[:5], only_failed])
 
     asked = [(1, "access"), (2, "erase"), (2, "erase"), (2, "access"), (None, "erase"), (3, "Erase"), (4, None)]
-    requests = [(number, *request, ANCHORS[0]) for number, request in enumerate([*asked, (777, "erase"), (-5, "erase")])]
-    _write(folder, "privacy_requests", "request_id bigint, user_id bigint, kind string, requested_at timestamp", requests)
+    asked += [(777, "erase"), (-5, "erase")]
+    requests = [(number, *request, ANCHORS[0]) for number, request in enumerate(asked)]
+    columns = "request_id bigint, user_id bigint, kind string, requested_at timestamp"
+    _write(folder, "privacy_requests", columns, requests)
 
 
 def _write(folder: Path, name: str, columns: str, rows: list[tuple]) -> None:

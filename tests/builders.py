@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators.frames import local_rows
-from tunelake.plans.silver import Lineage, mask_events
+from tunelake.plans.run_log import Load, RunLog
+from tunelake.plans.silver import Lineage, mask_events, silver_job
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.messages import MESSAGE_COLUMNS
 from tunelake.sources.table import Table
@@ -38,9 +39,11 @@ def deliveries(spark: SparkSession, topic: Topic, *rows: tuple[int, datetime, di
     return local_rows(spark, values, f"{columns}, kafka_partition int, kafka_offset bigint, ingested_at timestamp")
 
 
-def store_silver(lake: Lakehouse, topic: Topic, *rows: tuple[int, datetime, dict]) -> None:
-    """Put events, given as for `deliveries`, straight into silver."""
+def store_silver(lake: Lakehouse, topic: Topic, *rows: tuple[int, datetime, dict], finished: bool = True) -> None:
+    """Put events, given as for `deliveries`, straight into silver, and log that unless told not to."""
     lake.silver(topic).append(Lineage().stamp(mask_events(deliveries(lake.spark, topic, *rows), SALT), topic))
+    if finished:
+        RunLog(lake).succeeded([Load(silver_job(topic), rows[0][1], rows[-1][1], len(rows))])
 
 
 def messages(spark: SparkSession, topic: Topic, *rows: tuple[int, datetime, str | None]) -> DataFrame:
@@ -75,9 +78,9 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def history(lake: Lakehouse, *columns: str) -> list[tuple]:
-    """Columns of the run history, in the order of logging."""
-    entries = lake.run_history.read().orderBy("processed_at", "table_name")
+def history(lake: Lakehouse, bucket: str, *columns: str) -> list[tuple]:
+    """Columns of one bucket's run history, in the order of logging."""
+    entries = lake.run_history.read().where(f"bucket_name = '{bucket}'").orderBy("processed_at", "table_name")
     return [tuple(row) for row in entries.select(*columns).collect()]
 
 

@@ -26,7 +26,8 @@ def relative_errors(spark, query, data_dir: str, keys: list[str], estimated: lis
 @pytest.mark.parametrize("archive", ["awkward", "sf0.01"])
 def test_sliding_kpis(spark, archives, archive):
     estimated = ["active_users", "total_songs"]
-    assert max(relative_errors(spark, live.stream_listen_kpis, archives[archive], ["window_start"], estimated, 0)) < 0.06
+    errors = relative_errors(spark, live.stream_listen_kpis, archives[archive], ["window_start"], estimated, 0)
+    assert max(errors) < 0.06
 
 
 def test_gauges(spark, archives):
@@ -43,7 +44,8 @@ def test_user_sketches(spark, archives, archive):
 @pytest.mark.parametrize("archive", ["awkward", "sf0.1"])
 def test_delay_percentiles(spark, archives, archive):
     query = audits.ingest_delay_percentiles
-    truth = {(row["topic"], row["day"]): row["delays"] for row in run_sql(exact_sql(query), archives[archive]).to_pylist()}
+    days = run_sql(exact_sql(query), archives[archive]).to_pylist()
+    truth = {(row["topic"], row["day"]): row["delays"] for row in days}
     rows = query(spark, archives[archive]).collect()
     assert len(rows) == len(truth)
     for row in rows:
@@ -56,7 +58,8 @@ def test_delay_percentiles(spark, archives, archive):
 
 @pytest.mark.parametrize("archive", ["awkward", "sf0.01"])
 def test_column_profile(spark, archives, archive):
-    profiles = {(row.topic, row.column_name): row for row in audits.bronze_column_profile(spark, archives[archive]).collect()}
+    rows = audits.bronze_column_profile(spark, archives[archive]).collect()
+    profiles = {(row.topic, row.column_name): row for row in rows}
     for topic in TOPICS:
         table = pq.read_table(f"{archives[archive]}/{topic}.parquet")
         for name, column in zip(table.column_names, table.columns):
@@ -74,7 +77,8 @@ def test_similar_listeners_are_nearly_the_closest(spark, archives, archive):
     pairs = run_sql(exact_sql(content.similar_listeners), archives[archive]).to_pandas()
     found = fetch(content.similar_listeners(spark, archives[archive])).to_pandas()
     is_self = pairs.user_pseudo_id == pairs.neighbour_id
-    assert sorted(zip(found.user_pseudo_id, found.songs)) == sorted(zip(pairs[is_self].user_pseudo_id, pairs[is_self].songs))
+    sizes = pairs[is_self]
+    assert sorted(zip(found.user_pseudo_id, found.songs)) == sorted(zip(sizes.user_pseudo_id, sizes.songs))
 
     checked = found.dropna().merge(pairs[~is_self], on=["user_pseudo_id", "neighbour_id"], how="left")
     assert checked.jaccard_x.tolist() == pytest.approx(checked.jaccard_y.tolist())

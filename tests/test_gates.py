@@ -61,7 +61,7 @@ def test_nothing_is_exported_after_a_failed_fact(lake):
     database = mock.Mock(Database)
     with crashing(Table, "merge"):
         chains.run_gold_chain(lake, database, retry_delay=AT_ONCE)
-    assert history(lake, "status") == [("FAILED",)] * 4
+    assert history(lake, "gold", "table_name", "status") == [("fact_user_activity_5min_listen", "FAILED")] * 2
     assert database.mock_calls == []
 
 

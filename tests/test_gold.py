@@ -41,7 +41,7 @@ def test_a_window_cut_by_a_run_that_dies_stays_exact(lake, fact, columns, expect
     files = data_files(fact.table(lake))
     assert load_fact(lake, fact) == []
     assert data_files(fact.table(lake)) == files
-    assert history(lake, "status")[:: len(fact.sources)] == [("SUCCESS",), ("FAILED",), ("SUCCESS",)]
+    assert history(lake, "gold", "status")[:: len(fact.sources)] == [("SUCCESS",), ("FAILED",), ("SUCCESS",)]
 
 
 def test_each_source_of_the_activity_fact_has_its_own_watermark(lake):
@@ -53,12 +53,11 @@ def test_each_source_of_the_activity_fact_has_its_own_watermark(lake):
 
 
 def test_gold_waits_for_a_silver_run_that_is_still_writing(lake):
-    finished = [Load(silver_job(LISTENS), at(0), at(1), 1)]
-    RunLog(lake).succeeded(finished)
-    store_silver(lake, LISTENS, (1, at(2), PLAY))
-    assert load_dim_song(lake) == []
-    RunLog(lake).succeeded(finished)
-    assert [load.rows for load in load_dim_song(lake)] == [1]
+    for run in range(2):
+        store_silver(lake, LISTENS, (run, at(run), PLAY | {"song": str(run)}), finished=False)
+        assert load_dim_song(lake) == []
+        RunLog(lake).succeeded([Load(silver_job(LISTENS), at(run - 1), at(run), 1)])
+        assert [load.rows for load in load_dim_song(lake)] == [1]
 
 
 def test_known_songs_stay_as_first_heard(lake):

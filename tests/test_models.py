@@ -91,7 +91,8 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, archives, archiv
     plays = run_sql(exact_sql(models.song_recommendations), archives[archive]).to_pandas()
     heard = plays[plays.heard_before].groupby("user_pseudo_id").song_id.agg(set)
     later = plays[plays.heard_after].groupby("user_pseudo_id").song_id.agg(set)
-    chart = plays[plays.heard_before].groupby("song_id").size().sort_values(ascending=False, kind="stable").index.tolist()
+    listeners = plays[plays.heard_before].groupby("song_id").size()
+    chart = listeners.sort_values(ascending=False, kind="stable").index.tolist()
     picked = dict(iter(picks.sort_values("pick_rank").groupby("user_pseudo_id")))
     assert set(picks.song_id) <= set(chart)
 

@@ -12,13 +12,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import at, values
+from tests.builders import at, plan_of, values
 from tunelake.operators import merge, timeline
+from tunelake.operators.deliveries import deduplicated
 from tunelake.operators.frames import fill_days, local_rows
 from tunelake.operators.graphs import connected_components, hitting_chances, page_rank
 from tunelake.operators.ranges import range_totals
 from tunelake.operators.similarity import nearest_neighbours, overlapping_pairs
-from tunelake.operators.skew import salted_lookup, with_group_value
+from tunelake.operators.skew import look_up, with_group_value
 
 
 @pytest.mark.parametrize("slice_length", [1, 7, 1000])
@@ -65,12 +66,32 @@ def test_range_totals_equal_a_range_join(spark):
     ]
 
 
-def test_salted_joins_lose_and_double_nothing(spark):
-    keys = [1] * 300 + [2, 2, 3]
-    rows = local_rows(spark, enumerate(keys), "n int, key int")
+def test_a_group_value_reaches_every_row_once(spark):
+    rows = local_rows(spark, enumerate([1] * 300 + [2, 2, 3]), "n int, key int")
     sized = with_group_value(rows, ["key"], ["n"], "size", F.sum, F.lit(1))
-    named = salted_lookup(sized, local_rows(spark, [(1, "busy")], "key int, name string"), ["key"], ["n"])
-    assert Counter(values(named, "key", "size", "name")) == {(1, 300, "busy"): 300, (2, 2, None): 2, (3, 1, None): 1}
+    assert Counter(values(sized, "key", "size")) == {(1, 300): 300, (2, 2): 2, (3, 1): 1}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000], ids=["salted", "broadcast"])
+def test_a_lookup_equals_a_left_join(spark, broadcast_rows):
+    rows = spark.range(4500, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    table = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = look_up(rows, table, "key", broadcast_rows)
+    assert values(joined) == values(rows.join(table, "key", "left"))
+    assert ("Broadcast" in plan_of(joined)) == bool(broadcast_rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_deduplication_keeps_last_deliveries_and_knows_the_new_ones(spark, broadcast_rows):
+    dice = random.Random(5)
+    arrivals = [(dice.randrange(2), dice.randrange(40), at(dice.randrange(3))) for _ in range(100)]
+    known = {(0, offset) for offset in range(30, 50)}
+    key = "kafka_partition int, kafka_offset bigint"
+    rows, stored = local_rows(spark, arrivals, f"{key}, ingested_at timestamp"), local_rows(spark, [*known] * 2, key)
+    last = {delivery[:2]: delivery for delivery in sorted(arrivals)}
+    with deduplicated(rows, stored, broadcast_rows) as messages:
+        assert values(messages.every, *rows.columns) == list(last.values())
+        assert values(messages.new, *rows.columns) == [last[message] for message in last if message not in known]
 
 
 def test_null_keys_match_in_merges(spark):

@@ -22,7 +22,7 @@ def arrive(lake, *rows, topic=LISTENS):
 
 
 def test_a_first_run_masks_stamps_and_logs_and_a_second_writes_nothing(lake):
-    arrive(lake, (1, at(0), {"song": "first"}), (1, at(1), PERSON | {"song": "again"}), (2, at(2), {}))
+    arrive(lake, (1, at(0), {"user_id": 9}), (1, at(1), PERSON | {"song": "again"}), (2, at(2), {}))
     assert load_silver(lake, SALT, run_id="run") == [Load(silver_job(LISTENS), DEFAULT_WATERMARK, at(2), 2)]
 
     silver = lake.silver(LISTENS).read()
@@ -47,7 +47,7 @@ def test_a_run_that_dies_before_its_log_entry_is_repeated_without_doubling(lake)
         load_silver(lake, SALT)
     assert load_silver(lake, SALT) == [Load(silver_job(LISTENS), at(0), at(days=3), 0)]
     assert values(lake.silver(LISTENS).read(), "kafka_offset") == [1, 2, 3]
-    assert history(lake, "status", "error_message") == [
+    assert history(lake, "bronze", "status", "error_message") == [
         ("SUCCESS", None),
         ("FAILED", "RuntimeError: provoked by the test"),
         ("SUCCESS", None),

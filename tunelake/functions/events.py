@@ -53,10 +53,14 @@ def total(value: Column | str) -> Column:
 def distinct_sketch(column: str, precision: int = 12) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of the non-null values, of at most 2**precision bytes.
 
-    Its standard error is about 1 / sqrt(2**precision). Values are hashed first, as the sketch takes
-    few types and ignores empty text.
+    Its standard error is about 1 / sqrt(2**precision).
     """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), precision)
+    return F.hll_sketch_agg(sketch_input(column), precision)
+
+
+def sketch_input(column: str) -> Column:
+    """The hash of a non-null value. Sketches take few types, and would ignore empty text."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
 
 def plain_spelling(column: str) -> Column:

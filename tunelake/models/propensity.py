@@ -101,5 +101,6 @@ def _learn_and_score(snapshots: DataFrame) -> DataFrame:
         return stored.where(~is_past).withColumn("score", F.lit((positives + 1) / (examples + 2)))
     training = stored.where(is_past).select(array_to_vector("features"), F.col("label").cast("double"))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(training.toDF("features", "label"))
-    log_odds = sum(weight * F.col("features")[index] for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(weight * F.col("features")[index] for index, weight in enumerate(weights))
     return stored.where(~is_past).withColumn("score", 1 / (1 + F.exp(-(log_odds + model.intercept))))

@@ -6,14 +6,20 @@ The broker delivers at least once. Within a topic, partition and offset identify
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import from_micros
+from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import first_row, last_row
+from tunelake.operators.skew import BROADCAST_ROWS
+from tunelake.session import cached
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 ARRIVAL_ORDER = ["ingested_at", *MESSAGE_KEY]
@@ -37,6 +43,42 @@ def earliest_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFr
     return first_row(_narrowed(deliveries, columns), OFFSET_FIRST, ["ingested_at"])
 
 
+class Messages(NamedTuple):
+    """The last delivery of `every` message, and of the `new` ones among them."""
+
+    every: DataFrame
+    new: DataFrame
+
+
+@contextmanager
+def deduplicated(
+    deliveries: DataFrame, stored: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS
+) -> Iterator[Messages]:
+    """`latest_deliveries` for the length of a `with` block. Messages in `stored` are not new.
+
+    This is the cheaper way for wide rows. A pass over the keys counts the messages that came before.
+    If they are few enough to broadcast, as in a regular increment, only their rows are shuffled and
+    sorted. Otherwise all rows are.
+    """
+    keys = deliveries.select(*OFFSET_FIRST, F.lit(False).alias("is_stored"))
+    if stored is not None:
+        keys = keys.union(stored.select(*OFFSET_FIRST, F.lit(True)))
+    counted = keys.groupBy(*OFFSET_FIRST).agg(F.count("*").alias("copies"), F.count_if("is_stored").alias("stored"))
+    with cached(counted.where(F.col("copies") > F.greatest("stored", F.lit(1))).drop("copies")) as repeats:
+        is_new = F.col("stored") == 0
+        if repeats.count() <= broadcast_rows:
+            single = deliveries.join(F.broadcast(repeats), OFFSET_FIRST, "left_anti")
+
+            def with_last_of(repeated: DataFrame) -> DataFrame:
+                copies = deliveries.join(F.broadcast(repeated), OFFSET_FIRST, "left_semi")
+                return union_all([single, latest_deliveries(copies)])
+
+            yield Messages(with_last_of(repeats), with_last_of(repeats.where(is_new)))
+        else:
+            every = latest_deliveries(deliveries)
+            yield Messages(every, every.join(repeats.where(~is_new), OFFSET_FIRST, "left_anti"))
+
+
 def _narrowed(deliveries: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:
     return deliveries.select(*ARRIVAL_ORDER, *columns) if columns else deliveries
 

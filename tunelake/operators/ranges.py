@@ -35,8 +35,7 @@ def range_totals(
     that subtracting them is exact.
     """
     instants = (
-        events.join(probes, list(keys), "left_semi")
-        .groupBy(*keys, F.col(time).alias("_at"))
+        events.groupBy(*keys, F.col(time).alias("_at"))
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
         .withColumn("_event_at", F.col("_at"))
     )

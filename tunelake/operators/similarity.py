@@ -52,7 +52,8 @@ def overlapping_pairs(memberships: DataFrame, tile_owners: int = TILE_OWNERS) ->
     )
     shared = F.col("count") + F.col("crowd").isNotNull().cast("bigint")
     counted = unchecked.join(crowded, ["owner", "member"], "left").where(shared >= 2)
-    return counted.select(_both_ways("a.owner", "b.owner"), shared.alias("shared"), _jaccard(shared, "a.size", "b.size"))
+    jaccard = _jaccard(shared, "a.size", "b.size")
+    return counted.select(_both_ways("a.owner", "b.owner"), shared.alias("shared"), jaccard)
 
 
 def _meetings(rows: DataFrame, tile_owners: int) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Salted joins, for a large side in which one key may hold a large part of the rows.
+"""Joins for a large side in which one key may hold a large part of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is not
-so when one side was just aggregated by the join key, which is the case that these operators cover.
-Salts are hashes of a row's own columns, so a retried task gives its rows the same ones.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+after it needs their partitioning. These operators don't depend on that. No salt is random, so a
+retried task gives its rows the same ones.
 """
 
 from __future__ import annotations
@@ -12,14 +12,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOOKUP_SALTS = 64
-GROUP_SALTS = 1024
+# The most rows of a few keys and hashes that are ever broadcast: some 100 to 200 MB in memory.
+BROADCAST_ROWS = 1_000_000
 
+SALTS = 1024
+_BUSY_KEYS = 1000
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left join with a much smaller table, which is repeated once per salt."""
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return _salted(rows, spread_by, LOOKUP_SALTS).join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Left join with a narrow table that has one row per key.
+
+    The table is counted, and broadcast if it is small. Otherwise the busiest keys and the nulls of
+    `rows` are salted, which leaves no key with more than a thousandth of them in one task.
+    """
+    if table.count() <= broadcast_rows:
+        return rows.join(F.broadcast(table), key, "left")
+    busiest = rows.groupBy(key).count().orderBy(F.desc("count")).take(_BUSY_KEYS)
+    salts = F.when(F.col(key).isin([row[key] for row in busiest]) | F.col(key).isNull(), SALTS).otherwise(1)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.join(repeated.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def with_group_value(
@@ -35,7 +47,8 @@ def with_group_value(
     The aggregate is applied twice, so it must be one like `sum`, `min` or `max`. A group is
     repeated only for the salts that it has, which leaves small groups cheap.
     """
-    salted, salted_key = _salted(rows, spread_by, GROUP_SALTS), [*keys, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    salted_key = [*keys, "_salt"]
     parts = salted.groupBy(*salted_key).agg(aggregate(value).alias(name))
     whole = parts.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
     return salted.join(whole, salted_key).drop("_salt")
@@ -44,7 +57,3 @@ def with_group_value(
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply. Left to itself, Spark sizes tasks by their input."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))

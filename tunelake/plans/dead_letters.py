@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import TICK, instant, shifted
 from tunelake.functions.payloads import BROKEN, literal_value, text_fields
-from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, extent_of, latest_deliveries
+from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, OFFSET_FIRST, extent_of, latest_deliveries
 from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import last_row
+from tunelake.operators.skew import look_up
 from tunelake.session import cached
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.topics import Topic
@@ -65,7 +66,7 @@ def replay_dead_letters(lake: Lakehouse, topic: Topic, now: datetime | None = No
         moved = bronze.append(repaired)
 
         repairable = F.col("cause") == REPAIRED
-        still_out = letters.where(repairable).join(bronze.read(same_offsets), MESSAGE_KEY, "left_anti")
+        still_out = _not_in(letters.where(repairable), bronze.read(same_offsets))
         queue.rewrite(union_all([letters.where(~repairable), still_out]).drop("repair"), days)
     return moved
 
@@ -78,8 +79,18 @@ def replay_outcomes(lake: Lakehouse, topic: Topic) -> DataFrame:
     return union_all([bronze.where(was_replayed).withColumn("outcome", F.lit(REPAIRED)), unresolved])
 
 
+def _not_in(letters: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The letters whose message has no row in bronze. Either side may hold very many copies of one."""
+    message = F.concat_ws(":", *MESSAGE_KEY).alias("_message")
+    in_both = letters.select(*MESSAGE_KEY).distinct().join(bronze.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY)
+    flagged = look_up(letters.select("*", message), in_both.select(message, F.lit(True).alias("_found")), "_message")
+    return flagged.where(F.col("_found").isNull()).drop("_message", "_found")
+
+
 def _last_deliveries(letters: DataFrame, *elsewhere: DataFrame) -> DataFrame:
     """The letters that are their message's last delivery, given the deliveries stored elsewhere."""
-    others = union_all(rows.select(*ARRIVAL_ORDER) for rows in elsewhere).join(letters, MESSAGE_KEY, "left_semi")
+    arrivals = union_all(rows.select(*ARRIVAL_ORDER) for rows in elsewhere)
+    last_arrivals = arrivals.groupBy(*MESSAGE_KEY).agg(F.max("ingested_at").alias("ingested_at"))
+    others = last_arrivals.join(letters.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
     deliveries = union_all([letters.withColumn("_is_letter", F.lit(True)), others])
-    return last_row(deliveries, MESSAGE_KEY, ["ingested_at", "_is_letter"]).where("_is_letter").drop("_is_letter")
+    return last_row(deliveries, OFFSET_FIRST, ["ingested_at", "_is_letter"]).where("_is_letter").drop("_is_letter")

@@ -99,19 +99,19 @@ def run_incrementally(
 
 def _find_increment(feed: Feed, positions: dict[Job, Position], before: datetime | None) -> Increment | None:
     """Fix the increment's end before loading, so that rows arriving meanwhile are not skipped."""
-    if not feed.source.exists():
-        return None
     after = positions[feed.job].watermark
-    limits = [
-        before and before - TICK,
-        feed.written_by and positions[feed.written_by].logged_at,
-        feed.behind and positions[feed.behind].watermark,
-    ]
-    pending = feed.source.read_range(feed.clock, after + TICK, min(filter(None, limits), default=None))
-    *times, days = pending.agg(
-        F.unix_micros(F.max(feed.clock)),
-        F.unix_micros(F.min("ingested_at")),
-        F.unix_micros(F.max("ingested_at")),
-        F.collect_set(utc_day("ingested_at")).cast("array<string>"),
-    ).first()
-    return Increment(feed, after, *map(from_micros, times), frozenset(days)) if days else None
+    limits = [before - TICK] if before else []
+    if feed.written_by:
+        limits.append(positions[feed.written_by].logged_at or after)
+    if feed.behind:
+        limits.append(positions[feed.behind].watermark)
+    if any(limit <= after for limit in limits) or not feed.source.exists():
+        return None
+    pending = feed.source.read_range(feed.clock, after + TICK, min(limits, default=None))
+    bounds = (F.max(feed.clock), F.min("ingested_at"), F.max("ingested_at"))
+    per_day = pending.groupBy(utc_day("ingested_at")).agg(*map(F.unix_micros, bounds)).collect()
+    if not per_day:
+        return None
+    days, clocks, first_arrivals, last_arrivals = zip(*per_day)
+    times = map(from_micros, (max(clocks), min(first_arrivals), max(last_arrivals)))
+    return Increment(feed, after, *times, frozenset(day.isoformat() for day in days))

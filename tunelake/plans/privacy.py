@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import present
 from tunelake.functions.masking import IDENTITY_COLUMNS
-from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
+from tunelake.operators.deliveries import latest_deliveries
 from tunelake.operators.frames import union_labelled
-from tunelake.operators.skew import salted_lookup
+from tunelake.operators.skew import look_up
 from tunelake.session import run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import bucket_of
@@ -31,8 +31,9 @@ _USER_ID_IN_TEXT = r'"userId"\s*:\s*"?(-?[0-9]+)'
 
 
 def requesters(requests: DataFrame, kind: str) -> DataFrame:
-    """The `user_id` of each request of a kind. People who asked twice are there twice."""
-    return requests.where((F.col("kind") == kind) & present("user_id")).select("user_id")
+    """The `user_id` of everyone with a request of a kind, once, and the flag `_asked`."""
+    asking = requests.where((F.col("kind") == kind) & present("user_id"))
+    return asking.select("user_id").distinct().withColumn("_asked", F.lit(True))
 
 
 def forget(lake: Lakehouse, requests: DataFrame, topics: Iterable[Topic]) -> dict[str, int]:
@@ -54,9 +55,10 @@ def erase_from_vault(lake: Lakehouse, requests: DataFrame) -> int:
     Only the buckets that hold them are rewritten. Returns the number of rows deleted.
     """
     vault, erased = lake.vault.prepare(), requesters(requests, ERASE)
-    buckets = vault.partitions_of(vault.read().join(erased, "user_id", "left_semi"))
+    buckets = vault.partitions_of(look_up(vault.read(), erased, "user_id").where("_asked"))
     if buckets:
-        vault.rewrite(vault.read_partitions(buckets).join(erased, "user_id", "left_anti"), buckets)
+        flagged = look_up(vault.read_partitions(buckets), erased, "user_id")
+        vault.rewrite(flagged.where(~present("_asked")).drop("_asked"), buckets)
     _warn_of_leftovers(vault)
     return sum(buckets.values())
 
@@ -82,14 +84,15 @@ def purge_dead_letters(lake: Lakehouse, topic: Topic, requests: DataFrame) -> in
 def _blank(table: Table, requests: DataFrame, owner: Column, columns: tuple[str, ...]) -> int:
     if not table.exists():
         return 0
-    erased = requesters(requests, ERASE).toDF("_owner")
-    days = table.partitions_of(table.prepare().read().withColumn("_owner", owner).join(erased, "_owner", "left_semi"))
+    erased = requesters(requests, ERASE).withColumnRenamed("user_id", "_owner")
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return look_up(rows.withColumn("_owner", owner), erased, "_owner").drop("_owner")
+
+    days = table.partitions_of(flagged(table.prepare().read()).where("_asked"))
     if days:
-        rows = table.read_partitions(days)
-        flags = erased.distinct().withColumn("_erased", F.lit(True))
-        flagged = salted_lookup(rows.withColumn("_owner", owner), flags, ["_owner"], ARRIVAL_ORDER)
-        blanked = flagged.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in columns})
-        table.rewrite(blanked.select(*rows.columns), days)
+        blanks = {column: F.when(~present("_asked"), F.col(column)) for column in columns}
+        table.rewrite(flagged(table.read_partitions(days)).withColumns(blanks).drop("_asked"), days)
     _warn_of_leftovers(table)
     return sum(days.values())
 
@@ -107,14 +110,15 @@ def subject_records(requests: DataFrame, bronze: Mapping[str, DataFrame], vaults
         for name, deliveries in bronze.items()
     }
     for name, vault in vaults.items():
-        records[name] = vault.join(asking, "user_id", "left_semi").withColumn("recorded_at", F.col("updated_at"))
+        theirs = look_up(vault, asking, "user_id").where("_asked").drop("_asked")
+        records[name] = theirs.withColumn("recorded_at", F.col("updated_at"))
     return union_labelled(records, "source")
 
 
 def _last_deliveries_of(users: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Narrow the table to these users' messages first, so that whole rows of others aren't sorted."""
-    theirs = deliveries.join(users, "user_id", "left_semi").select(*MESSAGE_KEY)
-    return latest_deliveries(deliveries.join(theirs, MESSAGE_KEY, "left_semi")).join(users, "user_id", "left_semi")
+    """Other people's deliveries take part by their keys alone, since one of them may be a message's last."""
+    record = F.when(F.col("_asked"), F.struct(*deliveries.columns)).alias("record")
+    return latest_deliveries(look_up(deliveries, users, "user_id"), record).where(present("record")).select("record.*")
 
 
 def write_subject_export(records: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.events import present
 from tunelake.functions.masking import pseudonym
+from tunelake.operators.skew import look_up
 from tunelake.plans.privacy import ERASE, requesters
 from tunelake.session import run_together
 from tunelake.sources.table import Table
@@ -35,13 +36,10 @@ def pseudonym_links(vault: DataFrame, requests: DataFrame, old_salt: str, new_sa
 
 
 def rotate_table(table: Table, links: DataFrame, rows: DataFrame | None = None) -> Rotation:
-    """Re-key a table that has `user_pseudo_id`, or `rows` in its shape. Guests stay guests.
-
-    Both sides reach the join straight from a shuffle, so adaptive execution splits a busy account.
-    """
+    """Re-key a table that has `user_pseudo_id`, or `rows` in its shape. Guests stay guests."""
     rekeyed, quarantine = table.beside("rekeyed"), table.beside("quarantine")
     is_unlinked = present("user_pseudo_id") & ~present("new_pseudo_id")
-    joined = (table.read() if rows is None else rows).join(links, "user_pseudo_id", "left")
+    joined = look_up(table.read() if rows is None else rows, links, "user_pseudo_id")
     linked = joined.where(~is_unlinked).withColumn("user_pseudo_id", F.col("new_pseudo_id"))
     writes = (
         partial(rekeyed.rewrite, linked.drop("new_pseudo_id")),

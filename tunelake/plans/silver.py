@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tunelake import __version__
 from tunelake.functions.clock import from_epoch_ms, instant
 from tunelake.functions.masking import IDENTITY_COLUMNS, masked_coordinate, masked_zip, pseudonym
-from tunelake.operators.deliveries import MESSAGE_KEY, extent_of, latest_deliveries
+from tunelake.operators.deliveries import Messages, deduplicated, extent_of
 from tunelake.plans.incremental import Feed, Increment, Source, run_incrementally
 from tunelake.plans.run_log import Job, Load, RunLog
 from tunelake.plans.vault import latest_identities, upsert_vault
@@ -70,19 +71,6 @@ def silver_feed(lake: Lakehouse, topic: Topic, job_name: str) -> Feed:
     return Feed(Job("gold", job_name), topic, lake.silver(topic), "_processed_at", silver_job(topic))
 
 
-def append_silver(lake: Lakehouse, topic: Topic, deliveries: DataFrame, salt: str, lineage: Lineage) -> int:
-    """Store the last delivery of each message that silver doesn't hold yet; return their number.
-
-    Checking against the table drops late redeliveries and makes the step safe to repeat. Only keys
-    in the deliveries' own offset ranges are read.
-    """
-    table = lake.silver(topic).prepare()
-    messages = latest_deliveries(deliveries)
-    if table.partitions():
-        messages = messages.join(table.read(extent_of(deliveries).covers()), MESSAGE_KEY, "left_anti")
-    return table.append(lineage.stamp(mask_events(messages, salt), topic))
-
-
 def load_silver(
     lake: Lakehouse,
     salt: str,
@@ -100,14 +88,36 @@ def load_silver(
     """
 
     def load(increments: list[Increment]) -> list[int]:
-        lineage = Lineage(run_id) if run_id else Lineage()
-        deliveries = {increment.feed.topic: increment.rows() for increment in increments}
-        writes = [partial(append_silver, lake, topic, rows, salt, lineage) for topic, rows in deliveries.items()]
-        personal = {topic.name: rows for topic, rows in deliveries.items() if {*IDENTITY_COLUMNS} <= {*rows.columns}}
-        if personal:
-            writes.append(partial(upsert_vault, lake, latest_identities(personal, salt)))
-        return run_together(lake.spark, writes)[: len(increments)]
+        with ExitStack() as caches:
+            found = run_together(lake.spark, (partial(_find_messages, lake, each, caches) for each in increments))
+            return _store(lake, dict(found), salt, Lineage(run_id) if run_id else Lineage())
 
     source = bronze or lake.bronze
     feeds = [Feed(silver_job(topic), topic, source(topic), "ingested_at") for topic in topics]
     return run_incrementally(log or RunLog(lake), feeds, load, before)
+
+
+def _find_messages(lake: Lakehouse, increment: Increment, caches: ExitStack) -> tuple[Topic, Messages]:
+    """Checking against silver drops late redeliveries and makes a load safe to repeat.
+
+    Only the keys in the increment's own offset ranges are read from it.
+    """
+    topic, deliveries = increment.feed.topic, increment.rows()
+    table = lake.silver(topic).prepare()
+    stored = table.read(extent_of(deliveries).covers()) if table.partitions() else None
+    return topic, caches.enter_context(deduplicated(deliveries, stored))
+
+
+def _store(lake: Lakehouse, found: Mapping[Topic, Messages], salt: str, lineage: Lineage) -> list[int]:
+    """Append each topic's new messages and return their numbers.
+
+    The vault gets the identities of all messages: an earlier attempt may have reached silver only.
+    """
+    writes, personal = [], {}
+    for topic, messages in found.items():
+        writes.append(partial(lake.silver(topic).append, lineage.stamp(mask_events(messages.new, salt), topic)))
+        if set(IDENTITY_COLUMNS) <= set(messages.every.columns):
+            personal[topic.name] = messages.every
+    if personal:
+        writes.append(partial(upsert_vault, lake, latest_identities(personal, salt)))
+    return run_together(lake.spark, writes)[: len(found)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
@@ -12,15 +12,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import EPOCH, from_micros, instant
-from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
+from tunelake.functions.clock import EPOCH, TICK, from_micros
+from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, deduplicated
 from tunelake.operators.frames import union_labelled
 from tunelake.plans.bronze import load_bronze, messages_of
-from tunelake.plans.silver import Lineage, mask_events
+from tunelake.plans.run_log import DEFAULT_WATERMARK, Load, RunLog
+from tunelake.plans.silver import Lineage, mask_events, silver_job
 from tunelake.session import run_together, shared_folder
-from tunelake.sources.archive import ArchivedTable, read_table
+from tunelake.sources.archive import read_table
 from tunelake.sources.jdbc import Database, embedded_database
 from tunelake.sources.lakehouse import Lakehouse
+from tunelake.sources.layout import Layout
 from tunelake.sources.replay import Replay
 from tunelake.sources.table import Table, is_public
 from tunelake.streaming.ingest import start_bronze
@@ -75,19 +77,26 @@ def fill_silver(
 ) -> Iterator[int]:
     """Store an archive's events as silver, stopping at each cut so that gold jobs can run in between.
 
-    Yields the number of the part just stored, from 1. Redeliveries are judged over the whole archive.
+    Yields the number of the part just stored and logged, from 1. Redeliveries are judged over the
+    whole archive.
+
     If `fields` are named, the others are left null: a trial need not copy what its job never reads.
     """
-    archives = {topic: ArchivedTable(lake.spark, data_dir, topic.name) for topic in topics}
-
-    def store(topic: Topic, start: datetime | None, end: datetime | None) -> None:
-        events = latest_deliveries(archives[topic].read_range("ingested_at", start, None), *fields)
-        part = events.where(F.col("ingested_at") < instant(end)) if end else events
-        lake.silver(topic).append(Lineage().stamp(mask_events(part, salt), topic))
 
-    for number, (start, end) in enumerate(pairwise([None, *cuts, None]), start=1):
-        run_together(lake.spark, (partial(store, topic, start, end) for topic in archives))
-        yield number
+    def events_of(topic: Topic, caches: ExitStack) -> tuple[Topic, DataFrame]:
+        archive = read_table(lake.spark, data_dir, topic.name)
+        messages = caches.enter_context(deduplicated(archive.select(*ARRIVAL_ORDER, *fields) if fields else archive))
+        return topic, mask_events(messages.every, salt)
+
+    with ExitStack() as caches:
+        events = dict(run_together(lake.spark, (partial(events_of, topic, caches) for topic in topics)))
+        for number, (start, end) in enumerate(pairwise([None, *cuts, None]), start=1):
+            in_part, lineage = Layout().time_range("ingested_at", start, end and end - TICK), Lineage()
+            parts = {topic: lineage.stamp(rows.where(in_part), topic) for topic, rows in events.items()}
+            counts = run_together(lake.spark, (partial(lake.silver(t).append, rows) for t, rows in parts.items()))
+            covered = (start - TICK if start else DEFAULT_WATERMARK, end - TICK if end else lineage.processed_at)
+            RunLog(lake).succeeded(Load(silver_job(topic), *covered, rows) for topic, rows in zip(parts, counts))
+            yield number
 
 
 def read_back(table_of: Callable[[Topic], Table], topics: Iterable[Topic]) -> DataFrame:

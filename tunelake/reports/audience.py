@@ -29,9 +29,9 @@ _TRUST = [topic.name for topic in (LOGINS, LISTENS, PAGE_VIEWS, STATUS_CHANGES)]
 def latest_states(bronze: Mapping[str, DataFrame], salt: str) -> DataFrame:
     """Each user's plan and profile, taken whole from their latest event by event time in any topic."""
     profile = ["ts", "level", "gender", "state"]
-    events = union_labelled({name: latest_deliveries(rows, "user_id", *profile, "zip") for name, rows in bronze.items()})
+    events = {name: latest_deliveries(rows, "user_id", *profile, "zip") for name, rows in bronze.items()}
     order = ["ts", F.array_position(F.lit(_TRUST), F.col("topic")), *MESSAGE_KEY]
-    latest = last_row(events.where(present("user_id")), ["user_id"], order)
+    latest = last_row(union_labelled(events).where(present("user_id")), ["user_id"], order)
     return latest.select(pseudonym(salt), "topic", *profile, masked_zip())
 
 

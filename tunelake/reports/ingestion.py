@@ -19,7 +19,7 @@ from tunelake.topics import TOPICS, Topic
 
 LATENESS_ALLOWANCES = (60, 600, 3_600, 86_400)
 
-_OFFSET_SLICE_BITS = 20
+_OFFSET_SLICE_BITS = 14
 
 
 def schema_drift(messages: DataFrame, topics: Iterable[Topic] = TOPICS.values()) -> DataFrame:

@@ -7,12 +7,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY, FIVE_MINUTES, HOUR, TICK, WEEK, epoch_hour, instant, shifted, utc_day, window_start
+from tunelake.functions.clock import (
+    DAY,
+    FIVE_MINUTES,
+    HOUR,
+    TICK,
+    WEEK,
+    epoch_hour,
+    instant,
+    shifted,
+    utc_day,
+    window_start,
+)
 from tunelake.functions.events import is_play, on_plan, present, tidy_level
 from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, EVENT_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import fill_days, union_all
 from tunelake.operators.ranges import range_totals
+from tunelake.operators.skew import look_up
 from tunelake.operators.timeline import along_timeline, next_value, previous_value
 
 
@@ -175,7 +187,9 @@ def listening_around_changes(
     Durations are added as decimals. One that is not a finite number below 10**18 adds nothing.
     """
     changes = latest_deliveries(status_changes, "user_id", "auth", "level").where(present("user_id"))
-    plays = latest_deliveries(listens, "user_id", "duration").withColumns(
+    changers = status_changes.select("user_id", F.lit(True).alias("changed")).distinct()
+    events = look_up(latest_deliveries(listens, "user_id", "duration"), changers, "user_id")
+    plays = events.where("changed").withColumns(
         {"plays": F.lit(1), "duration": F.col("duration").try_cast("decimal(27, 9)")}
     )
     ranges = {"before": (-span, timedelta(0)), "after": (timedelta(0), span)}

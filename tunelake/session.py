@@ -34,6 +34,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no statistics for the default INT96, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Registering a table's partitions need not list all of its files.
+    "spark.sql.hive.gatherFastStats": "false",
     # Split a skewed join even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size cached increments by their data, not by the shuffle partition count.

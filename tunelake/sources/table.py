@@ -16,7 +16,7 @@ from datetime import datetime
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -131,11 +131,11 @@ class Table:
 
         Without `rebalance` each task writes its own files, which suits rows of one or two partitions.
         """
-        return self.create()._insert(rows, distribute=self._rebalanced if rebalance else lambda same: same).rows
+        return self.create()._insert(rows, distribute=self._rebalanced if rebalance else lambda same: same)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the partitions that rows fall in, without staging: for rows that a retry can compute again."""
-        return self.create()._insert(rows, self._rebalanced, overwrite=True).rows
+        return self.create()._insert(rows, self._rebalanced, overwrite=True)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching) -> int:
         """Upsert by key and return the number of updates. A key must always map to one partition.
@@ -168,9 +168,9 @@ class Table:
         self.prepare()
         staged = OwnFolder(self._staging)
         try:
-            replaced = self.partitions() if partitions is None else list(partitions)
-            rows.write.parquet(f"{staged}/rows")
-            (staged / "plan.json").write_text(json.dumps({"replaced": replaced, "schema": rows.schema.jsonValue()}))
+            replaced = self.partitions() if partitions is None else partitions
+            emptied = sorted(set(replaced) - self._stage(rows, f"{staged}/rows"))
+            (staged / "plan.json").write_text(json.dumps({"emptied": emptied, "schema": rows.schema.jsonValue()}))
         except Exception:
             staged.remove()
             raise
@@ -179,31 +179,38 @@ class Table:
         staged.remove()
         return written
 
+    def _stage(self, rows: DataFrame, folder: str) -> set[str]:
+        """Write rows to a folder, and return the partitions they belong in."""
+        if not self.layout.partitioned_by:
+            rows.write.parquet(folder)
+            return {""}
+        seen = Observation()
+        rows.observe(seen, F.collect_set(F.struct(*self.layout.values().values())).alias("keys")).write.parquet(folder)
+        return {"/".join(map(str, key)) for key in seen.get["keys"]}
+
     def _overwrite_from(self, staged: StoragePath, files: Mapping[str, int] | None = None) -> int:
         plan = json.loads((staged / "plan.json").read_text())
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{staged}/rows")
         distribute = partial(self._one_task_per_file, files=files) if files else self._rebalanced
         written = self._insert(rows, distribute, overwrite=True)
         # A dynamic overwrite leaves a partition alone when it has no row for it.
-        for partition in set(plan["replaced"]) - set(written.partitions):
+        for partition in plan["emptied"]:
             spec = ", ".join(f"{name} = {_quoted(value)}" for name, value in self._spec(partition))
             self.spark.sql(
                 f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) SELECT * FROM {{nothing}}",
                 nothing=no_rows(self.spark, self.read().schema),
             )
         (staged / _PENDING).move_to(staged / "applied")
-        return written.rows
+        return written
 
-    def _insert(self, rows: DataFrame, distribute: Callable[[DataFrame], DataFrame], overwrite: bool = False) -> Row:
-        """Write rows; report their number in `rows`, and where they went in `partitions`."""
+    def _insert(self, rows: DataFrame, distribute: Callable[[DataFrame], DataFrame], overwrite: bool = False) -> int:
+        """Write rows, and count them in the same pass."""
         fields = self._add_columns(rows.schema)
         rows = distribute(rows.withColumns(self.layout.values()))
         if order := [*self.layout.names, *self.layout.sorted_by]:
             rows = rows.sortWithinPartitions(*order)
         written = Observation()
-        rows = rows.observe(
-            written, F.count("*").alias("rows"), F.collect_set(self.layout.partition_name()).alias("partitions")
-        )
+        rows = rows.observe(written, F.count("*").alias("rows"))
         given = set(rows.columns)
         aligned = rows.selectExpr(*(f"`{name}`" if name in given else f"NULL AS `{name}`" for name in fields))
         try:
@@ -212,7 +219,7 @@ class Table:
             # Files may have reached partitions that the catalog never heard of. A retry must see them.
             self._registered = False
             raise
-        return Row(**written.get)
+        return written.get["rows"]
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Split large partitions over many tasks, and give small ones a single file."""

@@ -95,15 +95,18 @@ class MicroBatch:
         self.write(partial(state.write, self._checkpoint, self.id, rows))
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
-        """Append rows, except for those that an earlier attempt at this batch got into the table."""
+        """Append to a day-partitioned table, except for what an earlier attempt at this batch got into it."""
         self.write(partial(table.append, self.unwritten(table, rows), rebalance))
 
     def unwritten(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that `append` would write, marked with the batch. Equal rows keep their number."""
         marked = rows.withColumn(BATCH_ID, F.lit(self.id).cast("bigint"))
-        if self._is_retry and BATCH_ID in table.read().columns:
-            return marked.exceptAll(table.read(F.col(BATCH_ID) == self.id).select(*marked.columns))
-        return marked
+        if not (self._is_retry and BATCH_ID in table.read().columns):
+            return marked
+        day = table.layout.partitioned_by[0]
+        days = [value for (value,) in rows.select(day.value()).distinct().collect()]
+        written = table.read(F.col(day.name).isin(days) & (F.col(BATCH_ID) == self.id))
+        return marked.exceptAll(written.select(*marked.columns))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         self.write(partial(table.merge, rows, keys))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.clock import from_micros
-from tunelake.functions.events import distinct_sketch, on_plan, tidy_level
+from tunelake.functions.events import sketch_input, tidy_level
 from tunelake.functions.payloads import BROKEN, literal_value, text_fields
 from tunelake.operators.frames import local_rows
 from tunelake.sources.lakehouse import BY_WINDOW, Lakehouse
@@ -52,7 +52,11 @@ def listen_kpis(messages: DataFrame) -> DataFrame:
     parsed = messages.select("ingested_at", text_fields(_FIELDS).alias("text"))
     complete = parsed.withColumn("text", F.when(F.col(f"text.{BROKEN}").isNull(), F.col("text")))
     plays = complete.select("ingested_at", "text.*").select(
-        "ingested_at", "userId", "song", tidy_level(), literal_value(F.col("duration"), "double").alias("duration")
+        "ingested_at",
+        sketch_input("userId").alias("listener"),
+        sketch_input("song").alias("song"),
+        (tidy_level() == "paid").alias("is_paid"),
+        literal_value(F.col("duration"), "double").alias("duration"),
     )
     windows = (
         plays.withWatermark("ingested_at", ALLOWED_LATENESS)
@@ -60,9 +64,9 @@ def listen_kpis(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("plays"),
             F.avg("duration").alias("avg_duration"),
-            (100 * F.count_if(on_plan("paid")) / F.count("*")).alias("paid_users_ratio"),
-            F.hll_sketch_estimate(distinct_sketch("userId")).alias("active_users"),
-            F.hll_sketch_estimate(distinct_sketch("song")).alias("total_songs"),
+            (100 * F.count_if("is_paid") / F.count("*")).alias("paid_users_ratio"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("listener")).alias("active_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("song")).alias("total_songs"),
         )
     )
     bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
