@@ -19,9 +19,10 @@ from tunelake.session import await_streams
 from tunelake.sources.messages import MESSAGE_COLUMNS, decode_records, kafka_options, read_landing
 from tunelake.sources.replay import Replay
 from tunelake.streaming import kpis, logins, progress, users, windows
-from tunelake.streaming.batches import MicroBatch, State
+from tunelake.streaming.batches import MicroBatch
 from tunelake.streaming.ingest import start_bronze
-from tunelake.topics import LISTENS, LOGINS
+from tunelake.streaming.state import GrowingState
+from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS
 
 STREAMS = [
     bronze.stream_topics_to_bronze,
@@ -124,6 +125,18 @@ def test_only_finished_sittings_reach_the_table(spark, lake, tmp_path):
     assert values(users.all_sittings(lake), "plays") == [1, 2]
 
 
+def test_level_changes_when_each_batch_arrives_all_at_once(spark, lake, tmp_path):
+    inbox = Inbox(tmp_path / "views", deliveries(spark, PAGE_VIEWS))
+    # Levels by `ts`, which also serves as the offset. The second batch holds only a redelivery.
+    batches = [{9_000: "paid", None: "free", 1: "Free "}, {9_000: "free"}, {7: "paid", 5_000: "free"}]
+    for minute, batch in enumerate(batches):
+        views = ((ts or 0, at(minute), {"user_id": 1, "ts": ts, "level": level}) for ts, level in batch.items())
+        inbox.drop(deliveries(spark, PAGE_VIEWS, *views))
+        await_streams([users.start_level_changes(lake, inbox.stream, SALT, every=None)])
+    changes = users.level_changes_table(lake).read()
+    assert values(changes, "kafka_offset", "new_level") == [(5_000, "free"), (9_000, "paid")]
+
+
 def test_late_plays_are_set_aside(spark, lake, tmp_path):
     inbox, played = Inbox(tmp_path / "listens", deliveries(spark, LISTENS)), {"ts": 1000 * int(at().timestamp())}
     inbox.drop(deliveries(spark, LISTENS, (1, at(-60), played), (2, at(6), played), (3, at(6.001), played)))
@@ -144,8 +157,8 @@ def test_logins_meet_listens_of_a_stream_that_ran_far_ahead(spark, lake, tmp_pat
 
 
 def test_folded_state_survives_repeats_and_the_reuse_of_its_folders(spark, tmp_path):
-    state = State("total", "n bigint", lambda rows: rows.selectExpr("sum(n) AS n"), fold_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 5, 5, 6):
+    state = GrowingState("total", "n bigint", lambda rows: rows.selectExpr("sum(n) AS n"), fold_every=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 5, 6, 7, 8):
         assert sum(values(state.read(spark, str(tmp_path), batch_id))) == 2**batch_id - 1
         state.write(str(tmp_path), batch_id, local_rows(spark, [[2**batch_id]], "n bigint"))
 

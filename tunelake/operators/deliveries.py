@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import from_micros
-from tunelake.operators.frames import union_all
+from tunelake.operators.frames import union_all, union_labelled
+from tunelake.operators.masks import WORD_KEY, among, masks_of, not_among
 from tunelake.operators.ranking import first_row, last_row
 from tunelake.operators.skew import BROADCAST_ROWS
 from tunelake.session import cached
@@ -56,27 +57,21 @@ def deduplicated(
 ) -> Iterator[Messages]:
     """`latest_deliveries` for the length of a `with` block. Messages in `stored` are not new.
 
-    This is the cheaper way for wide rows. A pass over the keys counts the messages that came before.
-    If they are few enough to broadcast, as in a regular increment, only their rows are shuffled and
-    sorted. Otherwise all rows are.
+    This is the cheaper way for wide rows. A pass over the keys finds the messages that came before.
+    If their masks are few enough to broadcast, which holds up to some 60 million consecutive
+    messages, only their rows are shuffled and sorted. Otherwise all rows are.
     """
-    keys = deliveries.select(*OFFSET_FIRST, F.lit(False).alias("is_stored"))
+    sets = {"repeated": masks_of(deliveries.groupBy(*OFFSET_FIRST).count().where(F.col("count") > 1))}
     if stored is not None:
-        keys = keys.union(stored.select(*OFFSET_FIRST, F.lit(True)))
-    counted = keys.groupBy(*OFFSET_FIRST).agg(F.count("*").alias("copies"), F.count_if("is_stored").alias("stored"))
-    with cached(counted.where(F.col("copies") > F.greatest("stored", F.lit(1))).drop("copies")) as repeats:
-        is_new = F.col("stored") == 0
-        if repeats.count() <= broadcast_rows:
-            single = deliveries.join(F.broadcast(repeats), OFFSET_FIRST, "left_anti")
-
-            def with_last_of(repeated: DataFrame) -> DataFrame:
-                copies = deliveries.join(F.broadcast(repeated), OFFSET_FIRST, "left_semi")
-                return union_all([single, latest_deliveries(copies)])
-
-            yield Messages(with_last_of(repeats), with_last_of(repeats.where(is_new)))
+        sets["stored"] = masks_of(stored).join(masks_of(deliveries), WORD_KEY, "left_semi")
+    with cached(union_labelled(sets, "set")) as masks:
+        repeated, known = (masks.where(F.col("set") == name) for name in ("repeated", "stored"))
+        if masks.count() <= broadcast_rows:
+            repeated, known = F.broadcast(repeated), F.broadcast(known)
+            every = union_all([not_among(deliveries, repeated), latest_deliveries(among(deliveries, repeated))])
         else:
             every = latest_deliveries(deliveries)
-            yield Messages(every, every.join(repeats.where(~is_new), OFFSET_FIRST, "left_anti"))
+        yield Messages(every, every if stored is None else not_among(every, known))
 
 
 def _narrowed(deliveries: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:

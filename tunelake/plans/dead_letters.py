@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import TICK, instant, shifted
 from tunelake.functions.payloads import BROKEN, literal_value, text_fields
-from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, OFFSET_FIRST, extent_of, latest_deliveries
+from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, OFFSET_FIRST, extent_of
 from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import last_row
 from tunelake.operators.skew import look_up

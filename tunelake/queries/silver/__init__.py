@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunelake.operators.deliveries import MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import local_rows, union_labelled
 from tunelake.plans.chains import run_silver_chain
-from tunelake.plans.gates import GateClosed, silver_quality
+from tunelake.plans.gates import MAX_NULL_RATE, MIN_ROWS, GateClosed, silver_quality
 from tunelake.plans.reconciliation import audit_silver
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import load_silver, mask_events
@@ -75,11 +75,13 @@ def silver_completeness_audit(
     return audit_silver(lake, ACTIVITY_TOPICS, bronze=bronze)
 
 
-def silver_quality_gate(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+def silver_quality_gate(
+    spark: SparkSession, data_dir: str, min_rows: int = MIN_ROWS, max_null_rate: float = MAX_NULL_RATE
+) -> DataFrame:
     """Whether each topic and day has enough silver rows, and few enough missing pseudonyms."""
     bronze = read_topics(spark, data_dir, ACTIVITY_TOPICS)
-    silver = {name: mask_events(latest_deliveries(rows, "user_id"), salt) for name, rows in bronze.items()}
-    return silver_quality(silver)
+    silver = {name: mask_events(latest_deliveries(rows, "user_id"), DEMO_SALT) for name, rows in bronze.items()}
+    return silver_quality(silver, min_rows, max_null_rate)
 
 
 def scheduled_silver_run(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:

@@ -137,10 +137,13 @@ class Table:
         """Replace the partitions that rows fall in, without staging: for rows that a retry can compute again."""
         return self.create()._insert(rows, self._rebalanced, overwrite=True)
 
-    def merge(self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching) -> int:
+    def merge(
+        self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching, scope: Column | None = None
+    ) -> int:
         """Upsert by key and return the number of updates. A key must always map to one partition.
 
         Only the partitions of the updates are read. If no key is stored yet, nothing is rewritten.
+        `scope` is a filter that all keys of the updates meet, to narrow the search for them.
         """
         stored = self.prepare()._scan()
         nothing = stored.drop(*self.layout.names).limit(0)
@@ -151,7 +154,7 @@ class Table:
             if not touched:
                 return 0
             stored = stored.where(self.layout.within(touched)).drop(*self.layout.names)
-            if matching(stored, updates, keys).isEmpty():
+            if matching(stored if scope is None else stored.where(scope), updates, keys).isEmpty():
                 self.append(combine(nothing, updates, keys))
             else:
                 self.rewrite(combine(stored, updates, keys), touched)

@@ -3,75 +3,29 @@
 Spark runs a batch again if the job dies before its commit. A step is safe under that if it computes
 its writes from the batch's rows and the state left by earlier batches alone, and makes them through
 `MicroBatch`.
-
-Most steps keep their state as DataFrames beside the checkpoint, not in Spark's state store. They
-must first drop redeliveries by earliest arrival and with no time limit, which `dropDuplicates` can't
-do, and batch operators can split a busy key where a stateful one gives it to a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tunelake.operators.frames import no_rows, union_all
 from tunelake.operators.merge import add_measures_once
 from tunelake.session import STREAM_SETTINGS, cached, default_settings, run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table
+from tunelake.streaming.state import State
 
 BATCH_ID = "_batch_id"
 EVERY_TEN_SECONDS = "10 seconds"
 
 
-@dataclass(frozen=True)
-class State:
-    """Rows that outlive a batch.
-
-    Without `fold`, what a batch stores replaces what was there, which suits the few rows of open
-    windows. With `fold`, it is added to it, which suits large state that changes slowly: readers
-    get all additions, and every `fold_every` batches `fold` reduces them to one row per key.
-
-    Folders are reused in turn, and no batch writes to one that it reads.
-    """
-
-    name: str
-    columns: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 30
-
-    def read(self, spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
-        """The state as the batches before this one left it."""
-        cycle, step = divmod(batch_id, self._cycle_length)
-        folders = [f"added-{earlier}" for earlier in range(step)] + [f"whole-{(cycle - 1) % 2}"] * (cycle > 0)
-        if not folders:
-            return no_rows(spark, StructType.fromDDL(self.columns))
-        return spark.read.schema(self.columns).parquet(*(self._path(checkpoint, folder) for folder in folders))
-
-    def write(self, checkpoint: str, batch_id: int, rows: DataFrame) -> None:
-        cycle, step = divmod(batch_id, self._cycle_length)
-        ends_cycle = step == self._cycle_length - 1
-        if self.fold and ends_cycle:
-            rows = self.fold(union_all([self.read(rows.sparkSession, checkpoint, batch_id), rows]))
-        folder = f"whole-{cycle % 2}" if ends_cycle else f"added-{step}"
-        rows.to(StructType.fromDDL(self.columns)).write.mode("overwrite").parquet(self._path(checkpoint, folder))
-
-    @property
-    def _cycle_length(self) -> int:
-        return self.fold_every if self.fold else 1
-
-    def _path(self, checkpoint: str, folder: str) -> str:
-        return f"{checkpoint}/tables/{self.name}/{folder}"
-
-
 class MicroBatch:
     """One attempt at one batch. Writes are queued, and run side by side when the step returns."""
 

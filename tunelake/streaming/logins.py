@@ -17,8 +17,9 @@ from tunelake.operators.ranges import range_totals
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout, by_day, by_month
 from tunelake.sources.table import Table
-from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, State, current_state, start_stream
+from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, current_state, start_stream
 from tunelake.streaming.redeliveries import Arrivals, new_messages
+from tunelake.streaming.state import GrowingState, State
 
 LISTEN_WITHIN = timedelta(minutes=10)
 FAILURE_WINDOW = timedelta(minutes=5)
@@ -46,7 +47,7 @@ def _fold_sessions(sessions: DataFrame) -> DataFrame:
 
 
 _RECENT_FAILURES = State("recent_failures", "session_id bigint, ingested_at timestamp, failures bigint")
-_FAILED_SESSIONS = State(
+_FAILED_SESSIONS = GrowingState(
     "failed_sessions",
     "session_id bigint, alert_at timestamp, failures_at_alert bigint, total_failures bigint",
     _fold_sessions,
@@ -155,7 +156,7 @@ def start_failure_alerts(
         sessions = batch.cache(_fold_sessions(per_instant))
         batch.remember(_FAILED_SESSIONS, sessions)
 
-        earlier = batch.recall(_FAILED_SESSIONS).join(new, "session_id", "left_semi")
+        earlier = batch.recall(_FAILED_SESSIONS).join(sessions, "session_id", "left_semi")
         alerts = _fold_sessions(union_all([earlier, sessions])).where(present("alert_at"))
         batch.upsert(table, alerts, ["session_id"])
 

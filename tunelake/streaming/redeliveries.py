@@ -1,7 +1,6 @@
 """Dropping redeliveries across batches and restarts, however late they come.
 
-Offsets are nearly consecutive, so the messages seen are kept as bit masks: one 64-bit word covers 64
-offsets of a partition, and full words compress to almost nothing.
+The messages seen are kept as bit masks, which take about one bit for each.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import instant
 from tunelake.operators.deliveries import earliest_deliveries, extent_of
-from tunelake.streaming.batches import MicroBatch, State
-
-_WORD_BITS = 6
-_WORD_KEY = ["kafka_partition", "word"]
+from tunelake.operators.masks import MASK_COLUMNS, WORD_BITS, WORD_KEY, masks_of, merge_masks, not_among
+from tunelake.streaming.batches import MicroBatch
+from tunelake.streaming.state import GrowingState
 
 
 class Arrivals(NamedTuple):
@@ -37,23 +35,14 @@ def new_messages(batch: MicroBatch, deliveries: DataFrame, name: str = "messages
 
     The deliveries are of one topic. A step that reads several gives each its own `name`.
     """
-    state = State(f"seen_{name}", "kafka_partition int, word bigint, bits bigint", _fold)
+    state = GrowingState(f"seen_{name}", MASK_COLUMNS, _fold)
     messages = batch.cache(earliest_deliveries(deliveries))
     extent = extent_of(messages)
-    word = F.shiftright("kafka_offset", _WORD_BITS)
-    bit = F.expr(f"shiftleft(1L, int(pmod(kafka_offset, {1 << _WORD_BITS})))")
-    batch.remember(state, _merge_words(messages.withColumns({"word": word, "bits": bit})))
-
-    seen = batch.recall(state).where(extent.covers("word", _WORD_BITS)).toDF("seen_in", "seen_word", "seen_bits")
-    in_word = (F.col("kafka_partition") == F.col("seen_in")) & (word == F.col("seen_word"))
-    unseen = messages.join(seen, in_word & (F.col("seen_bits").bitwiseAND(bit) != 0), "left_anti")
-    return Arrivals(unseen, extent.first_arrival, extent.last_arrival)
-
-
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
+    batch.remember(state, masks_of(messages))
+    seen = batch.recall(state).where(extent.covers("word", WORD_BITS))
+    return Arrivals(not_among(messages, seen), extent.first_arrival, extent.last_arrival)
 
 
-def _fold(words: DataFrame) -> DataFrame:
+def _fold(masks: DataFrame) -> DataFrame:
     """Sorted, so that a batch's lookup skips the files of old offsets."""
-    return _merge_words(words).orderBy(*_WORD_KEY)
+    return merge_masks(masks).orderBy(*WORD_KEY)

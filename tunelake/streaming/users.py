@@ -18,8 +18,9 @@ from tunelake.operators.timeline import along_timeline, previous_row
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout, by_day
 from tunelake.sources.table import Table
-from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, State, current_state, start_stream
+from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, current_state, start_stream
 from tunelake.streaming.redeliveries import Arrivals, new_messages
+from tunelake.streaming.state import GrowingState, State
 
 SITTING_GAP = timedelta(minutes=30)
 
@@ -31,7 +32,7 @@ _OPEN_SITTINGS = State(
 
 _SLICES_PER_BATCH = 256
 _LEVEL_ORDER = ["ingested_at", "ts", *MESSAGE_KEY]
-_LEVELS = State(
+_LEVELS = GrowingState(
     "levels",
     "user_pseudo_id string, level string, ingested_at timestamp, ts bigint, kafka_partition int, kafka_offset bigint",
     fold=lambda levels: last_row(levels, ["user_pseudo_id"], _LEVEL_ORDER),
