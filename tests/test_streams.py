@@ -10,12 +10,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import SALT, at, deliveries, messages, values
+from tests.builders import SALT, at, crashing, deliveries, messages, values
 from tests.comparing import assert_same_table, fetch, run_sql
 from tunelake.operators.frames import local_rows
+from tunelake.plans.silver import load_silver
 from tunelake.queries import bronze, live
 from tunelake.queries.catalogue import expected_sql
 from tunelake.session import await_streams
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.messages import MESSAGE_COLUMNS, decode_records, kafka_options, read_landing
 from tunelake.sources.replay import Replay
 from tunelake.streaming import kpis, logins, progress, users, windows
@@ -99,6 +101,26 @@ def test_ingestion_keeps_running_between_batches(spark, lake, tmp_path):
         query.stop()
 
 
+def test_silver_never_overtakes_an_unfinished_ingestion_batch(spark, lake, tmp_path):
+    inbox = Inbox(tmp_path / "landing", messages(spark, LISTENS))
+    start = partial(start_bronze, lake, inbox.stream, LISTENS, every=None)
+    inbox.drop(messages(spark, LISTENS, (1, at(0), "{}")))
+    await_streams([start()])
+    inbox.drop(messages(spark, LISTENS, (2, at(1), "{}"), (3, at(1), "{}")))
+    with crashing(MicroBatch, "run_writes"):
+        await_streams([start()])
+    # One file of the batch got through, and a repaired dead letter followed it.
+    bronze_table = lake.bronze(LISTENS)
+    bronze_table.append(deliveries(spark, LISTENS, (2, at(1), {})).selectExpr("*", f"1L AS {BATCH_ID}"))
+    bronze_table.append(deliveries(spark, LISTENS, (0, at(2), {})))
+    assert [load.through for load in load_silver(lake, SALT)] == [at(0)]
+
+    await_streams([start()])
+    load_silver(lake, SALT)
+    for table in (bronze_table, lake.silver(LISTENS)):
+        assert values(table.read(), "kafka_offset") == [0, 1, 2, 3]
+
+
 def test_kpis_equal_the_batch_result_and_release_old_windows(spark, lake, tmp_path):
     inbox = Inbox(tmp_path / "landing", messages(spark, LISTENS))
     for offset, minute in enumerate([0, 1, 60, 60.1]):

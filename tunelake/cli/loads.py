@@ -22,7 +22,7 @@ from tunelake.topics import LISTENS, TOPICS
 
 logger = logging.getLogger(__name__)
 
-_SETTLE = Option("--settle-seconds", type=int, default=60, help="how long a bronze batch may take to be written")
+_SETTLE = Option("--settle-seconds", type=int, default=60, help="leave arrivals younger than this for later")
 _SNAPSHOT = Option("--snapshot", action="store_true", help="keep each load's result as a numbered version")
 _RETRY = Option("--retry-seconds", type=int, default=chains.RETRY_DELAY.seconds, help="pause before the second try")
 _DATABASE = (
@@ -140,7 +140,7 @@ def gold_run(lake: Lakehouse, args: Namespace) -> None:
 
 
 def _settled(args: Namespace) -> datetime:
-    """Stop short of batches that are still being written, at a window's border so that facts only append."""
+    """Stop short of batches that start during the run, at a window's border so that facts only append."""
     return round_down(now(args) - timedelta(seconds=args.settle_seconds), FIVE_MINUTES)
 
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.payloads import BROKEN, typed_fields
 from tunelake.operators.deliveries import MESSAGE_KEY
+from tunelake.plans.incremental import Feed
+from tunelake.plans.run_log import Job
 from tunelake.session import cached, run_together
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.topics import Topic
 
@@ -49,3 +52,21 @@ def load_bronze(lake: Lakehouse, messages: DataFrame, topic: Topic) -> tuple[int
         )
         sound, broken = run_together(lake.spark, appends)
     return sound, broken
+
+
+def ingestion_stream(topic: Topic) -> str:
+    """The name of the stream that fills a topic's bronze table."""
+    return f"bronze_{topic.name}"
+
+
+def bronze_feed(lake: Lakehouse, topic: Topic, job: Job) -> Feed:
+    """A bronze table as the input of a job.
+
+    A batch that is run again keeps its arrival time. So while one is unfinished, the watermark may
+    only move as far as the batches before it.
+    """
+    table, unfinished = lake.bronze(topic), lake.checkpoint(ingestion_stream(topic)).unfinished_batch()
+    if unfinished is None:
+        return Feed(job, topic, table, "ingested_at")
+    finished = F.col(BATCH_ID) < unfinished if BATCH_ID in table.read().columns else F.lit(False)
+    return Feed(job, topic, table, "ingested_at", may_end=finished)

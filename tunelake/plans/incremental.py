@@ -12,7 +12,7 @@ from datetime import datetime
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import TICK, from_micros, utc_day
@@ -38,7 +38,8 @@ class Feed:
     If `written_by` names the job that stamps the clock, only rows from before its last success
     are taken. Parquet files appear one by one, and later rows may be from an unfinished run.
 
-    If `behind` names another job that reads the same source, this one never overtakes it.
+    If `behind` names another job that reads the same source, this one never overtakes it. If
+    `may_end` is given, an increment ends with the last row that meets it.
     """
 
     job: Job
@@ -47,6 +48,7 @@ class Feed:
     clock: str
     written_by: Job | None = None
     behind: Job | None = None
+    may_end: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,8 @@ def _find_increment(feed: Feed, positions: dict[Job, Position], before: datetime
     if any(limit <= after for limit in limits) or not feed.source.exists():
         return None
     pending = feed.source.read_range(feed.clock, after + TICK, min(limits, default=None))
+    if feed.may_end is not None:
+        pending = pending.where(feed.may_end)
     bounds = (F.max(feed.clock), F.min("ingested_at"), F.max("ingested_at"))
     per_day = pending.groupBy(utc_day("ingested_at")).agg(*map(F.unix_micros, bounds)).collect()
     if not per_day:

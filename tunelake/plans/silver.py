@@ -16,6 +16,7 @@ from tunelake import __version__
 from tunelake.functions.clock import from_epoch_ms, instant
 from tunelake.functions.masking import IDENTITY_COLUMNS, masked_coordinate, masked_zip, pseudonym
 from tunelake.operators.deliveries import Messages, deduplicated, extent_of
+from tunelake.plans.bronze import bronze_feed
 from tunelake.plans.incremental import Feed, Increment, Source, run_incrementally
 from tunelake.plans.run_log import Job, Load, RunLog
 from tunelake.plans.vault import latest_identities, upsert_vault
@@ -92,8 +93,10 @@ def load_silver(
             found = run_together(lake.spark, (partial(_find_messages, lake, each, caches) for each in increments))
             return _store(lake, dict(found), salt, Lineage(run_id) if run_id else Lineage())
 
-    source = bronze or lake.bronze
-    feeds = [Feed(silver_job(topic), topic, source(topic), "ingested_at") for topic in topics]
+    if bronze:
+        feeds = [Feed(silver_job(topic), topic, bronze(topic), "ingested_at") for topic in topics]
+    else:
+        feeds = [bronze_feed(lake, topic, silver_job(topic)) for topic in topics]
     return run_incrementally(log or RunLog(lake), feeds, load, before)
 
 

@@ -15,7 +15,8 @@ from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.merge import keep_newest
 from tunelake.operators.ranking import last_row
-from tunelake.plans.incremental import Feed, Increment, run_incrementally
+from tunelake.plans.bronze import bronze_feed
+from tunelake.plans.incremental import Increment, run_incrementally
 from tunelake.plans.run_log import Job, Load, RunLog
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.topics import Topic
@@ -45,7 +46,7 @@ def load_vault(
         deliveries = {increment.feed.topic.name: increment.rows() for increment in increments}
         return [upsert_vault(lake, latest_identities(deliveries, salt))] * len(increments)
 
-    feeds = [Feed(Job("vault", topic.name), topic, lake.bronze(topic), "ingested_at") for topic in topics]
+    feeds = [bronze_feed(lake, topic, Job("vault", topic.name)) for topic in topics]
     return run_incrementally(log or RunLog(lake), feeds, load, before)
 
 

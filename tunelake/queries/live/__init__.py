@@ -13,10 +13,10 @@ from tunelake.plans.facts import PLATFORM_HEALTH
 from tunelake.queries import trial
 from tunelake.queries.trial import DEMO_SALT
 from tunelake.sources.archive import read_table
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.replay import MAX_ROWS_PER_BATCH, Replay
 from tunelake.streaming import error_rates, ingest, kpis, logins, progress, users, windows
-from tunelake.streaming.batches import BATCH_ID
 from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS, TOPICS, Topic
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import utc_month
+from tunelake.sources.checkpoints import Checkpoint
 from tunelake.sources.layout import Layout, PartitionColumn, bucket_of, by_day
 from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table, create_namespace
@@ -73,9 +74,9 @@ class Lakehouse:
             self._tables[key] = Table(self.spark, self.prefix + namespace, name, folder, columns, layout, options)
         return self._tables[key]
 
-    def checkpoint(self, stream: str) -> str:
-        """The folder in which a stream keeps its offsets and state."""
-        return f"{self.root}/checkpoints/{stream}"
+    def checkpoint(self, stream: str) -> Checkpoint:
+        """Where a stream keeps its offsets and state."""
+        return Checkpoint(self.spark, f"{self.root}/checkpoints/{stream}")
 
     def bronze(self, topic: Topic) -> Table:
         """Every sound delivery of a topic, typed but otherwise as it arrived."""

@@ -17,12 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.operators.merge import add_measures_once
 from tunelake.session import STREAM_SETTINGS, cached, default_settings, run_together
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import Lakehouse
-from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table
 from tunelake.streaming.state import State
 
-BATCH_ID = "_batch_id"
 EVERY_TEN_SECONDS = "10 seconds"
 
 
@@ -90,48 +89,24 @@ def start_stream(
     available and ends. A step that uses its rows more than once should cache them.
     """
     checkpoint = lake.checkpoint(name)
-    started = _BatchNote(lake.spark, checkpoint, "started")
-    finished = _BatchNote(lake.spark, checkpoint, "finished")
-    last_started = started.read()
+    unfinished = checkpoint.unfinished_batch()
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
-        started.write(batch_id)
         spark = batch_rows.sparkSession
         # Spark turns this off for stateful streams, but the step's own queries are plain batch ones.
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         with ExitStack() as caches:
-            batch = MicroBatch(spark, checkpoint, batch_id, batch_id == last_started, caches)
+            batch = MicroBatch(spark, checkpoint.folder, batch_id, batch_id == unfinished, caches)
             step(batch, batch_rows)
             batch.run_writes()
-        finished.write(batch_id)
 
     writer = rows.writeStream.queryName(lake.prefix + name).outputMode(output_mode).foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(rows.sparkSession, STREAM_SETTINGS):
-        return writer.option("checkpointLocation", f"{checkpoint}/spark").start()
+        return writer.option("checkpointLocation", checkpoint.location).start()
 
 
 def current_state(lake: Lakehouse, name: str, state: State) -> DataFrame:
     """The state that a stopped stream left after its last finished batch."""
     checkpoint = lake.checkpoint(name)
-    return state.read(lake.spark, checkpoint, _BatchNote(lake.spark, checkpoint, "finished").read() + 1)
-
-
-class _BatchNote:
-    """The id of the last batch that reached some point, kept as the name of an empty file.
-
-    Renaming the file is a single step, so a crash leaves either the old id or the new one.
-    """
-
-    def __init__(self, spark: SparkSession, checkpoint: str, point: str):
-        self._folder = StoragePath(spark, f"{checkpoint}/{point}")
-
-    def read(self) -> int:
-        return max((int(note.name) for note in self._folder.children()), default=-1)
-
-    def write(self, batch_id: int) -> None:
-        last = self.read()
-        if last < 0:
-            (self._folder / str(batch_id)).write_text("")
-        elif last != batch_id:
-            (self._folder / str(last)).move_to(self._folder / str(batch_id))
+    return state.read(lake.spark, checkpoint.folder, checkpoint.finished_batches())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.clock import TICK
-from tunelake.plans.bronze import broken_rows, parse_messages, sound_rows
+from tunelake.plans.bronze import broken_rows, ingestion_stream, parse_messages, sound_rows
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import Lineage, mask_events, silver_job
 from tunelake.sources.lakehouse import Lakehouse
@@ -30,7 +30,7 @@ def start_bronze(
         batch.append(bronze, sound_rows(parsed), rebalance=False)
         batch.append(dead_letters, broken_rows(parsed))
 
-    return start_stream(lake, f"bronze_{topic.name}", parse_messages(messages, topic), step, every)
+    return start_stream(lake, ingestion_stream(topic), parse_messages(messages, topic), step, every)
 
 
 def start_silver(

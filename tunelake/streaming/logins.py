@@ -14,10 +14,11 @@ from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
 from tunelake.operators.frames import local_rows, union_all, union_labelled
 from tunelake.operators.ranges import range_totals
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout, by_day, by_month
 from tunelake.sources.table import Table
-from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, current_state, start_stream
+from tunelake.streaming.batches import EVERY_TEN_SECONDS, MicroBatch, current_state, start_stream
 from tunelake.streaming.redeliveries import Arrivals, new_messages
 from tunelake.streaming.state import GrowingState, State
 

@@ -16,10 +16,11 @@ from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import top_k
 from tunelake.plans.facts import PLATFORM_HEALTH
 from tunelake.plans.measures import arrival_window, health_totals, sum_traffic, traffic_columns, with_window_end
+from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import BY_ARRIVAL, Lakehouse
 from tunelake.sources.layout import Layout, by_month
 from tunelake.sources.table import Table
-from tunelake.streaming.batches import BATCH_ID, EVERY_TEN_SECONDS, MicroBatch, start_stream
+from tunelake.streaming.batches import EVERY_TEN_SECONDS, MicroBatch, start_stream
 from tunelake.streaming.redeliveries import new_messages
 from tunelake.streaming.state import State
 
