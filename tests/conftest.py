@@ -13,6 +13,10 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     # Thousands of tiny jobs never repay the optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Nor does anyone read their plan descriptions or the checksum beside each file.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.shuffle.partitions": "8",
     # Half an hour off the hour, with daylight saving starting in March: nothing may depend on it.
     "spark.sql.session.timeZone": "America/St_Johns",

@@ -13,7 +13,7 @@ from tunelake.cli.main import main
 from tunelake.operators.frames import local_rows
 from tunelake.plans.facts import TOP_CONTENT
 from tunelake.sources.jdbc import embedded_database
-from tunelake.sources.lakehouse import Lakehouse
+from tunelake.sources.lakehouse import RUN_HISTORY_COLUMNS, Lakehouse
 from tunelake.topics import ACTIVITY_TOPICS, LISTENS
 
 SOON = "--now 2025-03-03T12:30"
@@ -86,6 +86,33 @@ def test_repairs_and_privacy_requests(spark, site, tmp_path, monkeypatch):
     assert values(spark.read.json(f"{tmp_path}/answers"), "user_id") == [2] * 9
 
 
+def test_adopted_tables_are_continued(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(SALT_VARIABLE, SALT)
+    site, delivery = Site(spark, tmp_path), "kafka_partition int, kafka_offset bigint, ingested_at timestamp"
+    earlier = {
+        "bronze.listen_events": (
+            [(1, 5, None, 0, 1, at(0)), (2, 6, "phone", 0, 2, at(1))],
+            f"userId bigint, sessionId int, deviceType string, {delivery}",
+        ),
+        "silver.pii_mapping": (
+            [(1, "Old", at(-9)), (1, "New", at(0))],
+            "userId bigint, lastName string, updated_at timestamp",
+        ),
+        "metadata.job_run_history": (
+            [("bronze", LISTENS.name, "", "2025-03-03 12:00:00", 1, "SUCCESS", None, at(0))],
+            RUN_HISTORY_COLUMNS,
+        ),
+    }
+    for name, (rows, columns) in earlier.items():
+        local_rows(spark, rows, columns).write.parquet(f"{tmp_path}/{name}")
+        assert site.run(f"adopt {name} --source {tmp_path}/{name}") == 0
+    assert site.run(f"adopt bronze.listen_events --source {tmp_path}/bronze.listen_events") == 1
+
+    assert site.run("silver") == 0
+    assert values(site.lake().silver(LISTENS).read(), "session_id", "device_type") == [(6, "phone")]
+    assert values(site.lake().vault.read(), "user_id", "last_name") == [(1, "New"), (2, None)]
+
+
 def test_live_gauges(site, capsys):
     for job in ("kpis", "error-rates", "live sittings"):
         assert site.run(f"{job} --once --landing {site.landing}") == 0

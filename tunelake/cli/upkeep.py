@@ -8,10 +8,11 @@ from datetime import UTC, datetime, time
 
 from tunelake.cli.commands import DAYS, NEW_SALT_VARIABLE, NOW, TOPIC_NAMES, Option, command, now, salt, topics
 from tunelake.functions.clock import DAY, TICK, round_down
-from tunelake.plans import compaction, dead_letters, dimensions, privacy, reconciliation, rotation, run_config
+from tunelake.plans import adoption, compaction, dead_letters, dimensions, privacy, reconciliation, rotation, run_config
 from tunelake.plans.facts import FACTS, USER_ACTIVITY, backfill_day
 from tunelake.plans.gates import GateClosed
 from tunelake.plans.sketches import store_daily_sketches
+from tunelake.plans.vault import import_vault
 from tunelake.queries.catalogue import QUERIES
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout
@@ -24,6 +25,19 @@ _RUN_DATE = Option("--rundate", help="the UTC day, YYYY-MM-DD; taken from the co
 _REQUESTS = Option("--requests", required=True, help="a Parquet table of privacy requests, with user_id and kind")
 
 
+@command(Option("table", help="such as gold.dim_user"), Option("--source", required=True, help="a Parquet table"))
+def adopt(lake: Lakehouse, args: Namespace) -> None:
+    """Take over a table of an earlier pipeline. Adopting its run history carries its watermarks over."""
+    rows, tables = lake.spark.read.option("mergeSchema", "true").parquet(args.source), adoption.adoptable_tables(lake)
+    if args.table == f"silver.{lake.vault.name}":
+        adopted = import_vault(lake, adoption.with_column_names(rows).drop("user_pseudo_id"), salt())
+    elif args.table in tables:
+        adopted = adoption.adopt_table(tables[args.table], rows)
+    else:
+        raise ValueError(f"the table must be silver.{lake.vault.name} or one of {', '.join(tables)}")
+    logger.info("%s: %d rows", args.table, adopted)
+
+
 @command(Option("fact", choices=FACTS), _RUN_DATE)
 def backfill(lake: Lakehouse, args: Namespace) -> None:
     """Recompute one day of a fact table from silver."""

@@ -29,7 +29,11 @@ def listener_segments(page_views: DataFrame, salt: str, segments: int = SEGMENTS
         return users.withColumn("segment", F.lit(0))
     raw = F.array(F.log("page_views"), F.log("active_days"), "song_share", "paid_share")
     vectors = users.withColumn("raw", array_to_vector(raw))
-    points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
+    # Spark's k-means fails when all points are the same.
+    if not scaler.std.numNonzeros():
+        return users.withColumn("segment", F.lit(0))
+    points = scaler.transform(vectors)
     model = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=30, tol=0.01).fit(points)
     return model.transform(points).select(*users.columns, "segment")
 

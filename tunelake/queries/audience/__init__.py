@@ -71,6 +71,11 @@ def account_sharing(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -
     return sessions.account_sharing(read_table(spark, data_dir, LISTENS.name), salt)
 
 
+def impossible_travel(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
+    """Accounts that show up in distant places sooner than anyone could get there."""
+    return sessions.impossible_travel(read_table(spark, data_dir, PAGE_VIEWS.name), salt)
+
+
 def linked_accounts(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT) -> DataFrame:
     """Households of accounts that are connected by shared browser sessions."""
     return sessions.linked_accounts(read_topics(spark, data_dir, (PAGE_VIEWS, LOGINS)).values(), salt)

@@ -36,6 +36,11 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.offset_gaps(read_topics(spark, data_dir, TOPICS.values()))
 
 
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a consumer must remember messages: the redeliveries that four horizons would miss."""
+    return ingestion.redelivery_delays(read_topics(spark, data_dir, TOPICS.values()))
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events an event-time stream would lose under four allowances for lateness."""
     return ingestion.late_events(read_topics(spark, data_dir, ACTIVITY_TOPICS))

@@ -26,6 +26,11 @@ def star_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.artist_chart(top_content(events), dim_song)
 
 
+def song_discovery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's listening is of songs and artists that are new to the listener."""
+    return content.daily_discovery(_listens(spark, data_dir))
+
+
 def song_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one song over several keys, each with the key of the main one."""
     return content.spelling_variants(_listens(spark, data_dir))

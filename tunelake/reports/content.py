@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import FIVE_MINUTES, shifted, utc_week
+from tunelake.functions.clock import FIVE_MINUTES, shifted, utc_day, utc_week
 from tunelake.functions.events import has_playable_duration, on_plan, plain_spelling, present, song_id, total
 from tunelake.functions.masking import masked_coordinate, pseudonym
+from tunelake.functions.places import is_on_earth
 from tunelake.operators.deliveries import latest_deliveries
+from tunelake.operators.frames import union_all
 from tunelake.operators.graphs import page_rank
 from tunelake.operators.ranking import most_frequent, top_k
 from tunelake.operators.similarity import nearest_neighbours, overlapping_pairs
@@ -72,6 +74,21 @@ def heavy_hitters(listens: DataFrame, min_percent: int = 1) -> DataFrame:
     return leaders.join(weeks, "week_start").where(100 * F.col("plays") >= min_percent * F.col("week_plays"))
 
 
+def daily_discovery(listens: DataFrame) -> DataFrame:
+    """Per day, the plays of known users, and how many of them were a user's first of a song or an artist."""
+    events = latest_deliveries(listens, "user_id", "artist", "song").where(present("user_id", "artist", "song"))
+    heard = events.withColumn("day", utc_day("ingested_at"))
+    songs = heard.groupBy("user_id", "artist", "song").agg(F.min("day").alias("day"))
+    artists = songs.groupBy("user_id", "artist").agg(F.min("day").alias("day"))
+    counts = {"plays": heard, "new_songs": songs, "new_artists": artists}
+    return (
+        union_all(rows.select("day", F.lit(1).alias(name)) for name, rows in counts.items())
+        .groupBy("day")
+        .agg(*(total(name).alias(name) for name in counts))
+        .withColumn("discovery_rate", F.col("new_songs") / F.col("plays"))
+    )
+
+
 def spelling_variants(listens: DataFrame) -> DataFrame:
     """Songs that the key splits by case, spacing or Unicode form, each mapped to its main spelling.
 
@@ -105,7 +122,7 @@ def skip_rates(listens: DataFrame) -> DataFrame:
 def listening_grid(listens: DataFrame) -> DataFrame:
     """Plays, audience, paid share and favourite artist for each cell of the masked coordinates."""
     events = latest_deliveries(listens, "lon", "lat", "user_id", "artist", on_plan("paid").alias("is_paid"))
-    placed = events.where(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+    placed = events.where(is_on_earth())
     cell = [masked_coordinate("lon"), masked_coordinate("lat")]
     audience = placed.groupBy(*cell).agg(
         F.count("*").alias("plays"),

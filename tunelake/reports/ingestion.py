@@ -11,7 +11,13 @@ from pyspark.sql.types import StringType, StructField
 from tunelake.functions.clock import DAY, utc_day, window_start
 from tunelake.functions.events import distinct_sketch, is_play, present, total
 from tunelake.functions.payloads import key_kinds
-from tunelake.operators.deliveries import MESSAGE_KEY, OFFSET_FIRST, earliest_deliveries, latest_deliveries
+from tunelake.operators.deliveries import (
+    ARRIVAL_ORDER,
+    MESSAGE_KEY,
+    OFFSET_FIRST,
+    earliest_deliveries,
+    latest_deliveries,
+)
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.ranking import first_row
 from tunelake.operators.timeline import along_timeline, max_before
@@ -73,6 +79,24 @@ def offset_gaps(bronze: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def redelivery_delays(bronze: Mapping[str, DataFrame], horizons: Sequence[int] = LATENESS_ALLOWANCES) -> DataFrame:
+    """How many redeliveries would get past a deduplication that forgets messages after some seconds."""
+    arrivals = union_labelled({name: rows.select(*ARRIVAL_ORDER) for name, rows in bronze.items()})
+    # A message has one row per batch that delivered it, however many copies that batch held.
+    batches = arrivals.groupBy("topic", *ARRIVAL_ORDER).agg(F.count("*").alias("copies"))
+    at = F.unix_micros("ingested_at")
+    delayed = batches.withColumn("delay", at - F.min(at).over(Window.partitionBy(*OFFSET_FIRST, "topic")))
+    tallies = (
+        F.struct(
+            F.lit(seconds).alias("horizon_seconds"),
+            (F.sum("copies") - F.count_if(F.col("delay") == 0)).alias("redeliveries"),
+            total(F.when(F.col("delay") > seconds * 1_000_000, F.col("copies"))).alias("missed"),
+        )
+        for seconds in horizons
+    )
+    return delayed.groupBy("topic").agg(F.array(*tallies).alias("tallies")).select("topic", F.inline("tallies"))
+
+
 def consumer_lag(messages: DataFrame) -> DataFrame:
     """Per topic and five minutes: messages produced and consumed, and the backlog at the window's end."""
     timed = messages.select("topic", *MESSAGE_KEY, "produced_at", "ingested_at")

@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import epoch_hour
+from tunelake.functions.clock import HOUR_MS, epoch_hour
 from tunelake.functions.events import is_error, is_play, present
 from tunelake.functions.masking import pseudonym
+from tunelake.functions.places import is_on_earth, kilometres_from
 from tunelake.operators.deliveries import EVENT_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import union_all
 from tunelake.operators.graphs import connected_components, hitting_chances
@@ -28,6 +29,10 @@ from tunelake.session import materialize
 SESSION_START = "(start)"
 SESSION_END = "(end)"
 
+# Places found from network addresses are often off by less than this. The speed is an airliner's.
+MIN_JUMP_KM = 300
+MAX_KM_PER_HOUR = 1000
+
 
 def session_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """The events that can be placed in a session, with the columns that order them."""
@@ -138,6 +143,31 @@ def account_sharing(listens: DataFrame, salt: str) -> DataFrame:
     return users.where(F.col("peak_sessions") > 1).select(pseudonym(salt), *users.columns[1:])
 
 
+def impossible_travel(
+    page_views: DataFrame, salt: str, min_km: float = MIN_JUMP_KM, max_speed: float = MAX_KM_PER_HOUR
+) -> DataFrame:
+    """Accounts whose consecutive requests lie further apart than anyone can travel: shared or stolen ones.
+
+    A jump covers at least `min_km` at over `max_speed`. The result shows no place.
+    """
+    events = latest_deliveries(page_views, "user_id", "ts", "item_in_session", "lon", "lat")
+    placed = events.where(present("user_id", "ts") & is_on_earth())
+    moves = along_timeline(placed, ["user_id"], EVENT_ORDER, epoch_hour("ts"), before=previous_row("ts", "lon", "lat"))
+    hours, km = (F.col("ts").cast("double") - F.col("before.ts")) / HOUR_MS, F.col("km")
+    return (
+        moves.withColumn("km", kilometres_from(F.col("before")))
+        .where((km >= min_km) & (km > max_speed * hours))
+        .groupBy("user_id")
+        .agg(
+            pseudonym(salt),
+            F.count("*").alias("jumps"),
+            F.min("ts").alias("first_jump_ts"),
+            F.round(F.max(km)).cast("int").alias("longest_km"),
+        )
+        .drop("user_id")
+    )
+
+
 def linked_accounts(bronze: Iterable[DataFrame], salt: str) -> DataFrame:
     """Households: accounts that are connected, directly or through others, by shared sessions.
 
