@@ -61,4 +61,5 @@ def test_many_questions_about_two_texts(spark):
     rows += [(2, None, "a", [[0, 0, 0]], []), (3, "a", "a", None, None)]
     docs = documents(spark, rows, f"{PAIRS}, spans array<array<long>>, starts array<array<long>>")
     answers = docs.select("doc_id", spans_equal("text", "other", "spans"), common_extensions("text", "other", "starts"))
-    assert in_order(answers.collect()) == [(1, [True, False, False, None], [3, 0, None]), (2, [True], []), (3, None, None)]
+    expected = [(1, [True, False, False, None], [3, 0, None]), (2, [True], []), (3, None, None)]
+    assert in_order(answers.collect()) == expected

@@ -52,7 +52,7 @@ def test_draws_follow_the_hypergeometric_distribution(spark, population, marked,
 def test_the_tree_deals_every_block_once_to_even_shards_as_a_shuffle_would(spark):
     quotas = {b"hot": 6000, b"": 11_990, b"rare": 1, b"none": 0}
     dealt = deal_blocks(local_rows(spark, quotas.items(), "source_key binary, quota long"), 60, seed=1).collect()
-    assert in_order(row[:2] for row in dealt) == in_order((key, n) for key, quota in quotas.items() for n in range(quota))
+    assert in_order(row[:2] for row in dealt) == in_order((key, n) for key in quotas for n in range(quotas[key]))
     sizes = Counter(row.shard for row in dealt)
     assert sizes.keys() == set(range(300)) and set(sizes.values()) == {59, 60}
     hot = np.bincount([row.shard for row in dealt if row.source_key == b"hot"])

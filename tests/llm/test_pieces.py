@@ -35,14 +35,15 @@ def vocabulary(path) -> Vocabulary:
 
 def segmentations(text: str, library: SentencePieceProcessor) -> list[tuple[int, ...]]:
     heads = [(library.piece_to_id(text[:size]), text[size:]) for size in range(1, len(text) + 1)]
-    found = [(piece, *tail) for piece, rest in heads if piece != library.unk_id() for tail in segmentations(rest, library)]
-    return found if text else [()]
+    known = [(piece, rest) for piece, rest in heads if piece != library.unk_id()]
+    return [(piece, *tail) for piece, rest in known for tail in segmentations(rest, library)] if text else [()]
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.2, 1.0])
 def test_segmentations_are_drawn_with_their_exact_probabilities(library, vocabulary, alpha):
     draws, possible = 40_000, segmentations("▁these▁are", library)
-    ids, offsets = sample_pieces(pa.repeat("these are", draws), scramble(np.arange(draws, dtype="u8")), vocabulary, alpha)
+    seeds = scramble(np.arange(draws, dtype=np.uint64))
+    ids, offsets = sample_pieces(pa.repeat("these are", draws), seeds, vocabulary, alpha)
     seen = Counter(tuple(ids[start:stop].tolist()) for start, stop in zip(offsets, offsets[1:]))
     weights = np.array([np.exp(alpha * vocabulary.log_chances[list(pieces)].sum()) for pieces in possible])
     expected = draws * weights / weights.sum()
@@ -85,5 +86,6 @@ def test_no_rows(spark, path):
 
 def test_the_library_decodes_the_query_and_nothing_is_shuffled(spark, library):
     result = queries.sampled_pieces(spark, sample_folder("sf0.001"))
-    assert in_order((row.doc_id, library.decode(row.ids)) for row in result.collect()) == in_order(sample_rows("sf0.001"))
+    decoded = [(row.doc_id, library.decode(row.ids)) for row in result.collect()]
+    assert in_order(decoded) == in_order(sample_rows("sf0.001"))
     assert "Exchange" not in plan_of(result)

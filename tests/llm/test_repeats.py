@@ -75,7 +75,7 @@ def test_a_common_phrase_in_varied_surroundings_is_spread_over_many_keys():
 
 def test_the_border_of_fifty_bytes(spark):
     shared = "".join(map(chr, range(48, 98)))
-    rows = [(1, shared * 2), (2, f"<{shared[:49]}>"), (3, f"<{shared}>"), (4, shared[:25]), (5, shared[25:])]
+    rows = [(1, shared * 2), (2, f"({shared[:49]})"), (3, f"<{shared}>"), (4, shared[:25]), (5, shared[25:])]
     assert [spans for *_, spans in cuts(spark, rows, 50)] == [[], [], [(1, 50)], [], []]
 
 

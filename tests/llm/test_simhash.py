@@ -88,7 +88,9 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     docs = documents(spark, [*rows, *rows[:8]])
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert in_order(left.select("doc_id").collect()) == in_order({(group,) for *_, group in brute_force(rows)})
+    least = {value: group for _, value, group in brute_force(rows)}
+    groups = set(components(least, all_close(least)).values())
+    assert in_order(left.select("doc_id").collect()) == in_order((least[min(members)],) for members in groups)
 
 
 def test_no_rows(spark):

@@ -40,7 +40,8 @@ def test_ties_copies_and_odd_vectors_equal_brute_force(spark, blocks):
     chance = random.Random(0)
     rows = [(key, [chance.randint(-2, 2) for _ in range(10)]) for key in range(200)]
     rows += [(key, [2] * 10) for key in range(200, 300)]
-    odd = [(300, None), (301, [1, None]), (None, [9] * 10), (302, []), (303, [5]), (304, [0] * 10), rows[0], (0, [3] * 12)]
+    odd = [(300, None), (301, [1, None]), (None, [9] * 10), (302, []), (303, [5]), (304, [0] * 10)]
+    odd += [rows[0], (0, [3] * 12)]
     asked = rows[::9] + odd
     assert search(spark, asked, rows + odd, 5, **blocks) == brute_force(asked, rows + odd, 5)
 

@@ -169,6 +169,6 @@ def _read_sources(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataF
     placed = placed.withColumn("filled", F.min(F.when(~fits, F.col("start"))).over(in_slice))
     gap = F.col("target") - F.col("filled")
     offer = F.when(~fits & (F.col("words") < 2 * gap), F.struct(F.abs(F.col("words") - gap), "turn", "key"))
-    taken = placed.withColumn("filler", F.min(offer).over(in_slice)["key"]).where(fits | (F.col("key") == F.col("filler")))
+    taken = placed.withColumn("fills", F.min(offer).over(in_slice)["key"] == F.col("key")).where(fits | F.col("fills"))
     block = F.least(F.floor(F.least("start", "filled") / recipe.block_words), F.col("quota") - 1)
     return taken.select("source_key", "key", "epoch", block.alias("block"))

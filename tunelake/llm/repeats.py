@@ -84,7 +84,7 @@ def remove_repeats(
         .groupBy("shard")
         .applyInArrow(lambda messages: search.find_repeats(messages), "block long, spans binary")
     )
-    result = StructType([*rows.select("document").schema.toNullable(), *StructType.fromDDL(_CUTS)])
+    result = StructType([rows.schema["document"], *StructType.fromDDL(_CUTS)])
     return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_spans, result)
 
 
@@ -101,9 +101,9 @@ def drop_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
 
     is_cut = F.size("removed") > 0
     mended = whole_characters(F.when(is_cut, F.col("kept")).otherwise(b""), "removed")
-    cut = remove_repeats(docs, min_length).withColumn("text", F.when(is_cut, mended).otherwise(F.col("kept").cast("string")))
-    columns = (F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns)
-    return cut.where(~is_cut | (F.length("kept") > 0)).select(*columns)
+    text = F.when(is_cut, mended).otherwise(F.col("kept").cast("string"))
+    columns = ((text if name == "text" else F.col("document")[name]).alias(name) for name in docs.columns)
+    return remove_repeats(docs, min_length).where(~is_cut | (F.length("kept") > 0)).select(*columns)
 
 
 def _decode_between_cuts(kept: bytes, removed: list[dict]) -> str:

@@ -36,7 +36,8 @@ def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     slot = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1))
     turned = F.col("slot").cast("decimal(19, 0)") * (F.lit(_STRIDE) % F.col("quota")).cast("decimal(18, 0)")
     block = F.pmod(turned % F.col("quota") + F.xxhash64(F.lit(seed), "source_key"), "quota").cast("long")
-    return leaves.join(quotas, "source_key").withColumn("slot", slot).select("source_key", block.alias("block"), "shard")
+    slots = leaves.join(quotas, "source_key").withColumn("slot", slot)
+    return slots.select("source_key", block.alias("block"), "shard")
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -82,8 +83,9 @@ def _halve(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
             )
 
         node_seed = F.xxhash64(F.lit(seed), low, high, share["source_key"])
+        draw = hypergeometric(state["population"], share["count"], state["draws"], node_seed)
         # Passing the draw through a lambda evaluates it once.
-        return F.transform(F.array(hypergeometric(state["population"], share["count"], state["draws"], node_seed)), after)[0]
+        return F.transform(F.array(draw), after)[0]
 
     urn = F.struct(
         (blocks_before(high) - blocks_before(low)).alias("population"),
@@ -96,8 +98,8 @@ def _halve(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
         return share.withField("count", share["left"]).dropFields("left")
 
     def right_part(share: Column) -> Column:
-        rest = share.withField("first", share["first"] + share["left"]).withField("count", share["count"] - share["left"])
-        return rest.dropFields("left")
+        moved = share.withField("first", share["first"] + share["left"])
+        return moved.withField("count", share["count"] - share["left"]).dropFields("left")
 
     halves = [
         F.struct(first.alias("low"), stop.alias("high"), F.transform("shares", part).alias("shares"))

@@ -114,12 +114,14 @@ class TokenStore:
         chunks = self.chunks().where(F.col("shard").between(first_shard, last_shard) & F.lit(start < stop))
         layout = self.format()
 
-        @F.udf("binary")
-        def clipped(planes: list[bytes], n_ids: int, first: int) -> bytes:
-            return layout.unpack(planes, n_ids)[max(start - first, 0) : stop - first].tobytes()
+        def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+                skipped = max(start - chunk["start"], 0)
+                ids = layout.unpack(chunk["planes"], chunk["n_ids"])[skipped : stop - chunk["start"]]
+                yield pa.record_batch({"start": [chunk["start"] + skipped], "ids": [ids.tobytes()]})
 
         placed = chunks.join(wanted.select("shard", "position", "start"), ["shard", "position"])
-        return placed.select(F.greatest("start", F.lit(start)), clipped("planes", "n_ids", "start")).toDF("start", "ids")
+        return placed.select("start", "n_ids", "planes").mapInArrow(clip, "start long, ids binary")
 
 
 def write_token_store(

@@ -60,7 +60,7 @@ def top_inner_products(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     whole = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    return whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
 
 
 def _tiles(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
