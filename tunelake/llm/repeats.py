@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql.types import StructType
 from tunelake.llm.anchors import most_windows, single_windows, stretches
 from tunelake.llm.arrays import binaries, flat_bytes, lists, offsets_of, portions, run_offsets
 from tunelake.llm.burrows_wheeler import least_of_equal_strings
-from tunelake.llm.documents import text_bytes
+from tunelake.llm.documents import text_bytes, whole_text
 
 _LAST = np.iinfo(np.int64).max
 _LONE, _SHARED, _CROWDED = range(3)
@@ -43,7 +42,11 @@ _INDEXED_AT_ONCE = 1 << 11
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 50, block_bytes: int = 1 << 22, crowd: int = 1 << 13
+    docs: DataFrame,
+    min_length: int = 50,
+    whole_characters: bool = False,
+    block_bytes: int = 1 << 22,
+    crowd: int = 1 << 13,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_length` bytes which a smaller `doc_id` also has.
 
@@ -51,6 +54,7 @@ def remove_repeats(
     (the remaining bytes) and `removed` (the maximal runs, each with `start` and `length` in bytes).
     Strings never cross documents and are judged on the input. Repeats within one document stay, as do
     those between rows with the same id. A null id comes after all others, and a null text is empty.
+    With `whole_characters`, which needs valid UTF-8, a character that loses a byte loses all of them.
 
     A task holds `block_bytes` of text at a time, and at least one document. A key that occurs more than
     `crowd` times is split into its single strings, which spreads a common phrase over all shards.
@@ -85,7 +89,9 @@ def remove_repeats(
         .applyInArrow(lambda messages: search.find_repeats(messages), "block long, spans binary")
     )
     result = StructType([rows.schema["document"], *StructType.fromDDL(_CUTS)])
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_spans, result)
+    return blocks.cogroup(spans.groupBy("block")).applyInArrow(
+        lambda block, answers: _cut_spans(block, answers, whole_characters), result
+    )
 
 
 def drop_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
@@ -94,23 +100,10 @@ def drop_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     A character that lost some of its bytes goes altogether. A document is dropped if cutting left nothing
     of it. Texts that lost nothing stay as they are, but a null one becomes empty.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(map(_decode_between_cuts, texts.to_pylist(), cuts.to_pylist()), pa.string())
-
-    is_cut = F.size("removed") > 0
-    mended = whole_characters(F.when(is_cut, F.col("kept")).otherwise(b""), "removed")
-    text = F.when(is_cut, mended).otherwise(F.col("kept").cast("string"))
-    columns = ((text if name == "text" else F.col("document")[name]).alias(name) for name in docs.columns)
-    return remove_repeats(docs, min_length).where(~is_cut | (F.length("kept") > 0)).select(*columns)
-
-
-def _decode_between_cuts(kept: bytes, removed: list[dict]) -> str:
-    """Decode each remaining part alone, so that the halves of two characters never make a third."""
-    gone_before = accumulate((span["length"] for span in removed), initial=0)
-    seams = [0, *(span["start"] - gone for span, gone in zip(removed, gone_before)), len(kept)]
-    return "".join(kept[start:stop].decode(errors="ignore") for start, stop in pairwise(seams))
+    cut = remove_repeats(docs.withColumn("text", whole_text()), min_length, whole_characters=True)
+    columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("kept").cast("string")}
+    left = cut.where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    return left.select(*(value.alias(name) for name, value in columns.items()))
 
 
 class _Block:
@@ -250,11 +243,16 @@ class _Search:
             yield first, stop, np.where(is_window, earliest, _LAST)[:, : most_windows(self.length)]
 
 
-def _cut_spans(rows: pa.Table, answers: pa.Table) -> pa.Table:
+def _cut_spans(rows: pa.Table, answers: pa.Table, whole_characters: bool) -> pa.Table:
     block = _Block(rows)
     spans = flat_bytes(answers["spans"])[0].view(_SPAN)
     spans = spans[np.argsort(spans["start"])]
-    spans = _merged_spans(block, spans["start"], spans["length"])
+    starts, stops = spans["start"], spans["start"] + spans["length"]
+    if whole_characters:
+        is_inner_byte = np.append(block.data & 0xC0 == 0x80, False)
+        while is_inner_byte[starts].any() or is_inner_byte[stops].any():
+            starts, stops = starts - is_inner_byte[starts], stops + is_inner_byte[stops]
+    spans = _merged_spans(block, starts, stops - starts)
     starts, lengths = spans["start"].astype(np.int64), spans["length"].astype(np.int64)
 
     borders = np.concatenate([[0], np.column_stack([starts, starts + lengths]).ravel(), [len(block.data)]])
