@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -63,6 +64,11 @@ def _in_utc(value: object) -> object:
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
+def restarted(lake: Lakehouse) -> Lakehouse:
+    """The same folders through an empty catalog, as a new process sees them."""
+    return Lakehouse(lake.spark, lake.root, f"run_{uuid.uuid4().hex}_", lake.storage)
+
+
 def local_path(path: object) -> Path:
     return Path(urlparse(str(path)).path)
 

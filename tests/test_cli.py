@@ -68,6 +68,7 @@ def test_from_landed_messages_to_the_reporting_database(spark, site, monkeypatch
 def test_repairs_and_privacy_requests(spark, site, tmp_path, monkeypatch):
     for line in ("silver", "dimensions", f"facts --facts {TOP_CONTENT.name}", "sketch-users --rundate 2025-03-03"):
         assert site.run(line) == 0
+    assert site.run(f"repair-silver --topics {LISTENS.name}") == 0
     fact = TOP_CONTENT.table(site.lake())
     fact.append(fact.read())
     audit = f"audit-fact {TOP_CONTENT.name} {NEXT_DAY}"
@@ -113,6 +114,18 @@ def test_adopted_tables_are_continued(spark, tmp_path, monkeypatch):
     assert values(site.lake().vault.read(), "user_id", "last_name") == [(1, "New"), (2, None)]
 
 
+def test_a_catalog_table_is_adopted_without_superseded_files_and_checked(spark, tmp_path):
+    site, source = Site(spark, tmp_path), f"older_{uuid.uuid4().hex}"
+    songs = local_rows(spark, [("s", "live"), ("s", "superseded")], "songId string, songName string")
+    songs.write.partitionBy("songName").saveAsTable(source, path=f"{tmp_path}/older")
+    spark.sql(f"ALTER TABLE {source} DROP PARTITION (songName = 'superseded')")
+    adopt = f"--format orc adopt gold.dim_song --source-table {source}"
+    assert [site.run(line) for line in (f"{adopt}_missing", adopt, adopt)] == [0, 0, 0]
+    assert values(spark.read.orc(f"{site.root}/gold/dim_song"), "song_id", "song_name") == [("s", "live")]
+    spark.catalog.recoverPartitions(source)
+    assert site.run(adopt) == 1
+
+
 def test_live_gauges(site, capsys):
     for job in ("kpis", "error-rates", "live sittings"):
         assert site.run(f"{job} --once --landing {site.landing}") == 0

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from datetime import timedelta
 from unittest import mock
 
 import pytest
 
-from tests.builders import SALT, at, crashing, history, messages, store_silver, values
+from tests.builders import SALT, at, crashing, data_files, deliveries, history, messages, store_silver, values
 from tunelake.operators.frames import local_rows
 from tunelake.plans import chains
 from tunelake.plans.bronze import load_bronze
 from tunelake.plans.dead_letters import replay_dead_letters
-from tunelake.plans.gates import GateClosed, dead_letter_rates, require_silver_quality
+from tunelake.plans.facts import gold_tables
+from tunelake.plans.gates import (
+    GateClosed,
+    dead_letter_rates,
+    require_few_dead_letters,
+    require_fit_silver,
+    require_silver_quality,
+)
 from tunelake.plans.silver import load_silver
-from tunelake.sources.jdbc import Database
+from tunelake.plans.vault import read_vault
+from tunelake.queries.trial import stream_into_bronze
+from tunelake.sources.jdbc import Database, embedded_database
 from tunelake.sources.table import Table
-from tunelake.topics import LISTENS
+from tunelake.topics import ACTIVITY_TOPICS, LISTENS, PAGE_VIEWS
 
 AT_ONCE = timedelta(0)
 
@@ -76,3 +87,72 @@ def test_an_interrupted_replay_repairs_once_and_silver_picks_it_up(lake):
     assert values(lake.dead_letters(LISTENS).read(), "kafka_offset", "cause") == [(1, "bad_value"), (2, "not_object")]
     load_silver(lake, SALT)
     assert values(lake.silver(LISTENS).read(), "kafka_offset") == [0, 3]
+
+
+def test_letters_that_arrive_after_a_crashed_replay_survive_its_rerun(lake):
+    ingest(lake, (0, '{"userId": "12"}'), (0, "[1]"))
+    with crashing(Table, "_overwrite_from"):
+        replay_dead_letters(lake, LISTENS)
+    letters = lake.dead_letters(LISTENS)
+    letters.append(deliveries(lake.spark, LISTENS, (7, at(1), {})).selectExpr("*", "'[2]' AS corrupt_record"))
+    replay_dead_letters(lake, LISTENS)
+    assert values(letters.read(), "kafka_offset", "cause") == [(1, "not_object"), (7, "not_object")]
+    assert values(lake.bronze(LISTENS).read(), "kafka_offset") == [0]
+
+
+def test_a_replayed_letter_brings_no_older_identity_back(lake):
+    ingest(lake, (-5 * 24 * 60, '{"userId": "12", "lastName": "Old"}'), (0, '{"userId": 12, "lastName": "New"}'))
+    load_silver(lake, SALT)
+    assert replay_dead_letters(lake, LISTENS) == 1
+    load_silver(lake, SALT)
+    assert values(read_vault(lake), "last_name", "updated_at") == [("New", at(0))]
+
+
+def test_a_number_beyond_the_doubles_is_sound_and_infinite(lake):
+    assert ingest(lake, (0, '{"duration": 1e999}'), (0, '{"userId": 1e999}')) == (1, 1)
+    assert values(lake.bronze(LISTENS).read(), "duration") == [math.inf]
+
+
+def test_steady_traffic_passes_the_gate_around_midnight_and_a_stalled_silver_does_not(lake):
+    def check(minute: int) -> None:
+        require_fit_silver(lake, at(minute), [LISTENS], min_rows=3)
+
+    midnight = 720
+    store_silver(lake, LISTENS, *((offset, at(midnight - 9 + offset), {"user_id": 1}) for offset in range(4)))
+    check(midnight)
+    check(midnight + 5)
+    store_silver(lake, LISTENS, (4, at(midnight + 4), {}))
+    check(midnight + 10)
+    with pytest.raises(GateClosed, match="stalled: listen_events ends at 2025-03-04 00:04"):
+        check(midnight + 35)
+    store_silver(lake, LISTENS, (5, at(midnight + 61), {"user_id": 1}))
+    with pytest.raises(GateClosed, match="2025-03-04 has 2 rows"):
+        check(midnight + 65)
+
+
+def test_the_dead_letter_gate_logs_each_topic_even_if_another_is_unreadable(lake, caplog):
+    caplog.set_level(logging.INFO, "tunelake")
+    ingest(lake, (0, "{"), *[(0, "{}")] * 9)
+    figures = "listen_events: 1 dead letters and 9 sound ones, 10.0%"
+    require_few_dead_letters(lake, at(1), ACTIVITY_TOPICS)
+    assert sorted(caplog.messages) == [figures, "page_view_events: no deliveries"]
+
+    lake.bronze(PAGE_VIEWS).append(deliveries(lake.spark, PAGE_VIEWS, (1, at(), {})))
+    data_files(lake.bronze(PAGE_VIEWS)).pop().write_text("unreadable")
+    with pytest.raises(Exception, match="page_view_events"):
+        require_few_dead_letters(lake, at(1), [PAGE_VIEWS, LISTENS])
+    assert caplog.messages.count(figures) == 2
+
+
+def test_running_all_chains_again_changes_no_file(lake):
+    play = '{"userId": 1, "artist": "a", "song": "s"}'
+    listens, views = (messages(lake.spark, topic, (1, at(), play), (2, at(1), play)) for topic in ACTIVITY_TOPICS)
+    events = [layer(topic) for topic in ACTIVITY_TOPICS for layer in (lake.bronze, lake.silver)]
+    results = []
+    with embedded_database(lake.spark) as database:
+        for _ in range(2):
+            stream_into_bronze(lake, listens.union(views), ACTIVITY_TOPICS)
+            chains.run_silver_chain(lake, SALT, at(2), retry_delay=AT_ONCE)
+            exports = chains.run_gold_chain(lake, database, retry_delay=AT_ONCE)["export"]
+            results.append([exports, *map(data_files, [*events, lake.vault, *gold_tables(lake), lake.run_history])])
+    assert all(results[0]) and results[0] == results[1]

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import at, crashing, data_files, history, pseudo_id, store_silver, values
+from tests.builders import at, crashing, data_files, history, pseudo_id, restarted, store_silver, values
 from tunelake.plans.dimensions import load_dim_song, load_dim_user, repair_dim_user
 from tunelake.plans.facts import PLATFORM_HEALTH, TOP_CONTENT, USER_ACTIVITY, backfill_day, load_fact
 from tunelake.plans.reconciliation import fact_drift
@@ -87,6 +87,33 @@ def test_user_versions_treat_null_as_a_value_and_survive_a_repeat(lake):
     assert values(lake.dim_user.read()) == versions
 
 
+def test_a_user_load_rewrites_only_the_buckets_of_changed_users(lake):
+    def load(minute: int, levels: dict[int, str]) -> set:
+        store_silver(lake, LISTENS, *((user, at(minute), {"user_id": user, "level": levels[user]}) for user in levels))
+        load_dim_user(lake)
+        return data_files(lake.dim_user)
+
+    first = load(0, dict.fromkeys(range(20), "free"))
+    assert load(1, {1: "free"}) == first
+    changed = load(2, {1: "paid"})
+    assert len(first - changed) == 1
+    assert len(changed - load(3, {2: "paid"})) == 1
+    assert values(lake.dim_user.read().where("NOT is_current"), "end_date") == [at(2), at(3)]
+
+
+@pytest.mark.parametrize("fact", [USER_ACTIVITY, TOP_CONTENT], ids=["activity", "content"])
+def test_a_cut_window_leaves_the_other_hours_of_its_day_alone(lake, fact):
+    store_silver(lake, LISTENS, *((minute, at(minute), PLAY) for minute in (-1500, -1440, -120, -60, 1)))
+    load_fact(lake, fact)
+    files = data_files(fact.table(lake))
+    assert len(files) == 4
+    lake = restarted(lake)
+    store_silver(lake, LISTENS, (2, at(2), PLAY))
+    load_fact(lake, fact)
+    assert [file.parent.name for file in files - data_files(fact.table(lake))] == ["window_hour=12"]
+    assert values(fact_drift(lake, fact), "stored_rows", "wrong_rows") == [(2, 0), (3, 0)]
+
+
 def test_drift_shows_the_day_to_backfill_and_versions_keep_the_past(lake):
     store_silver(lake, LISTENS, (1, at(0), PLAY), (2, at(0, days=1), PLAY), (3, at(5, days=1), PLAY))
     load_fact(lake, TOP_CONTENT, snapshot=True)

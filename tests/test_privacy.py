@@ -7,12 +7,24 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import SALT, at, data_files, deliveries, local_path, messages, pseudo_id, store_silver, values
+from tests.builders import (
+    SALT,
+    at,
+    crashing,
+    data_files,
+    deliveries,
+    local_path,
+    messages,
+    pseudo_id,
+    store_silver,
+    values,
+)
 from tunelake.operators.frames import local_rows
 from tunelake.plans import privacy
-from tunelake.plans.bronze import load_bronze
+from tunelake.plans.bronze import load_bronze, parse_messages, sound_rows
 from tunelake.plans.rotation import pseudonym_links, rotate_table
 from tunelake.plans.vault import latest_identities, load_vault
+from tunelake.sources.table import Table
 from tunelake.topics import LISTENS, TOPICS
 
 
@@ -41,6 +53,28 @@ def test_no_file_holds_an_erased_person(lake):
     assert not any(privacy.forget(lake, asked, TOPICS.values()).values())
 
 
+def test_rows_ingested_after_a_crashed_purge_survive_its_rerun(lake):
+    def ingest(*offsets: int) -> None:
+        payloads = ((offset, at(), f'{{"userId": {offset % 2}}}') for offset in offsets)
+        lake.bronze(LISTENS).append(sound_rows(parse_messages(messages(lake.spark, LISTENS, *payloads), LISTENS)))
+
+    asked = requests(lake.spark, (1, "erase"))
+    ingest(1, 2)
+    with crashing(Table, "_insert"):
+        privacy.purge_bronze(lake, LISTENS, asked)
+    ingest(3, 4)
+    privacy.purge_bronze(lake, LISTENS, asked)
+    assert values(lake.bronze(LISTENS).read(), "kafka_offset", "user_id") == [(1, None), (2, 0), (3, None), (4, 0)]
+
+
+def test_a_dead_letter_is_erased_for_any_whole_id_in_its_text(lake):
+    erased = ['[{"userId": 5}, {"userId" : "12"}]', '{"userId": 12.5}', 'x "userId":12']
+    kept = ['{"userId": 123', '{"userId": "012"}', '{"userid": 12', '{"userId": 1' + "2" * 30, "plain"]
+    load_bronze(lake, messages(lake.spark, LISTENS, *((0, at(), text) for text in erased + kept)), LISTENS)
+    assert privacy.purge_dead_letters(lake, LISTENS, requests(lake.spark, (12, "erase"))) == len(erased)
+    assert values(lake.dead_letters(LISTENS).read(), "corrupt_record") == [None] * len(erased) + sorted(kept)
+
+
 def test_a_person_gets_all_their_fields_and_nobody_elses(spark, tmp_path):
     rows = [(offset, at(), {"user_id": user, "session_id": 5, "song": "🎵"}) for offset, user in enumerate([1, 2, 3])]
     bronze = {LISTENS.name: deliveries(spark, LISTENS, *rows, *rows)}

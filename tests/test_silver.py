@@ -6,12 +6,26 @@ from datetime import date
 
 import pytest
 
-from tests.builders import SALT, at, crashing, data_files, deliveries, history, pseudo_id, values
+from tests.builders import (
+    SALT,
+    at,
+    crashing,
+    data_files,
+    deliveries,
+    history,
+    pseudo_id,
+    restarted,
+    store_silver,
+    values,
+)
 from tunelake.plans import run_config
+from tunelake.plans.dimensions import load_dim_song
 from tunelake.plans.reconciliation import audit_silver
+from tunelake.plans.repair import repair_silver
 from tunelake.plans.run_log import DEFAULT_WATERMARK, Load, RunLog
 from tunelake.plans.silver import load_silver, silver_job
-from tunelake.plans.vault import load_vault
+from tunelake.plans.vault import fold_vault, load_vault, read_vault
+from tunelake.sources.table import Table
 from tunelake.topics import LISTENS, PAGE_VIEWS, Field, Topic
 
 PERSON = {"user_id": 7, "first_name": "Ona", "last_name": "Vell", "zip": "02896", "lon": -71.55, "lat": 41.96}
@@ -75,7 +89,61 @@ def test_an_older_identity_never_replaces_a_newer_one(lake):
     load_vault(lake, SALT, [LISTENS, PAGE_VIEWS])
     arrive(lake, (1, at(4), PERSON), (2, at(4), PERSON | {"user_id": 8}), topic=PAGE_VIEWS)
     load_vault(lake, SALT, [LISTENS, PAGE_VIEWS])
-    assert values(lake.vault.read(), "user_id", "last_name") == [(7, None), (8, "Vell")]
+    assert values(read_vault(lake), "user_id", "last_name") == [(7, None), (8, "Vell")]
+
+
+def test_a_run_only_adds_to_the_vault_and_a_fold_leaves_the_newest(lake):
+    arrive(lake, (1, at(0), PERSON))
+    load_silver(lake, SALT)
+    files = data_files(lake.vault)
+    arrive(lake, (1, at(0), PERSON | {"last_name": "New"}), topic=PAGE_VIEWS)
+    load_silver(lake, SALT)
+    fold_vault(lake, before=date(2025, 1, 1))
+    assert files < data_files(lake.vault)
+    assert values(read_vault(lake), "last_name") == ["New"]
+    fold_vault(lake, before=date.max)
+    assert values(lake.vault.read(), "last_name") == ["New"]
+
+
+def test_a_new_process_loads_its_increment_without_opening_old_days(lake):
+    arrive(lake, (1, at(days=-20), PERSON))
+    lake.bronze(LISTENS).append(deliveries(lake.spark, LISTENS, (50, at(), {})).selectExpr("*", "'phone' AS device"))
+    load_silver(lake, SALT)
+    # The damage is made up for the test: any attempt to open these files fails.
+    for table in (lake.bronze(LISTENS), lake.silver(LISTENS)):
+        (file,) = data_files(table, "2025-02-11")
+        file.write_text("unreadable")
+
+    lake = restarted(lake)
+    arrive(lake, (50, at(days=1), {}), (51, at(days=1), PERSON))
+    assert [load.rows for load in load_silver(lake, SALT)] == [1]
+    recent = lake.silver(LISTENS).read_range("ingested_at", at(), None)
+    assert values(recent, "kafka_offset", "device") == [(50, "phone"), (51, None)]
+
+
+def test_a_load_knows_the_messages_that_others_stored(lake):
+    store_silver(lake, LISTENS, (1, at(days=-9), {}), finished=False)
+    arrive(lake, (1, at(), {}), (2, at(), {}))
+    assert [load.rows for load in load_silver(lake, SALT)] == [1]
+
+
+def test_a_repair_keeps_first_rows_and_hands_lost_messages_to_gold(lake):
+    play = PERSON | {"artist": "a", "song": "lost"}
+    arrive(lake, (3, at(1), play), (4, at(1), play), (4, at(days=9), play))
+    store_silver(lake, LISTENS, (0, at(days=-1), {}), (1, at(0), {}), (1, at(0), {}), (2, at(days=1), {}))
+    store_silver(lake, LISTENS, (2, at(0), {}), (0, at(days=2), {}))
+    load_dim_song(lake)
+    silver = lake.silver(LISTENS)
+    sound_days = data_files(silver, "ingested_day=2025-03-02") | data_files(silver, "ingested_day=2025-03-04")
+    with crashing(Table, "_insert"):
+        repair_silver(lake, LISTENS, SALT)
+    assert [repair_silver(lake, LISTENS, SALT) for _ in range(2)] == [(0, 1), (0, 0)]
+
+    stored = values(silver.read(), "kafka_offset", "ingested_at")
+    assert stored == [(0, at(days=-1)), (1, at(0)), (2, at(days=1)), (3, at(1))]
+    assert sound_days < data_files(silver)
+    assert [position.watermark for position in RunLog(lake).positions([silver_job(LISTENS)]).values()] == [at(days=2)]
+    assert [load.rows for load in load_dim_song(lake)] == [1]
 
 
 def test_an_operator_can_set_a_job_back(lake):

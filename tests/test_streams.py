@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from unittest import mock
@@ -22,7 +23,7 @@ from tunelake.sources.messages import MESSAGE_COLUMNS, decode_records, kafka_opt
 from tunelake.sources.replay import Replay
 from tunelake.streaming import kpis, logins, progress, users, windows
 from tunelake.streaming.batches import MicroBatch
-from tunelake.streaming.ingest import start_bronze
+from tunelake.streaming.ingest import start_bronze, start_silver
 from tunelake.streaming.state import GrowingState
 from tunelake.topics import LISTENS, LOGINS, PAGE_VIEWS
 
@@ -131,7 +132,7 @@ def test_kpis_equal_the_batch_result_and_release_old_windows(spark, lake, tmp_pa
 
     listens = spark.read.parquet(inbox.folder).where(f"topic = '{LISTENS.name}'")
     assert values(kpis.kpi_table(lake).read()) == values(kpis.listen_kpis(listens))
-    assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [10, 12, 22, 10, 10]
+    assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [1, 2, 3, 1, 1]
     assert values(kpis.gauge_table(lake).read(), "kind", "total_listeners", "avg_song_duration_seconds") == [
         ("complete", 0, 0.0),
         ("newest", 2, 2.5),
@@ -206,6 +207,32 @@ def test_progress_accounts_for_every_message_and_ends_without_lag(spark, archive
     assert all(batch.messages_per_minute > 0 for batch in batches)
 
 
+def test_progress_waits_for_a_slow_listener_and_reports_a_failing_one(spark, lake, tmp_path):
+    inbox = Inbox(tmp_path / "landing", messages(spark, LISTENS))
+
+    def ingest(lag) -> None:
+        inbox.drop(messages(spark, LISTENS, (1, at(), "{}")))
+        with progress.recording_progress(lake, lag):
+            await_streams([start_bronze(lake, inbox.stream, LISTENS, every=None)])
+
+    ingest(lambda _: time.sleep(3) or 7)
+    assert values(progress.progress_table(lake).read(), "offsets_behind") == [7]
+    with pytest.raises(OSError, match="provoked by the test"):
+        ingest(mock.Mock(side_effect=OSError("provoked by the test")))
+
+
+def test_the_silver_load_and_stream_can_take_turns(spark, lake, tmp_path):
+    inbox = Inbox(tmp_path / "listens", deliveries(spark, LISTENS))
+    first, second, third = ((offset, at(days=offset), {}) for offset in range(3))
+    lake.bronze(LISTENS).append(deliveries(spark, LISTENS, first))
+    load_silver(lake, SALT)
+    inbox.drop(deliveries(spark, LISTENS, first, second))
+    await_streams([start_silver(lake, inbox.stream, LISTENS, SALT, every=None)])
+    lake.bronze(LISTENS).append(deliveries(spark, LISTENS, (1, at(days=2), {}), third))
+    load_silver(lake, SALT)
+    assert values(lake.silver(LISTENS).read(), "kafka_offset") == [0, 1, 2]
+
+
 def test_kafka_records_become_raw_messages(spark):
     columns = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
     decoded = decode_records(local_rows(spark, [("é".encode(), "t", 2, 9, at())], columns))

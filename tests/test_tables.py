@@ -6,11 +6,12 @@ from datetime import date
 
 import pytest
 
-from tests.builders import at, crashing, data_files, plan_of, values
+from tests.builders import at, crashing, data_files, local_path, plan_of, restarted, values
 from tunelake.operators.frames import local_rows
 from tunelake.plans.bootstrap import bootstrap
 from tunelake.plans.compaction import compact
-from tunelake.sources.lakehouse import BY_ARRIVAL, NAMESPACES, Lakehouse
+from tunelake.sources.lakehouse import BY_ARRIVAL, BY_WINDOW, NAMESPACES, Lakehouse
+from tunelake.sources.paths import StoragePath
 from tunelake.sources.table import Table
 
 COLUMNS = "key int, n int, ingested_at timestamp"
@@ -97,9 +98,40 @@ def test_a_compaction_that_dies_after_its_old_files_are_gone_loses_nothing(lake)
     for file in data_files(table):
         file.unlink()
 
-    restarted = notes(Lakehouse(lake.spark, lake.root, lake.prefix))
-    compact(restarted)
-    assert values(restarted.read(), "key") == [1, 2]
+    reopened = notes(Lakehouse(lake.spark, lake.root, lake.prefix))
+    compact(reopened)
+    assert values(reopened.read(), "key") == [1, 2]
+
+
+def test_rows_appended_after_a_crashed_compaction_survive_its_rerun(lake):
+    table = notes(lake)
+    table.append(rows(lake, (1, 1, 0)))
+    table.append(rows(lake, (2, 2, 0)))
+    with crashing(Table, "_insert"):
+        compact(table)
+    table.append(rows(lake, (3, 3, 1)))
+    assert len(data_files(table, "2025-03-03")) == 2
+    table.append(rows(lake, (4, 4, 0)))
+    compact(table)
+    assert values(table.read(), "key") == [1, 2, 3, 4]
+
+
+def test_a_rewrite_that_dies_after_moving_rows_adds_them_once(lake):
+    table = notes(lake)
+    table.append(rows(lake, (1, 1, 0), (2, 2, 1)))
+    large = data_files(table, "2025-03-04")
+    with crashing(StoragePath, "move_to"):
+        table.rewrite(rows(lake, (1, 1, 1), (3, 3, 0)), ["2025-03-03"], append_to=["2025-03-04"])
+    assert values(table.prepare().read(), "key", "ingested_at") == [(1, at(days=1)), (2, at(days=1)), (3, at())]
+    assert large < data_files(table)
+
+
+def test_a_lost_schema_note_is_made_again_and_another_layout_is_refused(lake):
+    notes(lake).append(rows(lake, (1, 1, 0)).selectExpr("*", "'phone' AS device"))
+    (local_path(lake.root) / "sandbox/_schemas/notes.json").write_text("")
+    assert values(notes(restarted(lake)).read(), "device") == ["phone"]
+    with pytest.raises(ValueError, match="not partitioned by"):
+        restarted(lake).table("sandbox", "notes", COLUMNS, BY_WINDOW).read()
 
 
 def test_bootstrap_puts_the_namespaces_under_the_root(lake):

@@ -8,7 +8,7 @@ from argparse import Namespace
 from datetime import datetime, timedelta
 
 from tunelake.cli.commands import DAYS, NOW, PASSWORD_VARIABLE, TOPIC_NAMES, Option, command, now, run_log, salt, topics
-from tunelake.functions.clock import DAY, FIVE_MINUTES, round_down
+from tunelake.functions.clock import FIVE_MINUTES, round_down
 from tunelake.plans import bootstrap as setup
 from tunelake.plans import chains, gates
 from tunelake.plans.dimensions import load_dim_song, load_dim_user
@@ -57,12 +57,12 @@ def dlq_gate(lake: Lakehouse, args: Namespace) -> None:
     DAYS,
     Option("--min-rows", type=int, default=gates.MIN_ROWS),
     Option("--max-null-rate", type=float, default=gates.MAX_NULL_RATE),
+    Option("--max-lag-minutes", type=float, default=gates.MAX_LAG.seconds / 60, help="how far silver may be behind"),
 )
 def quality_gate(lake: Lakehouse, args: Namespace) -> None:
-    """Fail if silver has too few rows or too many missing pseudonyms in the days up to today."""
-    start = round_down(now(args), DAY) - (args.days - 1) * DAY
-    recent = {topic.name: lake.silver(topic).read_range("ingested_at", start, now(args)) for topic in topics(args)}
-    gates.require_silver_quality(recent, args.min_rows, args.max_null_rate)
+    """Fail if silver has stalled, or has too few rows or too many missing pseudonyms in its last days."""
+    max_lag = timedelta(minutes=args.max_lag_minutes)
+    gates.require_fit_silver(lake, now(args), topics(args), args.days, args.min_rows, args.max_null_rate, max_lag)
 
 
 @command(TOPIC_NAMES, NOW, _SETTLE)

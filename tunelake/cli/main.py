@@ -13,6 +13,7 @@ from tunelake.cli.commands import Command
 from tunelake.plans.gates import GateClosed
 from tunelake.session import build_session
 from tunelake.sources.lakehouse import Lakehouse
+from tunelake.sources.table import Storage
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tunelake", description="Run a job on a lakehouse.")
     parser.add_argument("--root", required=True, help="the folder that holds the lakehouse")
     parser.add_argument("--prefix", default="", help="put before the names of its catalog namespaces")
+    parser.add_argument("--catalog", default=Storage().catalog, help="the catalog that lists its tables")
+    parser.add_argument("--format", default=Storage().format, help="the file format of its tables")
     parser.add_argument("--config", help="a JSON file with `rundate` and `max_timestamp`")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in COMMANDS:
@@ -40,7 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunelake").setLevel(logging.INFO)
     try:
-        args.handler(Lakehouse(spark or build_session(f"tunelake {args.command}"), args.root, args.prefix), args)
+        spark = spark or build_session(f"tunelake {args.command}")
+        args.handler(Lakehouse(spark, args.root, args.prefix, Storage(args.catalog, args.format)), args)
     except GateClosed as reason:
         logger.error("gate closed: %s", reason)
         return 1

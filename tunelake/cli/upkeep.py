@@ -8,11 +8,21 @@ from datetime import UTC, datetime, time
 
 from tunelake.cli.commands import DAYS, NEW_SALT_VARIABLE, NOW, TOPIC_NAMES, Option, command, now, salt, topics
 from tunelake.functions.clock import DAY, TICK, round_down
-from tunelake.plans import adoption, compaction, dead_letters, dimensions, privacy, reconciliation, rotation, run_config
+from tunelake.plans import (
+    adoption,
+    compaction,
+    dead_letters,
+    dimensions,
+    privacy,
+    reconciliation,
+    repair,
+    rotation,
+    run_config,
+)
 from tunelake.plans.facts import FACTS, USER_ACTIVITY, backfill_day
 from tunelake.plans.gates import GateClosed
 from tunelake.plans.sketches import store_daily_sketches
-from tunelake.plans.vault import import_vault
+from tunelake.plans.vault import fold_vault, import_vault
 from tunelake.queries.catalogue import QUERIES
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout
@@ -25,16 +35,26 @@ _RUN_DATE = Option("--rundate", help="the UTC day, YYYY-MM-DD; taken from the co
 _REQUESTS = Option("--requests", required=True, help="a Parquet table of privacy requests, with user_id and kind")
 
 
-@command(Option("table", help="such as gold.dim_user"), Option("--source", required=True, help="a Parquet table"))
+@command(
+    Option("table", help="such as gold.dim_user"),
+    Option("--source", help="a folder of plain Parquet files"),
+    Option("--source-table", help="the name of a catalog table instead; its copy is checked against it"),
+)
 def adopt(lake: Lakehouse, args: Namespace) -> None:
     """Take over a table of an earlier pipeline. Adopting its run history carries its watermarks over."""
-    rows, tables = lake.spark.read.option("mergeSchema", "true").parquet(args.source), adoption.adoptable_tables(lake)
-    if args.table == f"silver.{lake.vault.name}":
-        adopted = import_vault(lake, adoption.with_column_names(rows).drop("user_pseudo_id"), salt())
-    elif args.table in tables:
-        adopted = adoption.adopt_table(tables[args.table], rows)
+    tables = adoption.adoptable_tables(lake)
+    if args.table not in tables or bool(args.source) == bool(args.source_table):
+        raise ValueError(f"give either --source or --source-table, and one of {', '.join(tables)}")
+    is_vault = tables[args.table] is lake.vault
+    if args.source_table:
+        sources = {args.table: args.source_table}
+        adopted = adoption.adopt_by_name(lake, sources, salt() if is_vault else None)[args.table] or 0
     else:
-        raise ValueError(f"the table must be silver.{lake.vault.name} or one of {', '.join(tables)}")
+        rows = lake.spark.read.option("mergeSchema", "true").parquet(args.source)
+        if is_vault:
+            adopted = import_vault(lake, adoption.with_column_names(rows).drop("user_pseudo_id"), salt())
+        else:
+            adopted = adoption.adopt_table(tables[args.table], rows)
     logger.info("%s: %d rows", args.table, adopted)
 
 
@@ -54,6 +74,13 @@ def audit_silver(lake: Lakehouse, args: Namespace) -> None:
         raise GateClosed("; ".join(f"{r.topic} on {r.day}: {r.lost} lost, {r.doubled} doubled" for r in faults))
 
 
+@command(TOPIC_NAMES)
+def repair_silver(lake: Lakehouse, args: Namespace) -> None:
+    """Remove doubled rows from silver and load the messages that were passed over. Pause silver runs meanwhile."""
+    for topic in topics(args):
+        logger.info("%s: %d rows removed, %d loaded", topic.name, *repair.repair_silver(lake, topic, salt()))
+
+
 @command(Option("fact", choices=FACTS), NOW, DAYS, Option("--repair", action="store_true", help="backfill wrong days"))
 def audit_fact(lake: Lakehouse, args: Namespace) -> None:
     """Fail if a fact differs from silver in the days up to yesterday, or repair those days."""
@@ -75,10 +102,12 @@ def sketch_users(lake: Lakehouse, args: Namespace) -> None:
 
 @command(TOPIC_NAMES, NOW, Option("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // _MEGABYTE))
 def compact(lake: Lakehouse, args: Namespace) -> None:
-    """Merge the small files of past days in the event tables, the facts and the run history."""
+    """Merge the small files of past days in the event tables, the facts and the run history, and fold the vault."""
+    today = now(args).astimezone(UTC).date()
+    fold_vault(lake, before=today)
     tables = [layer(topic) for topic in topics(args) for layer in (lake.bronze, lake.dead_letters, lake.silver)]
     for table in (*tables, *(fact.table(lake) for fact in FACTS.values()), lake.run_history):
-        results = compaction.compact(table, args.target_mb * _MEGABYTE, before=now(args).astimezone(UTC).date())
+        results = compaction.compact(table, args.target_mb * _MEGABYTE, before=today)
         logger.info("%s: %d fewer files", table.identifier, sum(r.files_before - r.files_after for r in results))
 
 

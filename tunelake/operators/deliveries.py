@@ -6,18 +6,19 @@ The broker delivers at least once. Within a topic, partition and offset identify
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import from_micros
-from tunelake.operators.frames import union_all, union_labelled
-from tunelake.operators.masks import WORD_KEY, among, masks_of, not_among
+from tunelake.functions.clock import from_micros, utc_day
+from tunelake.operators.frames import union_all
+from tunelake.operators.masks import WORD_BITS, WORD_KEY, among, masks_of, not_among
 from tunelake.operators.ranking import first_row, last_row
 from tunelake.operators.skew import BROADCAST_ROWS
 from tunelake.session import cached
@@ -53,39 +54,71 @@ class Messages(NamedTuple):
 
 @contextmanager
 def deduplicated(
-    deliveries: DataFrame, stored: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS
+    deliveries: DataFrame,
+    stored: DataFrame | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
+    extent: Extent | None = None,
 ) -> Iterator[Messages]:
     """`latest_deliveries` for the length of a `with` block. Messages in `stored` are not new.
 
-    This is the cheaper way for wide rows. A pass over the keys finds the messages that came before.
-    If their masks are few enough to broadcast, which holds up to some 60 million consecutive
-    messages, only their rows are shuffled and sorted. Otherwise all rows are.
+    This is the cheaper way for wide rows. The deliveries' `extent`, which is measured unless given,
+    bounds the number of their masks. If those are few enough to broadcast, which holds up to some 60
+    million consecutive messages, a pass over the keys finds the repeated ones, and only their rows are
+    shuffled and sorted. Otherwise all rows are, and there is no such pass.
     """
-    sets = {"repeated": masks_of(deliveries.groupBy(*OFFSET_FIRST).count().where(F.col("count") > 1))}
-    if stored is not None:
-        sets["stored"] = masks_of(stored).join(masks_of(deliveries), WORD_KEY, "left_semi")
-    with cached(union_labelled(sets, "set")) as masks:
-        repeated, known = (masks.where(F.col("set") == name) for name in ("repeated", "stored"))
-        if masks.count() <= broadcast_rows:
-            repeated, known = F.broadcast(repeated), F.broadcast(known)
-            every = union_all([not_among(deliveries, repeated), latest_deliveries(among(deliveries, repeated))])
-        else:
-            every = latest_deliveries(deliveries)
-        yield Messages(every, every if stored is None else not_among(every, known))
+    known = None if stored is None else masks_of(stored).join(masks_of(deliveries), WORD_KEY, "left_semi")
+    if (extent or extent_of(deliveries)).most_masks > broadcast_rows:
+        every = latest_deliveries(deliveries)
+        yield Messages(every, every if known is None else not_among(every, known))
+        return
+    with cached(masks_of(deliveries.groupBy(*OFFSET_FIRST).count().where(F.col("count") > 1))) as masks:
+        repeated = F.broadcast(masks)
+        every = union_all([not_among(deliveries, repeated), latest_deliveries(among(deliveries, repeated))])
+        yield Messages(every, every if known is None else not_among(every, F.broadcast(known)))
 
 
 def _narrowed(deliveries: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:
     return deliveries.select(*ARRIVAL_ORDER, *columns) if columns else deliveries
 
 
+class OffsetRange(NamedTuple):
+    """The lowest and highest offset of a broker partition among the deliveries of a UTC day."""
+
+    day: str
+    partition: int
+    low: int
+    high: int
+
+
 @dataclass(frozen=True)
 class Extent:
-    """Where some deliveries lie: their offset range in each partition, and when they arrived."""
+    """Where some deliveries lie: their offset ranges, their number, and when they arrived."""
 
-    offsets: dict[int, tuple[int, int]]
+    ranges: tuple[OffsetRange, ...]
+    deliveries: int
     first_arrival: datetime | None
     last_arrival: datetime | None
 
+    @classmethod
+    def of_groups(cls, groups: Sequence[Row]) -> Extent:
+        """Sum up the result of `measure_groups`."""
+        return cls(
+            ranges=tuple(OffsetRange(group.day, group.kafka_partition, group.low, group.high) for group in groups),
+            deliveries=sum(group.deliveries for group in groups),
+            first_arrival=min((from_micros(group.first_arrival) for group in groups), default=None),
+            last_arrival=max((from_micros(group.last_arrival) for group in groups), default=None),
+        )
+
+    @cached_property
+    def offsets(self) -> dict[int, tuple[int, int]]:
+        """The lowest and highest offset of each partition, over all days."""
+        return widest((each.partition, each.low, each.high) for each in self.ranges)
+
+    @property
+    def most_masks(self) -> int:
+        words = sum((high >> WORD_BITS) - (low >> WORD_BITS) + 1 for low, high in self.offsets.values())
+        return min(words, self.deliveries)
+
     def covers(self, column: str = "kafka_offset", shift: int = 0) -> Column:
         """A filter for these offsets that Parquet statistics can answer.
 
@@ -99,19 +132,30 @@ class Extent:
 
 
 def extent_of(deliveries: DataFrame) -> Extent:
-    """Measure deliveries. One row per broker partition is collected."""
-    rows = (
-        deliveries.groupBy("kafka_partition")
+    return Extent.of_groups(measure_groups(deliveries))
+
+
+def measure_groups(deliveries: DataFrame, *more: Column) -> list[Row]:
+    """Collect one row per day and broker partition, with any further aggregates from the same pass."""
+    return (
+        deliveries.groupBy(utc_day("ingested_at").alias("day"), "kafka_partition")
         .agg(
             F.min("kafka_offset").alias("low"),
             F.max("kafka_offset").alias("high"),
+            F.count("*").alias("deliveries"),
             F.unix_micros(F.min("ingested_at")).alias("first_arrival"),
             F.unix_micros(F.max("ingested_at")).alias("last_arrival"),
+            *more,
         )
+        .withColumn("day", F.col("day").cast("string"))
         .collect()
     )
-    return Extent(
-        offsets={row.kafka_partition: (row.low, row.high) for row in rows},
-        first_arrival=min((from_micros(row.first_arrival) for row in rows), default=None),
-        last_arrival=max((from_micros(row.last_arrival) for row in rows), default=None),
-    )
+
+
+def widest(ranges: Iterable[tuple[Hashable, int, int]]) -> dict:
+    """For each key, the least range that holds all of its (key, low, high)."""
+    merged = {}
+    for key, low, high in ranges:
+        old_low, old_high = merged.get(key, (low, high))
+        merged[key] = (min(low, old_low), max(high, old_high))
+    return merged

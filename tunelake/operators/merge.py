@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.frames import union_all
-from tunelake.operators.ranking import last_row
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,14 +33,6 @@ def replace_matching(stored: DataFrame, updates: DataFrame, keys: Sequence[str])
     return union_all([absent(stored, updates, keys), updates])
 
 
-def keep_newest(stored: DataFrame, updates: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """One row per key, the newest. On a tie the update wins."""
-    both = union_all(
-        [stored.withColumn("_is_update", F.lit(False)), updates.withColumn("_is_update", F.lit(True))]
-    )
-    return last_row(both, keys, [time, "_is_update"]).drop("_is_update")
-
-
 def add_measures(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add every other column of the updates to the stored one. Merging twice counts twice."""
     measures = [column for column in updates.columns if column not in keys]

@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import HOUR, window_start
 from tunelake.operators.frames import union_all
-from tunelake.operators.merge import absent
 from tunelake.operators.timeline import along_timeline, next_row, previous_row
 from tunelake.session import materialize
 
 
+def compare_states(current: DataFrame, states: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Mark each key's new state: it `opens` a version if no current one equals it, and `closes` any that differ."""
+    values = F.struct(*attributes)
+    both = union_all([current.select(key, values.alias("old")), states.select(key, values.alias("new"))])
+    per_key = both.groupBy(key).agg(F.collect_set("old").alias("old"), F.max("new").alias("new"))
+    opens = ~F.exists("old", lambda old: old == F.col("new"))
+    closes = F.exists("old", lambda old: old != F.col("new"))
+    return per_key.where(F.col("new").isNotNull()).select(key, "new.*", opens.alias("opens"), closes.alias("closes"))
+
+
 def close_and_open(
-    versions: DataFrame, states: DataFrame, key: str, attributes: Sequence[str], at: Column
+    versions: DataFrame, compared: DataFrame, key: str, attributes: Sequence[str], at: Column
 ) -> DataFrame:
-    """Bring a dimension up to one new state per key.
+    """Bring versions up to the states that `compare_states` has marked.
 
     Current versions that differ from the state end at `at`. Where none equals it, a new version
     starts at that same instant, which leaves no gap.
     """
-    new_states = states.select(key, F.struct(*attributes).alias("_state"))
+    new_states = compared.where("closes").select(key, F.struct(*attributes).alias("_state"))
     outdated = F.col("is_current") & (F.col("_state") != F.struct(*attributes))
     closed = versions.join(new_states, key, "left").withColumns(
         {
@@ -33,8 +42,8 @@ def close_and_open(
             "is_current": F.when(outdated, False).otherwise(F.col("is_current")),
         }
     )
-    opened = absent(states, versions.where("is_current"), [key, *attributes])
-    return union_all([closed.drop("_state"), opened.withColumns({"start_date": at, "is_current": F.lit(True)})])
+    opened = compared.where("opens").select(key, *attributes, at.alias("start_date"), F.lit(True).alias("is_current"))
+    return union_all([closed.drop("_state"), opened])
 
 
 def versions_from_history(states: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

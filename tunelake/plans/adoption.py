@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tunelake.functions.masking import pseudonym
 from tunelake.plans.facts import gold_tables
+from tunelake.session import run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.table import Table
 from tunelake.topics import TOPICS
 
+logger = logging.getLogger(__name__)
+
 
 def adoptable_tables(lake: Lakehouse) -> dict[str, Table]:
-    """The tables by `namespace.name`, except for the vault, which `import_vault` takes over."""
+    """The tables by `namespace.name`."""
     namespaces = {
         "bronze": [layer(topic) for topic in TOPICS.values() for layer in (lake.bronze, lake.dead_letters)],
-        "silver": [lake.silver(topic) for topic in TOPICS.values()],
+        "silver": [*map(lake.silver, TOPICS.values()), lake.vault],
         "gold": gold_tables(lake),
         "metadata": [lake.run_history],
     }
@@ -34,3 +42,37 @@ def adopt_table(table: Table, rows: DataFrame) -> int:
     if not table.read().isEmpty():
         raise ValueError(f"{table.identifier} already holds rows")
     return table.append(with_column_names(rows))
+
+
+def adopt_by_name(lake: Lakehouse, sources: Mapping[str, str], salt: str | None = None) -> dict[str, int | None]:
+    """Copy catalog tables into the `adoptable_tables` that name them, and check each copy against its source.
+
+    The catalog decides which files are live, so superseded ones are never read. Returns the rows of each
+    table, or None where the source is missing. A table that already equals its source is left alone, and
+    any other difference raises. A vault without pseudonyms gets them from the salt.
+    """
+    tables = adoptable_tables(lake)
+
+    def adopt(name: str) -> int | None:
+        if not lake.spark.catalog.tableExists(sources[name]):
+            logger.warning("there is no table %s; %s is skipped", sources[name], name)
+            return None
+        table, rows = tables[name].prepare(), with_column_names(lake.spark.table(sources[name]))
+        if table is lake.vault and salt and "user_pseudo_id" not in rows.columns:
+            rows = rows.select("*", pseudonym(salt))
+        if table.read().isEmpty():
+            table.append(rows)
+        copy = table.read().select(*rows.columns)
+        stored, wanted = _checksum(copy), _checksum(rows.select(*(F.col(f.name).cast(f.dataType) for f in copy.schema)))
+        if stored != wanted:
+            raise ValueError(f"{name} ({stored.rows} rows) differs from {sources[name]} ({wanted.rows} rows)")
+        return stored.rows
+
+    return dict(zip(sources, run_together(lake.spark, (partial(adopt, name) for name in sources))))
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes, which compares tables without shuffling them."""
+    # A hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28)"))).first()

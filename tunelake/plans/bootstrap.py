@@ -23,13 +23,13 @@ def describe_tables(lake: Lakehouse, namespaces: tuple[str, ...] = ("gold", "met
     return union_all(
         _describe(lake, namespace, row.tableName)
         for namespace in namespaces
-        for row in lake.spark.sql(f"SHOW TABLES IN `{lake.prefix}{namespace}`").collect()
+        for row in lake.spark.sql(f"SHOW TABLES IN `{lake.storage.catalog}`.`{lake.prefix}{namespace}`").collect()
         if not row.isTemporary
     )
 
 
 def _describe(lake: Lakehouse, namespace: str, name: str) -> DataFrame:
-    identifier = f"`{lake.prefix}{namespace}`.`{name}`"
+    identifier = f"`{lake.storage.catalog}`.`{lake.prefix}{namespace}`.`{name}`"
     columns = [c.name for c in lake.spark.catalog.listColumns(identifier) if is_public(c.name) and not c.isPartition]
     return lake.spark.table(identifier).agg(
         F.lit(namespace).alias("namespace"),

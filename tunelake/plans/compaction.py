@@ -30,7 +30,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, before: date |
     if not table.exists():
         return []
     table.prepare()
-    closed = [p for p in table.partitions() if before is None or max(p.split("/")) < before.isoformat()]
+    closed = [p for p in table.partitions() if before is None or table.layout.last_day(p) < before.isoformat()]
     usage = {partition: table.usage(partition) for partition in closed}
     wanted = {partition: max(1, math.ceil(size / target_bytes)) for partition, (_, size) in usage.items()}
     scattered = [partition for partition, (files, _) in usage.items() if files > wanted[partition]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from tunelake.functions.masking import masked_zip, pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.ranking import first_row, last_row
-from tunelake.operators.versions import close_and_open, versions_from_history
+from tunelake.operators.versions import close_and_open, compare_states, versions_from_history
 from tunelake.plans.incremental import Increment, run_incrementally
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import silver_feed
 from tunelake.session import cached
-from tunelake.sources.lakehouse import CURRENT_PERIOD, Lakehouse
+from tunelake.sources.lakehouse import CURRENT_PERIOD, USER_BUCKETS, Lakehouse
+from tunelake.sources.layout import bucket_of
+from tunelake.sources.table import Table
 from tunelake.topics import LISTENS, Topic
 
 # A change in any of these starts a new version of a user.
@@ -69,20 +72,33 @@ def load_dim_user(lake: Lakehouse, topics: Iterable[Topic] = (LISTENS,), *, log:
     """
 
     def load(increments: list[Increment]) -> list[int]:
-        table, at = lake.dim_user.prepare(), max(increment.last_arrival for increment in increments)
-        periods = [CURRENT_PERIOD, f"{at:%Y-%m}"]
         events = {increment.feed.topic.name: increment.rows() for increment in increments}
-        with cached(latest_user_states(events)) as states:
-            users = states.count()
-            if users:
-                stored = table.read_partitions(periods)
-                table.rewrite(close_and_open(stored, states, "user_pseudo_id", USER_ATTRIBUTES, instant(at)), periods)
-        return [users] * len(increments)
+        at = max(increment.last_arrival for increment in increments)
+        return [_apply_states(lake.dim_user.prepare(), latest_user_states(events), at)] * len(increments)
 
     feeds = [silver_feed(lake, topic, "dim_user" if topic == LISTENS else f"dim_user_{topic.name}") for topic in topics]
     return run_incrementally(log or RunLog(lake), feeds, load)
 
 
+def _apply_states(table: Table, states: DataFrame, at: datetime) -> int:
+    """Write only what the states change, and return their number.
+
+    Closed versions are appended, and just the buckets of changed users are rewritten. If no version
+    closes, nothing is.
+    """
+    user, current = "user_pseudo_id", table.read(F.col("period") == CURRENT_PERIOD)
+    with cached(compare_states(current, states, user, USER_ATTRIBUTES)) as compared:
+        bucket = F.when(F.col("opens") | F.col("closes"), bucket_of(user, USER_BUCKETS))
+        users, closing, buckets = compared.agg(F.count("*"), F.count_if("closes"), F.collect_set(bucket)).first()
+        if closing:
+            touched = [f"{CURRENT_PERIOD}/{bucket}" for bucket in buckets]
+            versions = close_and_open(table.read_partitions(touched), compared, user, USER_ATTRIBUTES, instant(at))
+            table.rewrite(versions, touched, append_to=[f"{at:%Y-%m}/0"])
+        elif buckets:
+            table.append(close_and_open(current.limit(0), compared, user, USER_ATTRIBUTES, instant(at)))
+    return users
+
+
 def rebuild_dim_user(lake: Lakehouse, deliveries: DataFrame, salt: str) -> int:
     """Replace the user dimension with versions taken from a whole bronze table by event time.
 

@@ -15,7 +15,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import TICK, from_micros, utc_day
+from tunelake.functions.clock import TICK, from_micros
+from tunelake.operators.deliveries import Extent, measure_groups
 from tunelake.plans.run_log import Job, Load, Position, RunLog
 from tunelake.session import run_together
 from tunelake.topics import Topic
@@ -53,14 +54,24 @@ class Feed:
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows of a feed with `after < clock <= through`, and when they arrived in bronze."""
+    """The rows of a feed with `after < clock <= through`, and an extent that holds them all."""
 
     feed: Feed
     after: datetime
     through: datetime
-    first_arrival: datetime
-    last_arrival: datetime
-    arrival_days: frozenset[str]
+    extent: Extent
+
+    @property
+    def first_arrival(self) -> datetime:
+        return self.extent.first_arrival
+
+    @property
+    def last_arrival(self) -> datetime:
+        return self.extent.last_arrival
+
+    @property
+    def arrival_days(self) -> set[str]:
+        return {each.day for each in self.extent.ranges}
 
     def rows(self) -> DataFrame:
         return self.feed.source.read_range(self.feed.clock, self.after + TICK, self.through)
@@ -110,12 +121,7 @@ def _find_increment(feed: Feed, positions: dict[Job, Position], before: datetime
     if any(limit <= after for limit in limits) or not feed.source.exists():
         return None
     pending = feed.source.read_range(feed.clock, after + TICK, min(limits, default=None))
-    if feed.may_end is not None:
-        pending = pending.where(feed.may_end)
-    bounds = (F.max(feed.clock), F.min("ingested_at"), F.max("ingested_at"))
-    per_day = pending.groupBy(utc_day("ingested_at")).agg(*map(F.unix_micros, bounds)).collect()
-    if not per_day:
-        return None
-    days, clocks, first_arrivals, last_arrivals = zip(*per_day)
-    times = map(from_micros, (max(clocks), min(first_arrivals), max(last_arrivals)))
-    return Increment(feed, after, *times, frozenset(day.isoformat() for day in days))
+    clock = F.col(feed.clock) if feed.may_end is None else F.when(feed.may_end, F.col(feed.clock))
+    groups = measure_groups(pending, F.unix_micros(F.max(clock)).alias("end"))
+    ends = [group.end for group in groups if group.end is not None]
+    return Increment(feed, after, from_micros(max(ends)), Extent.of_groups(groups)) if ends else None

@@ -14,7 +14,7 @@ from tunelake.functions.masking import IDENTITY_COLUMNS
 from tunelake.operators.deliveries import latest_deliveries
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.skew import look_up
-from tunelake.session import run_together
+from tunelake.session import cached, run_together
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import bucket_of
 from tunelake.sources.table import Table
@@ -27,7 +27,7 @@ ACCESS = "access"
 
 _EXPORT_BUCKETS = 16
 _EXPORT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
-_USER_ID_IN_TEXT = r'"userId"\s*:\s*"?(-?[0-9]+)'
+_USER_ID_IN_TEXT = r'"userId"\s*:\s*"?(0|-?[1-9][0-9]*)(?![0-9])'
 
 
 def requesters(requests: DataFrame, kind: str) -> DataFrame:
@@ -52,15 +52,15 @@ def forget(lake: Lakehouse, requests: DataFrame, topics: Iterable[Topic]) -> dic
 def erase_from_vault(lake: Lakehouse, requests: DataFrame) -> int:
     """Delete the people who asked for it, so that nobody can look up their pseudonyms.
 
-    Only the buckets that hold them are rewritten. Returns the number of rows deleted.
+    Only the days that hold them are rewritten. Returns the number of rows deleted.
     """
     vault, erased = lake.vault.prepare(), requesters(requests, ERASE)
-    buckets = vault.partitions_of(look_up(vault.read(), erased, "user_id").where("_asked"))
-    if buckets:
-        flagged = look_up(vault.read_partitions(buckets), erased, "user_id")
-        vault.rewrite(flagged.where(~present("_asked")).drop("_asked"), buckets)
+    days = vault.partitions_of(look_up(vault.read(), erased, "user_id").where("_asked"))
+    if days:
+        flagged = look_up(vault.read_partitions(days), erased, "user_id")
+        vault.rewrite(flagged.where(~present("_asked")).drop("_asked"), days)
     _warn_of_leftovers(vault)
-    return sum(buckets.values())
+    return sum(days.values())
 
 
 def purge_bronze(lake: Lakehouse, topic: Topic, requests: DataFrame) -> int:
@@ -68,23 +68,31 @@ def purge_bronze(lake: Lakehouse, topic: Topic, requests: DataFrame) -> int:
 
     Their rows stay, as guests. Only the days that hold them are rewritten. Returns the rows blanked.
     """
-    return _blank(lake.bronze(topic), requests, F.col("user_id"), IDENTITY_COLUMNS)
+    erased = requesters(requests, ERASE).withColumnRenamed("user_id", "_owner")
+    return _blank(lake.bronze(topic), erased, F.col("user_id"), IDENTITY_COLUMNS)
 
 
 def purge_dead_letters(lake: Lakehouse, topic: Topic, requests: DataFrame) -> int:
     """Like `purge_bronze` for dead letters, whose raw text goes too.
 
-    Where the payload was too broken to yield `user_id`, the id is looked for in the text.
+    A payload may be too broken to yield `user_id`, or hold several, so every id in its text counts.
     """
-    in_text = F.regexp_extract("corrupt_record", _USER_ID_IN_TEXT, 1).try_cast("bigint")
-    columns = (*IDENTITY_COLUMNS, "corrupt_record")
-    return _blank(lake.dead_letters(topic), requests, F.coalesce("user_id", in_text), columns)
+    table = lake.dead_letters(topic)
+    if not table.exists():
+        return 0
+    in_text = F.regexp_extract_all("corrupt_record", F.lit(_USER_ID_IN_TEXT), 1)
+    named = F.concat_ws(",", F.col("user_id").cast("string"), F.array_distinct(in_text))
+    owner, person = F.sha2(named, 256), F.explode(F.split(named, ",").try_cast("array<bigint>"))
+    people = table.prepare().read().select(owner.alias("_owner"), person.alias("user_id")).distinct()
+    erased = people.join(requesters(requests, ERASE), "user_id").drop("user_id").distinct()
+    with cached(erased):
+        return _blank(table, erased, owner, (*IDENTITY_COLUMNS, "corrupt_record"))
 
 
-def _blank(table: Table, requests: DataFrame, owner: Column, columns: tuple[str, ...]) -> int:
+def _blank(table: Table, erased: DataFrame, owner: Column, columns: tuple[str, ...]) -> int:
+    """Set columns to null in the rows whose `owner` is an `_owner` of `erased`."""
     if not table.exists():
         return 0
-    erased = requesters(requests, ERASE).withColumnRenamed("user_id", "_owner")
 
     def flagged(rows: DataFrame) -> DataFrame:
         return look_up(rows.withColumn("_owner", owner), erased, "_owner").drop("_owner")

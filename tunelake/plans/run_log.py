@@ -103,7 +103,7 @@ class RunLog:
         now = datetime.now(UTC)
         rows = local_rows(self.spark, ((*entry, now) for entry in entries), RUN_HISTORY_COLUMNS)
         with _APPEND_LOCK:
-            self._table.append(rows)
+            self._table.append(rows.coalesce(1), rebalance=False)
 
     @staticmethod
     def _look_up(history: DataFrame, jobs: set[Job]) -> dict[Job, Position]:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tunelake import __version__
 from tunelake.functions.clock import from_epoch_ms, instant
 from tunelake.functions.masking import IDENTITY_COLUMNS, masked_coordinate, masked_zip, pseudonym
-from tunelake.operators.deliveries import Messages, deduplicated, extent_of
+from tunelake.operators.deliveries import Messages, deduplicated
 from tunelake.plans.bronze import bronze_feed
 from tunelake.plans.incremental import Feed, Increment, Source, run_incrementally
 from tunelake.plans.run_log import Job, Load, RunLog
+from tunelake.plans.stored_offsets import announce_deliveries
 from tunelake.plans.vault import latest_identities, upsert_vault
 from tunelake.session import run_together
 from tunelake.sources.lakehouse import Lakehouse
@@ -91,7 +92,7 @@ def load_silver(
     def load(increments: list[Increment]) -> list[int]:
         with ExitStack() as caches:
             found = run_together(lake.spark, (partial(_find_messages, lake, each, caches) for each in increments))
-            return _store(lake, dict(found), salt, Lineage(run_id) if run_id else Lineage())
+            return store_messages(lake, dict(found), salt, Lineage(run_id) if run_id else Lineage())
 
     if bronze:
         feeds = [Feed(silver_job(topic), topic, bronze(topic), "ingested_at") for topic in topics]
@@ -105,13 +106,12 @@ def _find_messages(lake: Lakehouse, increment: Increment, caches: ExitStack) ->
 
     Only the keys in the increment's own offset ranges are read from it.
     """
-    topic, deliveries = increment.feed.topic, increment.rows()
-    table = lake.silver(topic).prepare()
-    stored = table.read(extent_of(deliveries).covers()) if table.partitions() else None
-    return topic, caches.enter_context(deduplicated(deliveries, stored))
+    topic, extent = increment.feed.topic, increment.extent
+    stored = announce_deliveries(lake, topic, extent)
+    return topic, caches.enter_context(deduplicated(increment.rows(), stored, extent=extent))
 
 
-def _store(lake: Lakehouse, found: Mapping[Topic, Messages], salt: str, lineage: Lineage) -> list[int]:
+def store_messages(lake: Lakehouse, found: Mapping[Topic, Messages], salt: str, lineage: Lineage) -> list[int]:
     """Append each topic's new messages and return their numbers.
 
     The vault gets the identities of all messages: an earlier attempt may have reached silver only.

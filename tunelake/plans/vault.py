@@ -1,19 +1,22 @@
-"""The identity vault: one row per user, linking the pseudonym to the latest name and exact place."""
+"""The identity vault, which links each pseudonym to the latest name and exact place.
+
+An upsert only appends, so its cost doesn't grow with the number of users. Readers take each user's
+newest row, and a daily fold drops the others.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.clock import instant
 from tunelake.functions.events import present
 from tunelake.functions.masking import IDENTITY_COLUMNS, pseudonym
-from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
+from tunelake.operators.deliveries import MESSAGE_KEY
 from tunelake.operators.frames import union_labelled
-from tunelake.operators.merge import keep_newest
 from tunelake.operators.ranking import last_row
 from tunelake.plans.bronze import bronze_feed
 from tunelake.plans.incremental import Increment, run_incrementally
@@ -25,16 +28,42 @@ from tunelake.topics import Topic
 def latest_identities(bronze: Mapping[str, DataFrame], salt: str) -> DataFrame:
     """A vault row for each user, taken whole from their last delivery in any of the topics.
 
-    Among deliveries of one instant the topic that sorts last wins, so page views beat listens.
+    Among deliveries of one instant the topic that sorts last wins, so page views beat listens. A repaired
+    dead letter counts from when it first came, so replaying an old one brings no old name back.
     """
-    seen = union_labelled({name: rows.select(*IDENTITY_COLUMNS, *ARRIVAL_ORDER) for name, rows in bronze.items()})
-    latest = last_row(seen.where(present("user_id")), ["user_id"], ["ingested_at", "topic", *MESSAGE_KEY])
-    return latest.select(*IDENTITY_COLUMNS, pseudonym(salt), F.col("ingested_at").alias("updated_at"))
+    seen = union_labelled({name: _timed_identities(rows) for name, rows in bronze.items()})
+    latest = last_row(seen.where(present("user_id")), ["user_id"], ["updated_at", "topic", *MESSAGE_KEY])
+    return latest.select(*IDENTITY_COLUMNS, pseudonym(salt), "updated_at")
+
+
+def _timed_identities(deliveries: DataFrame) -> DataFrame:
+    arrivals = [column for column in ("_replayed_from", "ingested_at") if column in deliveries.columns]
+    return deliveries.select(*IDENTITY_COLUMNS, *MESSAGE_KEY, F.coalesce(*arrivals).alias("updated_at"))
 
 
 def upsert_vault(lake: Lakehouse, identities: DataFrame) -> int:
-    """Store one identity per user, unless the vault holds a newer one."""
-    return lake.vault.merge(identities, ["user_id"], partial(keep_newest, time="updated_at"))
+    """Store one identity per user. It takes effect unless the vault holds a newer one."""
+    return lake.vault.append(identities.withColumn("_stored_at", instant(datetime.now(UTC))))
+
+
+def read_vault(lake: Lakehouse) -> DataFrame:
+    """One row per user: the newest identity, and on a tie the one stored last."""
+    return _newest(lake.vault.read()).drop("_stored_at")
+
+
+def fold_vault(lake: Lakehouse, before: date) -> None:
+    """Reduce what was stored before a day to one row per user. Runs can go on adding to later days."""
+    vault = lake.vault
+    if not vault.exists():
+        return
+    days = [day for day in vault.prepare().partitions() if day < before.isoformat() and vault.usage(day)[1]]
+    stored = vault.read_partitions(days)
+    if not stored.where(present("_stored_at")).isEmpty():
+        vault.rewrite(_newest(stored).withColumn("_stored_at", F.lit(None).cast("timestamp")), days)
+
+
+def _newest(stored: DataFrame) -> DataFrame:
+    return last_row(stored, ["user_id"], ["updated_at", "_stored_at"])
 
 
 def load_vault(

@@ -41,15 +41,6 @@ from tunelake.topics import ACTIVITY_TOPICS, LISTENS, PAGE_VIEWS, TOPICS
 # The measure whose sum shows that a fact's copy is complete.
 _CHECKSUMS = {USER_ACTIVITY.name: "page_views", PLATFORM_HEALTH.name: "active_users", TOP_CONTENT.name: "play_count"}
 
-# The bronze fields behind each gold table.
-_READS = {
-    "dim_song": ("artist", "song", "duration"),
-    "dim_user": ("user_id", "ts", "level", "zip", "gender"),
-    USER_ACTIVITY.name: ("user_id", "song", "duration"),
-    PLATFORM_HEALTH.name: ("user_id", "level", "page", "status"),
-    TOP_CONTENT.name: ("artist", "song"),
-}
-
 
 def lakehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the lakehouse, fill three tables, create it again, and list what the catalog holds."""
@@ -65,7 +56,7 @@ def dim_song_load(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT, ove
     """The song dimension after newly heard songs are added to the prior one."""
     lake = trial.trial_lakehouse(spark)
     lake.dim_song.append(read_table(spark, data_dir, "dim_song_prior"))
-    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, fields=_READS["dim_song"]):
+    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt):
         load_dim_song(lake, overwrite=overwrite)
     return lake.dim_song.read()
 
@@ -81,7 +72,7 @@ def dim_user_scd2_load(
     """The user dimension after several runs have closed and opened versions in the prior one."""
     lake = trial.trial_lakehouse(spark)
     lake.dim_user.append(read_table(spark, data_dir, "dim_user_prior"))
-    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts, _READS["dim_user"]):
+    for _ in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts):
         load_dim_user(lake)
     return lake.dim_user.read()
 
@@ -91,7 +82,7 @@ def dim_user_all_topics_load(
 ) -> DataFrame:
     """A new user dimension loaded from all four topics, which also sees people who change without listening."""
     lake = trial.trial_lakehouse(spark)
-    for _ in trial.fill_silver(lake, data_dir, TOPICS.values(), salt, cuts, _READS["dim_user"]):
+    for _ in trial.fill_silver(lake, data_dir, TOPICS.values(), salt, cuts):
         load_dim_user(lake, TOPICS.values())
     return lake.dim_user.read()
 
@@ -131,7 +122,7 @@ def fact_additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = trial.trial_lakehouse(spark)
     page_views = read_table(spark, data_dir, PAGE_VIEWS.name)
     in_first_half = F.col("ingested_at") < shifted(window_start("ingested_at"), FIVE_MINUTES / 2)
-    with cached(latest_deliveries(page_views, *_READS[PLATFORM_HEALTH.name])) as events:
+    with cached(latest_deliveries(page_views, "user_id", "level", "page", "status")) as events:
         for half in (in_first_half, ~in_first_half):
             add_to_fact(lake, PLATFORM_HEALTH, measures.platform_health(events.where(half), "user_id"))
         users = events.groupBy(measures.arrival_window()).agg(F.count_distinct("user_id").alias("users"))
@@ -146,7 +137,7 @@ def fact_time_travel(
     """Load the song fact in several runs, then report each day as it stood after each of them."""
     lake = trial.trial_lakehouse(spark)
     snapshots, kept = TOP_CONTENT.snapshots(lake), {}
-    for run in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts, _READS[TOP_CONTENT.name]):
+    for run in trial.fill_silver(lake, data_dir, [LISTENS], salt, cuts):
         load_fact(lake, TOP_CONTENT, snapshot=True)
         kept[run] = snapshots.latest()
     return (
@@ -186,7 +177,7 @@ def gold_incremental_export(
     """Load platform health in two runs, send only the changed windows after each, and sum up the copy."""
     lake, fact = trial.trial_lakehouse(spark), PLATFORM_HEALTH
     with trial.reporting_database(spark, database) as target:
-        for _ in trial.fill_silver(lake, data_dir, [PAGE_VIEWS], salt, trial.MID_WINDOW_CUTS[-1:], _READS[fact.name]):
+        for _ in trial.fill_silver(lake, data_dir, [PAGE_VIEWS], salt, trial.MID_WINDOW_CUTS[-1:]):
             load_fact(lake, fact)
             exports = require_success(export_changes(lake, target))
         return _target_totals(spark, target, [export for export in exports if export.table_name == fact.name])
@@ -226,7 +217,7 @@ def _restore_dimensions(lake: Lakehouse, data_dir: str) -> None:
 
 def _load_in_two_runs(spark: SparkSession, data_dir: str, fact: Fact, salt: str) -> DataFrame:
     lake, cuts = trial.trial_lakehouse(spark), trial.MID_WINDOW_CUTS[-1:]
-    for _ in trial.fill_silver(lake, data_dir, fact.sources.values(), salt, cuts, _READS[fact.name]):
+    for _ in trial.fill_silver(lake, data_dir, fact.sources.values(), salt, cuts):
         load_fact(lake, fact)
     stored = fact.table(lake).read()
     return stored.select(*filter(is_public, stored.columns))

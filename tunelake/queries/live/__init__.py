@@ -33,8 +33,9 @@ def stream_kpi_gauges(spark: SparkSession, data_dir: str, max_rows_per_batch: in
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the KPI stream: its size, its speed and how many offsets it was behind."""
     lake, messages = trial.trial_lakehouse(spark), messages_of(trial.raw_messages(spark, data_dir), LISTENS)
-    with progress.recording_progress(lake, progress.archive_lag(messages)):
-        _replay(messages, lambda stream: kpis.start_kpis(lake, progress.with_clock(stream), every=None))
+    lag = progress.ArchiveLag(messages)
+    with progress.recording_progress(lake, lag):
+        _replay(messages, lambda stream: kpis.start_kpis(lake, lag.watch(stream), every=None))
     return progress.progress_table(lake).read()
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelake.functions.masking import IDENTITY_COLUMNS
 from tunelake.operators.deliveries import MESSAGE_KEY
 from tunelake.plans import privacy
 from tunelake.plans.facts import USER_ACTIVITY, load_fact
 from tunelake.plans.rotation import pseudonym_links, rotate_table
-from tunelake.plans.vault import import_vault, latest_identities, upsert_vault
+from tunelake.plans.vault import import_vault, latest_identities, read_vault, upsert_vault
 from tunelake.queries import trial
 from tunelake.queries.trial import DEMO_SALT
 from tunelake.reports.audience import anonymity_audit
@@ -30,7 +31,7 @@ def pii_vault_upsert(spark: SparkSession, data_dir: str, salt: str = DEMO_SALT)
     lake = trial.trial_lakehouse(spark)
     import_vault(lake, read_table(spark, data_dir, _VAULT), salt)
     upsert_vault(lake, latest_identities(read_topics(spark, data_dir, ACTIVITY_TOPICS), salt))
-    return lake.vault.read()
+    return read_vault(lake)
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = trial.trial_lakehouse(spark)
     lake.vault.append(read_table(spark, data_dir, _VAULT))
     privacy.erase_from_vault(lake, read_table(spark, data_dir, _REQUESTS))
-    return lake.vault.read().drop("user_pseudo_id")
+    return lake.vault.read().drop("user_pseudo_id", "_stored_at")
 
 
 def bronze_identity_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,15 @@ def bronze_identity_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.read_back(lake.bronze, ACTIVITY_TOPICS).select("topic", *MESSAGE_KEY, "ingested_at", *IDENTITY_COLUMNS)
 
 
+def dead_letter_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dead letter after those that name an erased person have lost their raw text and identity."""
+    lake, requests = trial.trial_lakehouse(spark), read_table(spark, data_dir, _REQUESTS)
+    trial.load_into_bronze(lake, trial.raw_messages(spark, data_dir), ACTIVITY_TOPICS)
+    run_together(spark, (partial(privacy.purge_dead_letters, lake, topic, requests) for topic in ACTIVITY_TOPICS))
+    letters, erased = trial.read_back(lake.dead_letters, ACTIVITY_TOPICS), F.col("corrupt_record").isNull()
+    return letters.select("topic", *MESSAGE_KEY, "ingested_at", erased.alias("erased"), "corrupt_record")
+
+
 def subject_access_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export all that bronze and the vault hold on the people who asked to see it, and list the records."""
     vaults = {_VAULT: read_table(spark, data_dir, _VAULT)}
@@ -75,7 +85,7 @@ def activity_pseudonym_rotation(
 ) -> DataFrame:
     """The user activity fact under a new salt, so that it still joins the re-keyed dimension."""
     lake = trial.trial_lakehouse(spark)
-    next(trial.fill_silver(lake, data_dir, ACTIVITY_TOPICS, old_salt, fields=("user_id", "song", "duration")))
+    next(trial.fill_silver(lake, data_dir, ACTIVITY_TOPICS, old_salt))
     load_fact(lake, USER_ACTIVITY)
     return rotate_table(USER_ACTIVITY.table(lake), _links(spark, data_dir, old_salt, new_salt)).rekeyed.read()
 

@@ -17,6 +17,7 @@ from tunelake.plans.gates import MAX_NULL_RATE, MIN_ROWS, GateClosed, silver_qua
 from tunelake.plans.reconciliation import audit_silver
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import load_silver, mask_events
+from tunelake.plans.vault import read_vault
 from tunelake.queries import trial
 from tunelake.queries.trial import DEMO_SALT
 from tunelake.sources.archive import ArchivedTable, read_table, read_topics
@@ -93,10 +94,10 @@ def scheduled_silver_run(spark: SparkSession, data_dir: str, salt: str = DEMO_SA
         status = "loaded"
     except GateClosed:
         status = "blocked"
-    tables = {f"silver_{topic.name}": lake.silver(topic) for topic in ACTIVITY_TOPICS}
-    tables |= {table.name: table for table in (lake.vault, lake.dim_user, lake.dim_song)}
+    tables = {f"silver_{topic.name}": lake.silver(topic).read() for topic in ACTIVITY_TOPICS}
+    tables |= {lake.vault.name: read_vault(lake), "dim_user": lake.dim_user.read(), "dim_song": lake.dim_song.read()}
     summary = (F.lit(status).alias("status"), F.count("*").alias("row_count"))
-    return union_labelled({name: table.read().agg(*summary) for name, table in tables.items()}, "table_name")
+    return union_labelled({name: rows.agg(*summary) for name, rows in tables.items()}, "table_name")
 
 
 def _archived_bronze(spark: SparkSession, data_dir: str) -> Callable[[Topic], ArchivedTable]:

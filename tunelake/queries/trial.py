@@ -24,7 +24,7 @@ from tunelake.sources.jdbc import Database, embedded_database
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout
 from tunelake.sources.replay import Replay
-from tunelake.sources.table import Table, is_public
+from tunelake.sources.table import Storage, Table, is_public
 from tunelake.streaming.ingest import start_bronze
 from tunelake.topics import Topic
 
@@ -37,9 +37,9 @@ RUN_CUTS = (datetime(2025, 3, 12, tzinfo=UTC), datetime(2025, 3, 22, tzinfo=UTC)
 MID_WINDOW_CUTS = (datetime(2025, 3, 12, 19, 2, 30, tzinfo=UTC), datetime(2025, 3, 22, 19, 2, 30, tzinfo=UTC))
 
 
-def trial_lakehouse(spark: SparkSession) -> Lakehouse:
+def trial_lakehouse(spark: SparkSession, storage: Storage = Storage()) -> Lakehouse:
     """An empty lakehouse in the shared folder, with namespaces of its own."""
-    return Lakehouse(spark, shared_folder(spark, "lakehouse"), f"trial_{uuid.uuid4().hex[:12]}_")
+    return Lakehouse(spark, shared_folder(spark, "lakehouse"), f"trial_{uuid.uuid4().hex[:12]}_", storage)
 
 
 def reporting_database(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
@@ -62,30 +62,23 @@ def load_into_bronze(lake: Lakehouse, messages: DataFrame, topics: Iterable[Topi
 
 
 def stream_into_bronze(lake: Lakehouse, messages: DataFrame, topics: Sequence[Topic]) -> None:
-    """Replay raw messages through one ingestion stream per topic."""
-    with Replay({topic.name: messages_of(messages, topic) for topic in topics}) as replay:
+    """Replay raw messages through one ingestion stream per topic, from where the last replay stopped."""
+    archives = {topic.name: messages_of(messages, topic) for topic in topics}
+    with Replay(archives, inbox=f"{lake.root}/replayed") as replay:
         replay.run(lambda: [start_bronze(lake, replay.stream(topic.name), topic, every=None) for topic in topics])
 
 
 def fill_silver(
-    lake: Lakehouse,
-    data_dir: str,
-    topics: Iterable[Topic],
-    salt: str,
-    cuts: Sequence[datetime] = (),
-    fields: Sequence[str] = (),
+    lake: Lakehouse, data_dir: str, topics: Iterable[Topic], salt: str, cuts: Sequence[datetime] = ()
 ) -> Iterator[int]:
     """Store an archive's events as silver, stopping at each cut so that gold jobs can run in between.
 
     Yields the number of the part just stored and logged, from 1. Redeliveries are judged over the
     whole archive.
-
-    If `fields` are named, the others are left null: a trial need not copy what its job never reads.
     """
 
     def events_of(topic: Topic, caches: ExitStack) -> tuple[Topic, DataFrame]:
-        archive = read_table(lake.spark, data_dir, topic.name)
-        messages = caches.enter_context(deduplicated(archive.select(*ARRIVAL_ORDER, *fields) if fields else archive))
+        messages = caches.enter_context(deduplicated(read_table(lake.spark, data_dir, topic.name)))
         return topic, mask_events(messages.every, salt)
 
     with ExitStack() as caches:

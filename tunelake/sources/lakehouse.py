@@ -8,17 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import utc_month
+from tunelake.functions.clock import EPOCH, instant, utc_day, utc_month
 from tunelake.sources.checkpoints import Checkpoint
 from tunelake.sources.layout import Layout, PartitionColumn, bucket_of, by_day
 from tunelake.sources.paths import StoragePath
-from tunelake.sources.table import Table, create_namespace
+from tunelake.sources.table import Storage, Table, create_namespace
 from tunelake.topics import Field, Topic
 
 NAMESPACES = ("sandbox", "bronze", "silver", "gold", "metadata")
 
-# Part of the stored layout: changing it means rewriting the vault.
-VAULT_BUCKETS = 16
+# Part of the stored layout: changing it means rewriting the user dimension.
+USER_BUCKETS = 16
 CURRENT_PERIOD = "current"
 
 BY_ARRIVAL = Layout((by_day("ingested_at", "ingested_day"),), ("ingested_at",))
@@ -49,20 +49,25 @@ def version_period() -> Column:
     return F.when(F.col("is_current"), CURRENT_PERIOD).otherwise(F.coalesce(utc_month("end_date"), F.lit("undated")))
 
 
+def version_bucket() -> Column:
+    return F.when(F.col("is_current"), bucket_of("user_pseudo_id", USER_BUCKETS)).otherwise(0)
+
+
 class Lakehouse:
     """The tables under one root folder. `prefix` lets several lakehouses share a catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", storage: Storage = Storage()):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a namespace prefix takes letters, digits and underscores, not {prefix!r}")
         self.spark = spark
         self.root = StoragePath(spark, root).qualified()
         self.prefix = prefix
+        self.storage = storage
         self._tables: dict[tuple[str, str, str], Table] = {}
 
     def create_namespaces(self) -> None:
         for namespace in NAMESPACES:
-            create_namespace(self.spark, self.prefix + namespace, f"{self.root}/{namespace}")
+            create_namespace(self.spark, self.storage.catalog, self.prefix + namespace, f"{self.root}/{namespace}")
 
     def table(
         self, namespace: str, name: str, columns: str, layout: Layout, options: Mapping[str, str] | None = None
@@ -70,8 +75,8 @@ class Lakehouse:
         """A handle on a table, which need not exist yet."""
         key = (namespace, name, columns)
         if key not in self._tables:
-            folder = f"{self.root}/{namespace}"
-            self._tables[key] = Table(self.spark, self.prefix + namespace, name, folder, columns, layout, options)
+            place = (self.prefix + namespace, name, f"{self.root}/{namespace}")
+            self._tables[key] = Table(self.spark, *place, columns, layout, options, self.storage)
         return self._tables[key]
 
     def checkpoint(self, stream: str) -> Checkpoint:
@@ -99,13 +104,16 @@ class Lakehouse:
 
     @property
     def vault(self) -> Table:
-        """The only link from a pseudonym back to a person. Restrict access to its folder."""
+        """The only link from a pseudonym back to a person. Restrict access to its folder.
+
+        Runs add to it, so it may hold several rows per user; `plans.vault.read_vault` gives the newest.
+        """
         columns = (
             "user_id bigint, first_name string, last_name string, zip string, lon double, lat double, "
-            "user_pseudo_id string, updated_at timestamp"
+            "user_pseudo_id string, updated_at timestamp, _stored_at timestamp"
         )
-        buckets = PartitionColumn("user_bucket", "int", lambda: bucket_of("user_id", VAULT_BUCKETS))
-        return self.table("silver", "pii_mapping", columns, Layout((buckets,), ("user_id",)))
+        day = PartitionColumn("stored_day", "date", lambda: utc_day(F.coalesce("_stored_at", instant(EPOCH))))
+        return self.table("silver", "pii_mapping", columns, Layout((day,), ("user_id",)))
 
     @property
     def dim_song(self) -> Table:
@@ -114,13 +122,13 @@ class Lakehouse:
 
     @property
     def dim_user(self) -> Table:
-        """The versions of each user. A load touches two partitions: the current one and this month's."""
+        """The versions of each user: the current ones in hash buckets, and the others by the month they ended."""
         columns = (
             "user_pseudo_id string, level string, zip string, gender string, "
             "start_date timestamp, end_date timestamp, is_current boolean"
         )
-        layout = Layout((PartitionColumn("period", "string", version_period),), ("user_pseudo_id",))
-        return self.table("gold", "dim_user", columns, layout)
+        levels = (PartitionColumn("period", "string", version_period), PartitionColumn("bucket", "int", version_bucket))
+        return self.table("gold", "dim_user", columns, Layout(levels, ("user_pseudo_id",)))
 
     @property
     def run_history(self) -> Table:

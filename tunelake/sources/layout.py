@@ -60,6 +60,11 @@ class Layout:
         """The name of a row's partition, from its partition columns."""
         return F.concat_ws("/", *self.names)
 
+    def last_day(self, partition: str) -> str:
+        """The latest of the days in a partition's name."""
+        levels = zip(self.partitioned_by, partition.split("/"))
+        return max((value for column, value in levels if column.type == "date"), default="")
+
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that prunes a scan to the named partitions."""
         return self.partition_name().isin(list(partitions))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from contextlib import closing
 
@@ -62,6 +63,13 @@ class StoragePath:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_json(self) -> dict | None:
+        """A note that can be made again from the data: None if it is absent, or was left half written."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
 
 class OwnFolder(StoragePath):
     """A new folder with a random name. Only such a folder can be removed again, by its maker."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunelake.functions.clock import from_micros, instant
 from tunelake.operators.frames import union_all
 from tunelake.session import await_streams, run_together, shared_folder
 from tunelake.sources.paths import OwnFolder, StoragePath
@@ -27,6 +28,9 @@ class Replay:
     All archives are cut at the same instants into batches of about equal size. Rows with one
     `ingested_at` stay together, even beyond the cap. A batch is a folder of many files, so it is
     written and read in parallel.
+
+    Batches go to a folder that is removed at the end, unless an `inbox` is named. They then stay there as
+    they would in a broker, and a later replay into it releases only what arrived after them.
     """
 
     def __init__(
@@ -34,10 +38,12 @@ class Replay:
         archives: Mapping[str, DataFrame],
         min_batches: int = MIN_BATCHES,
         max_rows_per_batch: int = MAX_ROWS_PER_BATCH,
+        inbox: str | None = None,
     ):
-        self._archives = archives
         self._spark = next(iter(archives.values())).sparkSession
         self._folder = OwnFolder(StoragePath(self._spark, shared_folder(self._spark, "replay")))
+        self._released = StoragePath(self._spark, inbox) if inbox else self._folder / "released"
+        self._archives = {name: self._unreleased(name, rows) for name, rows in archives.items()}
         self._cuts = self._choose_cuts(min_batches, max_rows_per_batch)
 
     def __enter__(self) -> Replay:
@@ -58,7 +64,7 @@ class Replay:
         `start` must start queries that stop when they have caught up. They thus resume from their
         checkpoints for every batch, and never see one that is half released.
         """
-        for batch in range(len(self._cuts) + 1):
+        for batch in self._cuts:
             for name in self._archives:
                 waiting = self._folder / f"waiting/{name}/batch={batch}"
                 if waiting.exists():
@@ -66,20 +72,24 @@ class Replay:
             await_streams(start())
 
     def _inbox(self, name: str) -> StoragePath:
-        return self._folder / f"released/{name}"
+        return self._released / name
+
+    def _unreleased(self, name: str, rows: DataFrame) -> DataFrame:
+        done = [int(batch.name) for batch in self._inbox(name).children()]
+        return rows.where(F.col("ingested_at") > instant(from_micros(max(done)))) if done else rows
 
     def _choose_cuts(self, batches: int, max_rows: int) -> list[int]:
-        """The last arrival, in microseconds, of every batch but the final one."""
+        """The last arrival, in microseconds, of every batch, which is named after it. There is at least one."""
         arrivals = union_all(rows.select(F.unix_micros("ingested_at").alias("at")) for rows in self._archives.values())
         shares = [batch / batches for batch in range(1, batches + 1)]
         count, cuts = arrivals.agg(F.count("*"), F.percentile_approx("at", shares, 100 * batches)).first()
         if count > batches * max_rows:
             return self._choose_cuts(math.ceil(count / max_rows), max_rows)
-        return sorted(set(cuts or ()))[:-1]
+        return sorted(set(cuts or [0]))
 
     def _split(self, name: str) -> None:
         cuts = F.lit(self._cuts).cast("array<bigint>")
-        batch = F.size(F.filter(cuts, lambda cut: cut < F.unix_micros("ingested_at")))
+        batch = cuts[F.size(F.filter(cuts, lambda cut: cut < F.unix_micros("ingested_at")))]
         writer = self._archives[name].withColumn("batch", batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("batch").parquet(f"{self._folder}/waiting/{name}")
         self._inbox(name).make_folder()

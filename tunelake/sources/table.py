@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, UPDATE or DELETE, so a change is an INSERT OVERWRITE of the partitions it
 touches. The new rows are staged beside the table first. That cuts their lineage from the files they
-replace, and lets the next run finish an overwrite that was interrupted.
+replace. An overwrite that was interrupted is finished before anything else is written to its partitions.
 
 One job at a time may rewrite a table, and not in partitions that a stream is appending to.
 """
@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 _PENDING = "pending"
 
 
+class Storage(NamedTuple):
+    """The catalog that lists the tables, and the file format of their rows."""
+
+    catalog: str = "spark_catalog"
+    format: str = "parquet"
+
+
 class Table:
     """The external table `namespace.name`, stored in a folder of that name under `folder`."""
 
@@ -46,15 +54,18 @@ class Table:
         columns: str,
         layout: Layout,
         options: Mapping[str, str] | None = None,
+        storage: Storage = Storage(),
     ):
         self.spark = spark
         self.name = name
         self.layout = layout
-        self.identifier = f"`{namespace}`.`{name}`"
+        self.identifier = f"`{storage.catalog}`.`{namespace}`.`{name}`"
         self.location = StoragePath(spark, f"{folder}/{name}")
         self._namespace = namespace
         self._folder = folder
+        self._storage = storage
         self._staging = StoragePath(spark, f"{folder}/_staging/{name}")
+        self._schema_file = StoragePath(spark, f"{folder}/_schemas/{name}.json")
         self._declared = StructType.fromDDL(columns)
         self._options = {"partitionOverwriteMode": "dynamic", **(options or {})}
         self._registered = False
@@ -62,13 +73,15 @@ class Table:
     def beside(self, suffix: str) -> Table:
         """A handle on a table of the same shape in the same namespace, named `<name>_<suffix>`."""
         name, columns = f"{self.name}_{suffix}", _ddl(self._declared.fields)
-        return Table(self.spark, self._namespace, name, self._folder, columns, self.layout, self._options)
+        shape = (columns, self.layout, self._options, self._storage)
+        return Table(self.spark, self._namespace, name, self._folder, *shape)
 
     def exists(self) -> bool:
-        """Whether the table was created. Files that the catalog doesn't know yet are registered."""
+        """Whether the table was created. Folders that the catalog doesn't know yet are registered, unopened."""
         if not self._registered and self.location.exists():
             if self.spark.catalog.tableExists(self.identifier):
-                self._add_columns(self._declared)
+                self._add_columns(StructType(self._stored_fields()))
+                self._note_schema()
             else:
                 self._register(self._stored_fields())
             if self.layout.partitioned_by:
@@ -86,10 +99,8 @@ class Table:
     def prepare(self) -> Table:
         """Create the table and finish any interrupted rewrite. Jobs that change stored rows start here."""
         self.create()
-        for staged in self._staging.children():
-            if (staged / _PENDING).exists():
-                self._overwrite_from(staged)
-                logger.warning("finished an interrupted rewrite; %s is no longer needed", staged)
+        for staged in self._pending():
+            self._finish(staged)
         return self
 
     def read(self, condition: Column | None = None) -> DataFrame:
@@ -113,10 +124,13 @@ class Table:
         specs = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return sorted("/".join(part.split("=")[1] for part in spec.split("/")) for (spec,) in specs)
 
+    def partitions_under(self, folders: Collection[str]) -> list[str]:
+        """The stored partitions whose first level is among the folders."""
+        return [partition for partition in self.partitions() if partition.split("/")[0] in folders]
+
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that rows belong in, with the number of rows for each."""
-        names = rows.withColumns(self.layout.values()).groupBy(self.layout.partition_name())
-        return dict(names.count().collect())
+        return dict(self._placed(rows).groupBy(self.layout.partition_name()).count().collect())
 
     def usage(self, partition: str) -> tuple[int, int]:
         """The number of files in a partition, and their bytes."""
@@ -131,11 +145,11 @@ class Table:
 
         Without `rebalance` each task writes its own files, which suits rows of one or two partitions.
         """
-        return self.create()._insert(rows, distribute=self._rebalanced if rebalance else lambda same: same)
+        return self._make_way(rows)._insert(rows, distribute=self._rebalanced if rebalance else lambda same: same)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the partitions that rows fall in, without staging: for rows that a retry can compute again."""
-        return self.create()._insert(rows, self._rebalanced, overwrite=True)
+        return self._make_way(rows)._insert(rows, self._rebalanced, overwrite=True)
 
     def merge(
         self, updates: DataFrame, keys: Sequence[str], combine: Combine = replace_matching, scope: Column | None = None
@@ -154,26 +168,38 @@ class Table:
             if not touched:
                 return 0
             stored = stored.where(self.layout.within(touched)).drop(*self.layout.names)
-            if matching(stored if scope is None else stored.where(scope), updates, keys).isEmpty():
+            in_scope = stored if scope is None else stored.where(scope)
+            if touched.keys().isdisjoint(self.partitions()) or matching(in_scope, updates, keys).isEmpty():
                 self.append(combine(nothing, updates, keys))
             else:
                 self.rewrite(combine(stored, updates, keys), touched)
         return sum(touched.values())
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, files: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        files: Mapping[str, int] | None = None,
+        append_to: Collection[str] = (),
     ) -> int:
         """Replace the named partitions, or the whole table, with rows, and return their number.
 
         The rows may be computed from the table itself. `files` fixes the number of files for each
-        partition, which Spark otherwise chooses.
+        partition, which Spark otherwise chooses. Rows that fall in the partitions `append_to` are added
+        to what is there, so rows can move into a large partition without it being rewritten.
         """
         self.prepare()
         staged = OwnFolder(self._staging)
         try:
-            replaced = self.partitions() if partitions is None else partitions
-            emptied = sorted(set(replaced) - self._stage(rows, f"{staged}/rows"))
-            (staged / "plan.json").write_text(json.dumps({"emptied": emptied, "schema": rows.schema.jsonValue()}))
+            replaced = set(self.partitions() if partitions is None else partitions)
+            filled = self._stage(rows, f"{staged}/rows")
+            plan = {
+                "partitions": sorted(replaced | filled),
+                "emptied": sorted(replaced - filled),
+                "appended": sorted(filled.intersection(append_to)),
+                "schema": rows.schema.jsonValue(),
+            }
+            (staged / "plan.json").write_text(json.dumps(plan))
         except Exception:
             staged.remove()
             raise
@@ -182,6 +208,23 @@ class Table:
         staged.remove()
         return written
 
+    def _pending(self) -> list[StoragePath]:
+        return [staged for staged in self._staging.children() if (staged / _PENDING).exists()]
+
+    def _finish(self, staged: StoragePath) -> None:
+        self._overwrite_from(staged, is_retry=True)
+        logger.warning("finished an interrupted rewrite; %s is no longer needed", staged)
+
+    def _make_way(self, rows: DataFrame) -> Table:
+        """Finish the interrupted rewrites of the rows' partitions, which would otherwise wipe them out later.
+
+        A rewrite of other partitions may still be running, and is left alone.
+        """
+        for staged in self.create()._pending():
+            if not self.partitions_of(rows).keys().isdisjoint(_plan(staged)["partitions"]):
+                self._finish(staged)
+        return self
+
     def _stage(self, rows: DataFrame, folder: str) -> set[str]:
         """Write rows to a folder, and return the partitions they belong in."""
         if not self.layout.partitioned_by:
@@ -191,11 +234,19 @@ class Table:
         rows.observe(seen, F.collect_set(F.struct(*self.layout.values().values())).alias("keys")).write.parquet(folder)
         return {"/".join(map(str, key)) for key in seen.get["keys"]}
 
-    def _overwrite_from(self, staged: StoragePath, files: Mapping[str, int] | None = None) -> int:
-        plan = json.loads((staged / "plan.json").read_text())
+    def _overwrite_from(
+        self, staged: StoragePath, files: Mapping[str, int] | None = None, is_retry: bool = False
+    ) -> int:
+        plan, written = _plan(staged), 0
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{staged}/rows")
+        if appended := plan["appended"]:
+            placed, is_added = self._placed(rows), self.layout.within(appended)
+            added, rows = (placed.where(side).drop(*self.layout.names) for side in (is_added, ~is_added))
+            if is_retry:
+                added = added.exceptAll(self.read_partitions(appended).select(*added.columns))
+            written += self._insert(added, self._rebalanced)
         distribute = partial(self._one_task_per_file, files=files) if files else self._rebalanced
-        written = self._insert(rows, distribute, overwrite=True)
+        written += self._insert(rows, distribute, overwrite=True)
         # A dynamic overwrite leaves a partition alone when it has no row for it.
         for partition in plan["emptied"]:
             spec = ", ".join(f"{name} = {_quoted(value)}" for name, value in self._spec(partition))
@@ -209,7 +260,7 @@ class Table:
     def _insert(self, rows: DataFrame, distribute: Callable[[DataFrame], DataFrame], overwrite: bool = False) -> int:
         """Write rows, and count them in the same pass."""
         fields = self._add_columns(rows.schema)
-        rows = distribute(rows.withColumns(self.layout.values()))
+        rows = distribute(self._placed(rows))
         if order := [*self.layout.names, *self.layout.sorted_by]:
             rows = rows.sortWithinPartitions(*order)
         written = Observation()
@@ -224,6 +275,12 @@ class Table:
             raise
         return written.get["rows"]
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns, for which a declared column that they lack is null."""
+        given = set(rows.columns)
+        absent = [f"NULL::{f.dataType.simpleString()} AS `{f.name}`" for f in self._declared if f.name not in given]
+        return (rows.selectExpr("*", *absent) if absent else rows).withColumns(self.layout.values())
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Split large partitions over many tasks, and give small ones a single file."""
         return rows.hint("rebalance", *self.layout.names)
@@ -249,28 +306,44 @@ class Table:
         return list(zip(self.layout.names, partition.split("/")))
 
     def _stored_fields(self) -> list[StructField]:
-        """The declared fields, followed by any others that the files hold."""
+        """The declared fields, followed by any others that were added."""
+        noted = self._schema_file.read_json()
+        stored = StructType.fromJson(noted) if noted else self._schema_of_files()
+        if not set(self.layout.names) <= set(stored.names) and stored.names:
+            raise ValueError(f"{self.location} is not partitioned by {self.layout.names}; adopt it under a new root")
+        known = {*self._declared.names, *self.layout.names}
+        return self._declared.fields + [field for field in stored if field.name not in known]
+
+    def _schema_of_files(self) -> StructType:
+        """Opens every file. That is needed only once, for a folder whose schema was never noted."""
         if self.location.usage()[1] == 0:
-            return self._declared.fields
-        files = self.spark.read.option("mergeSchema", "true").parquet(str(self.location))
-        return self._declared.fields + files.drop(*self._declared.names, *self.layout.names).schema.fields
+            return StructType()
+        return self.spark.read.option("mergeSchema", "true").load(str(self.location), self._storage.format).schema
+
+    def _note_schema(self) -> None:
+        """Keep the columns beside the table before any file has them, with those that other processes noted."""
+        noted = StructType.fromJson(self._schema_file.read_json() or {"fields": []})
+        if added := [field for field in self.spark.table(self.identifier).schema if field.name not in noted.names]:
+            self._schema_file.write_text(StructType(noted.fields + added).json())
 
     def _register(self, fields: Sequence[StructField]) -> None:
-        create_namespace(self.spark, self._namespace, self._folder)
+        create_namespace(self.spark, self._storage.catalog, self._namespace, self._folder)
         self.location.make_folder()
         options = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in self._options.items())
         partitions = ", ".join(f"{column.name} {column.type}" for column in self.layout.partitioned_by)
         partitioned_by = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_ddl(fields)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_ddl(fields)}) USING {self._storage.format} "
             f"OPTIONS ({options}) {partitioned_by} LOCATION {_quoted(str(self.location))}"
         )
+        self._note_schema()
 
     def _add_columns(self, schema: StructType) -> list[str]:
         """Widen the table to hold a schema and return its columns. Older files read null for new ones."""
         columns = self.spark.table(self.identifier).columns
         if added := [field for field in schema if field.name not in columns]:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({_ddl(added)})")
+            self._note_schema()
             columns = self.spark.table(self.identifier).columns
         return columns
 
@@ -280,9 +353,13 @@ def is_public(column: str) -> bool:
     return not column.startswith("_")
 
 
-def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
+def create_namespace(spark: SparkSession, catalog: str, name: str, folder: str) -> None:
     """Create a catalog namespace at a folder, unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION {_quoted(folder)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{catalog}`.`{name}` LOCATION {_quoted(folder)}")
+
+
+def _plan(staged: StoragePath) -> dict:
+    return json.loads((staged / "plan.json").read_text())
 
 
 def _ddl(fields: Sequence[StructField]) -> str:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.clock import TICK
+from tunelake.operators.deliveries import earliest_deliveries, extent_of
+from tunelake.operators.masks import masks_of, not_among
 from tunelake.plans.bronze import broken_rows, ingestion_stream, parse_messages, sound_rows
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import Lineage, mask_events, silver_job
+from tunelake.plans.stored_offsets import announce_deliveries
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.streaming.batches import EVERY_TEN_SECONDS, MicroBatch, start_stream
-from tunelake.streaming.redeliveries import new_messages
 from tunelake.topics import Topic
 
 
@@ -38,19 +40,23 @@ def start_silver(
 ) -> StreamingQuery:
     """Append each message's first delivery to silver, masked, in place of the scheduled load.
 
-    Batches are logged as runs of the silver job, which tells gold how far the table is complete.
+    The table itself says which messages were seen, whether this stream, an earlier attempt at the batch or
+    the scheduled load stored them. Batches are logged as runs of the silver job, which tells gold how far
+    the table is complete.
     """
     silver, log, job = lake.silver(topic).create(), RunLog(lake), silver_job(topic)
 
     def step(batch: MicroBatch, rows: DataFrame) -> None:
-        arrivals = new_messages(batch, rows)
+        messages = batch.cache(earliest_deliveries(rows))
+        extent = extent_of(messages)
 
         def append_and_log() -> None:
-            masked = batch.unwritten(silver, mask_events(arrivals.rows, salt))
-            written = silver.append(Lineage().stamp(masked, topic))
-            log.succeeded([Load(job, arrivals.start - TICK, arrivals.clock, written)])
+            stored = announce_deliveries(lake, topic, extent)
+            new = messages if stored is None else not_among(messages, masks_of(stored))
+            written = silver.append(Lineage().stamp(mask_events(new, salt), topic))
+            log.succeeded([Load(job, extent.first_arrival - TICK, extent.last_arrival, written)])
 
-        if arrivals.clock:
+        if extent.deliveries:
             batch.write(append_and_log)
 
     return start_stream(lake, f"silver_{topic.name}", deliveries, step, every)

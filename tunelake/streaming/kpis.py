@@ -4,26 +4,34 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import from_micros
+from tunelake.functions.clock import from_micros, instant, shifted
 from tunelake.functions.events import sketch_input, tidy_level
 from tunelake.functions.payloads import BROKEN, literal_value, text_fields
-from tunelake.operators.frames import local_rows
+from tunelake.operators.frames import local_rows, union_all
+from tunelake.operators.ranking import last_row
 from tunelake.sources.lakehouse import BY_WINDOW, Lakehouse
 from tunelake.sources.layout import Layout
 from tunelake.sources.table import Table
 from tunelake.streaming.batches import MicroBatch, start_stream
+from tunelake.streaming.state import State
 from tunelake.topics import Field
 
 EVERY_FIFTEEN_SECONDS = "15 seconds"
 WINDOW = timedelta(minutes=5)
 SLIDE = timedelta(seconds=30)
-ALLOWED_LATENESS = "1 minute"
+LATENESS = timedelta(minutes=1)
+ALLOWED_LATENESS = f"{LATENESS.seconds} seconds"
 
 _FIELDS = [Field(column, "string") for column in ("user_id", "song", "level", "duration")]
+_PANES = State(
+    "panes",
+    "pane timestamp, plays bigint, paid_plays bigint, timed_plays bigint, duration double, "
+    "listeners binary, songs binary",
+)
 
 
 def kpi_table(lake: Lakehouse) -> Table:
@@ -46,9 +54,41 @@ def gauge_table(lake: Lakehouse) -> Table:
 def listen_kpis(messages: DataFrame) -> DataFrame:
     """Plays, mean song length, paid share and estimated listeners and songs per sliding window.
 
-    Takes raw listen messages, as a stream or a batch. Fields are read one by one, so a bad value
-    spoils only itself, and every delivery counts. The paid share is of deliveries, in percent.
+    Takes a batch of raw listen messages. Fields are read one by one, so a bad value spoils only
+    itself, and every delivery counts. The paid share is of deliveries, in percent.
     """
+    return _windows(_panes(messages))
+
+
+def start_kpis(lake: Lakehouse, messages: DataFrame, every: str | None = EVERY_FIFTEEN_SECONDS) -> StreamingQuery:
+    """Publish the `listen_kpis` of the windows that each batch changes, and replace the gauges.
+
+    Spark drops a pane's state a minute after it ends, and the last copy goes once no open window holds
+    it. An empty batch changes nothing.
+    """
+    kpis, gauges = kpi_table(lake).create(), gauge_table(lake).create()
+
+    def step(batch: MicroBatch, changed: DataFrame) -> None:
+        panes = batch.cache(union_all([batch.recall(_PANES), changed.withColumn("is_new", F.lit(True))]))
+        starts = (F.when(side, F.col("pane")) for side in (F.col("is_new").isNull(), F.col("is_new")))
+        before, newest = panes.agg(*(F.unix_micros(F.max(start)) for start in starts)).first()
+        current = last_row(panes, ["pane"], ["is_new"])
+        # The next batch is still judged by the watermark from before this one.
+        needed = F.lit(True) if before is None else F.col("pane") >= instant(from_micros(before) - LATENESS - WINDOW)
+        batch.remember(_PANES, current.where(needed))
+
+        def publish() -> None:
+            kpis.merge(_windows(current, F.bool_or("is_new")), ["window_start"])
+            gauges.overwrite(_gauges(kpis, from_micros(newest)))
+
+        if newest is not None:
+            batch.write(publish)
+
+    return start_stream(lake, "listen_kpis", _panes(messages), step, every, output_mode="update")
+
+
+def _panes(messages: DataFrame) -> DataFrame:
+    """Sums and sketches per slide. A delivery is added once, not to each of the windows that hold it."""
     parsed = messages.select("ingested_at", text_fields(_FIELDS).alias("text"))
     complete = parsed.withColumn("text", F.when(F.col(f"text.{BROKEN}").isNull(), F.col("text")))
     plays = complete.select("ingested_at", "text.*").select(
@@ -58,36 +98,37 @@ def listen_kpis(messages: DataFrame) -> DataFrame:
         (tidy_level() == "paid").alias("is_paid"),
         literal_value(F.col("duration"), "double").alias("duration"),
     )
-    windows = (
+    panes = (
         plays.withWatermark("ingested_at", ALLOWED_LATENESS)
-        .groupBy(F.window("ingested_at", f"{WINDOW.seconds} seconds", f"{SLIDE.seconds} seconds"))
+        .groupBy(F.window("ingested_at", f"{SLIDE.seconds} seconds"))
         .agg(
             F.count("*").alias("plays"),
-            F.avg("duration").alias("avg_duration"),
-            (100 * F.count_if("is_paid") / F.count("*")).alias("paid_users_ratio"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("listener")).alias("active_users"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("song")).alias("total_songs"),
+            F.count_if("is_paid").alias("paid_plays"),
+            F.count("duration").alias("timed_plays"),
+            F.sum("duration").alias("duration"),
+            F.hll_sketch_agg("listener").alias("listeners"),
+            F.hll_sketch_agg("song").alias("songs"),
         )
     )
-    bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
-    return windows.select(*bounds, *windows.columns[1:])
-
+    return panes.select(F.col("window.start").alias("pane"), *panes.columns[1:])
 
-def start_kpis(lake: Lakehouse, messages: DataFrame, every: str | None = EVERY_FIFTEEN_SECONDS) -> StreamingQuery:
-    """Publish the windows that each batch changes, and replace the gauges.
 
-    Spark drops a window's state a minute after it ends. An empty batch changes nothing.
-    """
-    kpis, gauges = kpi_table(lake).create(), gauge_table(lake).create()
-
-    def step(batch: MicroBatch, windows: DataFrame) -> None:
-        changed = batch.cache(windows)
-        (newest,) = changed.agg(F.unix_micros(F.max("window_start"))).first()
-        if newest is not None:
-            kpis.merge(changed, ["window_start"])
-            gauges.overwrite(_gauges(kpis, from_micros(newest)))
-
-    return start_stream(lake, "listen_kpis", listen_kpis(messages), step, every, output_mode="update")
+def _windows(panes: DataFrame, having: Column | None = None) -> DataFrame:
+    """The figures of every window that holds one of the panes, or of those for which an aggregate is true."""
+    start = F.explode(F.array(*(shifted("pane", -slides * SLIDE) for slides in range(WINDOW // SLIDE))))
+    windows = (
+        panes.withColumn("window_start", start)
+        .groupBy("window_start", shifted("window_start", WINDOW).alias("window_end"))
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.try_divide(F.sum("duration"), F.sum("timed_plays")).alias("avg_duration"),
+            (100 * F.sum("paid_plays") / F.sum("plays")).alias("paid_users_ratio"),
+            F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("active_users"),
+            F.hll_sketch_estimate(F.hll_union_agg("songs")).alias("total_songs"),
+            (F.lit(True) if having is None else having).alias("is_wanted"),
+        )
+    )
+    return windows.where("is_wanted").drop("is_wanted")
 
 
 def _gauges(kpis: Table, newest: datetime) -> DataFrame:

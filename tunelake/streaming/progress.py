@@ -31,8 +31,7 @@ _COLUMNS = (
     "query_name string, batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint, "
     "messages_per_minute double, offsets_behind bigint, state_rows bigint"
 )
-_CLOCK = "stream_clock"
-_DRAIN_SECONDS = 120
+_OFFSETS = "stream_offsets"
 
 
 def progress_table(lake: Lakehouse) -> Table:
@@ -46,26 +45,35 @@ def kafka_lag(progress: StreamingQueryProgress) -> int | None:
     return max((int(float(lag)) for lag in reported if lag is not None), default=None)
 
 
-def with_clock(messages: DataFrame) -> DataFrame:
-    """Make a stream report the last `ingested_at` of each batch, for `archive_lag`."""
-    return messages.observe(_CLOCK, F.unix_micros(F.max("ingested_at")).alias("micros"))
+class ArchiveLag:
+    """The same measure as `kafka_lag` for the replay of one topic, against the end of its archive.
 
+    The archive is read once, for one row per broker partition. The stream then reports its own offsets.
+    """
 
-def archive_lag(archive: DataFrame) -> Lag:
-    """The same measure as `kafka_lag` for the replay of one topic, against the end of its archive."""
+    def __init__(self, archive: DataFrame):
+        bounds = archive.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset")).collect()
+        self._positions = {partition: first - 1 for partition, first, _ in bounds}
+        self._ends = {partition: last for partition, _, last in bounds}
 
-    def lag(progress: StreamingQueryProgress) -> int | None:
-        consumed = F.unix_micros("ingested_at") <= progress.observedMetrics[_CLOCK].micros
-        position = F.coalesce(F.max(F.when(consumed, F.col("kafka_offset"))), F.min("kafka_offset") - 1)
-        behind = archive.groupBy("kafka_partition").agg((F.max("kafka_offset") - position).alias("offsets"))
-        return behind.agg(F.max("offsets")).first()[0]
+    def watch(self, messages: DataFrame) -> DataFrame:
+        """Make a stream report the highest offset of each partition in each batch."""
+        highest = (F.max(F.when(F.col("kafka_partition") == each, F.col("kafka_offset"))) for each in self._ends)
+        return messages.observe(_OFFSETS, F.array(*highest).cast("array<bigint>").alias("highest"))
 
-    return lag
+    def __call__(self, progress: StreamingQueryProgress) -> int | None:
+        for partition, offset in zip(self._ends, progress.observedMetrics[_OFFSETS].highest, strict=True):
+            if offset is not None:
+                self._positions[partition] = max(self._positions[partition], offset)
+        return max((end - self._positions[partition] for partition, end in self._ends.items()), default=None)
 
 
 @contextmanager
 def recording_progress(lake: Lakehouse, lag: Lag = kafka_lag) -> Iterator[None]:
-    """Record each batch with input of the lakehouse's streams that start in the `with` block."""
+    """Record each batch with input of the lakehouse's streams that start in the `with` block.
+
+    The block ends only when every batch of its ended streams is in the table, and raises if one isn't.
+    """
     recorder = _Recorder(lake, lag)
     lake.spark.streams.addListener(recorder)
     try:
@@ -82,6 +90,7 @@ class _Recorder(StreamingQueryListener):
         self._lag = lag
         self._running = set()
         self._changed = threading.Condition()
+        self._first_error: Exception | None = None
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if (event.name or "").startswith(self._lake.prefix):
@@ -94,8 +103,9 @@ class _Recorder(StreamingQueryListener):
             return
         try:
             self._table.append(local_rows(self._lake.spark, [self._row(progress)], _COLUMNS))
-        except Exception:
+        except Exception as error:
             logger.exception("could not record batch %s of %s", progress.batchId, progress.name)
+            self._first_error = self._first_error or error
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         with self._changed:
@@ -104,8 +114,11 @@ class _Recorder(StreamingQueryListener):
 
     def drain(self) -> None:
         """Wait for events still on their way; a query's end is reported after its last batch."""
+        active = {query.runId for query in self._lake.spark.streams.active}
         with self._changed:
-            self._changed.wait_for(lambda: not self._running, _DRAIN_SECONDS)
+            self._changed.wait_for(lambda: active.issuperset(map(str, self._running)))
+        if self._first_error:
+            raise self._first_error
 
     def _row(self, progress: StreamingQueryProgress) -> tuple:
         return (
