@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import SALT, at, deliveries, values
 from tests.comparing import assert_same_table, fetch, run_sql
 from tunelake.functions.clock import instant
-from tunelake.models.propensity import churn_scores
+from tunelake.models.propensity import churn_scores, upgrade_scores
 from tunelake.models.recommendations import PRIOR_PLAYS, recommend_songs
 from tunelake.models.segments import listener_segments
 from tunelake.models.traffic import forecast_traffic
@@ -58,9 +58,11 @@ def test_without_history_scores_are_the_base_rate(spark):
     "predict",
     [
         lambda views: churn_scores(views, CUT, SALT).select("user_pseudo_id", "churn_score"),
+        lambda views: upgrade_scores(views, CUT, SALT).select("user_pseudo_id", "upgrade_score"),
+        lambda views: recommend_songs(views, CUT, SALT).selectExpr("user_pseudo_id || song_id AS pick", "score"),
         lambda views: forecast_traffic(views, CUT).select("hour_start", "forecast_views"),
     ],
-    ids=["churn", "traffic"],
+    ids=["churn", "upgrade", "recommendations", "traffic"],
 )
 def test_events_from_the_cut_on_change_no_prediction(spark, archives, predict):
     events = latest_deliveries(read_table(spark, archives["sf0.01"], PAGE_VIEWS.name))

@@ -42,6 +42,21 @@ def test_sliced_scans_equal_one_window_per_key(spark, slice_length):
     assert values(sliced) == values(rows.withColumns(windows))
 
 
+def test_even_slices_split_a_user_with_a_third_of_the_rows_and_a_stuck_clock(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 500) AS user_id",
+        "timestamp_micros(1234567) AS ingested_at",
+        "if(id % 3 = 0, 5, nullif(id % 7, 0)) AS ts",
+        "id AS kafka_offset",
+    )
+    order = rows.columns[1:]
+    slices = timeline.even_slices(rows, ["user_id"], order)
+    assert rows.groupBy("user_id", slices).count().agg(F.max("count")).first()[0] < 0.04 * 30_000
+    sliced = timeline.along_timeline(rows, ["user_id"], order, slices, place=timeline.running_sum(F.lit(1)))
+    plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+    assert values(sliced) == values(plain)
+
+
 def test_ranks_run_without_gaps_in_byte_order(spark):
     rows = local_rows(spark, [(1, "b"), (1, ""), (5, "z"), (1, "🎵"), (1, "～"), (1, "ba")], "plays int, name string")
     ranked = timeline.with_rank(rows, [], "plays", "name", "place")
@@ -51,7 +66,7 @@ def test_ranks_run_without_gaps_in_byte_order(spark):
 def test_range_totals_equal_a_range_join(spark):
     dice = random.Random(2)
     events = [(dice.choice([1, 1, 2]), 6 * dice.randrange(20), dice.choice([None, -1, 5])) for _ in range(80)]
-    probes = [(key, hour) for key in (1, 2, 3) for hour in range(0, 130, 12)]
+    probes = [(key, hour) for key in (1, 2, 3) for hour in (0, *range(0, 130, 12))]
     totals = range_totals(
         local_rows(spark, ((key, hour, at(60 * hour)) for key, hour in probes), "key int, hour int, at timestamp"),
         local_rows(spark, ((key, at(60 * hour), n) for key, hour, n in events), "key int, at timestamp, n bigint"),
@@ -130,11 +145,11 @@ def test_page_rank_equals_the_matrix_iteration(spark):
     assert [score for _, score in values(ranked)] == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("max_states_to_solve", [0, 500], ids=["iterated", "solved"])
-def test_hitting_chances(spark, max_states_to_solve):
+@pytest.mark.parametrize("steps_per_round", [1, 4])
+def test_hitting_chances(spark, steps_per_round):
     edges = [("a", "a", 9), ("a", "b", 1), ("a", None, 1), ("b", "goal", 1), ("b", "c", 3), ("c", None, 1)]
     chain = local_rows(spark, [*edges, ("goal", None, 1)], "source string, target string, weight bigint")
-    chances = dict(values(hitting_chances(chain, "goal", max_states_to_solve)))
+    chances = dict(values(hitting_chances(chain, "goal", steps_per_round=steps_per_round)))
     assert chances == {"a": pytest.approx(0.125), "b": pytest.approx(0.25), "c": 0, "goal": 1}
 
 

@@ -23,7 +23,7 @@ from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import latest_deliveries
 from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import top_k
-from tunelake.operators.skew import with_group_value
+from tunelake.operators.skew import look_up, with_group_value
 from tunelake.operators.timeline import with_rank
 from tunelake.session import Iterations, materialize
 
@@ -47,7 +47,8 @@ def recommend_songs(
     # A chart is read as far as the songs heard in it plus the picks, which holds enough unheard ones.
     depth = F.col("heard") + picks
     by_artist = _with_places(tastes, depth, "artist_place").join(charts, ["artist", "artist_place"])
-    overall = _with_places(users, depth, "place").join(charts, "place").withColumn("plays", F.lit(0))
+    overall = look_up(_with_places(users, depth, "place"), charts.drop("artist"), "place")
+    overall = overall.where(present("song_id")).withColumn("plays", F.lit(0))
     everyone = prior_plays / max(storage.metrics["listeners"], 1)
     weight = F.col("listeners") * (F.col("plays") / F.col("artist_listeners") + everyone)
     candidates = (

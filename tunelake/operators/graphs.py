@@ -1,22 +1,18 @@
 """Iterative graph calculations. Edges have the columns `source` and `target`.
 
-Every step is stored in the shared folder, so a lost executor costs one step and plans stay short.
+Progress is stored in the shared folder, so a lost executor costs a few steps at most and plans stay short.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.events import total
-from tunelake.operators.frames import local_rows, union_all
+from tunelake.operators.frames import union_all
 from tunelake.operators.skew import with_group_value
 from tunelake.session import Iterations, materialize
 
-# A dense system of this many unknowns takes 2 MB.
-MAX_STATES_TO_SOLVE = 500
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to the least node of its `component`. The least nodes have no row themselves.
@@ -97,52 +93,35 @@ def _shares(edges: DataFrame) -> DataFrame:
     return materialize(weighted.select("source", "target", share), "shares")
 
 
-def hitting_chances(edges: DataFrame, goal: str, max_states_to_solve: int = MAX_STATES_TO_SOLVE) -> DataFrame:
+def hitting_chances(edges: DataFrame, goal: str, tolerance: float = 1e-10, steps_per_round: int = 4) -> DataFrame:
     """The `chance` that a random walk from each `source` reaches the goal before it ends.
 
     States are text, edges have a `weight`, and a null target ends the walk. Every target must be a
-    source, and every state must lead to an end. A chain with few states is solved directly; a
-    larger one is iterated on the cluster.
+    source, and every state must lead to an end.
+
+    All walks are lengthened a few steps per round. Of those that a round decides, some share reaches the
+    goal. Later rounds only average these shares over states, so the lowest and highest bound the fate of
+    the walks still `undecided`. They close in on each other long before those walks have run out.
     """
-    states = sorted(row.source for row in edges.select("source").distinct().take(max_states_to_solve + 1))
-    if len(states) > max_states_to_solve:
-        return _iterate_chances(edges, goal)
-    chances = _solve_chances(states, edges.groupBy("source", "target").sum("weight").collect(), goal)
-    return local_rows(edges.sparkSession, zip(states, chances.tolist()), "source string, chance double")
-
-
-def _solve_chances(states: list[str], edges: list[tuple], goal: str) -> np.ndarray:
-    index = {state: position for position, state in enumerate([*states, None])}
-    weights = np.zeros((len(states), len(index)))
-    for source, target, weight in edges:
-        weights[index[source], index[target]] = weight
-    is_goal = np.array([state == goal for state in states], dtype=bool)
-    moves = (weights / weights.sum(axis=1, keepdims=True))[:, :-1]
-    moves[is_goal] = 0
-
-    # Solving only for the states that can reach the goal leaves the others at exactly 0.
-    reaching = is_goal
-    while (wider := reaching | moves[:, reaching].any(axis=1)).sum() > reaching.sum():
-        reaching = wider
-    chances = np.zeros(len(states))
-    chances[reaching] = np.linalg.solve(np.eye(reaching.sum()) - moves[np.ix_(reaching, reaching)], is_goal[reaching])
-    return np.where(is_goal, 1.0, chances.clip(0, 1))
-
-
-def _iterate_chances(edges: DataFrame, goal: str, tolerance: float = 1e-10) -> DataFrame:
-    """Lengthen all walks step by step. The share still `undecided` bounds the error."""
     # Staying in a state changes no outcome, and leaving such edges out makes walks end much sooner.
     shares = _shares(edges.where(~F.col("source").eqNullSafe(F.col("target"))))
     iterations, is_goal = Iterations(edges.sparkSession, "chances"), F.col("source") == goal
+    chance, undecided = F.col("chance"), F.col("undecided")
+    outcomes = (
+        F.when(is_goal, 1.0).otherwise(total(F.col("share") * chance)).alias("chance"),
+        F.when(is_goal, 0.0).otherwise(total(F.col("share") * undecided)).alias("undecided"),
+    )
+    decided = F.col("undecided_before") - undecided
+    won = F.when(decided > 0, F.least(F.greatest(chance - F.col("chance_before"), F.lit(0)) / decided, F.lit(1)))
+
     walks = shares.select("source", is_goal.cast("double"), (~is_goal).cast("double")).distinct()
-    while iterations.metrics.get("undecided", 1) > tolerance:
-        longer = (
-            shares.join(walks.toDF("target", "chance", "undecided"), "target", "left")
-            .groupBy("source")
-            .agg(
-                F.when(is_goal, 1.0).otherwise(total(F.col("share") * F.col("chance"))).alias("chance"),
-                F.when(is_goal, 0.0).otherwise(total(F.col("share") * F.col("undecided"))).alias("undecided"),
-            )
-        )
-        walks = iterations.store(longer, undecided=F.max("undecided"))
-    return walks.select("source", F.least("chance", F.lit(1.0)).alias("chance"))
+    while True:
+        before = walks.toDF("source", "chance_before", "undecided_before")
+        for _ in range(steps_per_round):
+            onwards = shares.join(walks.toDF("target", "chance", "undecided"), "target", "left")
+            walks = onwards.groupBy("source").agg(*outcomes)
+        stored = iterations.store(walks.join(before, "source"), rest=F.max(undecided), low=F.min(won), high=F.max(won))
+        walks = stored.select("source", chance, undecided)
+        rest, low, high = (iterations.metrics[name] or 0.0 for name in ("rest", "low", "high"))
+        if rest * (high - low) <= tolerance:
+            return walks.select("source", F.least(chance + undecided * low, F.lit(1.0)).alias("chance"))

@@ -7,14 +7,16 @@ two running sums, so the work stays linear.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY, shifted, window_start
+from tunelake.functions.clock import HOUR, shifted, window_start
 from tunelake.operators.frames import union_all
+from tunelake.operators.skew import salt_of
 from tunelake.operators.timeline import along_timeline, next_value, running_sum
 
 
@@ -31,8 +33,8 @@ def range_totals(
     A range is given by its distances from the probe's time, start included and end excluded. It
     adds a column `<measure>_<range>` per measure, and `first_<range>`, the time of its first event.
 
-    Probes must be distinct rows, keys and times non-null, and measures integers or decimals, so
-    that subtracting them is exact.
+    Keys and times must be non-null, and measures integers or decimals, so that subtracting them is
+    exact. Events and probes are both reduced to one row per key and instant before they are sorted.
     """
     instants = (
         events.groupBy(*keys, F.col(time).alias("_at"))
@@ -46,19 +48,37 @@ def range_totals(
             for is_end, by in ((False, start), (True, end))
         )
     )
-    ends = probes.select(*keys, F.struct("*").alias("_probe"), F.inline(range_ends))
+    salted = probes.withColumn("_salt", salt_of(*probes.columns))
+    asked = salted.groupBy(*keys, time).agg(F.collect_set("_salt").alias("_salts"))
+    ends = asked.select(*keys, F.col(time).alias("_probed"), "_salts", F.inline(range_ends))
     # The end of a range has no `_event_at`, so it sorts before the events of the same instant.
     swept = along_timeline(
         union_all([instants, ends]),
         keys,
         ["_at", "_event_at"],
-        window_start("_at", DAY),
+        window_start("_at", HOUR),
         _next_event=next_value("_event_at"),
         **{measure: running_sum(measure) for measure in measures},
     )
     totals = [column for name in ranges for column in _range_columns(name, measures)]
-    by_probe = swept.where(F.col("_probe").isNotNull()).groupBy("_probe").agg(*totals)
-    return by_probe.select("_probe.*", *by_probe.columns[1:])
+    by_instant = swept.where(F.col("_probed").isNotNull()).groupBy(*keys, F.col("_probed").alias(time))
+    answers = by_instant.agg(*totals, F.any_value("_salts").alias("_salt")).withColumn("_salt", F.explode("_salt"))
+    return salted.join(answers, [*keys, time, "_salt"]).drop("_salt")
+
+
+def unit_of(value: Column) -> Column:
+    """A power of two in which a double has at most ten whole digits; 1 for all ordinary values.
+
+    Doubles of one unit add up exactly as decimals. An infinity or NaN is its own unit.
+    """
+    exponent = F.greatest(32 * F.floor(F.log2(F.abs(value)) / 32), F.lit(-1074))
+    unit = F.when(F.abs(value) < math.inf, F.pow(2, exponent)).otherwise(value)
+    return F.when(value != 0, unit).otherwise(1.0)
+
+
+def in_units(value: Column) -> Column:
+    """A double as a decimal multiple of its `unit_of`, to its full precision."""
+    return F.when(F.abs(value) >= math.inf, 1.0).otherwise(value / unit_of(value)).cast("decimal(27, 16)")
 
 
 def _range_columns(name: str, measures: Sequence[str]) -> list[Column]:

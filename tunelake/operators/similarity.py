@@ -6,23 +6,24 @@ expensive, since a self-join would pair all of their owners in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.ranking import first_row
-from tunelake.operators.skew import spread, with_group_value
-from tunelake.session import Iterations, materialize
+from tunelake.operators.frames import union_all
+from tunelake.operators.ranking import top_k
+from tunelake.operators.skew import look_up, spread, with_group_value
+from tunelake.session import materialize
 
 TILE_OWNERS = 256
 CHUNK_MEMBERS = 4096
+TREES = 155
 
 # A ring of min-hashes serves as many trees as it has hashes. Each tree takes those at these distances
 # from its own position; no two pairs are equally far apart, so two trees share one hash at most.
 _RING_HASHES = 31
 _TREE_STEPS = (0, 1, 3, 8, 12)
-_OWNERS_PER_SHARD = 100_000
+# The neighbours that each owner keeps, and follows to theirs.
+_FOLLOWED = 6
 
 
 def overlapping_pairs(memberships: DataFrame, tile_owners: int = TILE_OWNERS) -> DataFrame:
@@ -40,7 +41,7 @@ def overlapping_pairs(memberships: DataFrame, tile_owners: int = TILE_OWNERS) ->
     busiest = F.max(F.struct("crowd", "member")).alias("busiest")
     owners = materialize(crowded.groupBy("owner").agg(F.count("*").alias("size"), busiest), "owners")
     is_searched = (F.col("crowd") > 1) & (F.col("member") != F.col("busiest.member"))
-    pairs = _meetings(crowded.join(owners, "owner").where(is_searched), tile_owners).groupBy("a", "b").count()
+    pairs = _meetings(look_up(crowded, owners, "owner").where(is_searched), tile_owners).groupBy("a", "b").count()
 
     # Of the two members left out, only the less crowded one can be held by both owners.
     a_first = F.col("a.busiest") <= F.col("b.busiest")
@@ -67,57 +68,73 @@ def _meetings(rows: DataFrame, tile_owners: int) -> DataFrame:
     return spread(left, *tile).join(right, tile).where(F.col("a.owner") < F.col("b.owner"))
 
 
-def nearest_neighbours(memberships: DataFrame, min_size: int, chunk_members: int = CHUNK_MEMBERS) -> DataFrame:
+def nearest_neighbours(
+    memberships: DataFrame, min_size: int, chunk_members: int = CHUNK_MEMBERS, trees: int = TREES, rounds: int = 1
+) -> DataFrame:
     """For each owner of at least `min_size` members, a very similar other such owner.
 
     The result has `owner`, `size`, `other` and their exact `jaccard`; the last two are null if no
-    neighbour was found. The search is an LSH forest (Bawa et al., 2005), and approximate: each tree
-    sorts the owners by a few min-hashes, and only owners that end up side by side are compared.
-    Large sets are held in chunks of bounded size.
+    neighbour was found. The search is approximate, and its work per owner is the same at every size. It
+    starts with an LSH forest (Bawa et al., 2005): each of the `trees` sorts the owners by a few min-hashes,
+    and those that end up side by side are compared. In each of the `rounds`, an owner then meets its best
+    neighbours' best neighbours (Dong et al., 2011). Large sets are held in chunks of bounded size.
     """
     distinct = materialize(memberships.select("owner", "member").distinct(), "members")
-    counting = Iterations(memberships.sparkSession, "owners")
     sizes = distinct.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sizes = counting.store(sizes, owners=F.count("*"))
+    sizes = materialize(sizes, "owners")
 
     eligible = distinct.join(sizes, "owner")
     chunk = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / chunk_members))
     chunks = eligible.groupBy("owner", "size", chunk.alias("chunk"))
     chunks = materialize(chunks.agg(F.collect_list("member").alias("members")).drop("chunk"), "sets")
 
+    def best(*scored: DataFrame) -> DataFrame:
+        ranked = top_k(union_all(scored), ["owner"], [F.desc("jaccard"), "other"], _FOLLOWED, "place")
+        return materialize(ranked, "neighbours")
+
+    known = best(_compare(_side_by_side(eligible, trees), chunks))
+    for _ in range(rounds):
+        links = known.select("owner", "other")
+        reached = links.toDF("owner", "via").join(links.toDF("via", "other"), "via")
+        met = _compare(reached, chunks).join(links, ["owner", "other"], "left_anti")
+        known = best(known.drop("place"), met)
+    return sizes.join(known.where("place = 1").drop("place"), "owner", "left")
+
+
+def _compare(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The exact `jaccard` of the pairs that overlap, in both directions. Each pair is worked out once."""
+    ordered = pairs.select(F.least("owner", "other"), F.greatest("owner", "other")).toDF("owner", "other")
     overlaps = (
-        _side_by_side(eligible, counting.metrics["owners"])
+        ordered.where(F.col("owner") != F.col("other"))
+        .distinct()
         .join(chunks, "owner")
         .join(chunks.toDF("other", "other_size", "other_members"), "other")
         .groupBy("owner", "other", "size", "other_size")
         .agg(F.sum(F.size(F.array_intersect("members", "other_members"))).alias("shared"))
     )
-    scored = overlaps.where(F.col("shared") > 0).select(
+    return overlaps.where(F.col("shared") > 0).select(
         _both_ways("owner", "other"), _jaccard(F.col("shared"), "size", "other_size")
     )
-    return sizes.join(first_row(scored, ["owner"], [-F.col("jaccard"), "other"]), "owner", "left")
 
 
-def _side_by_side(memberships: DataFrame, owners: int) -> DataFrame:
-    """Distinct pairs of owners that follow each other in some tree, and share its first min-hash."""
-    # Among more owners a close pair must agree on more hashes to be adjacent, which takes more trees.
-    trees = math.ceil(3 * max(owners, 300) ** 0.45)
+def _side_by_side(memberships: DataFrame, trees: int) -> DataFrame:
+    """Pairs of owners that follow each other in some tree, and share its first two min-hashes."""
     min_hashes = (F.min(F.hash("member", "ring", F.lit(position))) for position in range(_RING_HASHES))
     rings = (
         spread(memberships, "owner", F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / CHUNK_MEMBERS)))
-        .withColumn("ring", F.explode(F.sequence(F.lit(0), F.lit(trees), F.lit(_RING_HASHES))))
+        .withColumn("ring", F.explode(F.sequence(F.lit(0), F.lit(trees - 1), F.lit(_RING_HASHES))))
         .groupBy("owner", "ring")
         .agg(F.array(*min_hashes).alias("hashes"))
     )
     names = [f"h{depth}" for depth in range(len(_TREE_STEPS))]
-    signatures = rings.withColumn("tree", F.explode(F.sequence("ring", F.col("ring") + _RING_HASHES - 1))).withColumns(
+    own_trees = F.sequence("ring", F.least(F.col("ring") + _RING_HASHES, F.lit(trees)) - 1)
+    signatures = rings.withColumn("tree", F.explode(own_trees)).withColumns(
         {name: F.col("hashes")[(F.col("tree") + step) % _RING_HASHES] for name, step in zip(names, _TREE_STEPS)}
     )
-    # The owners under a popular first hash are spread by the second, which keeps close ones together.
-    shard = F.pmod("h1", F.lit(owners // _OWNERS_PER_SHARD + 1))
-    following = F.lead("owner").over(Window.partitionBy("tree", "h0", shard).orderBy(*names[1:], "owner"))
-    adjacent = signatures.select("owner", following.alias("other")).where(F.col("other").isNotNull())
-    return adjacent.select(F.least("owner", "other"), F.greatest("owner", "other")).toDF("owner", "other").distinct()
+    # Two hashes make a bucket, so that one popular member can't fill it.
+    bucket = Window.partitionBy("tree", *names[:2]).orderBy(*names[2:], "owner")
+    adjacent = signatures.select("owner", F.lead("owner").over(bucket).alias("other"))
+    return adjacent.where(F.col("other").isNotNull())
 
 
 def _both_ways(one: str, another: str) -> Column:

@@ -47,13 +47,18 @@ def with_group_value(
     The aggregate is applied twice, so it must be one like `sum`, `min` or `max`. A group is
     repeated only for the salts that it has, which leaves small groups cheap.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    salted = rows.withColumn("_salt", salt_of(*spread_by))
     salted_key = [*keys, "_salt"]
     parts = salted.groupBy(*salted_key).agg(aggregate(value).alias(name))
     whole = parts.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
     return salted.join(whole, salted_key).drop("_salt")
 
 
+def salt_of(*columns: Column | str) -> Column:
+    """One of `SALTS` numbers, by which a join on a busy key spreads the rows that differ in these columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply. Left to itself, Spark sizes tasks by their input."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,12 +13,17 @@ The result equals that of the plain window.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_MIN_SLICES = 64
+_SAMPLES_PER_SLICE = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 class _Frames(NamedTuple):
     """Window frames around a row. Later rows are reached by a reversed sort, which is linear."""
@@ -73,6 +78,29 @@ def along_timeline(
     )
 
 
+def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Slices that split a busy key even where its rows tie in all but the last column of the order.
+
+    They are cut at quantiles of a sample of `rows`, which need only resemble the rows to be sliced. There
+    are a few per shuffle partition, and only their borders are collected. Most keys stay in one slice.
+    """
+    slices = max(_MIN_SLICES, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    key = F.xxhash64(*keys)
+    place = F.struct(key.alias("_key"), *order)
+    sample = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1)), seed=0)
+    quantiles = F.filter(F.sort_array(F.collect_list(place)), lambda _, index: index % _SAMPLES_PER_SLICE == 0)
+    found = sample.agg(quantiles.alias("borders"))
+    (listed,) = found.select(F.to_json("borders", _EXACT_TIMES)).first()
+    borders = F.sort_array(F.from_json(F.lit(listed), found.schema[0].dataType, _EXACT_TIMES))
+
+    def search(below: Column, step: Column) -> Column:
+        return F.when(F.get(borders, below + step - 1) < place, below + step).otherwise(below)
+
+    steps = F.lit([1 << power for power in range(slices.bit_length(), -1, -1)])
+    is_cut = key.isin(sorted({border["_key"] for border in json.loads(listed)}))
+    return F.coalesce(F.when(is_cut, F.aggregate(steps, F.lit(0), search)), F.lit(0))
+
+
 def running_sum(value: Column | str) -> Scan:
     """The sum up to and including the row. Nulls add nothing."""
     return Scan(

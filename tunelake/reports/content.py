@@ -107,7 +107,7 @@ def spelling_variants(listens: DataFrame) -> DataFrame:
 
 def skip_rates(listens: DataFrame) -> DataFrame:
     """How often each song is left before its middle, judged by when the session's next song starts."""
-    events = along_sessions(session_events(listens, song_id(), "duration"), after=next_row("ts"))
+    events = along_sessions(session_events(listens, song_id(), "duration"), listens, after=next_row("ts"))
     judged = events.where(present("after", "song_id") & has_playable_duration())
     gap_ms, length_ms = F.col("after.ts").cast("double") - F.col("ts"), 1000 * F.col("duration")
     skips = F.count_if(gap_ms < length_ms / 2)
@@ -162,7 +162,7 @@ def similar_listeners(listens: DataFrame, salt: str, min_songs: int = 10) -> Dat
 def song_flow_rank(listens: DataFrame, steps: int = 10) -> DataFrame:
     """PageRank of songs over the moves from one song to another within sessions."""
     events = session_events(listens, song_id()).where(present("song_id"))
-    moves = along_sessions(events, before=previous_row("song_id")).select("before.song_id", "song_id")
+    moves = along_sessions(events, listens, before=previous_row("song_id")).select("before.song_id", "song_id")
     # A session's first song comes from no source, so every song is a target here.
     flows = moves.toDF("source", "target").groupBy("source", "target").agg(F.count("*").alias("weight"))
     flows = materialize(flows, "song-moves")

@@ -20,6 +20,7 @@ from tunelake.operators.deliveries import (
 )
 from tunelake.operators.frames import union_labelled
 from tunelake.operators.ranking import first_row
+from tunelake.operators.skew import salt_of
 from tunelake.operators.timeline import along_timeline, max_before
 from tunelake.topics import TOPICS, Topic
 
@@ -141,8 +142,10 @@ def late_events(bronze: Mapping[str, DataFrame], allowances: Sequence[int] = LAT
     A message is measured against the greatest `ts` of all earlier batches, as Spark's watermark is.
     """
     messages = _first_arrivals(bronze).where(present("ts"))
+    # Neighbouring offsets share a salt, so only a backlog's batch has many.
+    messages = messages.withColumn("salt", salt_of(F.shiftright("kafka_offset", _OFFSET_SLICE_BITS)))
     batches = along_timeline(
-        messages.groupBy("topic", "ingested_at").agg(F.max("ts").alias("newest")),
+        messages.groupBy("topic", "ingested_at").agg(F.max("ts").alias("newest"), F.collect_set("salt").alias("salt")),
         ["topic"],
         ["ingested_at"],
         window_start("ingested_at", DAY),
@@ -157,7 +160,7 @@ def late_events(bronze: Mapping[str, DataFrame], allowances: Sequence[int] = LAT
         for seconds in allowances
     )
     return (
-        messages.join(batches, ["topic", "ingested_at"], "left")
+        messages.join(batches.withColumn("salt", F.explode("salt")), ["topic", "ingested_at", "salt"], "left")
         .groupBy("topic", utc_day("ingested_at").alias("day"))
         .agg(F.array(*tallies).alias("tallies"))
         .select("topic", "day", F.inline("tallies"))

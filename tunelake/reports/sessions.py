@@ -18,6 +18,7 @@ from tunelake.operators.skew import with_group_value
 from tunelake.operators.timeline import (
     Scan,
     along_timeline,
+    even_slices,
     next_row,
     next_value,
     previous_row,
@@ -40,9 +41,10 @@ def session_events(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     return events.where(present("session_id", "ts"))
 
 
-def along_sessions(events: DataFrame, **scans: Scan) -> DataFrame:
-    """Run ordered calculations over each session's events, an hour at a time."""
-    return along_timeline(events, ["session_id"], EVENT_ORDER, epoch_hour("ts"), **scans)
+def along_sessions(events: DataFrame, deliveries: DataFrame, **scans: Scan) -> DataFrame:
+    """Run ordered calculations over each session's events. Their deliveries are cheaper to sample for slices."""
+    slices = even_slices(deliveries, ["session_id"], EVENT_ORDER)
+    return along_timeline(events, ["session_id"], EVENT_ORDER, slices, **scans)
 
 
 def session_summary(page_views: DataFrame, salt: str) -> DataFrame:
@@ -71,7 +73,7 @@ def session_summary(page_views: DataFrame, salt: str) -> DataFrame:
 def page_transitions(page_views: DataFrame) -> DataFrame:
     """How often visitors move from each page to each other, with the starts and ends of sessions."""
     events = session_events(page_views, "page").where(present("page"))
-    placed = along_sessions(events, before=previous_row("page"), after=next_row("page"))
+    placed = along_sessions(events, page_views, before=previous_row("page"), after=next_row("page"))
     onwards = F.struct(F.col("page").alias("from_page"), F.coalesce("after.page", F.lit(SESSION_END)).alias("to_page"))
     entry = F.struct(F.lit(SESSION_START).alias("from_page"), F.col("page").alias("to_page"))
     moves = F.when(present("before"), F.array(onwards)).otherwise(F.array(entry, onwards))
@@ -87,7 +89,8 @@ def page_transitions(page_views: DataFrame) -> DataFrame:
 def page_upgrade_chance(page_views: DataFrame, goal: str = "Submit Upgrade") -> DataFrame:
     """Value each page by the chance of reaching the goal from it, with sessions as a Markov chain."""
     events = session_events(page_views, "page").where(present("page"))
-    moves = along_sessions(events, after=next_row("page")).select("page", "after.page").toDF("source", "target")
+    placed = along_sessions(events, page_views, after=next_row("page"))
+    moves = placed.select("page", "after.page").toDF("source", "target")
     edges = materialize(moves.groupBy("source", "target").agg(F.count("*").alias("weight")), "page-moves")
     pages = edges.groupBy("source").agg(F.sum("weight")).join(hitting_chances(edges, goal), "source")
     return pages.toDF("page", "views", "upgrade_chance")
@@ -97,6 +100,7 @@ def guest_attribution(page_views: DataFrame, salt: str) -> DataFrame:
     """Give each page view without a user to the session's next user, or else to its previous one."""
     events = along_sessions(
         session_events(page_views, "user_id", "page"),
+        page_views,
         next_user=next_value("user_id"),
         previous_user=previous_value("user_id"),
     )
@@ -152,7 +156,8 @@ def impossible_travel(
     """
     events = latest_deliveries(page_views, "user_id", "ts", "item_in_session", "lon", "lat")
     placed = events.where(present("user_id", "ts") & is_on_earth())
-    moves = along_timeline(placed, ["user_id"], EVENT_ORDER, epoch_hour("ts"), before=previous_row("ts", "lon", "lat"))
+    slices = even_slices(page_views, ["user_id"], EVENT_ORDER)
+    moves = along_timeline(placed, ["user_id"], EVENT_ORDER, slices, before=previous_row("ts", "lon", "lat"))
     hours, km = (F.col("ts").cast("double") - F.col("before.ts")) / HOUR_MS, F.col("km")
     return (
         moves.withColumn("km", kilometres_from(F.col("before")))

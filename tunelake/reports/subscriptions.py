@@ -19,11 +19,11 @@ from tunelake.functions.clock import (
     utc_day,
     window_start,
 )
-from tunelake.functions.events import is_play, on_plan, present, tidy_level
+from tunelake.functions.events import is_play, on_plan, present, tidy_level, total
 from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, EVENT_ORDER, MESSAGE_KEY, latest_deliveries
 from tunelake.operators.frames import fill_days, union_all
-from tunelake.operators.ranges import range_totals
+from tunelake.operators.ranges import in_units, range_totals, unit_of
 from tunelake.operators.skew import look_up
 from tunelake.operators.timeline import along_timeline, next_value, previous_value
 
@@ -184,23 +184,25 @@ def listening_around_changes(
 ) -> DataFrame:
     """Each status change with its user's plays and listening time in the `span` before and after it.
 
-    Durations are added as decimals. One that is not a finite number below 10**18 adds nothing.
+    Durations of very different sizes are totalled apart, so an absurd one counts in full where it lies and
+    blurs no other total.
     """
+    duration, unit, sides = F.col("duration"), F.col("unit"), ("before", "after")
     changes = latest_deliveries(status_changes, "user_id", "auth", "level").where(present("user_id"))
     changers = status_changes.select("user_id", F.lit(True).alias("changed")).distinct()
-    events = look_up(latest_deliveries(listens, "user_id", "duration"), changers, "user_id")
-    plays = events.where("changed").withColumns(
-        {"plays": F.lit(1), "duration": F.col("duration").try_cast("decimal(27, 9)")}
-    )
-    ranges = {"before": (-span, timedelta(0)), "after": (timedelta(0), span)}
-    return range_totals(changes, plays, ["user_id"], "ingested_at", ["plays", "duration"], ranges).select(
-        *MESSAGE_KEY,
-        pseudonym(salt),
-        F.col("ingested_at").alias("changed_at"),
-        "auth",
-        "level",
-        "plays_before",
-        "plays_after",
-        F.col("duration_before").cast("double"),
-        F.col("duration_after").cast("double"),
+    events = look_up(latest_deliveries(listens, "user_id", "duration"), changers, "user_id").where("changed")
+    plays = events.withColumns({"plays": F.lit(1), "unit": unit_of(duration), "amount": in_units(duration)})
+
+    odd = listens.select("user_id", unit_of(duration).alias("unit")).where(unit != 1)
+    odd_units = odd.groupBy("user_id").agg(F.collect_set(unit).alias("unit"))
+    every_unit = F.explode(F.array_append(F.coalesce(unit, F.array()), 1.0))
+    probes = look_up(changes, odd_units, "user_id").withColumn("unit", every_unit)
+    ranges = dict(zip(sides, [(-span, timedelta(0)), (timedelta(0), span)]))
+    return (
+        range_totals(probes, plays, ["user_id", "unit"], "ingested_at", ["plays", "amount"], ranges)
+        .groupBy(*MESSAGE_KEY, pseudonym(salt), F.col("ingested_at").alias("changed_at"), "auth", "level")
+        .agg(
+            *(F.sum(f"plays_{side}").alias(f"plays_{side}") for side in sides),
+            *(total(F.nullifzero(f"amount_{side}") * unit).alias(f"duration_{side}") for side in sides),
+        )
     )

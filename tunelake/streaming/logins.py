@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +33,7 @@ _MATCH_COLUMNS = (
     "listens bigint, first_listen_at timestamp, user_pseudo_id string"
 )
 _OPEN_LOGINS = State("open_logins", _MATCH_COLUMNS)
-_RECENT_LISTENS = State(
-    "recent_listens", "user_pseudo_id string, session_id bigint, ingested_at timestamp, listens bigint"
-)
+_LISTEN_COLUMNS = "user_pseudo_id string, session_id bigint, ingested_at timestamp, listens bigint"
 _CLOCKS = State("clocks", "side string, clock timestamp")
 
 
@@ -77,7 +75,8 @@ def start_login_to_listen(
     """For each login, count the listens of its user and session that follow `within` some time.
 
     Both sides stay in the state until the slower stream has passed them, so either topic may lag.
-    A login then leaves the state for the table.
+    A login then leaves the state for the table. Listens that wait for a lagging login topic are
+    neither rewritten nor read by every batch.
     """
     table = login_listens_table(lake).create()
     sides = {
@@ -90,15 +89,19 @@ def start_login_to_listen(
         arrivals = {side: new_messages(batch, deliveries.where(F.col("side") == side), side) for side in sides}
         new_logins, new_listens = (arrivals[side].rows.where(present("user_id", "session_id")) for side in sides)
         new_logins = new_logins.where("success").select(pseudonym(salt), "session_id", *ARRIVAL_ORDER)
-        new_listens = new_listens.select(pseudonym(salt), "session_id", "ingested_at", F.lit(1).alias("listens"))
+        per_instant = new_listens.groupBy(pseudonym(salt), "session_id", "ingested_at")
+        new_listens = batch.cache(per_instant.agg(F.count("*").alias("listens")))
         open_logins = batch.recall(_OPEN_LOGINS).select(*_VISIT, *MESSAGE_KEY, F.col("login_at").alias("ingested_at"))
 
-        plays = batch.cache(union_all([batch.recall(_RECENT_LISTENS), new_listens]))
+        clocks, time = _advance_clocks(batch, arrivals), F.col("ingested_at")
+        is_open = time >= instant(min(clocks.values()) - within) if clocks.keys() == sides.keys() else F.lit(True)
+        in_reach = time <= instant(clocks["auth"] + within) if "auth" in clocks else F.lit(False)
+        waiting = GrowingState("listens", _LISTEN_COLUMNS, fold=lambda rows: rows.where(is_open).orderBy(time))
+        plays = union_all([batch.recall(waiting), new_listens]).where(in_reach)
         matched = batch.cache(_match(union_all([open_logins, new_logins]), plays, within))
-        is_open = _within_slower_clock(batch, arrivals, within)
         batch.append(table, matched.where(~is_open).drop("ingested_at"))
         batch.remember(_OPEN_LOGINS, matched.where(is_open))
-        batch.remember(_RECENT_LISTENS, plays.where(is_open))
+        batch.remember(waiting, new_listens.where(is_open))
 
     return start_stream(lake, _LOGIN_LISTENS, union_labelled(sides, "side"), step, every)
 
@@ -109,15 +112,13 @@ def _match(logins: DataFrame, plays: DataFrame, within: timedelta) -> DataFrame:
     return named.withColumn("login_at", F.col("ingested_at"))
 
 
-def _within_slower_clock(batch: MicroBatch, arrivals: dict[str, Arrivals], span: timedelta) -> Column:
-    """Advance each side's clock; true for rows at most `span` behind the slower one."""
+def _advance_clocks(batch: MicroBatch, arrivals: dict[str, Arrivals]) -> dict[str, datetime]:
+    """The last arrival so far of each side that has had one."""
     stored = batch.recall(_CLOCKS).select("side", F.unix_micros("clock")).collect()
     clocks = {side: from_micros(micros) for side, micros in stored}
-    clocks |= {side: new.clock for side, new in arrivals.items() if new.clock}
+    clocks |= {side: max(new.clock, clocks.get(side, new.clock)) for side, new in arrivals.items() if new.clock}
     batch.remember(_CLOCKS, local_rows(batch.spark, clocks.items(), _CLOCKS.columns))
-    if clocks.keys() != arrivals.keys():
-        return F.lit(True)
-    return F.col("ingested_at") >= instant(min(clocks.values()) - span)
+    return clocks
 
 
 def failure_alerts_table(lake: Lakehouse) -> Table:

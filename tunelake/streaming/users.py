@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.clock import TICK, shifted, window_start
+from tunelake.functions.clock import shifted, window_start
 from tunelake.functions.events import present, tidy_level, total
 from tunelake.functions.masking import pseudonym
 from tunelake.operators.deliveries import ARRIVAL_ORDER, MESSAGE_KEY
 from tunelake.operators.frames import union_all
 from tunelake.operators.ranking import last_row
-from tunelake.operators.timeline import along_timeline, previous_row
+from tunelake.operators.timeline import along_timeline, even_slices, previous_row
 from tunelake.sources.checkpoints import BATCH_ID
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout, by_day
 from tunelake.sources.table import Table
 from tunelake.streaming.batches import EVERY_TEN_SECONDS, MicroBatch, current_state, start_stream
-from tunelake.streaming.redeliveries import Arrivals, new_messages
+from tunelake.streaming.redeliveries import new_messages
 from tunelake.streaming.state import GrowingState, State
 
 SITTING_GAP = timedelta(minutes=30)
@@ -31,7 +31,6 @@ _OPEN_SITTINGS = State(
     "user_pseudo_id string, first_at timestamp, last_at timestamp, plays bigint, listen_duration double",
 )
 
-_SLICES_PER_BATCH = 256
 _LEVEL_ORDER = ["ingested_at", "ts", *MESSAGE_KEY]
 _LEVELS = GrowingState(
     "levels",
@@ -112,16 +111,14 @@ def start_level_changes(
     table, user = level_changes_table(lake).create(), "user_pseudo_id"
 
     def step(batch: MicroBatch, deliveries: DataFrame) -> None:
-        arrivals = new_messages(batch, deliveries)
-        seen = arrivals.rows.where(present("user_id") & F.col("level").isin("free", "paid"))
-        users = seen.select("user_id").distinct().select(pseudonym(salt))
-        seen = seen.select(pseudonym(salt), "level", *_LEVEL_ORDER)
-        before = batch.recall(_LEVELS).join(users, user, "left_semi")
+        seen = new_messages(batch, deliveries).rows.where(present("user_id") & F.col("level").isin("free", "paid"))
+        seen = batch.cache(seen.select(pseudonym(salt), "level", *_LEVEL_ORDER))
+        before = batch.recall(_LEVELS).join(seen.select(user).distinct(), user, "left_semi")
         compared = along_timeline(
             union_all([before, seen.withColumn("is_new", F.lit(True))]),
             [user],
             _LEVEL_ORDER,
-            _batch_slices(arrivals),
+            even_slices(seen, [user], _LEVEL_ORDER),
             previous=previous_row("level", "is_new"),
         )
         turns = batch.cache(compared.where(F.col("is_new") & ~F.col("level").eqNullSafe(F.col("previous.level"))))
@@ -137,10 +134,3 @@ def start_level_changes(
 
     levels = page_views.select(*_LEVEL_ORDER, "user_id", tidy_level())
     return start_stream(lake, "level_changes", levels, step, every)
-
-
-def _batch_slices(arrivals: Arrivals) -> Column:
-    """Cut a batch by arrival. One from the broker arrives all at once, and is cut by the second of `ts`."""
-    if arrivals.start == arrivals.clock:
-        return F.struct(F.floor(F.col("ts") / 1000))
-    return F.floor(F.unix_micros("ingested_at") / ((arrivals.clock - arrivals.start) // TICK // _SLICES_PER_BATCH + 1))
