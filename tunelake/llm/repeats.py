@@ -2,7 +2,7 @@
 
 No suffix array of a whole corpus fits anywhere, so Spark brings equal strings together first.
 Documents are dealt into blocks and the keys of their stretches (see `anchors`) into as many shards,
-both of a fixed size. Blocks and shards then exchange packed messages twice:
+both of a bounded size. Blocks and shards then exchange packed messages twice:
 
 1. Blocks count their keys, and shards answer which keys are lone, shared or crowded. A stretch with a
    lone key can repeat nowhere, so most text is never sent.
@@ -37,6 +37,7 @@ _LONE, _SHARED, _CROWDED = range(3)
 _KEY_COUNT = np.dtype([("key", "u4"), ("count", "u2")])
 _SPAN = np.dtype([("start", "u4"), ("length", "u4")])
 _CUTS = "n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
+_TEXT_PER_MESSAGE = 1 << 15
 _SENT_AT_ONCE = 1 << 18
 _INDEXED_AT_ONCE = 1 << 11
 
@@ -45,7 +46,7 @@ def remove_repeats(
     docs: DataFrame,
     min_length: int = 50,
     whole_characters: bool = False,
-    block_bytes: int = 1 << 22,
+    block_bytes: int = 1 << 23,
     crowd: int = 1 << 13,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_length` bytes which a smaller `doc_id` also has.
@@ -56,15 +57,17 @@ def remove_repeats(
     those between rows with the same id. A null id comes after all others, and a null text is empty.
     With `whole_characters`, which needs valid UTF-8, a character that loses a byte loses all of them.
 
-    A task holds `block_bytes` of text at a time, and at least one document. A key that occurs more than
-    `crowd` times is split into its single strings, which spreads a common phrase over all shards.
+    A task holds up to about `block_bytes` of text at a time, and at least one document. A key that occurs
+    more than `crowd` times is split into its single strings, which spreads a common phrase over all shards.
     Neither setting changes the result.
     """
     if not 8 <= min_length < 1 << 16 or not 0 < crowd < (1 << 16) - 1:
         raise ValueError("min_length must be from 8 to 65535, and crowd from 1 to 65534")
     # Some bytes per row keep a block of empty texts bounded too.
     total_bytes = docs.agg(F.sum(F.length(text_bytes()) + 64)).first()[0] or 1
-    search = _Search(min_length, crowd, shards=math.ceil(total_bytes / block_bytes))
+    # Every block writes to every shard, so blocks grow with the corpus to keep those messages well filled.
+    shards = max(math.sqrt(total_bytes / _TEXT_PER_MESSAGE), total_bytes / block_bytes)
+    search = _Search(min_length, crowd, math.ceil(shards))
 
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.shards)).alias("block"),

@@ -73,11 +73,12 @@ def drop_near_duplicates(
     The least id stays. Among rows that share it, a hash of their values decides.
     """
     grouped = _with_leaders(docs, shingle_words, radius, bucket_rows)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity")
+    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity").distinct()
     others = F.xxhash64(F.struct(F.expr("* EXCEPT (text)")).cast("string"))
     rows = docs.select(row_identity().alias("identity"), others.alias("others"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
-    return rows.join(leaders, "identity", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    # Ranking comes first, so that each map task passes on a repeated row only once.
+    return rows.withColumn("copy", copy).where("copy = 1").join(leaders, "identity").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = 3, bucket_rows: int = 2048) -> DataFrame:
