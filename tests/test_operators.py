@@ -104,7 +104,7 @@ def test_deduplication_keeps_last_deliveries_and_knows_the_new_ones(spark, broad
     key = "kafka_partition int, kafka_offset bigint"
     rows, stored = local_rows(spark, arrivals, f"{key}, ingested_at timestamp"), local_rows(spark, [*known] * 2, key)
     last = {delivery[:2]: delivery for delivery in sorted(arrivals)}
-    with deduplicated(rows, stored, broadcast_rows) as messages:
+    with deduplicated(rows, stored, broadcast_rows, few_rows=0) as messages:
         assert values(messages.every, *rows.columns) == list(last.values())
         assert values(messages.new, *rows.columns) == [last[message] for message in last if message not in known]
 

@@ -30,6 +30,8 @@ EVENT_ORDER = ["ts", "item_in_session", *MESSAGE_KEY]
 # Spark sorts by a prefix of the first key and reads the rows only on a tie. Offsets rarely tie.
 OFFSET_FIRST = ["kafka_offset", "kafka_partition"]
 
+FEW_ROWS = 500_000
+
 
 def latest_deliveries(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per message, from its last delivery.
@@ -58,16 +60,18 @@ def deduplicated(
     stored: DataFrame | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     extent: Extent | None = None,
+    few_rows: int = FEW_ROWS,
 ) -> Iterator[Messages]:
     """`latest_deliveries` for the length of a `with` block. Messages in `stored` are not new.
 
     This is the cheaper way for wide rows. The deliveries' `extent`, which is measured unless given,
     bounds the number of their masks. If those are few enough to broadcast, which holds up to some 60
     million consecutive messages, a pass over the keys finds the repeated ones, and only their rows are
-    shuffled and sorted. Otherwise all rows are, and there is no such pass.
+    shuffled and sorted. Otherwise all rows are, as are `few_rows`, for which that pass would cost more.
     """
     known = None if stored is None else masks_of(stored).join(masks_of(deliveries), WORD_KEY, "left_semi")
-    if (extent or extent_of(deliveries)).most_masks > broadcast_rows:
+    extent = extent or extent_of(deliveries)
+    if extent.deliveries <= few_rows or extent.most_masks > broadcast_rows:
         every = latest_deliveries(deliveries)
         yield Messages(every, every if known is None else not_among(every, known))
         return

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -89,7 +90,9 @@ class RunLog:
         found: dict[Job, Position] = {}
         for part in (days[-_RECENT_DAYS:], days[:-_RECENT_DAYS]):
             if part and jobs - found.keys():
-                found |= self._look_up(self._table.read_partitions(part), jobs - found.keys())
+                # A day has a row per run, so the recent ones need one task and no shuffle.
+                history = self._table.read_partitions(part).coalesce(math.ceil(len(part) / _RECENT_DAYS))
+                found |= self._look_up(history, jobs - found.keys())
         return {job: found.get(job, Position(self._default, None)) for job in jobs}
 
     def succeeded(self, loads: Iterable[Load]) -> None:

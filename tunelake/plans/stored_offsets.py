@@ -22,23 +22,21 @@ from tunelake.topics import Topic
 def announce_deliveries(lake: Lakehouse, topic: Topic, coming: Extent) -> DataFrame | None:
     """Note that deliveries are about to be stored, and return the stored rows that may be the same messages.
 
-    Returns None if no row can be. Every job that adds to a silver table calls this first.
+    Returns None if no row can be. Every job that adds to a stored day calls this first.
     """
-    table = lake.silver(topic).prepare()
-    note = StoragePath(lake.spark, f"{lake.root}/silver/_offsets/{topic.name}.json")
+    table, note = lake.silver(topic), StoragePath(lake.spark, f"{lake.root}/silver/_offsets/{topic.name}.json")
     ranges = [OffsetRange(*entry) for entry in (note.read_json() or {}).get("ranges", ())]
-    stored_days = {partition.split("/")[0] for partition in table.partitions()}
-    if unknown := stored_days - {each.day for each in ranges}:
-        ranges += extent_of(table.read(_on_days(unknown))).ranges
+    if unknown := {partition.split("/")[0] for partition in table.partitions()} - {each.day for each in ranges}:
+        ranges += extent_of(table.prepare(unknown).read(_on_days(unknown))).ranges
 
     merged = widest(((each.day, each.partition), each.low, each.high) for each in (*ranges, *coming.ranges))
     note.write_text(json.dumps({"ranges": [[*key, *bounds] for key, bounds in merged.items()]}))
-    days = stored_days & {
+    days = {
         day
-        for (day, partition), (low, high) in merged.items()
+        for day, partition, low, high in ranges
         if (wanted := coming.offsets.get(partition)) and low <= wanted[1] and wanted[0] <= high
     }
-    return table.read(_on_days(days) & coming.covers()) if days else None
+    return table.prepare(days).read(_on_days(days) & coming.covers()) if days else None
 
 
 def _on_days(days: Collection[str]) -> Column:

@@ -33,6 +33,8 @@ Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # A file with this name marks staged rows as complete but not yet in the table.
 _PENDING = "pending"
+# A shuffle would give staged rows of fewer bytes to one task anyway.
+_ONE_TASK_BYTES = 1 << 20
 
 
 class Storage(NamedTuple):
@@ -96,11 +98,15 @@ class Table:
             self._registered = True
         return self
 
-    def prepare(self) -> Table:
-        """Create the table and finish any interrupted rewrite. Jobs that change stored rows start here."""
+    def prepare(self, folders: Collection[str] | None = None) -> Table:
+        """Create the table and finish any interrupted rewrite. Jobs that change stored rows start here.
+
+        A job that names the first-level `folders` it needs leaves other rewrites alone: they may be running.
+        """
         self.create()
         for staged in self._pending():
-            self._finish(staged)
+            if folders is None or any(part.split("/")[0] in folders for part in _plan(staged)["partitions"]):
+                self._finish(staged)
         return self
 
     def read(self, condition: Column | None = None) -> DataFrame:
@@ -239,13 +245,16 @@ class Table:
     ) -> int:
         plan, written = _plan(staged), 0
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{staged}/rows")
+        is_small = (staged / "rows").usage()[1] < _ONE_TASK_BYTES
+        distribute = (lambda few: few.coalesce(1)) if is_small else self._rebalanced
         if appended := plan["appended"]:
             placed, is_added = self._placed(rows), self.layout.within(appended)
             added, rows = (placed.where(side).drop(*self.layout.names) for side in (is_added, ~is_added))
             if is_retry:
                 added = added.exceptAll(self.read_partitions(appended).select(*added.columns))
-            written += self._insert(added, self._rebalanced)
-        distribute = partial(self._one_task_per_file, files=files) if files else self._rebalanced
+            written += self._insert(added, distribute)
+        if files:
+            distribute = partial(self._one_task_per_file, files=files)
         written += self._insert(rows, distribute, overwrite=True)
         # A dynamic overwrite leaves a partition alone when it has no row for it.
         for partition in plan["emptied"]:

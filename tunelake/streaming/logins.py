@@ -49,7 +49,8 @@ _RECENT_FAILURES = State("recent_failures", "session_id bigint, ingested_at time
 _FAILED_SESSIONS = GrowingState(
     "failed_sessions",
     "session_id bigint, alert_at timestamp, failures_at_alert bigint, total_failures bigint",
-    _fold_sessions,
+    # Sorted, so that a batch's lookup skips the files of old sessions.
+    fold=lambda sessions: _fold_sessions(sessions).orderBy("session_id"),
 )
 
 
@@ -158,7 +159,8 @@ def start_failure_alerts(
         sessions = batch.cache(_fold_sessions(per_instant))
         batch.remember(_FAILED_SESSIONS, sessions)
 
-        earlier = batch.recall(_FAILED_SESSIONS).join(sessions, "session_id", "left_semi")
+        in_range = F.col("session_id").between(*new.agg(F.min("session_id"), F.max("session_id")).first())
+        earlier = batch.recall(_FAILED_SESSIONS).where(in_range).join(sessions, "session_id", "left_semi")
         alerts = _fold_sessions(union_all([earlier, sessions])).where(present("alert_at"))
         batch.upsert(table, alerts, ["session_id"])
 
