@@ -22,7 +22,7 @@ from tunelake.plans import (
 from tunelake.plans.facts import FACTS, USER_ACTIVITY, backfill_day
 from tunelake.plans.gates import GateClosed
 from tunelake.plans.sketches import store_daily_sketches
-from tunelake.plans.vault import fold_vault, import_vault
+from tunelake.plans.vault import fold_vault, import_vault, stored_identities
 from tunelake.queries.catalogue import QUERIES
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.layout import Layout
@@ -144,7 +144,7 @@ def erase(lake: Lakehouse, args: Namespace) -> None:
 def access_export(lake: Lakehouse, args: Namespace) -> None:
     """Export what bronze and the vault hold on the people who asked to see it."""
     bronze = {name: lake.bronze(topic).read() for name, topic in TOPICS.items()}
-    vaults = {lake.vault.name: lake.vault.read()}
+    vaults = {lake.vault.name: stored_identities(lake)}
     privacy.write_subject_export(
         privacy.subject_records(lake.spark.read.parquet(args.requests), bronze, vaults), args.output
     )

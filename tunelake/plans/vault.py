@@ -51,6 +51,11 @@ def read_vault(lake: Lakehouse) -> DataFrame:
     return _newest(lake.vault.read()).drop("_stored_at")
 
 
+def stored_identities(lake: Lakehouse) -> DataFrame:
+    """Every identity that the vault still holds, once, including those that the next fold will drop."""
+    return lake.vault.read().drop("_stored_at").distinct()
+
+
 def fold_vault(lake: Lakehouse, before: date) -> None:
     """Reduce what was stored before a day to one row per user. Runs can go on adding to later days."""
     vault = lake.vault
