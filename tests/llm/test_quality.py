@@ -29,7 +29,7 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
 def test_the_machine_learns_what_no_linear_model_can():
     signs = np.random.default_rng(0).choice([-1.0, 1.0], (400, 2))
     rows, labels = SparseRows(np.tile([0, 1], 400), signs.ravel(), np.arange(0, 801, 2)), signs.prod(axis=1) < 0
-    machine = fit_machine(rows, labels, width=2, rank=2, steps=300, penalty=1e-3, seed=0)
+    machine = fit_machine(rows, labels, width=2, rank=2, steps=300, penalties=QualitySettings.penalties, seed=0)
     assert ((machine.chances(rows) > 0.5) == labels).all()
 
 
@@ -44,6 +44,12 @@ def test_held_out_documents_of_either_kind_are_classified_well(spark, size):
         assert np.mean([row.predicted == kind for row in held_out]) >= least
 
 
+def test_faults_that_were_only_seen_apart_do_not_cancel_out(spark):
+    model = fit_quality(*(read_table(spark, sample_folder("sf0.01"), name) for name in ("documents", "labels")))
+    junk = ["WIN!! " * 300, "$$$ ### " * 100, "a | b | " * 99]
+    assert model.keep_good(documents(spark, list(enumerate(junk)))).collect() == []
+
+
 def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path):
     folder = sample_folder("sf0.001")
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))

@@ -57,9 +57,12 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, width: int, rank: int, steps: int, penalty: float, seed: int
+    rows: SparseRows, labels: np.ndarray, width: int, rank: int, steps: int, penalties: tuple[float, float], seed: int
 ) -> FactorizationMachine:
-    """Minimise the logistic loss plus a squared penalty, by Adam on random batches. No rows give chances of 0.5."""
+    """Minimise the logistic loss by Adam on random batches. No rows give chances of 0.5.
+
+    The `penalties` are on the squares of the weights and of the factors.
+    """
     batch_rows, rate, decays = 64, 0.03, (0.9, 0.999)
     random = np.random.default_rng(seed)
     # A feature that no row has keeps factors of zero, and so never changes a score.
@@ -70,9 +73,8 @@ def fit_machine(
         batch = random.integers(len(labels), size=batch_rows)
         slopes = machine.gradients(rows.take(batch), labels[batch])
         size = rate * (1 - step / (steps + 1)) * np.sqrt(1 - decays[1] ** step) / (1 - decays[0] ** step)
-        for parameter, slope, mean, square in zip(machine, slopes, means, squares):
-            if parameter is not machine.bias:
-                slope += penalty * parameter
+        for parameter, slope, penalty, mean, square in zip(machine, slopes, (0, *penalties), means, squares):
+            slope += penalty * parameter
             mean += (1 - decays[0]) * (slope - mean)
             square += (1 - decays[1]) * (np.square(slope) - square)
             # A large floor keeps rare words from taking steps as long as those of common features.

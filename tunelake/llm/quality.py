@@ -53,6 +53,7 @@ class QualitySettings:
     `metadata` holds SQL expressions over a document's columns, each of which is taken as a category.
     At most `max_training_rows` labelled documents are fitted, chosen by a hash of their ids. Each has at
     most `2 ** hash_bits` features of six bytes besides its statistics, and usually a few hundred.
+    The `penalties` hold factors back more than weights, or two faults never seen together could cancel out.
     """
 
     metadata: tuple[str, ...] = ()
@@ -60,7 +61,7 @@ class QualitySettings:
     hash_bits: int = 12
     rank: int = 4
     steps: int = 600
-    penalty: float = 3e-3
+    penalties: tuple[float, float] = (5e-4, 1e-2)
     seed: int = 0
 
     def __post_init__(self):
@@ -125,7 +126,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     rows = _standardize(SparseRows(features, values, offsets), centre, spread)
     width = _STATISTICS + (1 << settings.hash_bits)
     machine = fit_machine(
-        rows, sample["label"].to_numpy(), width, settings.rank, settings.steps, settings.penalty, settings.seed
+        rows, sample["label"].to_numpy(), width, settings.rank, settings.steps, settings.penalties, settings.seed
     )
     return QualityModel(settings, docs.sparkSession.sparkContext.broadcast((centre, spread, *machine)))
 
