@@ -174,8 +174,8 @@ class Table:
             if not touched:
                 return 0
             stored = stored.where(self.layout.within(touched)).drop(*self.layout.names)
-            in_scope = stored if scope is None else stored.where(scope)
-            if touched.keys().isdisjoint(self.partitions()) or matching(in_scope, updates, keys).isEmpty():
+            all_new = self.layout.partitioned_by and touched.keys().isdisjoint(self.partitions())
+            if all_new or matching(stored if scope is None else stored.where(scope), updates, keys).isEmpty():
                 self.append(combine(nothing, updates, keys))
             else:
                 self.rewrite(combine(stored, updates, keys), touched)
