@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_folder, sample_rows
+from tests.llm.corpora import documents, in_order, odd_rows, plan_of, prose, sample_folder, sample_rows
 from tunelake.llm import queries
 from tunelake.llm.bit_slices import close_pairs
 from tunelake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tunelake.operators.frames import local_rows
+from tunelake.session import default_settings
+from tunelake.sources.archive import read_table
 
 
 def plain_simhash(text: str | None) -> int:
@@ -93,6 +95,12 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert in_order(left.select("doc_id").collect()) == in_order((least[min(members)],) for members in groups)
 
 
+def test_dropping_shuffles_the_documents_once(spark):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(read_table(spark, sample_folder("sf0.001"), "documents")))
+    assert "SortMergeJoin" in plan and plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

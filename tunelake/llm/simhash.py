@@ -73,9 +73,10 @@ def drop_near_duplicates(
     The least id stays. Among rows that share it, a hash of their values decides.
     """
     grouped = _with_leaders(docs, shingle_words, radius, bucket_rows)
-    leaders = grouped.where(F.col("identity") == F.col("leader")).select("identity").distinct()
-    others = F.xxhash64(F.struct(F.expr("* EXCEPT (text)")).cast("string"))
-    rows = docs.select(row_identity().alias("identity"), others.alias("others"), F.struct("*").alias("row"))
+    # As text the keys of both sides have one type, so the join needs no second shuffle of the documents.
+    leaders = grouped.where(F.col("identity") == F.col("leader")).select(F.col("identity").cast("string")).distinct()
+    others = F.xxhash64(F.struct(F.expr("* EXCEPT (text)")).cast("string")).alias("others")
+    rows = docs.select(row_identity().cast("string").alias("identity"), others, F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
     # Ranking comes first, so that each map task passes on a repeated row only once.
     return rows.withColumn("copy", copy).where("copy = 1").join(leaders, "identity").select("row.*")
