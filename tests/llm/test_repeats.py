@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
@@ -17,7 +18,7 @@ from tunelake.llm import queries
 from tunelake.llm.anchors import single_windows, stretches
 from tunelake.llm.arrays import flat_bytes
 from tunelake.llm.burrows_wheeler import RunLengthTransform, common_prefixes, sort_rotations
-from tunelake.llm.repeats import drop_repeats, remove_repeats
+from tunelake.llm.repeats import deal_documents, drop_repeats, remove_repeats
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -95,6 +96,14 @@ def test_spliced_and_periodic_texts_under_any_settings(spark, length, block_byte
     assert cuts(spark, rows, length, block_bytes=block_bytes, crowd=crowd) == brute_force(rows, length)
 
 
+def test_copies_share_a_block_unless_they_would_crowd_it(spark):
+    texts = [f"{prose(number // 3, 20)} {number}" for number in range(1200)] + [prose(5000, 20)] * 600
+    rows, blocks = deal_documents(documents(spark, list(enumerate(texts))), block_bytes=20_000)
+    dealt = dict(rows.select("owner", "block").collect())
+    assert all(dealt[number] == dealt[number - number % 3] for number in range(1200))
+    assert max(Counter(dealt.values()).values()) < 2 * len(texts) / blocks < 300
+
+
 def test_no_rows(spark):
     assert cuts(spark, [], 50) == []
     assert drop_repeats(documents(spark, [])).collect() == []
@@ -120,4 +129,5 @@ def test_the_query_equals_brute_force_and_shuffles_the_documents_once(spark):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, kept, spans in brute_force(sample_rows("sf0.001"), 50)
     )
-    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+    scans = re.findall(r"FileScan parquet \[(\w+)", plan_of(result).partition("Initial Plan")[0])
+    assert sorted(scans) == ["doc_id", "family"]

@@ -2,7 +2,7 @@
 
 No suffix array of a whole corpus fits anywhere, so Spark brings equal strings together first.
 Documents are dealt into blocks and the keys of their stretches (see `anchors`) into as many shards,
-both of a bounded size. Blocks and shards then exchange packed messages twice:
+both of a bounded size, and copies mostly share a block. The two then exchange packed messages twice:
 
 1. Blocks count their keys, and shards answer which keys are lone, shared or crowded. A stretch with a
    lone key can repeat nowhere, so most text is never sent.
@@ -30,6 +30,8 @@ from tunelake.llm.anchors import most_windows, single_windows, stretches
 from tunelake.llm.arrays import binaries, flat_bytes, lists, offsets_of, portions, run_offsets
 from tunelake.llm.burrows_wheeler import least_of_equal_strings
 from tunelake.llm.documents import text_bytes, whole_text
+from tunelake.operators.skew import look_up
+from tunelake.session import materialize
 
 _LAST = np.iinfo(np.int64).max
 _LONE, _SHARED, _CROWDED = range(3)
@@ -38,6 +40,8 @@ _KEY_COUNT = np.dtype([("key", "u4"), ("count", "u2")])
 _SPAN = np.dtype([("start", "u4"), ("length", "u4")])
 _CUTS = "n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
 _TEXT_PER_MESSAGE = 1 << 15
+_OPENING_BYTES = 32
+_PARTS_PER_BLOCK = 16
 _SENT_AT_ONCE = 1 << 18
 _INDEXED_AT_ONCE = 1 << 11
 
@@ -63,18 +67,9 @@ def remove_repeats(
     """
     if not 8 <= min_length < 1 << 16 or not 0 < crowd < (1 << 16) - 1:
         raise ValueError("min_length must be from 8 to 65535, and crowd from 1 to 65534")
-    # Some bytes per row keep a block of empty texts bounded too.
-    total_bytes = docs.agg(F.sum(F.length(text_bytes()) + 64)).first()[0] or 1
-    # Every block writes to every shard, so blocks grow with the corpus to keep those messages well filled.
-    shards = max(math.sqrt(total_bytes / _TEXT_PER_MESSAGE), total_bytes / block_bytes)
-    search = _Search(min_length, crowd, math.ceil(shards))
+    rows, block_count = deal_documents(docs, block_bytes)
+    search = _Search(min_length, crowd, block_count)
 
-    rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.shards)).alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("owner"),
-        text_bytes().alias("bytes"),
-        F.struct(F.expr("* EXCEPT (text)")).alias("document"),
-    )
     # All three passes read the same columns, so the documents are shuffled only once.
     blocks = rows.groupBy("block")
     verdicts = (
@@ -109,6 +104,31 @@ def drop_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     return left.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def deal_documents(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's `block`, `owner`, `bytes` and other columns as `document`, and the number of blocks.
+
+    Texts that open alike are a family, and probably copies. A family stays together, so that its block
+    sends what they share only once. A large one is cut into parts that each fill little of a block.
+    """
+    rows = docs.select(
+        F.xxhash64(F.substring(text_bytes(), 1, _OPENING_BYTES)).alias("family"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("owner"),
+        text_bytes().alias("bytes"),
+        F.struct(F.expr("* EXCEPT (text)")).alias("document"),
+    )
+    # Some bytes per row keep a block of empty texts bounded too.
+    sizes = rows.groupBy("family").agg(F.sum(F.length("bytes") + 64).alias("size"), F.count("*").alias("rows"))
+    families = materialize(sizes, "families")
+    total_bytes = families.agg(F.sum("size")).first()[0] or 1
+    # Every block writes to every shard, so blocks grow with the corpus to keep those messages well filled.
+    blocks = math.ceil(max(math.sqrt(total_bytes / _TEXT_PER_MESSAGE), total_bytes / block_bytes))
+
+    parts = F.ceil(F.col("size") / (total_bytes / blocks / _PARTS_PER_BLOCK))
+    large = families.where((parts > 1) & (F.col("rows") > 1)).select("family", parts.alias("parts"))
+    block = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64("owner", "bytes"), "parts")), F.lit(blocks))
+    return look_up(rows, large, "family").select(block.alias("block"), "owner", "bytes", "document"), blocks
+
+
 class _Block:
     """The documents of a block, end to end, in an order that is the same in every pass and attempt."""
 
