@@ -35,8 +35,9 @@ from tunelake.session import materialize
 
 _LAST = np.iinfo(np.int64).max
 _LONE, _SHARED, _CROWDED = range(3)
-# The upper half of a key picks its shard, so only the lower half is sent.
-_KEY_COUNT = np.dtype([("key", "u4"), ("count", "u2")])
+# The upper half of a key picks its shard, so only the lower half is sent. Its last bits give way to the
+# binary logarithm of its count. Keys that this confuses just seem shared or crowded, which is safe.
+_LOG_COUNT = np.uint32(31)
 _SPAN = np.dtype([("start", "u4"), ("length", "u4")])
 _CUTS = "n_bytes long, kept binary, removed array<struct<start: long, length: long>>"
 _TEXT_PER_MESSAGE = 1 << 15
@@ -62,8 +63,8 @@ def remove_repeats(
     With `whole_characters`, which needs valid UTF-8, a character that loses a byte loses all of them.
 
     A task holds up to about `block_bytes` of text at a time, and at least one document. A key that occurs
-    more than `crowd` times is split into its single strings, which spreads a common phrase over all shards.
-    Neither setting changes the result.
+    more than about `crowd` times is split into its single strings, which spreads a common phrase over
+    all shards. Neither setting changes the result.
     """
     if not 8 <= min_length < 1 << 16 or not 0 < crowd < (1 << 16) - 1:
         raise ValueError("min_length must be from 8 to 65535, and crowd from 1 to 65534")
@@ -165,19 +166,18 @@ class _Search:
     def count_keys(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows)
         keys, counts = np.unique(stretches(block.data, block.offsets, self.length)["key"], return_counts=True)
-        packed = np.empty(len(keys), _KEY_COUNT)
-        packed["key"], packed["count"] = keys, np.minimum(counts, self.crowd + 1)
+        packed = keys.astype(np.uint32) & ~_LOG_COUNT | np.log2(counts).astype(np.uint32)
         shards = self._shard_of(keys)
         offsets = run_offsets(shards)
         return _messages(block.number, shards[offsets[:-1]], counts=binaries(packed, offsets))
 
     def judge_keys(self, messages: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(messages["counts"])
-        packed = data.view(_KEY_COUNT)
-        _, key = np.unique(packed["key"], return_inverse=True)
-        totals = np.bincount(key, packed["count"])[key]
+        packed = data.view(np.uint32)
+        _, key = np.unique(packed & ~_LOG_COUNT, return_inverse=True)
+        totals = np.bincount(key, 1 << (packed & _LOG_COUNT))[key]
         verdicts = np.select([totals > self.crowd, totals > 1], [_CROWDED, _SHARED], _LONE).astype(np.uint8)
-        return messages.set_column(2, "verdicts", binaries(verdicts, offsets // _KEY_COUNT.itemsize))
+        return messages.set_column(2, "verdicts", binaries(verdicts, offsets // packed.itemsize))
 
     def send_stretches(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows)
