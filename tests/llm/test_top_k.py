@@ -51,16 +51,24 @@ def test_huge_components_stay_exact_up_to_the_limits_of_a_long(spark):
     assert search(spark, rows, rows, 2, dimension_block=1) == brute_force(rows, rows, 2)
 
 
+@pytest.mark.parametrize("bits", [9, 12, 24, 27, 31])
+def test_scores_that_differ_by_one_are_told_apart_at_every_magnitude(spark, bits):
+    chance, large = random.Random(bits), 2**bits - 1
+    rows = [(key, chance.choices([large, -large], k=4) + chance.choices([-1, 0, 1], k=6)) for key in range(700)]
+    assert search(spark, rows[::20], rows, 3, dimension_block=2) == brute_force(rows[::20], rows, 3)
+
+
 def test_fewer_candidates_than_k_and_none(spark):
     rows = [(1, [1, 2]), (2, [-3, 1])]
     assert search(spark, rows, rows, 5) == [(1, 1, 2, -1), (2, 1, 1, -1)]
+    assert search(spark, [(1, [])], [(2, [])], 5) == [(1, 1, 2, 0)]
     assert search(spark, rows, [], 5) == search(spark, [], rows, 5) == []
 
 
 def test_bounds_spare_most_products_where_mass_is_concentrated():
     vectors = (np.random.default_rng(0).normal(size=(2000, 64)) * 500 * 0.85 ** np.arange(64)[::-1]).astype(np.int64)
-    block = VerticalBlock(np.arange(2000), vectors, step=8)
-    ids, _ = block.best(-1, vectors[0], 5)
+    block = VerticalBlock(np.arange(2000), vectors.astype(float), step=8)
+    _, ids, _ = block.best(np.array([-1]), vectors[:1].astype(float), 5)
     assert ids.tolist() == np.argsort(-vectors @ vectors[0])[:5].tolist()
     assert block.products < vectors.size / 4
 

@@ -20,6 +20,11 @@ from tunelake.operators.skew import spread
 
 _LONG = np.iinfo(np.int64)
 _RESULT = "query_id long, query_hash long, vec_id long, score long"
+# The scores of so many queries against a block stay in the processor's cache.
+_QUERIES_AT_ONCE = 16
+# Below this share of surviving pairs, fetching their components costs less than multiplying all.
+_SPARSE_SHARE = 1 / 16
+_HEATS_PER_PLACE = 6
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -71,46 +76,72 @@ def _tiles(vectors: DataFrame, own: str, own_blocks: int, other: str, other_bloc
 
 
 class VerticalBlock:
-    """Candidates by dimension, those with the most mass first, with the norm that each step leaves."""
+    """Candidates by dimension, those with the most mass first, with the norm that each step leaves.
+
+    Components are whole numbers, held as floats or Python integers. `products` counts the multiplications spent.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, step: int):
-        self._ids, self._step = ids, step
+        self._ids = ids
+        self._steps = [slice(first, first + step) for first in range(0, vectors.shape[1], step)]
         self._order = np.argsort(-np.square(vectors.astype(float)).sum(axis=0))
         self._columns = np.ascontiguousarray(vectors.T[self._order])
         self._remaining = self._remaining_norms(self._columns)
         self.products = 0
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best candidates. `products` counts the multiplications spent."""
-        query = query[self._order]
-        alive = np.flatnonzero(self._ids != query_id)
-        scores, to_beat = np.zeros(len(alive), query.dtype), -math.inf
-        for step, query_rest in enumerate(self._remaining_norms(query)):
-            first, stop = step * self._step, (step + 1) * self._step
-            scores += self._partial(query, first, stop, alive)
-            if len(alive) > k:
-                # Finishing the leaders gives k scores that are certainly reached.
-                leaders = np.argpartition(scores, -k)[-k:]
-                reached = scores[leaders] + self._partial(query, stop, len(query), alive[leaders])
-                to_beat = max(to_beat, min(reached.min(), _LONG.max))
-                # The margin covers the rounding of the norms, so that no tie is lost.
-                could_gain = self._remaining[step][alive] * (query_rest * (1 + 1e-9))
-                survivors = np.flatnonzero((could_gain >= to_beat - scores) | (to_beat <= _LONG.min))
-                alive, scores = alive[survivors], scores[survivors]
-        ids, scores = self._ids[alive], scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-        top = np.lexsort((ids, ~scores))[:k]
-        return ids[top], scores[top]
-
-    def _partial(self, query: np.ndarray, first: int, stop: int, chosen: np.ndarray) -> np.ndarray:
-        columns = self._columns[first:stop].take(chosen, axis=1)
-        self.products += columns.size
-        return np.einsum("d,dc->c", query[first:stop], columns) if len(columns) else 0
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best pairs of some queries, in order: each one's query by its row, candidate id and score.
+
+        While most pairs survive, a step is one matrix product. Then the survivors are compacted into
+        a list, which each further step shortens.
+        """
+        asked = np.ascontiguousarray(queries.T[self._order])
+        steps = zip(self._steps, self._remaining_norms(asked), self._remaining)
+        scores = np.zeros((len(query_ids), len(self._ids)), asked.dtype)
+        to_beat = np.full(len(query_ids), -math.inf, asked.dtype)
+        for dimensions, query_rest, rest in steps:
+            scores += asked[dimensions].T @ self._columns[dimensions]
+            self.products += scores.size * len(asked[dimensions])
+            to_beat = np.maximum(to_beat, self._reached(query_ids, asked, scores, dimensions.stop, k))
+            survives = np.outer(query_rest, rest) >= to_beat[:, None] - scores
+            if np.count_nonzero(survives) < _SPARSE_SHARE * survives.size:
+                break
+
+        query, candidate = np.nonzero(survives & (query_ids[:, None] != self._ids))
+        scores = scores[query, candidate]
+        for dimensions, query_rest, rest in steps:
+            scores += self._partial(asked, dimensions, query, candidate)
+            survivors = np.flatnonzero(query_rest[query] * rest[candidate] >= to_beat[query] - scores)
+            query, candidate, scores = query[survivors], candidate[survivors], scores[survivors]
+
+        ids, scores = self._ids[candidate], scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+        ranked = np.lexsort((ids, ~scores, query))
+        top = ranked[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return query[top], ids[top], scores[top]
+
+    def _reached(self, query_ids: np.ndarray, asked: np.ndarray, scores: np.ndarray, done: int, k: int) -> np.ndarray:
+        """For each query, a score that k candidates certainly reach: the leader of each heat is finished."""
+        heats = min(_HEATS_PER_PLACE * k, len(self._ids))
+        if heats <= k:
+            return np.full(len(query_ids), -math.inf, scores.dtype)
+        size, query = len(self._ids) // heats, np.arange(len(query_ids))[:, None]
+        leaders = scores[:, : heats * size].reshape(-1, heats, size).argmax(axis=2) + size * np.arange(heats)
+        finished = scores[query, leaders] + self._partial(asked, slice(done, None), query, leaders)
+        # Scores at the limits of a long tie with all that lie beyond.
+        finished[(self._ids[leaders] == query_ids[:, None]) | (finished <= _LONG.min)] = -math.inf
+        return np.minimum(np.sort(finished)[:, -k], _LONG.max)
+
+    def _partial(self, asked: np.ndarray, dimensions: slice, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        products = asked[dimensions].take(query, axis=1) * self._columns[dimensions].take(candidate, axis=1)
+        self.products += products.size
+        return products.sum(axis=0)
 
     def _remaining_norms(self, by_dimension: np.ndarray) -> np.ndarray:
         """After each step, the length of what is still to come. It bounds the gain, by Cauchy and Schwarz."""
-        squares = np.square(by_dimension.astype(float))
-        from_here = np.cumsum(squares[::-1], axis=0)[::-1][self._step :: self._step]
-        return np.sqrt(np.concatenate([from_here, np.zeros((1, *squares.shape[1:]))]))
+        squares = np.pad(np.square(by_dimension.astype(float)), ((0, 1), (0, 0)))
+        from_here = np.cumsum(squares[::-1], axis=0)[::-1].take([step.stop for step in self._steps], 0, mode="clip")
+        # The margin covers the rounding of the norms and their products, so that no tie is lost.
+        return (np.sqrt(from_here) * (1 + 1e-6)).astype(by_dimension.dtype)
 
 
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int, step: int) -> pa.Table:
@@ -118,17 +149,22 @@ def _search_tile(asked: pa.Table, offered: pa.Table, k: int, step: int) -> pa.Ta
     if asked.num_rows and offered.num_rows:
         queries, candidates = _matrices(asked, offered)
         block = VerticalBlock(offered["vec_id"].to_numpy(), candidates, step)
-        for query_id, query_hash, query in zip(asked["vec_id"].to_numpy(), asked["hash"].to_numpy(), queries):
-            found.append(np.stack(np.broadcast_arrays(query_id, query_hash, *block.best(query_id, query, k))))
+        query_ids, query_hashes = asked["vec_id"].to_numpy(), asked["hash"].to_numpy()
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            query, ids, scores = block.best(query_ids[part], queries[part], k)
+            found.append(np.stack([query_ids[part][query], query_hashes[part][query], ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "query_hash", "vec_id", "score"])
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors as matrices of one width: of longs, or of unbounded integers if a sum could overflow."""
+    """The vectors as matrices of one width, in the fastest type that holds every score exactly."""
     flat = [flat_lists(table["vector"].combine_chunks()) for table in tables]
-    width = max(np.diff(offsets).max() for _, offsets in flat)
+    width = max(np.diff(offsets).max(initial=1) for _, offsets in flat)
     matrices = [np.zeros((table.num_rows, width), np.int64) for table in tables]
     for matrix, (values, offsets) in zip(matrices, flat):
         matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
-    largest = math.prod(np.linalg.norm(matrix.astype(float), axis=1).max() for matrix in matrices)
-    return matrices if largest < 1 << 61 else [matrix.astype(object) for matrix in matrices]
+    # No partial sum exceeds the product of the norms, and no difference of two sums exceeds twice that.
+    largest = math.prod(np.linalg.norm(matrix.astype(float), axis=1).max(initial=1) for matrix in matrices)
+    exact = next((kind for kind in (np.float32, np.float64) if largest < 2.0 ** (np.finfo(kind).nmant - 1)), object)
+    return [matrix.astype(exact) for matrix in matrices]
