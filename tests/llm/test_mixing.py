@@ -92,6 +92,18 @@ def test_named_weights_leave_out_other_sources_and_a_budget_stops_at_the_epochs(
     ]
 
 
+def test_more_sources_than_the_tree_is_wide_give_the_same_drawings_in_even_shards(spark):
+    docs = documents(spark, [(key, "word " * 10, f"site {key % 300}") for key in range(1200)], COLUMNS)
+
+    def drawings(tree_width: int) -> list:
+        recipe = Recipe((1,), budget=0.5, block_words=10, shard_blocks=50, tree_width=tree_width)
+        return plan_mix(docs, recipe).documents().select("document.doc_id", "shard").collect()
+
+    narrow, wide = drawings(7), drawings(300)
+    assert sorted(row.doc_id for row in narrow) == sorted(row.doc_id for row in wide)
+    assert Counter(row.shard for row in narrow) == dict.fromkeys(range(12), 50)
+
+
 def test_no_rows(spark):
     mix = plan_mix(documents(spark, [], COLUMNS), queries.TRAINING_MIX)
     assert mix.documents().collect() == mix.summary().collect() == []

@@ -32,6 +32,9 @@ class Recipe:
     `weights` maps sources to weights, and leaves out the sources that it doesn't name. A sequence is
     instead repeated over the sources in code point order, null last. The mix has `budget` times the
     words of the corpus, as far as `max_epochs` readings of each source allow.
+
+    A node of the splitting tree holds at most `tree_width` quotas. Sources are dealt in turn to that many
+    pools, and those that share a pool are permuted together. This changes shards, never what is taken.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -41,13 +44,14 @@ class Recipe:
     shard_blocks: int = 256
     slice_documents: int = 2048
     seed: int = 0
+    tree_width: int = 1024
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or not all(0 <= value < math.inf for value in (*weights, self.budget)):
             raise ValueError("give weights, and make them and the budget finite and not negative")
-        if min(self.max_epochs, self.block_words, self.shard_blocks, self.slice_documents) < 1:
-            raise ValueError("max_epochs and the sizes of blocks, shards and slices must be positive")
+        if min(self.max_epochs, self.block_words, self.shard_blocks, self.slice_documents, self.tree_width) < 1:
+            raise ValueError("max_epochs, tree_width and the sizes of blocks, shards and slices must be positive")
 
 
 @dataclass(frozen=True)
@@ -90,11 +94,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide which documents go to which shard. Only ids and sizes are shuffled for that, never texts."""
     sizes = docs.select("doc_id", "source", _source_key(), _document_key(), word_count("text").alias("size"))
     sizes = materialize(sizes, "sizes")
-    sources = materialize(_source_targets(sizes, recipe), "sources")
+    sources = materialize(_pooled(_source_targets(sizes, recipe), recipe.tree_width), "sources")
     stream = _read_sources(sizes, sources, recipe)
-    shards = deal_blocks(sources.select("source_key", "quota"), recipe.shard_blocks, recipe.seed)
+    quotas = sources.groupBy("pool").sum("quota").toDF("source_key", "quota")
+    shards = deal_blocks(quotas, recipe.shard_blocks, recipe.seed).withColumnRenamed("source_key", "pool")
     place = F.xxhash64(F.lit(recipe.seed), "shard", "key", "epoch").alias("place")
-    draws = stream.join(shards, ["source_key", "block"]).select("source_key", "key", "epoch", "shard", place)
+    draws = stream.join(shards, ["pool", "block"]).select("source_key", "key", "epoch", "shard", place)
     return Mix(docs, sizes, sources, draws)
 
 
@@ -133,6 +138,14 @@ def _source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _pooled(sources: DataFrame, pools: int) -> DataFrame:
+    """Add each source's `pool`, named after the first source in it, and its own `first_block` there."""
+    dealt = sources.withColumn("seat", F.row_number().over(Window.orderBy("source_key")) % pools)
+    in_pool = Window.partitionBy("seat").orderBy("source_key")
+    first_block = F.sum("quota").over(in_pool) - F.col("quota")
+    return dealt.withColumns({"pool": F.first("source_key").over(in_pool), "first_block": first_block}).drop("seat")
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
@@ -142,7 +155,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 
 
 def _read_sources(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """The `key`, `epoch` and `block` of every drawing.
+    """The `key` and `epoch` of every drawing, with its `pool` and its `block` there.
 
     An epoch is read slice by slice. Slices are summed first and then ordered within themselves, so even
     the largest source gives a task no more than `slice_documents` rows, or one row per slice.
@@ -158,7 +171,8 @@ def _read_sources(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataF
     slice_start = F.sum("words").over(Window.partitionBy("source_key", "epoch").orderBy("slice")) - F.col("words")
     slices = slices.select(*slice_key, slice_start.alias("slice_start"))
 
-    units = units.groupBy(*slice_key, "turn", "key", "source_size", "target", "quota").agg(F.sum("size").alias("words"))
+    of_source = ["source_size", "target", "quota", "pool", "first_block"]
+    units = units.groupBy(*slice_key, "turn", "key", *of_source).agg(F.sum("size").alias("words"))
     in_slice = Window.partitionBy(*slice_key)
     epoch_start = F.col("epoch") * F.col("source_size")
     end = epoch_start + F.col("slice_start") + F.sum("words").over(in_slice.orderBy("turn", "key"))
@@ -171,4 +185,4 @@ def _read_sources(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataF
     offer = F.when(~fits & (F.col("words") < 2 * gap), F.struct(F.abs(F.col("words") - gap), "turn", "key"))
     taken = placed.withColumn("fills", F.min(offer).over(in_slice)["key"] == F.col("key")).where(fits | F.col("fills"))
     block = F.least(F.floor(F.least("start", "filled") / recipe.block_words), F.col("quota") - 1)
-    return taken.select("source_key", "key", "epoch", block.alias("block"))
+    return taken.select("source_key", "key", "epoch", "pool", (F.col("first_block") + block).alias("block"))
