@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, crashing, data_files, history, pseudo_id, restarted, store_silver, values
-from tunelake.plans.dimensions import load_dim_song, load_dim_user, repair_dim_user
+from tunelake.plans.dimensions import latest_user_states, load_dim_song, load_dim_user, repair_dim_user
 from tunelake.plans.facts import PLATFORM_HEALTH, TOP_CONTENT, USER_ACTIVITY, backfill_day, load_fact
 from tunelake.plans.reconciliation import fact_drift
 from tunelake.plans.run_log import Load, RunLog
@@ -101,6 +102,20 @@ def test_a_user_load_rewrites_only_the_buckets_of_changed_users(lake):
     assert values(lake.dim_user.read().where("NOT is_current"), "end_date") == [at(2), at(3)]
 
 
+def test_a_user_load_that_closes_versions_works_out_its_increment_once(lake, monkeypatch):
+    store_silver(lake, LISTENS, (1, at(0), {"user_id": 1, "level": "free"}))
+    load_dim_user(lake)
+    store_silver(lake, LISTENS, (2, at(1), {"user_id": 1, "level": "paid"}))
+    passes = lake.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: passes.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "tunelake.plans.dimensions.latest_user_states", lambda silver: latest_user_states(silver).where(counted())
+    )
+    load_dim_user(lake)
+    assert passes.value == 1
+    assert values(lake.dim_user.read(), "level", "is_current") == [("free", False), ("paid", True)]
+
+
 @pytest.mark.parametrize("fact", [USER_ACTIVITY, TOP_CONTENT], ids=["activity", "content"])
 def test_a_cut_window_leaves_the_other_hours_of_its_day_alone(lake, fact):
     store_silver(lake, LISTENS, *((minute, at(minute), PLAY) for minute in (-1500, -1440, -120, -60, 1)))

@@ -56,7 +56,7 @@ def replay_dead_letters(lake: Lakehouse, topic: Topic, now: datetime | None = No
         return 0
     with cached(diagnose(queue.read_partitions(days), topic)) as letters:
         same_offsets = extent_of(letters).covers()
-        last = _last_deliveries(letters, bronze.read(same_offsets), queue.read(same_offsets))
+        last = _last_deliveries(letters, bronze.read(same_offsets), queue.read(same_offsets, refresh=False))
         repaired = last.where(F.col("cause") == REPAIRED).select(
             "repair.*",
             *MESSAGE_KEY,

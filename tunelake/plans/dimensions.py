@@ -92,7 +92,8 @@ def _apply_states(table: Table, states: DataFrame, at: datetime) -> int:
         users, closing, buckets = compared.agg(F.count("*"), F.count_if("closes"), F.collect_set(bucket)).first()
         if closing:
             touched = [f"{CURRENT_PERIOD}/{bucket}" for bucket in buckets]
-            versions = close_and_open(table.read_partitions(touched), compared, user, USER_ATTRIBUTES, instant(at))
+            stored = table.read(table.layout.within(touched), refresh=False)
+            versions = close_and_open(stored, compared, user, USER_ATTRIBUTES, instant(at))
             table.rewrite(versions, touched, append_to=[f"{at:%Y-%m}/0"])
         elif buckets:
             table.append(close_and_open(current.limit(0), compared, user, USER_ATTRIBUTES, instant(at)))

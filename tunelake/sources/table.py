@@ -109,11 +109,14 @@ class Table:
                 self._finish(staged)
         return self
 
-    def read(self, condition: Column | None = None) -> DataFrame:
-        """The rows that meet a condition, which may use partition columns. A missing table is empty."""
+    def read(self, condition: Column | None = None, *, refresh: bool = True) -> DataFrame:
+        """The rows that meet a condition, which may use partition columns. A missing table is empty.
+
+        A `refresh` finds what other sessions wrote, but empties every cache that was filled from the table.
+        """
         if not self.exists():
             return no_rows(self.spark, self._declared)
-        rows = self._scan()
+        rows = self._scan() if refresh else self.spark.table(self.identifier)
         return (rows if condition is None else rows.where(condition)).drop(*self.layout.names)
 
     def read_range(self, column: str, start: datetime | None, end: datetime | None) -> DataFrame:
