@@ -1,7 +1,7 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the input tables. All but the
-last return the columns of the documents.
+last return the columns of the documents, any extra ones included. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +20,42 @@ from tunelake.sources.archive import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the quality labels rejects."""
+    """Drop the documents that a classifier learned from the quality labels rejects.
+
+    Texts are judged whole, and a null one as empty. Repeated rows share a fate. Without labels, all stay.
+    """
     return fit_without_held_out(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    A null id comes last, and a repeated row stays once. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document already says, and drop the documents of which nothing is left."""
+    """Cut what an earlier document already says, and drop the documents of which nothing is left.
+
+    A null id comes last, and rows with one id don't cut each other. Null and empty texts stay, as empty ones.
+    """
     return drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share, and shuffle them into shards."""
+    """Leave out or repeat documents until each source has its share, and shuffle them into shards.
+
+    Documents are taken whole, and repeated rows together. A null source is one of its own.
+    """
     return plan_mix(docs, TRAINING_MIX).documents().select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into the ids of a sampled segmentation."""
+    """Turn each row of the mix into the ids of a sampled segmentation.
+
+    Repeated rows get the same ids, and a null or empty text gets none.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_VOCABULARY))
 
 
