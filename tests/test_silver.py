@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -18,6 +19,7 @@ from tests.builders import (
     store_silver,
     values,
 )
+from tunelake.operators import ranking
 from tunelake.plans import run_config
 from tunelake.plans.dimensions import load_dim_song
 from tunelake.plans.reconciliation import audit_silver
@@ -146,6 +148,25 @@ def test_a_repair_keeps_first_rows_and_hands_lost_messages_to_gold(lake):
     assert [load.rows for load in load_dim_song(lake)] == [1]
 
 
+def test_a_repair_sorts_whole_rows_only_for_doubled_and_lost_messages(lake):
+    sound, doubled = [(offset, at(1), {}) for offset in range(60, 70)], (63, at(2), {})
+    lost, waiting = [(127, at(0), {"song": "old"}), (127, at(2), {"song": "new"})], [(71, at(0), {}), (71, at(3), {})]
+    arrive(lake, *sound, *lost, *waiting)
+    store_silver(lake, LISTENS, *sound, doubled)
+    one_row, sorted_offsets = ranking._one_row, set()
+
+    def watched(pick, rows, keys, order):
+        if "song" in rows.columns:
+            sorted_offsets.update(values(rows, "kafka_offset"))
+        return one_row(pick, rows, keys, order)
+
+    with mock.patch.object(ranking, "_one_row", watched), mock.patch("tunelake.sources.table._ONE_TASK_BYTES", 0):
+        assert repair_silver(lake, LISTENS, SALT) == (1, 1)
+    assert sorted_offsets == {63, 127}
+    stored = values(lake.silver(LISTENS).read(), "kafka_offset", "ingested_at", "song")
+    assert stored == [*((offset, at(1), None) for offset in range(60, 70)), (127, at(2), "new")]
+
+
 def test_an_operator_can_set_a_job_back(lake):
     log, job = RunLog(lake), silver_job(LISTENS)
     log.succeeded([Load(job, at(0), at(9), 1)])

@@ -6,9 +6,13 @@ pack their own rows, which makes a set that much cheaper to shuffle, store or br
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tunelake.operators.frames import union_all
+from tunelake.operators.skew import BROADCAST_ROWS
+from tunelake.session import shared_folder
+
 WORD_BITS = 6
 WORD_KEY = ["kafka_partition", "word"]
 MASK_COLUMNS = "kafka_partition int, word bigint, bits bigint"
@@ -24,6 +28,20 @@ def merge_masks(masks: DataFrame) -> DataFrame:
     return masks.groupBy(*WORD_KEY).agg(F.bit_or("bits").alias("bits"))
 
 
+def without(masks: DataFrame, others: DataFrame) -> DataFrame:
+    """The messages of a set that another one lacks."""
+    return _thinned(masks, others, F.bitwise_not(F.bit_or("others")))
+
+
+def store_masks(masks: DataFrame, folder: str | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a set once, into a new folder. If it is small, filtering rows by it shuffles none of them."""
+    spark, written = masks.sparkSession, Observation()
+    folder = folder or shared_folder(spark, "masks")
+    masks.observe(written, F.count("*").alias("words")).write.parquet(folder)
+    stored = spark.read.schema(masks.schema).parquet(folder)
+    return F.broadcast(stored) if written.get["words"] <= broadcast_rows else stored
+
+
 def among(rows: DataFrame, masks: DataFrame) -> DataFrame:
     """The rows whose message is in a set."""
     return _filter(rows, masks, "left_semi")
@@ -34,6 +52,16 @@ def not_among(rows: DataFrame, masks: DataFrame) -> DataFrame:
     return _filter(rows, masks, "left_anti")
 
 
+def lacks_key() -> Column:
+    """Whether a row has no partition or no offset. Such a row is in no set."""
+    return F.col("kafka_partition").isNull() | F.col("kafka_offset").isNull()
+
+
+def _thinned(masks: DataFrame, others: DataFrame, kept_bits: Column) -> DataFrame:
+    both = union_all([masks, others.withColumnRenamed("bits", "others")]).fillna(0, ["bits", "others"])
+    return both.groupBy(*WORD_KEY).agg(F.bit_or("bits").bitwiseAND(kept_bits).alias("bits")).where("bits != 0")
+
+
 def _filter(rows: DataFrame, masks: DataFrame, how: str) -> DataFrame:
     words = masks.select(*WORD_KEY, "bits").toDF("_partition", "_word", "_bits")
     in_word = (_word() == F.col("_word")) & (F.col("kafka_partition") == F.col("_partition"))

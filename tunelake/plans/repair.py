@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import instant
 from tunelake.functions.events import total
-from tunelake.operators.deliveries import OFFSET_FIRST, Messages, extent_of, latest_deliveries
-from tunelake.operators.masks import masks_of, not_among
+from tunelake.operators.deliveries import OFFSET_FIRST, deduplicated, extent_of, latest_deliveries
+from tunelake.operators.frames import union_all
+from tunelake.operators.masks import among, lacks_key, masks_of, not_among, store_masks, without
 from tunelake.operators.ranking import first_row
 from tunelake.plans.run_log import Load, RunLog
 from tunelake.plans.silver import Lineage, silver_job, store_messages
 from tunelake.plans.stored_offsets import announce_deliveries
-from tunelake.session import Iterations, materialize
+from tunelake.session import Iterations
 from tunelake.sources.lakehouse import Lakehouse
 from tunelake.sources.table import Table
 from tunelake.topics import Topic
@@ -46,21 +47,29 @@ def _remove_surplus(table: Table) -> int:
     surplus, storage = F.col("count") - F.col("is_first").cast("int"), Iterations(table.spark, "surplus")
     faults = storage.store(stores.withColumn("is_first", is_first).where(surplus > 0), surplus=total(surplus))
     if days := table.partitions_of(faults):
-        firsts = first_row(table.read_partitions(days), OFFSET_FIRST, _STORED_ORDER)
-        table.rewrite(firsts.join(faults.where("NOT is_first"), [*OFFSET_FIRST, *_STORED_ORDER], "left_anti"), days)
+        rows, doubled = table.read_partitions(days), store_masks(masks_of(faults))
+        # Only the rows of doubled messages are shuffled. The others go from file to file.
+        firsts = first_row(union_all([among(rows, doubled), rows.where(lacks_key())]), OFFSET_FIRST, _STORED_ORDER)
+        kept = firsts.join(faults.where("NOT is_first"), [*OFFSET_FIRST, *_STORED_ORDER], "left_anti")
+        table.rewrite(union_all([not_among(rows.where(~lacks_key()), doubled), kept]), days, rebalance=False)
     return storage.metrics["surplus"]
 
 
 def _reload(lake: Lakehouse, topic: Topic, bronze: DataFrame, salt: str) -> int:
     log, job = RunLog(lake), silver_job(topic)
     watermark = log.positions([job])[job].watermark
-    stored = materialize(masks_of(lake.silver(topic).read()), "stored")
-    lost = latest_deliveries(not_among(bronze, stored)).where(F.col("ingested_at") <= instant(watermark))
+    is_due = F.col("ingested_at") <= instant(watermark)
+    # The keys alone tell what is lost: due, and neither stored nor waiting with a later delivery.
+    safe = union_all([masks_of(lake.silver(topic).read()), masks_of(bronze.where(~is_due))])
+    missing = store_masks(without(masks_of(bronze.where(is_due)), safe))
+    unkeyed = latest_deliveries(bronze.where(lacks_key()))
+    lost = union_all([among(bronze, missing), unkeyed]).where(is_due)
     extent = extent_of(lost)
     if not extent.deliveries:
         return 0
     announce_deliveries(lake, topic, extent)
-    (reloaded,) = store_messages(lake, {topic: Messages(lost, lost)}, salt, Lineage())
+    with deduplicated(lost, extent=extent) as messages:
+        (reloaded,) = store_messages(lake, {topic: messages}, salt, Lineage())
     # Gold reads no further than the last logged run.
     log.succeeded([Load(job, watermark, watermark, reloaded)])
     return reloaded

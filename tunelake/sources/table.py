@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import accumulate
+from operator import methodcaller
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -190,12 +191,14 @@ class Table:
         partitions: Collection[str] | None = None,
         files: Mapping[str, int] | None = None,
         append_to: Collection[str] = (),
+        rebalance: bool = True,
     ) -> int:
         """Replace the named partitions, or the whole table, with rows, and return their number.
 
         The rows may be computed from the table itself. `files` fixes the number of files for each
         partition, which Spark otherwise chooses. Rows that fall in the partitions `append_to` are added
-        to what is there, so rows can move into a large partition without it being rewritten.
+        to what is there, so rows can move into a large partition without it being rewritten. Rows that
+        are still grouped as they were read from their partitions need no `rebalance`, which saves a shuffle.
         """
         self.prepare()
         staged = OwnFolder(self._staging)
@@ -213,7 +216,7 @@ class Table:
             staged.remove()
             raise
         (staged / _PENDING).write_text("")
-        written = self._overwrite_from(staged, files)
+        written = self._overwrite_from(staged, files, rebalance)
         staged.remove()
         return written
 
@@ -244,12 +247,18 @@ class Table:
         return {"/".join(map(str, key)) for key in seen.get["keys"]}
 
     def _overwrite_from(
-        self, staged: StoragePath, files: Mapping[str, int] | None = None, is_retry: bool = False
+        self,
+        staged: StoragePath,
+        files: Mapping[str, int] | None = None,
+        rebalance: bool = True,
+        is_retry: bool = False,
     ) -> int:
         plan, written = _plan(staged), 0
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{staged}/rows")
-        is_small = (staged / "rows").usage()[1] < _ONE_TASK_BYTES
-        distribute = (lambda few: few.coalesce(1)) if is_small else self._rebalanced
+        if (staged / "rows").usage()[1] < _ONE_TASK_BYTES:
+            distribute = methodcaller("coalesce", 1)
+        else:
+            distribute = self._rebalanced if rebalance else lambda same: same
         if appended := plan["appended"]:
             placed, is_added = self._placed(rows), self.layout.within(appended)
             added, rows = (placed.where(side).drop(*self.layout.names) for side in (is_added, ~is_added))
