@@ -109,6 +109,24 @@ def test_deduplication_keeps_last_deliveries_and_knows_the_new_ones(spark, broad
         assert values(messages.new, *rows.columns) == [last[message] for message in last if message not in known]
 
 
+def test_repeated_and_known_messages_are_broadcast_once_each(spark):
+    ids = spark.range(300)
+    rows = ids.selectExpr("int(id % 2) kafka_partition", "id % 200 kafka_offset", "timestamp_seconds(id) ingested_at")
+    with deduplicated(rows, rows.where("kafka_offset < 50"), few_rows=0) as messages:
+        assert sorted(row.kafka_offset for row in messages.new.collect()) == list(range(50, 200))
+        executed = plan_of(messages.new).split("== Initial Plan ==")[0]
+    assert executed.count("BroadcastExchange") == 2
+    assert "InMemoryRelation" not in executed
+
+
+def test_deduplication_removes_only_its_own_scratch_files(spark, tmp_path):
+    rows = spark.range(3).selectExpr("0 kafka_partition", "id % 2 kafka_offset", "timestamp_seconds(id) ingested_at")
+    (tmp_path / "other").touch()
+    with deduplicated(rows, few_rows=0, scratch=str(tmp_path)) as messages:
+        assert values(messages.every, "kafka_offset") == [0, 1]
+    assert [file.name for file in tmp_path.iterdir()] == ["other"]
+
+
 def test_null_keys_match_in_merges(spark):
     stored = local_rows(spark, [(None, 1, 1), ("a", 2, 2), ("b", 3, 1)], "key string, n bigint, run int")
     updates = local_rows(spark, [(None, 10, 2), ("a", 20, 2), ("c", 30, 2)], "key string, n bigint, run int")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import from_micros, utc_day
 from tunelake.operators.frames import union_all
-from tunelake.operators.masks import WORD_BITS, WORD_KEY, among, masks_of, not_among
+from tunelake.operators.masks import WORD_BITS, among, common, masks_of, not_among, store_masks
 from tunelake.operators.ranking import first_row, last_row
 from tunelake.operators.skew import BROADCAST_ROWS
-from tunelake.session import cached
+from tunelake.session import shared_folder
+from tunelake.sources.paths import OwnFolder, StoragePath
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 ARRIVAL_ORDER = ["ingested_at", *MESSAGE_KEY]
@@ -61,6 +62,7 @@ def deduplicated(
     broadcast_rows: int = BROADCAST_ROWS,
     extent: Extent | None = None,
     few_rows: int = FEW_ROWS,
+    scratch: str | None = None,
 ) -> Iterator[Messages]:
     """`latest_deliveries` for the length of a `with` block. Messages in `stored` are not new.
 
@@ -68,17 +70,25 @@ def deduplicated(
     bounds the number of their masks. If those are few enough to broadcast, which holds up to some 60
     million consecutive messages, a pass over the keys finds the repeated ones, and only their rows are
     shuffled and sorted. Otherwise all rows are, as are `few_rows`, for which that pass would cost more.
+
+    The masks of the repeated messages wait in a folder under `scratch`, or else in the shared folder. From
+    files a query broadcasts them once; from a cache it would do so for each join, with a task per shuffle partition.
     """
-    known = None if stored is None else masks_of(stored).join(masks_of(deliveries), WORD_KEY, "left_semi")
+    known = None if stored is None else common(masks_of(stored), masks_of(deliveries))
     extent = extent or extent_of(deliveries)
     if extent.deliveries <= few_rows or extent.most_masks > broadcast_rows:
         every = latest_deliveries(deliveries)
         yield Messages(every, every if known is None else not_among(every, known))
         return
-    with cached(masks_of(deliveries.groupBy(*OFFSET_FIRST).count().where(F.col("count") > 1))) as masks:
-        repeated = F.broadcast(masks)
+    spark = deliveries.sparkSession
+    folder = OwnFolder(StoragePath(spark, scratch or shared_folder(spark, "repeated")))
+    try:
+        masks = masks_of(deliveries.groupBy(*OFFSET_FIRST).count().where(F.col("count") > 1))
+        repeated = store_masks(masks, str(folder), broadcast_rows)
         every = union_all([not_among(deliveries, repeated), latest_deliveries(among(deliveries, repeated))])
         yield Messages(every, every if known is None else not_among(every, F.broadcast(known)))
+    finally:
+        folder.remove()
 
 
 def _narrowed(deliveries: DataFrame, columns: tuple[Column | str, ...]) -> DataFrame:

@@ -28,6 +28,11 @@ def merge_masks(masks: DataFrame) -> DataFrame:
     return masks.groupBy(*WORD_KEY).agg(F.bit_or("bits").alias("bits"))
 
 
+def common(masks: DataFrame, others: DataFrame) -> DataFrame:
+    """The messages that are in both of two sets."""
+    return _thinned(masks, others, F.bit_or("others"))
+
+
 def without(masks: DataFrame, others: DataFrame) -> DataFrame:
     """The messages of a set that another one lacks."""
     return _thinned(masks, others, F.bitwise_not(F.bit_or("others")))

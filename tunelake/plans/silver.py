@@ -108,7 +108,8 @@ def _find_messages(lake: Lakehouse, increment: Increment, caches: ExitStack) ->
     """
     topic, extent = increment.feed.topic, increment.extent
     stored = announce_deliveries(lake, topic, extent)
-    return topic, caches.enter_context(deduplicated(increment.rows(), stored, extent=extent))
+    messages = deduplicated(increment.rows(), stored, extent=extent, scratch=f"{lake.root}/silver/_repeated")
+    return topic, caches.enter_context(messages)
 
 
 def store_messages(lake: Lakehouse, found: Mapping[Topic, Messages], salt: str, lineage: Lineage) -> list[int]:
